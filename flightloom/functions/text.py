@@ -31,6 +31,11 @@ def _without_quotes(line: Column) -> Column:
     return F.replace(line, F.lit('"'))
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator. A later filter then reads it, where it would copy a plain expression."""
+    return F.explode(F.array(value))
+
+
 def split_fields(line: Column) -> Column:
     """Split at every comma, ignoring quotes and keeping empty fields."""
     return F.split(line, ",", -1)

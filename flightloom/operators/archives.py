@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month, path_stem
-from flightloom.functions.text import clean_line, clean_line_lightly, is_flight_row
+from flightloom.functions.text import clean_line, clean_line_lightly, computed_once, is_flight_row
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small, spread
 from flightloom.operators.validation import OK, content_status, summarize_files
-from flightloom.sources.zips import unzip_lines
+from flightloom.sources.zips import inspect_archives, unzip_lines
 from flightloom.workspace import materialize
 
 NO_MONTH = "no_month"
@@ -75,7 +75,7 @@ def unchecked_lines(archives: DataFrame, member_pattern: str = ONTIME_MEMBER) ->
     Nothing is validated. An empty member gives one row with a null ``line_no``.
     """
     dated = _with_piece(archives).where(F.col("ym").isNotNull())
-    readable = _first_rows(dated, member_pattern).where(F.col("problem").isNull())
+    readable = inspect_archives(spread(dated), member_pattern).where(F.col("problem").isNull())
     lines = unzip_lines(_only(archives, _newest_per_stem(readable)), member_pattern)
     return lines.select("ym", "stem", "line_no", clean_line_lightly(F.col("line_text")).alias("line_text"))
 
@@ -88,12 +88,12 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """``(archive_path, problem)`` of the archives that :func:`archive_lines` had to pass over."""
-    return _first_rows(archives, "*").where(F.col("problem").isNotNull()).select("archive_path", "problem")
+    return inspect_archives(spread(archives)).where(F.col("problem").isNotNull()).select("archive_path", "problem")
 
 
 def cleaned_lines(archives: DataFrame) -> DataFrame:
     """The lines of each archive's first member, without the publisher's quotes and trailing commas."""
-    return unzip_lines(archives).withColumn("line_text", clean_line(F.col("line_text")))
+    return unzip_lines(archives).withColumn("line_text", computed_once(clean_line(F.col("line_text"))))
 
 
 def _check_archives(archives: DataFrame) -> DataFrame:
@@ -106,10 +106,6 @@ def _check_archives(archives: DataFrame) -> DataFrame:
     return _with_piece(summaries).withColumn("status", status)
 
 
-def _first_rows(archives: DataFrame, member_pattern: str) -> DataFrame:
-    return unzip_lines(spread(archives), member_pattern).where(F.coalesce("line_no", F.lit(1)) == 1)
-
-
 def _with_piece(archives: DataFrame) -> DataFrame:
     path = F.col("archive_path")
     return archives.withColumns({"stem": path_stem(path), "ym": path_month(path)})

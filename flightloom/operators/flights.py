@@ -25,6 +25,9 @@ from flightloom.operators.airports import attach_airports
 
 ClockRule = Literal["midnight", "wall"]
 
+# The fields that decide whether a line is usable. The others are left packed until they are needed.
+SCREENED_FIELDS = ("fl_date", *AIRPORT_VERSION_FIELDS, *CLOCKS)
+
 # Headers and lines of the wrong width are not flights at all, so strict mode lets them go.
 FATAL_IN_STRICT_MODE = ("date", "clock", "airport")
 
@@ -39,11 +42,23 @@ def flights_of_month(reports: DataFrame, year: int, month: int) -> DataFrame:
 
 def with_fields(lines: DataFrame, names: Sequence[str] = FLIGHT_FIELDS, keep_empty: bool = False) -> DataFrame:
     """Add the named fields of ``line_text`` as text. Empty ones become null unless ``keep_empty``."""
-    fields = F.col("fields")
-    values = {name: F.get(fields, FLIGHT_FIELDS.index(name)) for name in names}
-    if not keep_empty:
-        values = {name: text.empty_to_null(value) for name, value in values.items()}
-    return lines.withColumn("fields", text.split_fields(F.col("line_text"))).withColumns(values).drop("fields")
+    return _unpack(_split(lines), names, keep_empty).drop("fields")
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", text.split_fields(F.col("line_text")))
+
+
+def _unpack(split: DataFrame, names: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """Turn elements of the ``fields`` array into columns.
+
+    A one-row generator is used in place of a projection for two reasons. Filters on the fields
+    cannot sink below it, where each would split the line again. And Spark starts a new method of
+    generated code there, which keeps these wide rows under the size that the JVM will compile.
+    """
+    element = "get(fields, {})" if keep_empty else "nullif(get(fields, {}), '')"
+    elements = ", ".join(f"{element.format(FLIGHT_FIELDS.index(name))} AS {name}" for name in names)
+    return split.selectExpr("*", f"inline(array(struct({elements})))")
 
 
 def with_types(flights: DataFrame) -> DataFrame:
@@ -64,7 +79,7 @@ def typed_flights(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, airports: DataFrame, strict: bool = False) -> DataFrame:
-    """Add to every line its fields, its airports and the ``reason`` why it is unusable, if any.
+    """Add to every line its date, clocks and airports, and the ``reason`` why it is unusable, if any.
 
     The reason is the first that applies of ``header``, ``width`` (not 27 fields), ``date``,
     ``clock`` (neither empty nor four digits) and ``airport`` (not in the ``airports`` lookup).
@@ -73,7 +88,7 @@ def screen_lines(lines: DataFrame, airports: DataFrame, strict: bool = False) ->
     line = F.col("line_text")
     reason = (
         F.when(text.looks_like_header(line), "header")
-        .when(~text.has_flight_width(line), "width")
+        .when(F.size("fields") != len(FLIGHT_FIELDS), "width")
         .when(text.parse_date(F.col("fl_date")).isNull(), "date")
         .when(~clocks.all_clocks_or_missing(*CLOCKS), "clock")
         .when(F.col("dep_airport_tz").isNull() | F.col("arr_airport_tz").isNull(), "airport")
@@ -81,7 +96,7 @@ def screen_lines(lines: DataFrame, airports: DataFrame, strict: bool = False) ->
     if strict:
         failure = F.raise_error(F.format_string("unusable %s in flight line: %s", reason, line))
         reason = F.when(reason.isin(*FATAL_IN_STRICT_MODE), failure).otherwise(reason)
-    return attach_airports(with_fields(lines), airports).withColumn("reason", reason)
+    return attach_airports(_unpack(_split(lines), SCREENED_FIELDS), airports).withColumn("reason", reason)
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
@@ -134,4 +149,5 @@ def roll_overnight_times(flights: DataFrame) -> DataFrame:
 
 def corrected_flights(screened: DataFrame, rule: ClockRule = "midnight") -> DataFrame:
     """The usable flights among screened lines, with UTC times and overnight flights repaired."""
-    return roll_overnight_times(clocks_to_utc(usable_flights(screened), rule))
+    timed = roll_overnight_times(clocks_to_utc(usable_flights(screened), rule))
+    return _unpack(timed, [name for name in FLIGHT_FIELDS if name not in SCREENED_FIELDS]).drop("fields")

@@ -8,7 +8,7 @@ can continue in another, so two summary rows per slice are enough to stitch the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightloom.workspace import materialize
@@ -28,18 +28,15 @@ def in_sequence(
     - ``previous`` is the last non-null value of that expression among the key's earlier rows.
     - ``following`` is the value of that expression in the key's next row.
 
-    Keys must not be null. The number of ``slices`` is left to adaptive execution unless given.
+    Keys must not be null. There are as many ``slices`` as shuffle partitions unless a number is given.
     """
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unused = F.lit(None).cast("boolean")
-    ranges = rows.repartitionByRange(slices, *keys, *order) if slices else rows.repartitionByRange(*keys, *order)
-    # Range bounds come from a sample. The checkpoint makes every reader see the same slices.
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-    slice_count = max(sliced.rdd.getNumPartitions(), 1)
-    sliced = sliced.withColumns(
+    sliced = _cut_into_slices(rows, [*keys, *order], slices).withColumns(
         {"previous": unused if previous is None else previous, "following": unused if following is None else following}
     )
     within = Window.partitionBy("slice", *keys).orderBy(*order)
-    local = sliced.repartitionById(slice_count, "slice").select(
+    local = sliced.repartitionById(slices, "slice").select(
         *rows.columns,
         "slice",
         F.row_number().over(within).alias("position"),
@@ -54,7 +51,17 @@ def in_sequence(
     )
 
 
-def _earlier(window):
+def _cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Spark samples the rows for range bounds. The cache spares computing them twice for that, and the
+    checkpoint makes every reader see the same slices."""
+    cached = rows.select("*").persist()
+    try:
+        return materialize(cached.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id()))
+    finally:
+        cached.unpersist()
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

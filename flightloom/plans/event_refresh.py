@@ -32,12 +32,12 @@ class RefreshableEvents:
 
     @property
     def table(self) -> PartitionedTable:
-        """The stored events."""
-        return PartitionedTable(self.pieces.spark, self.folder, TRACED_EVENT_SCHEMA, "ym")
+        """The stored events. They come from monthly pieces, so they need no shuffle to be grouped by month."""
+        return PartitionedTable(self.pieces.spark, self.folder, TRACED_EVENT_SCHEMA, "ym", rebalance=False)
 
     def rebuild(self) -> None:
         """Write the events of every landed line."""
-        self.table.overwrite(self._events_of(self.pieces.read()))
+        self.table.overwrite(self._events_of(spread(self.pieces.read())))
 
     def refresh(self, archives: DataFrame) -> DataFrame:
         """Land ``archives``, swap in the events of the pieces that landed, and return the statuses.
@@ -47,12 +47,12 @@ class RefreshableEvents:
         statuses = land_pieces(archives, self.pieces)
         landed = statuses.where(F.col("status") == LANDED)
         stems = broadcast_if_small(landed.select("stem"))
-        lines = self.pieces.read(partitions_of(landed, "ym"))
-        self.table.replace(stems, self._events_of(lines).join(stems, "stem", "left_semi"))
+        lines = spread(self.pieces.read(partitions_of(landed, "ym"))).join(stems, "stem", "left_semi")
+        self.table.replace(stems, self._events_of(lines))
         return statuses
 
     def _events_of(self, lines: DataFrame) -> DataFrame:
-        flights = corrected_flights(screen_lines(spread(lines), self.airports))
+        flights = corrected_flights(screen_lines(lines, self.airports))
         return typed_events(expand_events(flights), keep=["stem"]).withColumn("ym", month_of(F.col("fl_date")))
 
 

@@ -42,11 +42,12 @@ def merge_reports(reports: DataFrame, table: PartitionedTable) -> None:
     """
     table.recover()
     incoming = reports.withColumn("ym", month_of(F.col("fl_date")))
-    if table.partitions():
-        months = partitions_of(incoming, "ym")
-        table.rewrite(latest_reports(table.read(months).unionByName(incoming)), months)
-    else:
-        table.overwrite_partitions(latest_reports(incoming))
+    stored = set(table.partitions())
+    revisited = [ym for ym in partitions_of(incoming, "ym") if ym in stored] if stored else []
+    in_revisited = F.col("ym").isin(revisited)
+    if revisited:
+        table.rewrite(latest_reports(table.read(revisited).unionByName(incoming.where(in_revisited))), revisited)
+    table.overwrite_partitions(latest_reports(incoming.where(~in_revisited)))
 
 
 def report_history(reports: DataFrame) -> DataFrame:

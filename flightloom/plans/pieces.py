@@ -34,7 +34,7 @@ def land_pieces(archives: DataFrame, pieces: PartitionedTable, landed_before: Da
     A bad archive never removes landed rows, and months without a valid archive are not touched.
     """
     statuses = materialize(assess_archives(archives, landed_before))
-    pieces.upsert(lines_to_land(archives, statuses), ["stem"])
+    pieces.replace(statuses.where(F.col("status") == LANDED).select("ym", "stem"), lines_to_land(archives, statuses))
     return statuses
 
 

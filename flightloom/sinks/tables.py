@@ -1,8 +1,8 @@
 """Parquet tables that are kept up to date one partition at a time."""
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,20 @@ from flightloom.workspace import materialize
 REWRITES_FOLDER = "_rewrites"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table with one folder per value of ``partition``, for one writer at a time."""
+    """A plain Parquet table with one folder per value of ``partition``, for one writer at a time.
+
+    Rows are rebalanced before they are written, which gives a small partition one file and spreads
+    a large one over many tasks. Turn that off for rows that already arrive grouped by partition.
+    """
 
     spark: SparkSession
     folder: str
     schema: str | StructType
     partition: str
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def partitions(self) -> list[str]:
         """The partition values that are stored."""
@@ -56,71 +61,72 @@ class PartitionedTable:
         """Make ``rows``, which lack the partition column, one partition. They are not shuffled."""
         overwrite_partitions(rows.withColumn(self.partition, F.lit(value)), self.folder, self.partition, [str(value)])
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self._arranged(rows).write.mode("append").partitionBy(self.partition).parquet(self.folder)
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows of the same partition that share their ``key``."""
         self.recover()
         if self.partitions():
             rows = materialize(rows)
-            self._replace(rows.select(*dict.fromkeys([self.partition, *key])), rows)
-        else:
-            self._append(rows)
+        self.replace(rows.select(*dict.fromkeys([self.partition, *key])), rows)
 
     def replace(self, withdrawn: DataFrame, rows: DataFrame) -> None:
         """Drop the rows that match a row of ``withdrawn`` in all its columns, and add ``rows``.
 
-        As long as ``withdrawn`` matches the new rows too, doing this twice changes nothing.
+        Only partitions that lose a row are rewritten, and the others just get new files. As long as
+        ``withdrawn`` matches the new rows too, doing this twice changes nothing.
         """
         self.recover()
+        key, losing = withdrawn.columns, []
         if self.partitions():
-            self._replace(withdrawn, materialize(rows))
+            withdrawn = broadcast_if_small(withdrawn.distinct())
+            searched = partitions_of(withdrawn, self.partition) if self.partition in key else None
+            losing = partitions_of(self.read(searched).join(withdrawn, key, "left_semi"), self.partition)
+        if losing:
+            self.rewrite(self.read(losing).join(withdrawn, key, "left_anti").unionByName(rows), losing)
         else:
-            self._append(rows)
+            self.append(rows)
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Replace ``partitions`` by rows that were derived from them. Call :meth:`recover` before deriving.
+        """Replace ``partitions`` by rows derived from them, and append any rows of other partitions.
 
         Swapping a partition is not atomic, and running the job again could not bring back rows
-        lost halfway. So the new content is first saved beside the table, for :meth:`recover`.
+        lost halfway. So the new content is first saved beside the table, for :meth:`recover`,
+        which must be called before deriving the rows.
         """
         saved = f"{self.folder}/{REWRITES_FOLDER}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{saved}/rows")
+        copy = self._copy_in(saved)
+        copy.append(rows)
         for value in partitions:
-            touch(self.spark, f"{saved}/partitions/{value}")
+            touch(self.spark, f"{saved}/replaces/{value}")
         touch(self.spark, f"{saved}/ready")
         self._publish(saved)
         remove_own(self.spark, f"{saved}/ready")
+        if others := [value for value in copy.partitions() if value not in partitions]:
+            dataclasses.replace(self, rebalance=False).append(copy.read(others))
         remove_own(self.spark, saved)
 
     def recover(self) -> None:
-        """Finish a :meth:`rewrite` that an earlier run began."""
+        """Put in place the partitions of a :meth:`rewrite` that an earlier run did not finish."""
         for name in child_names(self.spark, f"{self.folder}/{REWRITES_FOLDER}"):
             saved = f"{self.folder}/{REWRITES_FOLDER}/{name}"
             if exists(self.spark, f"{saved}/ready") and not exists(self.spark, f"{saved}/recovered"):
                 self._publish(saved)
                 touch(self.spark, f"{saved}/recovered")
 
-    def _replace(self, withdrawn: DataFrame, rows: DataFrame) -> None:
-        """Only partitions that lose a row are rewritten. The others just get new files."""
-        withdrawn = broadcast_if_small(withdrawn.distinct())
-        key = withdrawn.columns
-        searched = partitions_of(withdrawn, self.partition) if self.partition in key else None
-        losing = partitions_of(self.read(searched).join(withdrawn, key, "left_semi"), self.partition)
-        in_losing = F.col(self.partition).cast("string").isin(losing)
-        if losing:
-            kept = self.read(losing).join(withdrawn, key, "left_anti")
-            self.rewrite(kept.unionByName(rows.where(in_losing)), losing)
-        self._append(rows.where(~in_losing))
+    def _copy_in(self, saved: str) -> "PartitionedTable":
+        return dataclasses.replace(self, folder=f"{saved}/rows")
 
     def _publish(self, saved: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{saved}/rows")
-        self.overwrite_partitions(rows, child_names(self.spark, f"{saved}/partitions"))
-
-    def _append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.mode("append").partitionBy(self.partition).parquet(self.folder)
+        partitions = child_names(self.spark, f"{saved}/replaces")
+        rows = self._copy_in(saved).read(partitions)
+        dataclasses.replace(self, rebalance=False).overwrite_partitions(rows, partitions)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
-        return rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.sort_by)
+        balanced = rows.hint("rebalance", self.partition) if self.rebalance else rows
+        return balanced.sortWithinPartitions(self.partition, *self.sort_by)
 
 
 def replace_catalog_table(rows: DataFrame, name: str, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -30,32 +30,40 @@ def unzip_lines(archives: DataFrame, member_pattern: str = "*", block_chars: int
     LF, CRLF or CR. An archive without lines keeps one row with a null ``line_no``: its
     ``problem`` says why it is unreadable, or is null if the member is merely empty.
     """
-    carried = archives.drop("zip_bytes")
-
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _inflate_batch(batch, member_pattern, block_chars)
-
-    blocks = archives.mapInArrow(inflate, f"{carried.schema.toDDL()}, {BLOCK_SCHEMA}")
+    blocks = _map_archives(archives, lambda content: _read_archive(content, member_pattern, block_chars))
     lines = blocks.select("*", F.posexplode_outer(F.split("text", "\n", -1)).alias("offset", "line_text"))
     line_no = F.col("first_line_no") + F.col("offset")
-    return lines.select(*carried.columns, "member_name", "problem", line_no.alias("line_no"), "line_text")
+    return lines.select(*blocks.drop("first_line_no", "text").columns, line_no.alias("line_no"), "line_text")
+
+
+def inspect_archives(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
+    """Replace ``zip_bytes`` by the ``member_name`` and ``problem`` that :func:`unzip_lines` would give."""
 
+    def verdict(content: bytes) -> list[dict]:
+        return [{**next(_read_archive(content, member_pattern, BLOCK_CHARS)), "text": ""}]
 
-def _inflate_batch(batch: pa.RecordBatch, member_pattern: str, block_chars: int) -> Iterator[pa.RecordBatch]:
+    return _map_archives(archives, verdict).drop("first_line_no", "text")
+
+
+def _map_archives(archives: DataFrame, read: Callable[[bytes], Iterable[dict]]) -> DataFrame:
     """Blocks of many small archives share an output batch, and a large archive fills many."""
-    carried = batch.drop_columns(["zip_bytes"])
-    sources, blocks, chars = [], [], 0
-    for source, content in enumerate(batch.column("zip_bytes")):
-        for block in _read_archive(content.as_py(), member_pattern, block_chars):
-            sources.append(source)
-            blocks.append(block)
-            chars += len(block.get("text", ""))
-            if chars >= block_chars:
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.drop_columns(["zip_bytes"])
+            sources, blocks, chars = [], [], 0
+            for source, content in enumerate(batch.column("zip_bytes")):
+                for block in read(content.as_py()):
+                    sources.append(source)
+                    blocks.append(block)
+                    chars += len(block.get("text", ""))
+                    if chars >= BLOCK_CHARS:
+                        yield _with_blocks(carried.take(sources), blocks)
+                        sources, blocks, chars = [], [], 0
+            if blocks:
                 yield _with_blocks(carried.take(sources), blocks)
-                sources, blocks, chars = [], [], 0
-    if blocks:
-        yield _with_blocks(carried.take(sources), blocks)
+
+    return archives.mapInArrow(inflate, f"{archives.drop('zip_bytes').schema.toDDL()}, {BLOCK_SCHEMA}")
 
 
 def _with_blocks(batch: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
