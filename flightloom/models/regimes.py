@@ -20,9 +20,9 @@ def airport_day_regimes(flights: DataFrame, regimes: int = 5, seed: int = 0) ->
         flights.dropna(subset=list(MEASURES))
         .groupBy("origin", "fl_date")
         .agg(*(F.avg(measure).alias(name) for measure, name in zip(MEASURES, POINT))),
-        days=F.count("*"),
+        days_differ=F.min(F.array(*POINT)) != F.max(F.array(*POINT)),
     )
-    if not measured["days"]:
+    if not measured["days_differ"]:
         return days.withColumn("regime", F.lit(0))
     learner = KMeans(k=regimes, seed=seed, maxIter=100, tol=SETTLED_WITHIN_MINUTES)
     fitted = learner.fit(days.select(array_to_vector(F.array(*POINT)).alias("features")))

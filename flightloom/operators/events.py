@@ -10,7 +10,7 @@ from flightloom.functions.instants import SECOND, elapsed, format_utc, utc_midni
 from flightloom.functions.text import join_fields, parse_number
 from flightloom.layout import ARRIVED, CLOCKS, DEPARTED, EVENT_FIELDS, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
 from flightloom.operators.airports import attach_airports
-from flightloom.operators.flights import clocks_to_utc, roll_overnight_times, with_types
+from flightloom.operators.flights import ENDS, clocks_to_utc, roll_overnight_times, with_types
 from flightloom.operators.latest import latest_reports
 
 INSTANT_FIELDS = (*CLOCKS, "notify_time")
@@ -45,7 +45,7 @@ def typed_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     typed = with_types(events.withColumn("event_data", as_line(EVENT_FIELDS)))
     airport_columns = []
-    for end in ("dep", "arr"):
+    for end in ENDS:
         offset = elapsed(F.col(f"{end}_midnight"), utc_midnight(F.col("fl_date"))) / SECOND
         airport_columns += [
             parse_number(F.col(f"{end}_airport_lat")).alias(f"{end}_airport_lat"),

@@ -25,6 +25,9 @@ from flightloom.operators.airports import attach_airports
 
 ClockRule = Literal["midnight", "wall"]
 
+# The prefixes of the columns that describe the origin and the destination.
+ENDS = ("dep", "arr")
+
 # The fields that decide whether a line is usable. The others are left packed until they are needed.
 SCREENED_FIELDS = ("fl_date", *AIRPORT_VERSION_FIELDS, *CLOCKS)
 
@@ -115,11 +118,14 @@ def clock_end(clock_name: str) -> str:
 
 
 def with_midnights(flights: DataFrame) -> DataFrame:
-    """Add ``dep_midnight`` and ``arr_midnight``, when the flight's date begins at either airport."""
+    """Add ``dep_midnight`` and ``arr_midnight``, when the flight's date begins at either airport.
+
+    Zone rules are the costly part of a flight. Behind a one-row generator they are looked up once
+    per airport, and not again for every filter on a time.
+    """
     date = F.col("fl_date").try_cast("date")
-    return flights.withColumns(
-        {f"{end}_midnight": clocks.local_midnight(date, F.col(f"{end}_airport_tz")) for end in ("dep", "arr")}
-    )
+    midnights = (clocks.local_midnight(date, F.col(f"{end}_airport_tz")).alias(f"{end}_midnight") for end in ENDS)
+    return flights.select("*", F.inline(F.array(F.struct(*midnights))))
 
 
 def clocks_to_utc(flights: DataFrame, rule: ClockRule = "midnight") -> DataFrame:

@@ -1,6 +1,7 @@
 """Text files, archives and listings, from raw files or from their table form."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightloom.operators.partitioning import broadcast_if_small
@@ -29,7 +30,7 @@ def read_flight_lines(spark: SparkSession, path: str, numbered: bool = False) ->
     text = spark.read.schema("line_text string").option("recursiveFileLookup", "true").text(path)
     if numbered:
         return _number_lines(text)
-    return text.select("_metadata.file_path", F.lit(None).cast("bigint").alias("line_no"), "line_text")
+    return text.select(_file_path(), F.lit(None).cast("bigint").alias("line_no"), "line_text")
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     split = ["file_path", "file_block_start"]
     lines = materialize(
         text.select(
-            "_metadata.file_path",
+            _file_path(),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("scan_id"),
             "line_text",
@@ -89,7 +90,7 @@ def stream_archives(spark: SparkSession, folder: str, **options: str) -> DataFra
 def _as_archives(files: DataFrame) -> DataFrame:
     # A filter on the metadata path is applied to the listing, so other months are never opened.
     return files.select(
-        F.col("_metadata.file_path").alias("archive_path"),
+        _file_path().alias("archive_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("zip_bytes"),
     )
@@ -104,15 +105,20 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     if is_table_path(path):
         return spark.read.schema(LANDED_FILES.schema).parquet(path)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "file_path string")
-    one_spelling = F.regexp_replace("file_path", ":///", ":/")
-    sized = files.select("_metadata.file_path", "length", "modificationTime")
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    sized = files.select(_file_path(), "length", "modificationTime")
     return (
-        listed.withColumn("file_path", one_spelling)
-        .join(sized.withColumn("file_path", one_spelling), "file_path", "left")
+        uris.select(_file_path("uri"))
+        .join(sized, "file_path", "left")
         .select(
             "file_path",
             F.coalesce("length", F.lit(0)).alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
     )
+
+
+def _file_path(uri: str = "_metadata.file_path") -> Column:
+    """Spark reports files as escaped URIs, in two spellings. This is the plain path that its readers accept."""
+    one_spelling = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(one_spelling, F.lit("+"), F.lit("%2B"))).alias("file_path")

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from flightloom.plans import inputs
 from flightloom.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import airport_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,13 +15,13 @@ def spark(tmp_path_factory):
     """A session whose time zone has clock changes, to expose any result that depends on it."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -41,3 +44,21 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def sample_data(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def airport_data(tmp_path_factory) -> str:
+    """A data folder with only the made-up airports and their zones."""
+    return write_tables(tmp_path_factory.mktemp("airports"), **airport_tables())
+
+
+@pytest.fixture(scope="session")
+def airports(spark, airport_data):
+    """The lookup of the made-up airports."""
+    return inputs.airports(spark, airport_data)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """A data folder of random rows that are full of ties, nulls, repeats and hot keys."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **airport_tables(), **awkward_tables())

@@ -6,7 +6,26 @@ from flightloom.catalog import all_queries
 from flightloom.sql_forms import has_sql
 from tests.compare import assert_matches_sql
 
+QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
+# The streaming jobs meet the awkward rows in their own tests, batch by batch.
+SENSITIVE_TO_AWKWARD_ROWS = [
+    "events_to_table",
+    "flight_events",
+    "flight_report_history",
+    "load_typed_flights",
+    "ordered_event_log",
+    "retry_rejected_lines",
+    "upsert_flight_reports",
+    *(name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("analytics", "audits")),
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql_form(spark, sample_data, name):
-    assert_matches_sql(all_queries()[name](spark, sample_data), name, sample_data)
+    assert_matches_sql(QUERIES[name](spark, sample_data), name, sample_data)
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_AWKWARD_ROWS)
+def test_query_matches_its_sql_form_on_awkward_rows(spark, awkward_data, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_data), name, awkward_data)
