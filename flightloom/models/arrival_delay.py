@@ -19,6 +19,9 @@ FIT_COLUMNS = ("intercept", "per_dep_delay", "per_taxi_out", "per_mile", "r_squa
 TERM_COUNT = len(PREDICTORS) + 2
 TERM_PAIRS = tuple(combinations_with_replacement(range(TERM_COUNT), 2))
 
+# Two all but weightless flights. Without any history, they predict that a delay stays as it is.
+PRIOR_FLIGHTS = "VALUES (0, 700, 1E-6, 0D), (60, 700, 1E-6, 60D) AS prior(dep_delay, miles, flights, label)"
+
 
 def carrier_regressions(flights: DataFrame) -> DataFrame:
     """Each carrier's least squares fit of arrival delay to departure delay, taxi-out time and distance.
@@ -68,6 +71,7 @@ def train(flights: DataFrame) -> LinearRegressionModel:
         flights.dropna(subset=["dep_delay", "arr_delay"])
         .groupBy("dep_delay", F.round(plausible_miles(), -1).alias("miles"))
         .agg(F.count("*").alias("flights"), F.avg("arr_delay").alias("label"))
+        .unionByName(flights.sparkSession.sql(PRIOR_FLIGHTS))
     )
     learner = LinearRegression(weightCol="flights", predictionCol="predicted_arr_delay", regParam=1e-6, solver="normal")
     return learner.fit(materialize(cells).withColumn("features", _features()))

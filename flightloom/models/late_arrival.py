@@ -17,6 +17,9 @@ from flightloom.workspace import materialize
 DECISIVE_DELAYS = (-30, 90)
 MILES_PER_BAND = 500
 
+# One imagined flight of each outcome keeps the fit defined when the history has only one, or none.
+PRIOR_FLIGHTS = "VALUES (0, 12, 1, 0D, 1), (30, 12, 1, 1D, 1) AS prior(delay, hour, distance_band, label, count)"
+
 
 def _inputs() -> dict[str, Column]:
     return {
@@ -45,6 +48,7 @@ def train(flights: DataFrame) -> LogisticRegressionModel:
         .withColumns(inputs)
         .groupBy(*inputs, _is_late().cast("double").alias("label"))
         .count()
+        .unionByName(flights.sparkSession.sql(PRIOR_FLIGHTS))
     )
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
     return learner.fit(materialize(cells).withColumn("features", _features()))

@@ -12,6 +12,7 @@ from flightloom.models.features import departure_hour
 from flightloom.operators.partitioning import broadcast_if_small
 from flightloom.workspace import materialize_and_measure
 
+MINUTES_WITHOUT_HISTORY = 15.0
 DELAY_BAND_STARTS = (0, 15, 30, 60, 120)
 
 # Each effect explains what the ones before it left over. The number is how many flights with no
@@ -54,10 +55,8 @@ def train(flights: DataFrame, *designs: Mapping[tuple[str, ...], int]) -> list[T
         .where(F.col("taxi_out").isNotNull())
         .groupBy("origin", "unique_carrier", *inputs)
         .agg(F.count("*").alias("flights"), F.sum("taxi_out").alias("minutes")),
-        mean=F.try_divide(F.sum("minutes"), F.sum("flights")),
+        mean=F.coalesce(F.sum("minutes") / F.sum("flights"), F.lit(MINUTES_WITHOUT_HISTORY)),
     )
-    if totals["mean"] is None:
-        raise ValueError("there are no taxi-out times to learn from")
     unexplained = F.sum(F.col("minutes") - F.col("flights") * F.col("estimate"))
     models = []
     for design in designs:

@@ -19,6 +19,8 @@ from flightloom.operators.airports import airport_lookup, airport_zones
 from flightloom.operators.events import expand_events, typed_events
 from flightloom.operators.flights import ClockRule, corrected_flights, rejected_lines, screen_lines
 from flightloom.operators.partitioning import spread
+from flightloom.plans.ingest import backfill
+from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import replace_catalog_table, replace_folder
 from flightloom.sinks.text import replace_text_folder
 from flightloom.sources.files import read_airport_lines, read_flight_lines, read_zone_vertices
@@ -60,7 +62,30 @@ def generate_events(
     a bad date, a bad clock or an unknown airport fails the job before flights or events are replaced.
     """
     airports = load_airport_lookup(spark, airport_file, zone_file)
-    screened = screen_lines(spread(read_flight_lines(spark, flight_files)), airports, strict)
+    lines = read_flight_lines(spark, flight_files)
+    return write_events(lines, airports, output_folder, table_name, strict=strict, clock_rule=clock_rule)
+
+
+def ingest_and_generate_events(
+    spark: SparkSession, inbox: str, airport_file: str, zone_file: str, output_folder: str, table_name: str
+) -> EventOutputs:
+    """Both jobs end to end. The inbox lands in ``landing`` and is reported in ``status``, beside the other outputs."""
+    zone = LandingZone(spark, f"{output_folder}/landing")
+    backfill(spark, inbox, zone.folder, f"{output_folder}/status")
+    return write_events(zone.lines(), load_airport_lookup(spark, airport_file, zone_file), output_folder, table_name)
+
+
+def write_events(
+    lines: DataFrame,
+    airports: DataFrame,
+    output_folder: str,
+    table_name: str | None = None,
+    *,
+    strict: bool = False,
+    clock_rule: ClockRule = "midnight",
+) -> EventOutputs:
+    """:func:`generate_events` for lines and an airport lookup that are already at hand."""
+    screened = screen_lines(spread(lines), airports, strict)
     flights = corrected_flights(screened, clock_rule)
     rejected = quarantine(screened, f"{output_folder}/{REJECTED_FOLDER}")
     flight_lines = replace_text_folder(flights, CORRECTED_FIELDS, f"{output_folder}/{FLIGHTS_FOLDER}")

@@ -5,7 +5,6 @@ A job that writes does so in a fresh folder under ``spark.checkpoint.dir``.
 
 import datetime
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,14 @@ from flightloom.operators.inventory import month_inventory
 from flightloom.operators.partitioning import spread
 from flightloom.operators.validation import validate_files
 from flightloom.plans import inputs
-from flightloom.plans.event_generation import EVENTS_FOLDER, FLIGHTS_FOLDER, EventOutputs, generate_events, quarantine
+from flightloom.plans.event_generation import (
+    EVENTS_FOLDER,
+    FLIGHTS_FOLDER,
+    EventOutputs,
+    generate_events,
+    ingest_and_generate_events,
+    quarantine,
+)
 from flightloom.plans.event_log import export_event_log
 from flightloom.plans.event_refresh import RefreshableEvents, daily_totals
 from flightloom.plans.flight_tables import current_flights_table, load_flight_table, merge_reports, report_history
@@ -28,7 +34,7 @@ from flightloom.plans.pieces import as_pieces, land_unchecked, piece_table, rela
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import PartitionedTable, replace_folder
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS, ZONE_VERTICES
-from flightloom.workspace import materialize, new_folder
+from flightloom.workspace import materialize, new_folder, new_name
 
 log = logging.getLogger(__name__)
 
@@ -134,22 +140,21 @@ def flight_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write corrected flights and events as text, and return the lines of both folders."""
-    written = _generate_events(spark, data_dir, FLIGHT_LINES.path(data_dir))
+    written = _generate_events(spark, data_dir)
     flights = written.flights.select(F.lit(FLIGHTS_FOLDER).alias("folder"), "line_text")
     return flights.unionByName(written.events.select(F.lit(EVENTS_FOLDER).alias("folder"), "line_text"))
 
 
 def events_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write corrected flights as text and events as a typed table, and return the table."""
-    return _generate_events(spark, data_dir, FLIGHT_LINES.path(data_dir), _new_table_name()).events
+    return _generate_events(spark, data_dir, new_name("flight_events")).events
 
 
 def archives_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the inbox, build the event table from the landed files, and return its daily totals."""
-    folder = new_folder(spark, "backfill")
-    landing = f"{folder}/landing"
-    backfill(spark, FLIGHT_ARCHIVES.path(data_dir), landing, f"{folder}/status")
-    return daily_totals(_generate_events(spark, data_dir, landing, _new_table_name()).events)
+    sources = (table.path(data_dir) for table in (FLIGHT_ARCHIVES, AIRPORT_LINES, ZONE_VERTICES))
+    written = ingest_and_generate_events(spark, *sources, new_folder(spark, "events"), new_name("flight_events"))
+    return daily_totals(written.events)
 
 
 def refresh_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +208,6 @@ def _landed_pieces(spark: SparkSession, data_dir: str) -> PartitionedTable:
     return pieces
 
 
-def _generate_events(spark: SparkSession, data_dir: str, flight_files: str, table: str | None = None) -> EventOutputs:
-    airport_file, zone_file = AIRPORT_LINES.path(data_dir), ZONE_VERTICES.path(data_dir)
-    return generate_events(spark, airport_file, zone_file, flight_files, new_folder(spark, "events"), table)
-
-
-def _new_table_name() -> str:
-    return f"flight_events_{uuid.uuid4().hex}"
+def _generate_events(spark: SparkSession, data_dir: str, table_name: str | None = None) -> EventOutputs:
+    sources = (table.path(data_dir) for table in (AIRPORT_LINES, ZONE_VERTICES, FLIGHT_LINES))
+    return generate_events(spark, *sources, new_folder(spark, "events"), table_name)

@@ -4,8 +4,6 @@ The jobs chain these stages without stopping. Running one on its own shows what
 data, which is how a surprising output is traced to its cause.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.tables import replace_catalog_table
 from flightloom.sinks.text import replace_text_folder
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, LANDED_FILES
-from flightloom.workspace import new_folder
+from flightloom.workspace import new_folder, new_name
 
 PLACE = ("file_path", "line_no")
 
@@ -153,8 +151,8 @@ def sink_events_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the event table, and read it back."""
-    name = f"flight_events_{uuid.uuid4().hex}"
-    return replace_catalog_table(typed_event_rows(spark, data_dir), name, new_folder(spark, "events"))
+    events = typed_event_rows(spark, data_dir)
+    return replace_catalog_table(events, new_name("flight_events"), new_folder(spark, "events"))
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:

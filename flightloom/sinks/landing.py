@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.filesystem import exists, touch
-from flightloom.functions.text import is_flight_row, looks_like_header
+from flightloom.functions.text import looks_like_header
 from flightloom.layout import FLIGHT_FIELDS, HEADER
 from flightloom.operators.flights import with_fields
 from flightloom.sinks.partitions import overwrite_partitions, partition_folder, stored_partitions
-from flightloom.sources.tables import empty_frame
+from flightloom.sources.files import unnumbered_lines
+from flightloom.sources.tables import FLIGHT_LINES, empty_frame
 
 COMPLETE_MARKER = "_SUCCESS"
-LANDED_SCHEMA = "ym string, line_text string"
 
 # Small pieces of a month share files, and a long piece is cut into runs of this many lines.
 LINES_PER_RUN = 1_000_000
@@ -60,13 +60,17 @@ class LandingZone:
         for ym in sorted(months):
             touch(self.spark, self._marker(ym))
 
-    def flight_rows(self) -> DataFrame:
-        """``(ym, line_text)`` of every landed flight."""
+    def lines(self) -> DataFrame:
+        """``(ym, file_path, line_no, line_text)`` of the complete months, headers included. Lines are not numbered."""
         folders = [partition_folder(self.folder, "ym", ym) for ym in self.months()]
         if not folders:
-            return empty_frame(self.spark, LANDED_SCHEMA)
-        lines = self.spark.read.schema(LANDED_SCHEMA).option("basePath", self.folder).text(folders)
-        return lines.where(is_flight_row(F.col("line_text"))).select("ym", "line_text")
+            return empty_frame(self.spark, f"ym string, {FLIGHT_LINES.schema}")
+        text = self.spark.read.schema("ym string, line_text string").option("basePath", self.folder).text(folders)
+        return unnumbered_lines(text)
+
+    def flight_rows(self) -> DataFrame:
+        """``(ym, line_text)`` of every landed flight."""
+        return self.lines().where(~looks_like_header(F.col("line_text"))).select("ym", "line_text")
 
     def _marker(self, ym: str) -> str:
         return f"{partition_folder(self.folder, 'ym', ym)}/{COMPLETE_MARKER}"

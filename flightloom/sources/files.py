@@ -28,9 +28,12 @@ def read_flight_lines(spark: SparkSession, path: str, numbered: bool = False) ->
     if is_table_path(path):
         return spark.read.schema(FLIGHT_LINES.schema).parquet(path)
     text = spark.read.schema("line_text string").option("recursiveFileLookup", "true").text(path)
-    if numbered:
-        return _number_lines(text)
-    return text.select(_file_path(), F.lit(None).cast("bigint").alias("line_no"), "line_text")
+    return _number_lines(text) if numbered else unnumbered_lines(text).select("file_path", "line_no", "line_text")
+
+
+def unnumbered_lines(text: DataFrame) -> DataFrame:
+    """Add ``file_path`` and a null ``line_no`` to a scan of text files."""
+    return text.select("*", _file_path(), F.lit(None).cast("bigint").alias("line_no"))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:

@@ -27,9 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_name(label: str) -> str:
+    """A folder or table name that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/flightloom/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/flightloom/{new_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
