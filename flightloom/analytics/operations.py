@@ -1,6 +1,6 @@
 """How flights bear on each other: through their aircraft, the taxiway and connecting passengers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.clocks import is_clock
@@ -35,28 +35,31 @@ def turnarounds(events: DataFrame) -> DataFrame:
 
 
 def delay_chains(flights: DataFrame) -> DataFrame:
-    """Runs of an aircraft's flights on one day in which each left late after the one before came in late.
-
-    A chain ends with its day, so even a placeholder tail number on many flights is split by date.
-    """
-    day = Window.partitionBy("aircraft", "fl_date").orderBy("crs_dep_time", "report_id")
-    inherits = (
-        (F.lag("dest").over(day) == F.col("origin"))
-        & (F.lag("arr_delay").over(day) >= LATE_MINUTES)
+    """Runs of an aircraft's flights on one day in which each left late after the one before came in late."""
+    rotation = ["aircraft", "fl_date"]
+    timed = _with_aircraft(flights.dropna(subset=["dep_delay", "arr_delay"]).where(is_clock(F.col("crs_dep_time"))))
+    legs = in_sequence(
+        timed.select(*rotation, "crs_dep_time", "report_id", "origin", "dest", "dep_delay", "arr_delay"),
+        rotation,
+        ["crs_dep_time", "report_id"],
+        previous=F.struct("report_id", "dest", "arr_delay"),
+    )
+    inheriting = legs.where(
+        (F.col("previous.dest") == F.col("origin"))
+        & (F.col("previous.arr_delay") >= LATE_MINUTES)
         & (F.col("dep_delay") >= LATE_MINUTES)
+    ).select(*rotation, F.col("position").alias("leg"), F.col("previous").alias("inbound"), "report_id", "dep_delay")
+    # Along a chain, the number of the leg and the count of inheriting legs so far rise together.
+    chain = F.col("leg") - F.col("position")
+    chains = in_sequence(inheriting, rotation, ["leg"]).groupBy(*rotation, chain).agg(
+        F.min_by("inbound.report_id", "leg").alias("root_report_id"),
+        F.min_by("inbound.arr_delay", "leg").alias("root_arr_delay"),
+        F.count("*").alias("later_flights"),
+        F.sum("dep_delay").alias("later_delay_minutes"),
+        F.max_by("report_id", "leg").alias("last_report_id"),
     )
-    as_root = F.struct(F.col("report_id").alias("root_report_id"), F.col("arr_delay").alias("root_arr_delay"))
-    legs = _with_aircraft(flights.dropna(subset=["dep_delay", "arr_delay"]).where(is_clock(F.col("crs_dep_time"))))
-    return (
-        legs.withColumns({"inherits": inherits.eqNullSafe(True), "leg": F.row_number().over(day)})
-        .withColumn("root", F.last(F.when(~F.col("inherits"), as_root), ignorenulls=True).over(day))
-        .where("inherits")
-        .groupBy("root.root_report_id", "aircraft", "fl_date", "root.root_arr_delay")
-        .agg(
-            F.count("*").alias("later_flights"),
-            F.sum("dep_delay").alias("later_delay_minutes"),
-            F.max_by("report_id", "leg").alias("last_report_id"),
-        )
+    return chains.select(
+        "root_report_id", *rotation, "root_arr_delay", "later_flights", "later_delay_minutes", "last_report_id"
     )
 
 

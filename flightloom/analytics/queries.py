@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightloom.analytics import network, operations, punctuality, sketches, traffic
 from flightloom.operators.latest import latest_arrivals
 from flightloom.plans.inputs import current_events, current_flights
-from flightloom.sinks.tables import replace_folder
+from flightloom.sinks.tables import write_new_table
 from flightloom.sources.tables import EVENT_FEED, ONTIME_REPORTS
 from flightloom.workspace import new_folder
 
@@ -133,7 +133,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches of each airport's aircraft, and estimate distinct aircraft from them."""
     monthly = sketches.aircraft_sketches(ONTIME_REPORTS.read(spark, data_dir))
-    return sketches.aircraft_estimates(replace_folder(monthly, new_folder(spark, "aircraft-sketches")))
+    return sketches.aircraft_estimates(write_new_table(monthly, new_folder(spark, "aircraft-sketches")))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightloom.catalog import all_queries
+from flightloom.operators.validation import validate_files
 from flightloom.plans.event_generation import generate_events
 from flightloom.plans.ingest import FIRST_MONTH, backfill, catch_up, ingest
 from flightloom.session import build_session
-from flightloom.sources.files import list_files, stream_archives
+from flightloom.sources.files import list_files, read_flight_lines, stream_archives
 from flightloom.streaming.landing import IncrementalIngest
 
 
@@ -23,22 +25,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    statuses = ingest(
-        spark,
-        args.inbox,
-        args.landing,
-        args.year,
-        args.month,
-        landed_elsewhere=_listing(spark, args),
-        first_month=args.first_month,
-        status_folder=args.status,
-    )
-    return _tally(statuses)
+    return _tally(ingest(spark, args.inbox, args.landing, args.year, args.month, **_monthly_options(spark, args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    listing = _listing(spark, args)
-    return catch_up(spark, args.inbox, args.landing, landed_elsewhere=listing, first_month=args.first_month)
+    return catch_up(spark, args.inbox, args.landing, **_monthly_options(spark, args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -51,6 +42,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _tally(job.statuses.read())
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = validate_files(list_files(spark, args.flights), read_flight_lines(spark, args.flights, numbered=True))
+    return files.groupBy("status").agg(F.count("*").alias("files"), F.min("file_path").alias("example"))
+
+
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = (args.airports, args.zones, args.flights, args.output)
     written = generate_events(spark, *paths, args.table, strict=args.strict, clock_rule=args.clock_rule)
@@ -65,8 +61,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
-def _listing(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return list_files(spark, args.landed_elsewhere) if args.landed_elsewhere else None
+def _monthly_options(spark: SparkSession, args: argparse.Namespace) -> dict:
+    listing = list_files(spark, args.landed_elsewhere) if args.landed_elsewhere else None
+    return {"landed_elsewhere": listing, "first_month": args.first_month, "status_folder": args.status}
 
 
 def _tally(statuses: DataFrame) -> DataFrame:
@@ -89,11 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (one_month, until_current, everything):
         command.add_argument("--inbox", required=True, help="a folder of ZIP files, or an archive table")
         command.add_argument("--landing", required=True, help="the folder of the landing zone")
+        command.add_argument("--status", help="the folder of a table that records what became of each archive")
     for command in (one_month, until_current):
         command.add_argument("--first-month", default=FIRST_MONTH, help="the yyyyMM to start an empty zone with")
         command.add_argument("--landed-elsewhere", help="a folder or listing of files that count as landed")
-    for command in (one_month, everything):
-        command.add_argument("--status", help="a folder to replace by the status of each archive")
     one_month.add_argument("--year")
     one_month.add_argument("--month")
 
@@ -102,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--folder", required=True, help="where the pieces, statuses and checkpoint are kept")
     watch.add_argument("--every", help="keep running, with a batch at intervals such as '10 minutes'")
 
+    validate = add_job("validate", _validate, "check the header and content of landed files")
+    validate.add_argument("--flights", required=True, help="a folder of flight files")
+
     events = add_job("events", _events, "turn landed flights into corrected flights and events")
     events.add_argument("--airports", required=True, help="the airport CSV, plain or gzip")
     events.add_argument("--zones", required=True, help="the Parquet table of time zone boundaries")

@@ -22,11 +22,11 @@ class Backtest:
     baseline_error: float | None
 
     def report(self, folder: str) -> None:
-        """Log the errors, and write them to ``folder`` as one line of JSON."""
+        """Log the errors, and add them to ``folder`` as one line of JSON."""
         figures = {"flights": self.flights, "model_error": self.model_error, "baseline_error": self.baseline_error}
         log.info("backtest written to %s: %s", folder, figures)
         row = self.scored.sparkSession.range(1, numPartitions=1)
-        row.select(*(F.lit(value).alias(name) for name, value in figures.items())).write.mode("overwrite").json(folder)
+        row.select(*(F.lit(value).alias(name) for name, value in figures.items())).write.mode("append").json(folder)
 
 
 def split_by_date(flights: DataFrame, test_from: datetime.date) -> tuple[DataFrame, DataFrame]:

@@ -61,12 +61,12 @@ def predict(model: LogisticRegressionModel, flights: DataFrame) -> DataFrame:
 
 
 def backtest(flights: DataFrame, test_from: datetime.date, model_folder: str) -> Backtest:
-    """Train on the earlier flights, save the model, and score the later ones with the saved copy.
+    """Train on the earlier flights, save the model to a new folder, and score the later ones with the saved copy.
 
     The baseline says that a flight arrives late exactly if it left late.
     """
     earlier, later = split_by_date(flights.dropna(subset=["dep_delay", "arr_delay"]), test_from)
-    train(earlier).write().overwrite().save(model_folder)
+    train(earlier).save(model_folder)
     scored = predict(LogisticRegressionModel.load(model_folder), later).select(
         "report_id", _is_late().alias("is_late"), "p_late", (F.col("dep_delay") >= LATE_MINUTES).alias("left_late")
     )

@@ -1,15 +1,28 @@
 """Decisions about where rows go: spreading narrow inputs and broadcasting small ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from flightloom.workspace import materialize_and_measure
+from flightloom.workspace import is_local, materialize_and_measure
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_BYTES = 64 << 20
 BYTES_PER_VALUE = 16
 
 
+def fixed_partition_count(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose, as for streaming state.
+
+    The session's shuffle partitions count if it has set them. Otherwise there is one per core, and
+    on a cluster, which may still be growing, no fewer than Spark's default.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to get heavy per-row work.
 

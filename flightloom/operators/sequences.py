@@ -1,9 +1,9 @@
 """Positions and neighbours in ordered sequences that may be too long for one task.
 
 A window function sorts each key in a single task, which fails when one aircraft or airport holds
-a large share of the rows, or when there is no key at all. Here rows are cut into evenly sized
-slices of the order, and the window runs within each slice. Only the key at either edge of a slice
-can continue in another, so two summary rows per slice are enough to stitch the slices together.
+a large share of the rows, or when there is no key at all. In those cases rows are cut into evenly
+sized slices of the order, and the window runs within each slice. Only the key at either edge of a
+slice can continue in another, so two summary rows per slice are enough to stitch them together.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flightloom.workspace import materialize
+from flightloom.operators.partitioning import fixed_partition_count
+from flightloom.workspace import materialize, materialize_and_measure
+
+# Enough to tell a key that fills a slice from one that fills half of it.
+SAMPLES_PER_SLICE = 200
 
 
 def in_sequence(
@@ -30,47 +34,62 @@ def in_sequence(
 
     Keys must not be null. There are as many ``slices`` as shuffle partitions unless a number is given.
     """
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or fixed_partition_count(rows.sparkSession)
     unused = F.lit(None).cast("boolean")
-    sliced = _cut_into_slices(rows, [*keys, *order], slices).withColumns(
-        {"previous": unused if previous is None else previous, "following": unused if following is None else following}
-    )
-    within = Window.partitionBy("slice", *keys).orderBy(*order)
-    local = sliced.repartitionById(slices, "slice").select(
-        *rows.columns,
-        "slice",
-        F.row_number().over(within).alias("position"),
-        F.last("previous", ignorenulls=True).over(_earlier(within)).alias("previous"),
-        F.lead(F.struct("following")).over(within).alias("next_row"),
-    )
-    return local.join(F.broadcast(_across_slices(sliced, keys, order)), ["slice", *keys], "left").select(
-        *rows.columns,
-        (F.coalesce("rows_before", F.lit(0)) + F.col("position")).alias("position"),
-        F.coalesce("previous", "value_before").alias("previous"),
-        F.coalesce("next_row", "row_after")["following"].alias("following"),
-    )
+    values = {
+        "previous": unused if previous is None else previous,
+        "following": unused if following is None else following,
+    }
+    stored, measured = materialize_and_measure(rows, rows=F.count("*"))
+    if keys and not _has_hot_key(stored, keys, measured["rows"] / slices):
+        ordered = _within(stored.withColumns(values), keys, order)
+    else:
+        # Range bounds come from a sample, so only a checkpoint gives every reader the same slices.
+        sliced = materialize(stored.repartitionByRange(slices, *keys, *order).withColumn("slice", F.spark_partition_id()))
+        ordered = _stitched(sliced.withColumns(values), keys, order, slices)
+    return ordered.select(*rows.columns, F.col("position").cast("bigint"), "previous", "next_row.following")
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
-    """Spark samples the rows for range bounds. The cache spares computing them twice for that, and the
-    checkpoint makes every reader see the same slices."""
-    cached = rows.select("*").persist()
-    try:
-        return materialize(cached.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id()))
-    finally:
-        cached.unpersist()
+def _has_hot_key(rows: DataFrame, keys: Sequence[str], slice_rows: float) -> bool:
+    """Whether a key seems to outgrow a slice. The sample only chooses the method, and both are exact."""
+    fraction = SAMPLES_PER_SLICE / max(slice_rows, SAMPLES_PER_SLICE)
+    counts = rows.sample(fraction, seed=0).groupBy(*keys).count()
+    return not counts.where(F.col("count") > fraction * slice_rows).isEmpty()
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(window),
+            "previous": F.last("previous", ignorenulls=True).over(_earlier(window)),
+            "next_row": F.lead(F.struct("following")).over(window),
+        }
+    )
+
+
+def _stitched(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int) -> DataFrame:
+    group = ["slice", *keys]
+    local = _within(sliced.repartitionById(slices, "slice"), group, order)
+    return local.join(F.broadcast(_across_slices(sliced, keys, order)), group, "left").withColumns(
+        {
+            "position": F.coalesce("rows_before", F.lit(0)) + F.col("position"),
+            "previous": F.coalesce("previous", "value_before"),
+            "next_row": F.coalesce("next_row", "row_after"),
+        }
+    )
+
+
 def _across_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What the other slices hold of the keys at the edges of each slice: at most two rows per slice."""
     if keys:
         key = F.struct(*keys)
-        edges = sliced.groupBy("slice").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
-        sliced = sliced.join(F.broadcast(edges), "slice").where((key == F.col("first_key")) | (key == F.col("last_key")))
+        edges = sliced.groupBy("slice").agg(F.array(F.min(key), F.max(key)).alias("edge_keys"))
+        sliced = sliced.join(F.broadcast(edges), "slice").where(F.array_contains("edge_keys", key))
     place = F.struct(*order)
     summaries = sliced.groupBy("slice", *keys).agg(
         F.count("*").alias("rows"),

@@ -21,7 +21,7 @@ from flightloom.operators.flights import ClockRule, corrected_flights, rejected_
 from flightloom.operators.partitioning import spread
 from flightloom.plans.ingest import backfill
 from flightloom.sinks.landing import LandingZone
-from flightloom.sinks.tables import replace_catalog_table, replace_folder
+from flightloom.sinks.tables import replace_catalog_table, replace_table
 from flightloom.sinks.text import replace_text_folder
 from flightloom.sources.files import read_airport_lines, read_flight_lines, read_zone_vertices
 
@@ -99,4 +99,4 @@ def write_events(
 
 def quarantine(screened: DataFrame, folder: str) -> DataFrame:
     """Write the unusable lines to one folder per reason, and read them back."""
-    return replace_folder(rejected_lines(screened).hint("rebalance", "reason"), folder, "reason")
+    return replace_table(rejected_lines(screened), folder, "reason")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.instants import SECOND, elapsed, utc_date, whole_units
 from flightloom.layout import ARRIVED
 from flightloom.operators.sequences import in_sequence
+from flightloom.sinks.tables import PartitionedTable
 
 
 def number_events(events: DataFrame) -> DataFrame:
@@ -28,6 +29,6 @@ def export_event_log(events: DataFrame, folder: str) -> DataFrame:
     Each task already holds a stretch of the sequence, so no further shuffle is needed.
     """
     log = number_events(events)
-    writer = log.sortWithinPartitions("event_day", "event_no").write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy("event_day").parquet(folder)
+    table = PartitionedTable(events.sparkSession, folder, log.schema, "event_day", sort_by=["event_no"], rebalance=False)
+    table.overwrite(log)
     return log

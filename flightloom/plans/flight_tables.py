@@ -12,7 +12,7 @@ from flightloom.operators.latest import latest_reports
 from flightloom.operators.partitioning import spread
 from flightloom.operators.sequences import in_sequence
 from flightloom.sinks.partitions import partitions_of
-from flightloom.sinks.tables import PartitionedTable
+from flightloom.sinks.tables import PartitionedTable, replace_table
 from flightloom.sources.tables import ONTIME_REPORTS
 
 log = logging.getLogger(__name__)
@@ -20,10 +20,7 @@ log = logging.getLogger(__name__)
 
 def load_flight_table(lines: DataFrame, folder: str) -> tuple[DataFrame, int]:
     """Replace the typed flight table in ``folder``. Return it and the number of lines dropped."""
-    flights = typed_flights(spread(lines))
-    table = PartitionedTable(lines.sparkSession, folder, flights.schema, "ym")
-    table.overwrite(flights)
-    written = table.read()
+    written = replace_table(typed_flights(spread(lines)), folder, "ym")
     dropped = lines.count() - written.count()
     log.info("%d lines hold no dated flight and were dropped", dropped)
     return written, dropped

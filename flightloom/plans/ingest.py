@@ -1,7 +1,8 @@
 """The monthly ingest: unzip, clean, validate and land the publisher's archives.
 
 Every job takes ``inbox``, a folder of ZIP files or an archive table, and ``landing``, the folder
-of a :class:`~flightloom.sinks.landing.LandingZone`. The inbox is only ever read.
+of a :class:`~flightloom.sinks.landing.LandingZone`. The inbox is only ever read. Given a
+``status_folder``, a job also records there what became of each archive.
 """
 
 import logging
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month
-from flightloom.operators.archives import LANDED, UNREADABLE, assess_archives, lines_to_land
+from flightloom.operators.archives import LANDED, STATUS_SCHEMA, UNREADABLE, assess_archives, lines_to_land
 from flightloom.operators.inventory import month_span
 from flightloom.operators.validation import DATA_UNAVAILABLE, UNEXPECTED_FORMAT
 from flightloom.sinks.landing import LandingZone
-from flightloom.sinks.tables import replace_folder
+from flightloom.sinks.tables import PartitionedTable
 from flightloom.sources.files import read_archives
 from flightloom.workspace import materialize
 
@@ -63,6 +64,7 @@ def catch_up(
     *,
     landed_elsewhere: DataFrame | None = None,
     first_month: str = FIRST_MONTH,
+    status_folder: str | None = None,
 ) -> DataFrame:
     """Land month after month until one has nothing to land, and return one row per month tried.
 
@@ -74,7 +76,7 @@ def catch_up(
     runs = []
     for run_no in count(1):
         ym = next_month_due(zone, latest_listed, first_month)
-        runs.append(_summarize_run(_land(_of_month(archives, ym), zone), run_no, ym))
+        runs.append(_summarize_run(_land(_of_month(archives, ym), zone, status_folder), run_no, ym))
         if ym not in zone.months():
             break
     return reduce(DataFrame.unionByName, runs)
@@ -101,15 +103,24 @@ def month_name(year: int, month: int) -> str:
     return f"{year:04d}{month:02d}"
 
 
+def status_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The status of each archive, as of the last run that looked at its month."""
+    return PartitionedTable(spark, folder, STATUS_SCHEMA, "ym")
+
+
 def _of_month(archives: DataFrame, ym: str) -> DataFrame:
-    return archives.where(path_month(F.col("archive_path")) == ym)
+    """The exact test cannot be pushed into a Parquet scan, so a looser one that can goes with it."""
+    path = F.col("archive_path")
+    mentions_month = path.contains(ym) | path.contains(f"{ym[:4]}{int(ym[4:])}")
+    return archives.where(mentions_month & (path_month(path) == ym))
 
 
-def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None = None) -> DataFrame:
-    assessed = assess_archives(archives)
-    statuses = replace_folder(assessed, status_folder) if status_folder else materialize(assessed)
+def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None) -> DataFrame:
+    statuses = materialize(assess_archives(archives))
     tally = statuses.groupBy("ym", "status").agg(F.count("*"), F.sum("rows_landed"), F.sum("rows_dropped")).collect()
     zone.replace_months(lines_to_land(archives, statuses), [row.ym for row in tally if row.status == LANDED])
+    if status_folder:
+        status_table(zone.spark, status_folder).overwrite_partitions(statuses)
     for row in tally:
         level = logging.WARNING if row.status in (UNREADABLE, UNEXPECTED_FORMAT) else logging.INFO
         log.log(level, "month %s, %s: %d archives, %d rows landed, %d lines dropped", *row)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.text import clean_line, has_flight_width, split_fields
 from flightloom.layout import CLOCKS, FLIGHT_FIELDS
 from flightloom.operators.flights import screen_lines
-from flightloom.sinks.tables import replace_folder
+from flightloom.sinks.tables import replace_table
 
 RECOVERED = "recovered"
 QUARANTINED = "quarantined"
@@ -41,4 +41,4 @@ def retry_quarantine(rejected: DataFrame, airports: DataFrame, folder: str) -> D
     """Write repaired lines to ``outcome=recovered`` or ``outcome=quarantined``, and read both back."""
     outcome = F.when(F.col("final_reason").isNull(), RECOVERED).otherwise(QUARANTINED)
     retried = repair_lines(rejected, airports).withColumn("outcome", outcome)
-    return replace_folder(retried, folder, "outcome").drop("outcome")
+    return replace_table(retried, folder, "outcome").drop("outcome")

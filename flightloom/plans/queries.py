@@ -28,11 +28,11 @@ from flightloom.plans.event_generation import (
 from flightloom.plans.event_log import export_event_log
 from flightloom.plans.event_refresh import RefreshableEvents, daily_totals
 from flightloom.plans.flight_tables import current_flights_table, load_flight_table, merge_reports, report_history
-from flightloom.plans.ingest import backfill, catch_up, ingest
+from flightloom.plans.ingest import backfill, catch_up, ingest, status_table
 from flightloom.plans.line_repair import retry_quarantine
 from flightloom.plans.pieces import as_pieces, land_unchecked, piece_table, reland
 from flightloom.sinks.landing import LandingZone
-from flightloom.sinks.tables import PartitionedTable, replace_folder
+from flightloom.sinks.tables import PartitionedTable, write_new_table
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS, ZONE_VERTICES
 from flightloom.workspace import materialize, new_folder, new_name
 
@@ -51,7 +51,7 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every readable archive. The unreadable ones are listed in a report."""
     archives = FLIGHT_ARCHIVES.read(spark, data_dir)
     report_folder = new_folder(spark, "unreadable-archives")
-    if unreadable := replace_folder(unreadable_archives(archives), report_folder).count():
+    if unreadable := write_new_table(unreadable_archives(archives), report_folder).count():
         log.warning("%d unreadable archives are listed in %s", unreadable, report_folder)
     return archive_lines(archives)
 
@@ -79,8 +79,8 @@ def ingest_until_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole inbox, and return the status table."""
     folder = new_folder(spark, "backfill")
-    statuses = backfill(spark, FLIGHT_ARCHIVES.path(data_dir), f"{folder}/landing", f"{folder}/status")
-    return statuses.select(*STATUS_COLUMNS)
+    backfill(spark, FLIGHT_ARCHIVES.path(data_dir), f"{folder}/landing", f"{folder}/status")
+    return status_table(spark, f"{folder}/status").read().select(*STATUS_COLUMNS)
 
 
 def ingest_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def upsert_flight_reports(
 
 def flight_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each flight's report with its validity period, and return the table."""
-    return replace_folder(report_history(ONTIME_REPORTS.read(spark, data_dir)), new_folder(spark, "report-history"))
+    return write_new_table(report_history(ONTIME_REPORTS.read(spark, data_dir)), new_folder(spark, "report-history"))
 
 
 def ordered_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

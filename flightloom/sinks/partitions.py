@@ -1,15 +1,18 @@
 """Replacing some partitions of a folder and leaving the others alone."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.filesystem import child_names
 
+# Spark's name for the partition of rows whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def partition_folder(folder: str, column: str, value: str) -> str:
-    """Where one partition lies. Values are months, dates or numbers, which need no escaping."""
+    """Where one partition lies. Values are months, dates, numbers or plain words, which need no escaping."""
     return f"{folder}/{column}={value}"
 
 
@@ -21,14 +24,18 @@ def stored_partitions(spark: SparkSession, folder: str, column: str) -> list[str
 
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
     """The partitions that ``rows`` fall in. There are only as many as there are months or days."""
-    return sorted(row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect())
+    return sorted(row[0] for row in rows.select(_partition_name(column)).distinct().collect())
+
+
+def _partition_name(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
 
 
 def overwrite_partitions(
     rows: DataFrame,
     folder: str,
     column: str,
-    also_replace: Iterable[str] = (),
+    also_replace: Sequence[str] = (),
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> None:
@@ -38,11 +45,12 @@ def overwrite_partitions(
     succeeded, so a failed write leaves the old rows.
     """
 
-    def writer(frame: DataFrame):
+    def writer(frame: DataFrame) -> DataFrameWriter:
         return frame.write.mode("overwrite").format(file_format).options(**(options or {}))
 
     written = Observation()
-    observed = rows.observe(written, F.collect_set(column).cast("array<string>").alias("partitions"))
+    observed = rows.observe(written, F.collect_set(_partition_name(column)).alias("names")) if also_replace else rows
     writer(observed).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(folder)
-    for value in set(also_replace) - set(written.get["partitions"]):
-        writer(rows.drop(column).limit(0)).save(partition_folder(folder, column, value))
+    for value in also_replace:
+        if value not in written.get["names"]:
+            writer(rows.drop(column).limit(0)).save(partition_folder(folder, column, value))

@@ -39,19 +39,18 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of those named. A table not yet written has none."""
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         stored = self.partitions()
         wanted = stored if partitions is None else sorted(set(stored) & set(partitions))
-        nothing = empty_frame(self.spark, self.schema)
         if not wanted:
-            return nothing
+            return empty_frame(self.spark, schema)
         folders = [partition_folder(self.folder, self.partition, value) for value in wanted]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*folders).select(*nothing.columns)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders).select(*schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        writer = self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition).parquet(self.folder)
+        """Make ``rows`` the whole table. Anything in the folder that is not a partition is left alone."""
+        self.recover()
+        self.overwrite_partitions(rows, self.partitions())
 
     def overwrite_partitions(self, rows: DataFrame, also_replace: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and those in ``also_replace``."""
@@ -135,8 +134,14 @@ def replace_catalog_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Make ``rows``, as they are partitioned, the content of a Parquet folder, and read it back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+def replace_table(rows: DataFrame, folder: str, partition: str) -> DataFrame:
+    """Make ``rows`` the content of a :class:`PartitionedTable`, and read it back."""
+    table = PartitionedTable(rows.sparkSession, folder, rows.schema, partition)
+    table.overwrite(rows)
+    return table.read()
+
+
+def write_new_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that does not exist yet, and read them back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flightloom.operators.partitioning import SHUFFLE_PARTITIONS, fixed_partition_count
 from flightloom.sinks.tables import PartitionedTable
 
 # State grows with the feed, so unless the session says otherwise it is kept off the heap, and
@@ -41,7 +42,8 @@ class StreamJob(ABC):
         """Take a batch at intervals such as ``"1 minute"``, or by default only what is available now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        spark = stream.sparkSession
+        with _defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partition_count(spark))}):
             return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
