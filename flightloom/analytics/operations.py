@@ -7,6 +7,7 @@ from flightloom.functions.clocks import is_clock
 from flightloom.functions.instants import HOUR, MINUTE, elapsed, shift, whole_units
 from flightloom.functions.text import aircraft_id
 from flightloom.layout import ARRIVED, DEPARTED, LATE_MINUTES
+from flightloom.operators.events import by_event
 from flightloom.operators.sequences import in_sequence
 from flightloom.operators.timelines import count_partners, hourly_levels, trailing_totals
 
@@ -141,7 +142,7 @@ def departure_conditions(feed: DataFrame) -> DataFrame:
             "origin",
             "dest",
             (~is_departure).alias("is_arrival"),
-            F.when(is_departure, F.col("dep_delay")).otherwise(F.col("arr_delay")).alias("delay"),
+            by_event("dep_delay", "arr_delay").alias("delay"),
         )
         .distinct()
     )

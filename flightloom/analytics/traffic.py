@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.instants import HOUR, SECOND, elapsed, utc_date, whole_units
 from flightloom.functions.months import month_of, months_later
-from flightloom.operators.events import event_airport
+from flightloom.operators.events import by_event
 from flightloom.operators.latest import top_per_key
 from flightloom.operators.timelines import hourly_levels, leading_totals
 
@@ -59,7 +59,7 @@ def route_changes(flights: DataFrame) -> DataFrame:
 
 def peak_hours(events: DataFrame) -> DataFrame:
     """The 60 minutes with the most departures and arrivals, per airport and UTC month in which they start."""
-    instants = events.groupBy(event_airport().alias("airport"), "notify_time").count()
+    instants = events.groupBy(by_event("origin", "dest").alias("airport"), "notify_time").count()
     loads = leading_totals(instants, ["airport"], "notify_time", HOUR, {"load": "count"})
     return loads.groupBy("airport", month_of(utc_date(F.col("notify_time"))).alias("ym")).agg(
         F.sum("count").alias("movements"),

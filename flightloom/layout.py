@@ -43,7 +43,7 @@ NUMBER_FIELDS = ("dep_delay", "taxi_out", "taxi_in", "arr_delay", "distance")
 AIRPORT_VERSION_FIELDS = ("origin_airport_seq_id", "dest_airport_seq_id")
 UNKNOWN_AT_DEPARTURE = ("taxi_out", "wheels_off", "wheels_on", "taxi_in", "arr_time", "arr_delay", "diverted")
 
-# A corrected flight adds the position and zone of both airports, an event its name and time.
+# A corrected flight adds the position and zone of both airports.
 CORRECTED_FIELDS = (
     *FLIGHT_FIELDS,
     "dep_airport_lat",
@@ -53,7 +53,6 @@ CORRECTED_FIELDS = (
     "arr_airport_lon",
     "arr_airport_tz",
 )
-EVENT_FIELDS = (*CORRECTED_FIELDS, "event", "notify_time")
 
 # The typed event table. It has zone offsets in place of zone names, and the event's line at the end.
 EVENT_TABLE_SCHEMA = """fl_date date, unique_carrier string, airline_id string, carrier string, fl_num string,

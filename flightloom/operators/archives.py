@@ -11,7 +11,7 @@ from flightloom.functions.months import path_month, path_stem
 from flightloom.functions.text import clean_line, clean_line_lightly, computed_once, is_flight_row
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small, spread
-from flightloom.operators.validation import OK, content_status, summarize_files
+from flightloom.operators.validation import DATA_UNAVAILABLE, OK, UNEXPECTED_FORMAT, content_status, summarize_files
 from flightloom.sources.zips import inspect_archives, unzip_lines
 from flightloom.workspace import materialize
 
@@ -19,6 +19,7 @@ NO_MONTH = "no_month"
 UNREADABLE = "unreadable"
 SUPERSEDED = "superseded"
 LANDED = "landed"
+STATUSES = (NO_MONTH, UNREADABLE, UNEXPECTED_FORMAT, DATA_UNAVAILABLE, SUPERSEDED, LANDED)
 
 STATUS_SCHEMA = """archive_path string, modified_at timestamp, stem string, ym string,
     status string, problem string, rows_landed bigint, rows_dropped bigint"""
@@ -52,7 +53,7 @@ def assess_archives(archives: DataFrame, landed_before: DataFrame | None = None)
         F.when(lands, LANDED).when(is_valid, SUPERSEDED).otherwise(F.col("status")).alias("status"),
         "problem",
         F.when(lands, F.col("flight_rows")).otherwise(0).alias("rows_landed"),
-        F.when(lands, F.col("line_count") - 1 - F.col("flight_rows")).otherwise(0).alias("rows_dropped"),
+        F.when(lands, F.col("other_lines")).otherwise(0).alias("rows_dropped"),
     )
 
 
@@ -97,7 +98,9 @@ def cleaned_lines(archives: DataFrame) -> DataFrame:
 
 
 def _check_archives(archives: DataFrame) -> DataFrame:
-    summaries = summarize_files(cleaned_lines(spread(archives)), ["archive_path", "modified_at", "problem"])
+    other_lines = F.count_if(~is_flight_row(F.col("line_text")) & (F.col("line_no") > 1)).alias("other_lines")
+    lines = cleaned_lines(spread(archives))
+    summaries = summarize_files(lines, ["archive_path", "modified_at", "problem"], other_lines)
     status = (
         F.when(F.col("ym").isNull(), NO_MONTH)
         .when(F.col("problem").isNotNull(), UNREADABLE)

@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.clocks import all_clocks_or_missing
 from flightloom.functions.instants import SECOND, elapsed, format_utc, utc_midnight
-from flightloom.functions.text import join_fields, parse_number
-from flightloom.layout import ARRIVED, CLOCKS, DEPARTED, EVENT_FIELDS, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
+from flightloom.functions.text import join_fields
+from flightloom.layout import ARRIVED, CLOCKS, CORRECTED_FIELDS, DEPARTED, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
 from flightloom.operators.airports import attach_airports
-from flightloom.operators.flights import ENDS, clocks_to_utc, roll_overnight_times, with_types
+from flightloom.operators.flights import (
+    ENDS,
+    clocks_to_utc,
+    empties_to_null,
+    roll_overnight_times,
+    with_fields,
+    with_types,
+)
 from flightloom.operators.latest import latest_reports
 
-INSTANT_FIELDS = (*CLOCKS, "notify_time")
+# The clock that gives each event its time.
+EVENT_CLOCKS = {DEPARTED: "dep_time", ARRIVED: "arr_time"}
+
+
+def by_event(if_departed: str, if_arrived: str) -> Column:
+    """One column in departures and another in arrivals."""
+    return F.when(F.col("event") == DEPARTED, F.col(if_departed)).otherwise(F.col(if_arrived))
 
 
 def expand_events(flights: DataFrame) -> DataFrame:
@@ -21,9 +34,12 @@ def expand_events(flights: DataFrame) -> DataFrame:
 
     The cancelled flag plays no part: a flight that left the gate and was cancelled did depart.
     """
-    events = flights.withColumn("event", F.explode(F.array(F.lit(DEPARTED), F.lit(ARRIVED))))
-    notify_time = F.when(F.col("event") == DEPARTED, F.col("dep_time")).otherwise(F.col("arr_time"))
-    return mask_future(events.withColumn("notify_time", notify_time).where(F.col("notify_time").isNotNull()))
+    return (
+        flights.withColumn("event", F.explode(F.lit(list(EVENT_CLOCKS))))
+        .withColumn("notify_time", by_event(*EVENT_CLOCKS.values()))
+        .where(F.col("notify_time").isNotNull())
+        .transform(mask_future)
+    )
 
 
 def mask_future(events: DataFrame) -> DataFrame:
@@ -32,27 +48,57 @@ def mask_future(events: DataFrame) -> DataFrame:
     return events.withColumns({name: F.when(is_known, F.col(name)) for name in UNKNOWN_AT_DEPARTURE})
 
 
-def as_line(fields: Sequence[str]) -> Column:
-    """The named fields of a corrected flight or event as one unquoted line, instants in UTC."""
-    return join_fields(*(format_utc(F.col(name)) if name in INSTANT_FIELDS else name for name in fields))
+def flight_line(flights: DataFrame) -> Column:
+    """A corrected flight as an unquoted line of 33 fields, with its times in UTC."""
+    return join_fields(*_spelled(flights).values())
+
+
+def parse_flight_text(lines: DataFrame) -> DataFrame:
+    """Lines written by :func:`flight_line` as fields of text, ready to be expanded into events."""
+    fields = with_fields(lines, CORRECTED_FIELDS, keep_empty=True).drop("line_text")
+    return empties_to_null(fields, EVENT_CLOCKS.values())
+
 
+def events_with_lines(flights: DataFrame) -> DataFrame:
+    """:func:`expand_events` with ``event_data``: the flight's line as known then, the event and its time."""
+    return _expand_with_lines(_with_event_lines(flights))
 
-def typed_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The 36 columns of the event table, after any columns to ``keep``.
 
-    Zone names give way to each zone's offset at local midnight, in seconds east of UTC.
-    ``event_data`` is the event's whole line, for consumers that pass events on as text.
+def typed_events(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The events of corrected flights in the 36 columns of the event table, after any columns to ``keep``.
+
+    Zone names give way to each zone's offset at local midnight, in seconds east of UTC. Fields are
+    spelled and typed before a flight is expanded, so that its two events share that work.
     """
-    typed = with_types(events.withColumn("event_data", as_line(EVENT_FIELDS)))
-    airport_columns = []
+    airports = {}
     for end in ENDS:
-        offset = elapsed(F.col(f"{end}_midnight"), utc_midnight(F.col("fl_date"))) / SECOND
-        airport_columns += [
-            parse_number(F.col(f"{end}_airport_lat")).alias(f"{end}_airport_lat"),
-            parse_number(F.col(f"{end}_airport_lon")).alias(f"{end}_airport_lon"),
-            offset.alias(f"{end}_airport_tzoffset"),
-        ]
-    return typed.select(*keep, *FLIGHT_FIELDS, *airport_columns, "event", "notify_time", "event_data")
+        airports[f"{end}_airport_lat"] = F.col(f"{end}_airport_lat").cast("double")
+        airports[f"{end}_airport_lon"] = F.col(f"{end}_airport_lon").cast("double")
+        airports[f"{end}_airport_tzoffset"] = elapsed(F.col(f"{end}_midnight"), utc_midnight(F.col("fl_date"))) / SECOND
+    typed = with_types(_with_event_lines(flights)).withColumns(airports)
+    return _expand_with_lines(typed).select(*keep, *FLIGHT_FIELDS, *airports, "event", "notify_time", "event_data")
+
+
+def _spelled(flights: DataFrame) -> dict[str, Column]:
+    """The text of each field. The times of flights that were read back from text are spelled already."""
+    types = dict(flights.dtypes)
+    return {name: format_utc(F.col(name)) if types[name] == "timestamp" else F.col(name) for name in CORRECTED_FIELDS}
+
+
+def _with_event_lines(flights: DataFrame) -> DataFrame:
+    fields = _spelled(flights)
+    known = {DEPARTED: {**fields, **dict.fromkeys(UNKNOWN_AT_DEPARTURE, F.lit(""))}, ARRIVED: fields}
+    return flights.withColumns(
+        {
+            f"{event}_line": join_fields(*known[event].values(), F.lit(event), fields[clock])
+            for event, clock in EVENT_CLOCKS.items()
+        }
+    )
+
+
+def _expand_with_lines(flights: DataFrame) -> DataFrame:
+    lines = [f"{event}_line" for event in EVENT_CLOCKS]
+    return expand_events(flights).withColumn("event_data", by_event(*lines)).drop(*lines)
 
 
 def report_events(reports: DataFrame, airports: DataFrame) -> DataFrame:
@@ -78,8 +124,3 @@ def report_events(reports: DataFrame, airports: DataFrame) -> DataFrame:
         "taxi_out",
         "arr_delay",
     )
-
-
-def event_airport() -> Column:
-    """Where an event happened: a departure at the origin, an arrival at the destination."""
-    return F.when(F.col("event") == DEPARTED, F.col("origin")).otherwise(F.col("dest"))

@@ -5,7 +5,7 @@ and the same functions serve streams.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from flightloom.layout import (
     AIRPORT_VERSION_FIELDS,
     CLOCKS,
     CLOCKS_AFTER_DEPARTURE,
+    CORRECTED_FIELDS,
     FLIGHT_FIELDS,
     NUMBER_FIELDS,
     ORIGIN_CLOCKS,
@@ -45,22 +46,27 @@ def flights_of_month(reports: DataFrame, year: int, month: int) -> DataFrame:
 
 def with_fields(lines: DataFrame, names: Sequence[str] = FLIGHT_FIELDS, keep_empty: bool = False) -> DataFrame:
     """Add the named fields of ``line_text`` as text. Empty ones become null unless ``keep_empty``."""
-    return _unpack(_split(lines), names, keep_empty).drop("fields")
+    unpacked = _unpack(_split(lines), names).drop("fields")
+    return unpacked if keep_empty else empties_to_null(unpacked, names)
+
+
+def empties_to_null(flights: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace the empty string by null in the named columns."""
+    return flights.withColumns({name: F.expr(f"nullif({name}, '')") for name in names})
 
 
 def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", text.split_fields(F.col("line_text")))
 
 
-def _unpack(split: DataFrame, names: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """Turn elements of the ``fields`` array into columns.
+def _unpack(split: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn elements of the ``fields`` array of a raw or corrected flight into columns.
 
     A one-row generator is used in place of a projection for two reasons. Filters on the fields
     cannot sink below it, where each would split the line again. And Spark starts a new method of
     generated code there, which keeps these wide rows under the size that the JVM will compile.
     """
-    element = "get(fields, {})" if keep_empty else "nullif(get(fields, {}), '')"
-    elements = ", ".join(f"{element.format(FLIGHT_FIELDS.index(name))} AS {name}" for name in names)
+    elements = ", ".join(f"get(fields, {CORRECTED_FIELDS.index(name)}) AS {name}" for name in names)
     return split.selectExpr("*", f"inline(array(struct({elements})))")
 
 
@@ -99,7 +105,8 @@ def screen_lines(lines: DataFrame, airports: DataFrame, strict: bool = False) ->
     if strict:
         failure = F.raise_error(F.format_string("unusable %s in flight line: %s", reason, line))
         reason = F.when(reason.isin(*FATAL_IN_STRICT_MODE), failure).otherwise(reason)
-    return attach_airports(_unpack(_split(lines), SCREENED_FIELDS), airports).withColumn("reason", reason)
+    flights = empties_to_null(_unpack(_split(lines), SCREENED_FIELDS), CLOCKS)
+    return attach_airports(flights, airports).withColumn("reason", reason)
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
@@ -156,4 +163,5 @@ def roll_overnight_times(flights: DataFrame) -> DataFrame:
 def corrected_flights(screened: DataFrame, rule: ClockRule = "midnight") -> DataFrame:
     """The usable flights among screened lines, with UTC times and overnight flights repaired."""
     timed = roll_overnight_times(clocks_to_utc(usable_flights(screened), rule))
-    return _unpack(timed, [name for name in FLIGHT_FIELDS if name not in SCREENED_FIELDS]).drop("fields")
+    others = [name for name in FLIGHT_FIELDS if name not in SCREENED_FIELDS]
+    return empties_to_null(_unpack(timed, others), others).drop("fields")

@@ -12,8 +12,8 @@ UNEXPECTED_FORMAT = "unexpected_format"
 DATA_UNAVAILABLE = "data_unavailable"
 
 
-def summarize_files(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """Per file: ``has_header``, ``line_count`` and ``flight_rows``.
+def summarize_files(lines: DataFrame, file_columns: Sequence[str], *more: Column) -> DataFrame:
+    """Per file: ``has_header``, ``line_count``, ``flight_rows`` and any ``more`` aggregates.
 
     Only counts and line numbers are shuffled, a few per file and task.
     """
@@ -22,6 +22,7 @@ def summarize_files(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
         (F.min(F.when(is_exact_header(line), line_no)) == F.min(line_no)).alias("has_header"),
         F.count(line_no).alias("line_count"),
         F.count_if(is_flight_row(line)).alias("flight_rows"),
+        *more,
     )
 
 

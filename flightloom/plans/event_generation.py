@@ -6,28 +6,26 @@ A job writes these folders under its output folder, and replaces them when it ru
 - ``all_flights``: corrected flights as 33-field text
 - ``all_events`` or ``event_table``: events as 35-field text, or as a typed table
 
-Each output is one pass over the flights without a shuffle. Reading the text again for each is
-cheaper than caching flights that are several times its size.
+Each output is one pass without a shuffle of the flights. Reading the text again for each is cheaper
+than caching flights that are several times its size. Text events are made from the written flights,
+whose times are already converted and spelled.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.layout import CORRECTED_FIELDS, EVENT_FIELDS
-from flightloom.operators.airports import airport_lookup, airport_zones
-from flightloom.operators.events import expand_events, typed_events
+from flightloom.operators.airports import airport_lookup, airport_versions, airport_zones
+from flightloom.operators.events import parse_flight_text, typed_events
 from flightloom.operators.flights import ClockRule, corrected_flights, rejected_lines, screen_lines
 from flightloom.operators.partitioning import spread
 from flightloom.plans.ingest import backfill
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import replace_catalog_table, replace_table
-from flightloom.sinks.text import replace_text_folder
+from flightloom.sinks.text import write_event_lines, write_flight_lines
 from flightloom.sources.files import read_airport_lines, read_flight_lines, read_zone_vertices
 
 REJECTED_FOLDER = "rejected"
-FLIGHTS_FOLDER = "all_flights"
-EVENTS_FOLDER = "all_events"
 EVENT_TABLE_FOLDER = "event_table"
 
 
@@ -40,6 +38,11 @@ class EventOutputs:
     events: DataFrame
 
 
+def load_airport_versions(spark: SparkSession, airport_file: str) -> DataFrame:
+    """One typed row per airport version in a CSV file, plain or gzip, or in a line table."""
+    return airport_versions(read_airport_lines(spark, airport_file))
+
+
 def load_airport_lookup(spark: SparkSession, airport_file: str, zone_file: str) -> DataFrame:
     """Find the zone of every airport version once, for joining to any number of flights."""
     return airport_lookup(airport_zones(read_airport_lines(spark, airport_file), read_zone_vertices(spark, zone_file)))
@@ -88,12 +91,11 @@ def write_events(
     screened = screen_lines(spread(lines), airports, strict)
     flights = corrected_flights(screened, clock_rule)
     rejected = quarantine(screened, f"{output_folder}/{REJECTED_FOLDER}")
-    flight_lines = replace_text_folder(flights, CORRECTED_FIELDS, f"{output_folder}/{FLIGHTS_FOLDER}")
-    events = expand_events(flights)
+    flight_lines = write_flight_lines(flights, output_folder)
     if table_name:
-        written = replace_catalog_table(typed_events(events), table_name, f"{output_folder}/{EVENT_TABLE_FOLDER}")
+        written = replace_catalog_table(typed_events(flights), table_name, f"{output_folder}/{EVENT_TABLE_FOLDER}")
     else:
-        written = replace_text_folder(events, EVENT_FIELDS, f"{output_folder}/{EVENTS_FOLDER}")
+        written = write_event_lines(parse_flight_text(flight_lines), output_folder)
     return EventOutputs(rejected, flight_lines, written)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.months import month_of
 from flightloom.layout import EVENT_TABLE_SCHEMA
 from flightloom.operators.archives import LANDED
-from flightloom.operators.events import expand_events, typed_events
+from flightloom.operators.events import typed_events
 from flightloom.operators.flights import corrected_flights, screen_lines
 from flightloom.operators.partitioning import broadcast_if_small, spread
 from flightloom.plans.pieces import land_pieces
@@ -53,7 +53,7 @@ class RefreshableEvents:
 
     def _events_of(self, lines: DataFrame) -> DataFrame:
         flights = corrected_flights(screen_lines(lines, self.airports))
-        return typed_events(expand_events(flights), keep=["stem"]).withColumn("ym", month_of(F.col("fl_date")))
+        return typed_events(flights, keep=["stem"]).withColumn("ym", month_of(F.col("fl_date")))
 
 
 def daily_totals(events: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month
-from flightloom.operators.archives import LANDED, STATUS_SCHEMA, UNREADABLE, assess_archives, lines_to_land
+from flightloom.operators.archives import LANDED, STATUS_SCHEMA, STATUSES, UNREADABLE, assess_archives, lines_to_land
 from flightloom.operators.inventory import month_span
 from flightloom.operators.validation import DATA_UNAVAILABLE, UNEXPECTED_FORMAT
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import PartitionedTable
 from flightloom.sources.files import read_archives
-from flightloom.workspace import materialize
+from flightloom.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -116,14 +116,20 @@ def _of_month(archives: DataFrame, ym: str) -> DataFrame:
 
 
 def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None) -> DataFrame:
-    statuses = materialize(assess_archives(archives))
-    tally = statuses.groupBy("ym", "status").agg(F.count("*"), F.sum("rows_landed"), F.sum("rows_dropped")).collect()
-    zone.replace_months(lines_to_land(archives, statuses), [row.ym for row in tally if row.status == LANDED])
+    status = F.col("status")
+    statuses, tally = materialize_and_measure(
+        assess_archives(archives),
+        months=F.collect_set(F.when(status == LANDED, F.col("ym"))),
+        **{name: F.count_if(status == name) for name in STATUSES},
+        rows_landed=F.sum("rows_landed"),
+        rows_dropped=F.sum("rows_dropped"),
+    )
+    if tally["months"]:
+        zone.replace_months(lines_to_land(archives, statuses), tally["months"])
     if status_folder:
         status_table(zone.spark, status_folder).overwrite_partitions(statuses)
-    for row in tally:
-        level = logging.WARNING if row.status in (UNREADABLE, UNEXPECTED_FORMAT) else logging.INFO
-        log.log(level, "month %s, %s: %d archives, %d rows landed, %d lines dropped", *row)
+    level = logging.WARNING if tally[UNREADABLE] or tally[UNEXPECTED_FORMAT] else logging.INFO
+    log.log(level, "ingest: %s", {name: value for name, value in tally.items() if value} or "no archives")
     return statuses
 
 

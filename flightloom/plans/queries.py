@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.layout import CORRECTED_FIELDS
-from flightloom.operators.airports import airport_versions, airport_zones
+from flightloom.operators.airports import airport_zones
 from flightloom.operators.archives import archive_lines, unreadable_archives
 from flightloom.operators.flights import corrected_flights, flights_of_month, screen_lines
 from flightloom.operators.inventory import month_inventory
@@ -18,11 +18,10 @@ from flightloom.operators.partitioning import spread
 from flightloom.operators.validation import validate_files
 from flightloom.plans import inputs
 from flightloom.plans.event_generation import (
-    EVENTS_FOLDER,
-    FLIGHTS_FOLDER,
     EventOutputs,
     generate_events,
     ingest_and_generate_events,
+    load_airport_versions,
     quarantine,
 )
 from flightloom.plans.event_log import export_event_log
@@ -33,6 +32,7 @@ from flightloom.plans.line_repair import retry_quarantine
 from flightloom.plans.pieces import as_pieces, land_unchecked, piece_table, reland
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import PartitionedTable, write_new_table
+from flightloom.sinks.text import EVENTS_FOLDER, FLIGHTS_FOLDER
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS, ZONE_VERTICES
 from flightloom.workspace import materialize, new_folder, new_name
 
@@ -105,7 +105,7 @@ def reland_revised_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per airport version."""
-    return airport_versions(AIRPORT_LINES.read(spark, data_dir))
+    return load_airport_versions(spark, AIRPORT_LINES.path(data_dir))
 
 
 def assign_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from flightloom.functions import text
 from flightloom.functions.instants import format_utc, parse_utc
 from flightloom.functions.months import months_later, path_month, path_stem
-from flightloom.layout import CLOCKS, CORRECTED_FIELDS, EVENT_FIELDS, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
+from flightloom.layout import CLOCKS, CORRECTED_FIELDS, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
 from flightloom.operators import flights
 from flightloom.operators.airports import airport_positions, attach_airports
 from flightloom.operators.archives import archive_lines
-from flightloom.operators.events import as_line, expand_events, typed_events
+from flightloom.operators.events import expand_events, flight_line, typed_events
 from flightloom.operators.inventory import month_span, monthly_files
 from flightloom.operators.validation import OK, UNEXPECTED_FORMAT, validate_files
 from flightloom.plans import inputs
@@ -22,7 +22,7 @@ from flightloom.plans.pieces import as_pieces
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.tables import replace_catalog_table
-from flightloom.sinks.text import replace_text_folder
+from flightloom.sinks.text import write_event_lines, write_flight_lines
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, LANDED_FILES
 from flightloom.workspace import new_folder, new_name
 
@@ -126,7 +126,8 @@ def format_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serialize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corrected flight as its 33-field line."""
-    return _corrected(spark, data_dir).select(*PLACE, as_line(CORRECTED_FIELDS).alias("line_text"))
+    corrected = _corrected(spark, data_dir)
+    return corrected.select(*PLACE, flight_line(corrected).alias("line_text"))
 
 
 def mask_future_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +137,17 @@ def mask_future_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event as a row of the event table, without writing it."""
-    return typed_events(_events(spark, data_dir))
+    return typed_events(_corrected(spark, data_dir))
 
 
 def sink_flights_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the corrected flights as text, and read them back."""
-    return replace_text_folder(_corrected(spark, data_dir), CORRECTED_FIELDS, new_folder(spark, "flights"))
+    return write_flight_lines(_corrected(spark, data_dir), new_folder(spark, "flights"))
 
 
 def sink_events_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write only the events as text, and read them back."""
-    return replace_text_folder(_events(spark, data_dir), EVENT_FIELDS, new_folder(spark, "events"))
+    return write_event_lines(_corrected(spark, data_dir), new_folder(spark, "events"))
 
 
 def sink_events_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,6 @@ class LandingZone:
 
     def replace_months(self, lines: DataFrame, months: Sequence[str]) -> None:
         """Make cleaned ``(ym, line_no, line_text)`` rows of flight width the content of ``months``."""
-        if not months:
-            return
         rows = (
             lines.where(~looks_like_header(F.col("line_text")))
             .select("ym", F.floor(F.col("line_no") / LINES_PER_RUN).alias("run"), "line_text")

@@ -50,7 +50,10 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Anything in the folder that is not a partition is left alone."""
         self.recover()
-        self.overwrite_partitions(rows, self.partitions())
+        if stored := self.partitions():
+            self.overwrite_partitions(rows, stored)
+        else:
+            self.append(rows)
 
     def overwrite_partitions(self, rows: DataFrame, also_replace: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and those in ``also_replace``."""

@@ -1,13 +1,23 @@
 """Corrected flights and events as sharded text without a header."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from flightloom.operators.events import as_line
+from flightloom.operators.events import events_with_lines, flight_line
+
+FLIGHTS_FOLDER = "all_flights"
+EVENTS_FOLDER = "all_events"
+
+
+def write_flight_lines(flights: DataFrame, output_folder: str) -> DataFrame:
+    """Replace ``all_flights`` by a 33-field line per corrected flight, and read ``line_text`` back."""
+    return _replace_lines(flights.select(flight_line(flights)), f"{output_folder}/{FLIGHTS_FOLDER}")
+
+
+def write_event_lines(flights: DataFrame, output_folder: str) -> DataFrame:
+    """Replace ``all_events`` by a 35-field line per event of the flights, and read ``line_text`` back."""
+    return _replace_lines(events_with_lines(flights).select("event_data"), f"{output_folder}/{EVENTS_FOLDER}")
 
 
-def replace_text_folder(rows: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
-    """Write one comma-separated line per row in place of the folder's content, and read ``line_text`` back."""
-    rows.select(as_line(fields)).write.mode("overwrite").text(folder)
-    return rows.sparkSession.read.schema("line_text string").text(folder)
+def _replace_lines(lines: DataFrame, folder: str) -> DataFrame:
+    lines.write.mode("overwrite").text(folder)
+    return lines.sparkSession.read.schema("line_text string").text(folder, lineSep="\n")

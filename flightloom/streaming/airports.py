@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.instants import HOUR, MINUTE, elapsed, floor_to, utc_date
 from flightloom.layout import ARRIVED, DEPARTED, FLIGHT_KEY, LATE_MINUTES
-from flightloom.operators.events import event_airport
+from flightloom.operators.events import by_event
 from flightloom.operators.latest import top_per_key
 from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.tables import PartitionedTable
@@ -27,9 +27,9 @@ class HourlyTraffic(UpsertingJob):
             "message_id",
             "received_at",
             "event",
-            event_airport().alias("airport"),
+            by_event("origin", "dest").alias("airport"),
             floor_to(F.col("notify_time"), HOUR).alias("hour_start"),
-            F.when(departed, F.col("dep_delay")).otherwise(F.col("arr_delay")).alias("delay"),
+            by_event("dep_delay", "arr_delay").alias("delay"),
         )
         return (
             self.once(messages)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightloom.functions.text import is_flight_row
 from flightloom.layout import EVENT_TABLE_SCHEMA
 from flightloom.operators.archives import LANDED, STATUS_SCHEMA
-from flightloom.operators.events import expand_events, typed_events
+from flightloom.operators.events import typed_events
 from flightloom.operators.flights import corrected_flights, rejected_lines, screen_lines
 from flightloom.operators.partitioning import spread
 from flightloom.plans.pieces import land_pieces, piece_table
@@ -58,7 +58,7 @@ class LinesToEvents(StreamJob):
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Write the events and the rejected lines of one batch."""
         screened = screen_lines(spread(lines), self.airports)
-        events = typed_events(expand_events(corrected_flights(screened)), keep=["file_path", "line_no"])
+        events = typed_events(corrected_flights(screened), keep=["file_path", "line_no"])
         self.rejected.overwrite_partition(rejected_lines(screened), batch_id)
         self.events.overwrite_partition(events, batch_id)
 

@@ -1,12 +1,15 @@
 """The properties of plans on which the jobs rely at scale."""
 
+import re
+
 import pytest
 
 from flightloom.analytics import queries as analytics
-from flightloom.operators.events import expand_events, typed_events
+from flightloom.audits import queries as audits
+from flightloom.operators.events import typed_events
 from flightloom.operators.flights import corrected_flights, screen_lines
 from flightloom.operators.partitioning import broadcast_if_small, spread
-from flightloom.plans import queries
+from flightloom.plans import queries, stages
 from flightloom.sources.tables import FLIGHT_LINES
 from flightloom.workspace import new_folder
 
@@ -22,12 +25,20 @@ def plan_of(capsys):
 
 def test_lines_become_events_without_a_shuffle_python_or_repeated_work(spark, small_data, airports, plan_of):
     flights = corrected_flights(screen_lines(FLIGHT_LINES.read(spark, small_data), airports))
-    plan = plan_of(typed_events(expand_events(flights)).where("dep_time IS NOT NULL"))
+    plan = plan_of(typed_events(flights).where("dep_time IS NOT NULL"))
     assert plan.count("BroadcastHashJoin") == 2
     assert " Exchange" not in plan and "Python" not in plan
     assert plan.count("split(line_text") == 1
 
 
+def test_generated_code_for_wide_rows_is_small_enough_for_the_jvm_to_compile(spark, small_data, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for query in (stages.typed_event_rows, stages.serialize_rows, queries.flight_events, audits.repair_flight_days):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(session, small_data), "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_a_month_is_extracted_by_a_filter_in_the_scan(spark, small_data, plan_of):
     plan = plan_of(queries.extract_month(spark, small_data, 2015, 12), "formatted")
     assert "GreaterThanOrEqual(fl_date,2015-12-01), LessThan(fl_date,2016-01-01)" in plan
