@@ -1,6 +1,6 @@
 """The route network. Flights are reduced to routes or timetables before any graph step runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightloom.functions.instants import DAY, MINUTE, shift, utc_date, utc_midnight
@@ -88,13 +88,12 @@ def earliest_arrivals(arrivals: DataFrame, transfer: int = 45 * MINUTE) -> DataF
     return (
         settle(seeds, ["start_date", "airport"], ["ready_at"], extend)
         .where(F.col("airport") != start)
-        .select(
-            "start_date", "airport", start.alias("start_airport"), shift(F.col("ready_at"), -transfer).alias("arrives_at")
-        )
+        .withColumns({"start_airport": start, "arrives_at": shift(F.col("ready_at"), -transfer)})
+        .drop("ready_at")
     )
 
 
-def _daily_timetable(flights: DataFrame, first_day) -> DataFrame:
+def _daily_timetable(flights: DataFrame, first_day: Column) -> DataFrame:
     """What is worth taking from an airport on each day, so that a traveller meets only one day's flights.
 
     That is the day's own flights and, per route, a stand-in at the end of the day for the best of

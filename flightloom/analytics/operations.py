@@ -20,9 +20,9 @@ def turnarounds(events: DataFrame) -> DataFrame:
     """Each completed flight with its aircraft's next one, and the minutes on the ground between them."""
     completed = _with_aircraft(events.where((F.col("event") == ARRIVED) & F.col("dep_time").isNotNull()))
     legs = completed.select("aircraft", "dep_time", "report_id", "origin", "dest", "notify_time")
-    inbound = F.col("previous")
+    arrival, inbound = F.struct("report_id", "dest", "notify_time"), F.col("previous")
     return (
-        in_sequence(legs, ["aircraft"], ["dep_time", "report_id"], previous=F.struct("report_id", "dest", "notify_time"))
+        in_sequence(legs, ["aircraft"], ["dep_time", "report_id"], previous=arrival)
         .where(inbound.isNotNull())
         .select(
             inbound["report_id"].alias("report_id"),
@@ -153,9 +153,8 @@ def departure_conditions(feed: DataFrame) -> DataFrame:
         ["received_at", "is_arrival", "message_id"],
         previous=F.when(F.col("is_arrival"), F.struct("message_id", "delay")),
     ).where(~F.col("is_arrival"))
-    instants = (
-        departures.groupBy("origin", "received_at")
-        .agg(F.count("delay").alias("departures"), F.sum("delay").alias("minutes"))
+    instants = departures.groupBy("origin", "received_at").agg(
+        F.count("delay").alias("departures"), F.sum("delay").alias("minutes")
     )
     recent = trailing_totals(
         instants, ["origin"], "received_at", HOUR, {"recent_departures": "departures", "recent_minutes": "minutes"}

@@ -36,7 +36,7 @@ def delay_quantiles(reports: DataFrame) -> DataFrame:
 def aircraft_sketches(reports: DataFrame) -> DataFrame:
     """Per origin and month, a HyperLogLog ``sketch`` of the aircraft seen, fit for storing."""
     return (
-        reports.select("origin", month_of(F.col("fl_date")).alias("ym"), aircraft_id(F.col("tail_num")).alias("aircraft"))
+        reports.withColumns({"ym": month_of(F.col("fl_date")), "aircraft": aircraft_id(F.col("tail_num"))})
         .where(F.col("aircraft").isNotNull())
         .groupBy("origin", "ym")
         .agg(F.count("*").alias("report_count"), F.hll_sketch_agg("aircraft", SKETCH_PRECISION).alias("sketch"))

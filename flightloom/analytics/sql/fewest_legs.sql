@@ -1,6 +1,7 @@
 -- The fewest legs between any two airports on one carrier.
 WITH RECURSIVE routes AS (
-    SELECT DISTINCT unique_carrier, origin, dest FROM ontime_reports WHERE cancelled IS DISTINCT FROM 1 AND origin <> dest
+    SELECT DISTINCT unique_carrier, origin, dest FROM ontime_reports
+    WHERE cancelled IS DISTINCT FROM 1 AND origin <> dest
 ),
 reached(unique_carrier, origin, dest, legs, first_stop) USING KEY (unique_carrier, origin, dest) AS (
     SELECT unique_carrier, origin, dest, 1, dest FROM routes

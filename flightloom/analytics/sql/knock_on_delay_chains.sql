@@ -5,7 +5,8 @@ WITH legs AS (
            coalesce(lag(dest) OVER rotation = origin AND lag(arr_delay) OVER rotation >= 15 AND dep_delay >= 15, false)
                AS inherits
     FROM (SELECT *, upper(trim(tail_num, ' ')) AS aircraft FROM current_flights)
-    WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL AND regexp_full_match(crs_dep_time, '\d{4}') AND aircraft <> ''
+    WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL
+      AND regexp_full_match(crs_dep_time, '\d{4}') AND aircraft <> ''
     WINDOW rotation AS (PARTITION BY aircraft, fl_date ORDER BY crs_dep_time, report_id)
 )
 SELECT arg_min(report_id, leg) AS root_report_id, aircraft, fl_date, arg_min(arr_delay, leg) AS root_arr_delay,

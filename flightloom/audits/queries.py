@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.audits import airports, landing, times
+from flightloom.audits import airports, feed, landing, times
 from flightloom.operators.airports import airport_versions
 from flightloom.operators.flights import corrected_flights, usable_flights
 from flightloom.operators.partitioning import spread
 from flightloom.plans import inputs
-from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
+from flightloom.sources.tables import AIRPORT_LINES, EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
 
 
 def dedupe_landed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def landed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.field_profile(spread(FLIGHT_LINES.read(spark, data_dir)))
 
 
+def corrected_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the corrected times agree with the delays and taxi times that the same lines report."""
+    return times.span_errors(corrected_flights(inputs.screened_lines(spark, data_dir)))
+
+
 def wall_clock_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight times that the midnight rule gets wrong around clock changes."""
     return times.clock_change_errors(usable_flights(inputs.screened_lines(spark, data_dir)))
@@ -55,3 +60,13 @@ def route_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported distances against the great-circle distance between the airports."""
     versions = airport_versions(AIRPORT_LINES.read(spark, data_dir))
     return airports.distance_errors(ONTIME_REPORTS.read(spark, data_dir), versions)
+
+
+def feed_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many minutes after the event the feed's messages come, day by day."""
+    return feed.message_lag(EVENT_FEED.read(spark, data_dir))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights of each date and carrier lack a departure or an arrival in the feed."""
+    return feed.missing_events(EVENT_FEED.read(spark, data_dir))

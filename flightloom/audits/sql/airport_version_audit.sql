@@ -5,7 +5,7 @@ WITH ends AS (
     UNION ALL
     SELECT fl_date, dest_airport_id, dest_airport_seq_id FROM ontime_reports
 ),
-judged AS (
+with_valid_version AS (
     SELECT *,
            coalesce((SELECT airport_seq_id::VARCHAR FROM load_airports version
                      WHERE version.airport_id = ends.airport_id
@@ -16,6 +16,6 @@ judged AS (
 )
 SELECT airport_id, named_seq_id, valid_seq_id,
        count(*) AS end_count, min(fl_date) AS first_date, max(fl_date) AS last_date
-FROM judged
+FROM with_valid_version
 WHERE named_seq_id <> valid_seq_id
 GROUP BY ALL

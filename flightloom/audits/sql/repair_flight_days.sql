@@ -12,5 +12,6 @@ WITH repaired AS (
     WHERE crs_dep_time IS NOT NULL
 )
 SELECT file_path, line_no, crs_dep_time, left_at AS dep_time, due_at AS crs_arr_time, came_at AS arr_time,
-       [left_at, due_at, came_at] IS DISTINCT FROM [repaired.dep_time, repaired.crs_arr_time, repaired.arr_time] AS moved
+       [left_at, due_at, came_at]
+           IS DISTINCT FROM [repaired.dep_time, repaired.crs_arr_time, repaired.arr_time] AS moved
 FROM repaired

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.clocks import after_midnight, is_clock, wall_reading, wall_to_utc
 from flightloom.functions.instants import DAY, MINUTE, elapsed, shift, whole_units
+from flightloom.functions.months import month_of
 from flightloom.functions.text import parse_number
 from flightloom.layout import CLOCKS
 from flightloom.operators.airports import attach_airports
@@ -15,6 +16,40 @@ MINUTES_PER_DAY = DAY // MINUTE
 # A delay beyond a thousand years cannot be a time. It is treated as unreadable.
 LONGEST_DELAY_MINUTES = 1000 * 365 * MINUTES_PER_DAY
 
+# The minutes that a line reports, and the two times that they lie between.
+REPORTED_SPANS = {
+    "dep_delay": ("crs_dep_time", "dep_time"),
+    "taxi_out": ("dep_time", "wheels_off"),
+    "taxi_in": ("wheels_on", "arr_time"),
+    "arr_delay": ("crs_arr_time", "arr_time"),
+}
+
+
+def span_errors(flights: DataFrame) -> DataFrame:
+    """Per month and measure, how many corrected flights agree with the minutes that they report.
+
+    The minutes need no zone, so they are an independent check. A ``wrong_day`` points to the
+    overnight rule, and a ``wrong_hour`` to a clock change.
+    """
+    errors = {
+        name: elapsed(F.col(first), F.col(second)) / MINUTE - parse_number(F.col(name))
+        for name, (first, second) in REPORTED_SPANS.items()
+    }
+    error = F.col("error")
+    finding = (
+        F.when(error == 0, "agrees")
+        .when(error % MINUTES_PER_DAY == 0, "wrong_day")
+        .when(error % 60 == 0, "wrong_hour")
+        .otherwise("other")
+    )
+    return (
+        flights.withColumns({"ym": month_of(F.col("fl_date").try_cast("date")), **errors})
+        .unpivot("ym", list(errors), "measure", "error")
+        .where(error.isNotNull())
+        .groupBy("ym", "measure", finding.alias("finding"))
+        .agg(F.count("*").alias("flights"))
+    )
+
 
 def clock_change_errors(flights: DataFrame) -> DataFrame:
     """The local clocks of ``flights`` for which the midnight rule and the wall clock disagree."""

@@ -33,7 +33,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _tally(backfill(spark, args.inbox, args.landing, args.status))
+    return _tally(backfill(spark, args.inbox, args.landing, status_folder=args.status, strict=args.strict))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,7 +63,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _monthly_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     listing = list_files(spark, args.landed_elsewhere) if args.landed_elsewhere else None
-    return {"landed_elsewhere": listing, "first_month": args.first_month, "status_folder": args.status}
+    return dict(landed_elsewhere=listing, first_month=args.first_month, status_folder=args.status, strict=args.strict)
 
 
 def _tally(statuses: DataFrame) -> DataFrame:
@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--inbox", required=True, help="a folder of ZIP files, or an archive table")
         command.add_argument("--landing", required=True, help="the folder of the landing zone")
         command.add_argument("--status", help="the folder of a table that records what became of each archive")
+        command.add_argument("--strict", action="store_true", help="fail on an unreadable archive or a wrong header")
     for command in (one_month, until_current):
         command.add_argument("--first-month", default=FIRST_MONTH, help="the yyyyMM to start an empty zone with")
         command.add_argument("--landed-elsewhere", help="a folder or listing of files that count as landed")

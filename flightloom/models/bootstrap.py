@@ -12,7 +12,9 @@ INTERVAL_SCHEMA = """unique_carrier string, flights bigint, day_count bigint,
 RESAMPLES_PER_DRAW = 200
 
 
-def mean_delay_intervals(flights: DataFrame, confidence: float = 0.95, resamples: int = 4000, seed: int = 0) -> DataFrame:
+def mean_delay_intervals(
+    flights: DataFrame, confidence: float = 0.95, resamples: int = 4000, seed: int = 0
+) -> DataFrame:
     """Each carrier's mean arrival delay, with a bootstrap interval that resamples whole days.
 
     One storm delays many flights, so days and not flights are the independent draws. That also

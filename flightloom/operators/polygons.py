@@ -38,6 +38,6 @@ def _banded_edges(vertices: DataFrame, label: str) -> DataFrame:
     return (
         vertices.select("polygon_id", label, here.alias("here"), ahead.alias("ahead"))
         .where(F.col("here.lat") != F.col("ahead.lat"))
-        .select("polygon_id", label, F.least("here", "ahead").alias("south"), F.greatest("here", "ahead").alias("north"))
+        .withColumns({"south": F.least("here", "ahead"), "north": F.greatest("here", "ahead")})
         .withColumn("band", F.explode(F.sequence(_band(F.col("south.lat")), _band(F.col("north.lat")))))
     )

@@ -45,7 +45,8 @@ def in_sequence(
         ordered = _within(stored.withColumns(values), keys, order)
     else:
         # Range bounds come from a sample, so only a checkpoint gives every reader the same slices.
-        sliced = materialize(stored.repartitionByRange(slices, *keys, *order).withColumn("slice", F.spark_partition_id()))
+        ranges = stored.repartitionByRange(slices, *keys, *order)
+        sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
         ordered = _stitched(sliced.withColumns(values), keys, order, slices)
     return ordered.select(*rows.columns, F.col("position").cast("bigint"), "previous", "next_row.following")
 

@@ -75,7 +75,8 @@ def hourly_levels(intervals: DataFrame, keys: Sequence[str], start: str, end: st
         intervals.where(F.col(start) < F.col(end))
         .withColumn("hour", F.explode(F.sequence(whole_units(first, HOUR), whole_units(last - 1, HOUR))))
         .select(*keys, "hour", F.inline(F.array(opening, closing)))
-        .groupBy(*keys, F.timestamp_micros(hour * HOUR).alias("hour_start"), F.timestamp_micros("micros").alias("instant"))
+        .withColumns({"hour_start": F.timestamp_micros(hour * HOUR), "instant": F.timestamp_micros("micros")})
+        .groupBy(*keys, "hour_start", "instant")
         .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
         .withColumn("level", F.sum(F.col("opened") - F.col("closed")).over(so_far))
     )

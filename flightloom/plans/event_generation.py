@@ -74,7 +74,7 @@ def ingest_and_generate_events(
 ) -> EventOutputs:
     """Both jobs end to end. The inbox lands in ``landing`` and is reported in ``status``, beside the other outputs."""
     zone = LandingZone(spark, f"{output_folder}/landing")
-    backfill(spark, inbox, zone.folder, f"{output_folder}/status")
+    backfill(spark, inbox, zone.folder, status_folder=f"{output_folder}/status")
     return write_events(zone.lines(), load_airport_lookup(spark, airport_file, zone_file), output_folder, table_name)
 
 

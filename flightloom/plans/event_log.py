@@ -29,6 +29,6 @@ def export_event_log(events: DataFrame, folder: str) -> DataFrame:
     Each task already holds a stretch of the sequence, so no further shuffle is needed.
     """
     log = number_events(events)
-    table = PartitionedTable(events.sparkSession, folder, log.schema, "event_day", sort_by=["event_no"], rebalance=False)
-    table.overwrite(log)
+    days = PartitionedTable(log.sparkSession, folder, log.schema, "event_day", sort_by=["event_no"], rebalance=False)
+    days.overwrite(log)
     return log

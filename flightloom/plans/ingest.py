@@ -2,7 +2,8 @@
 
 Every job takes ``inbox``, a folder of ZIP files or an archive table, and ``landing``, the folder
 of a :class:`~flightloom.sinks.landing.LandingZone`. The inbox is only ever read. Given a
-``status_folder``, a job also records there what became of each archive.
+``status_folder``, a job also records there what became of each archive. A bad archive doesn't
+stop the others, unless the job is ``strict``: then it fails before anything of that run is written.
 """
 
 import logging
@@ -27,6 +28,10 @@ FIRST_MONTH = "201501"
 FAILED = "failed"
 
 
+class RefusedArchives(ValueError):
+    """A strict run met archives that are unreadable or lack the expected header."""
+
+
 def ingest(
     spark: SparkSession,
     inbox: str,
@@ -37,6 +42,7 @@ def ingest(
     landed_elsewhere: DataFrame | None = None,
     first_month: str = FIRST_MONTH,
     status_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Land one month, and return the status of each of its archives.
 
@@ -49,12 +55,14 @@ def ingest(
         ym = next_month_due(zone, latest_listed_month(landed_elsewhere), first_month)
     else:
         ym = month_name(int(year), int(month))
-    return _land(_of_month(read_archives(spark, inbox), ym), zone, status_folder)
+    return _land(_of_month(read_archives(spark, inbox), ym), zone, status_folder, strict)
 
 
-def backfill(spark: SparkSession, inbox: str, landing: str, status_folder: str | None = None) -> DataFrame:
+def backfill(
+    spark: SparkSession, inbox: str, landing: str, *, status_folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """Land every month in the inbox in one pass, and return the status of each archive."""
-    return _land(read_archives(spark, inbox), LandingZone(spark, landing), status_folder)
+    return _land(read_archives(spark, inbox), LandingZone(spark, landing), status_folder, strict)
 
 
 def catch_up(
@@ -65,6 +73,7 @@ def catch_up(
     landed_elsewhere: DataFrame | None = None,
     first_month: str = FIRST_MONTH,
     status_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Land month after month until one has nothing to land, and return one row per month tried.
 
@@ -76,7 +85,7 @@ def catch_up(
     runs = []
     for run_no in count(1):
         ym = next_month_due(zone, latest_listed, first_month)
-        runs.append(_summarize_run(_land(_of_month(archives, ym), zone, status_folder), run_no, ym))
+        runs.append(_summarize_run(_land(_of_month(archives, ym), zone, status_folder, strict), run_no, ym))
         if ym not in zone.months():
             break
     return reduce(DataFrame.unionByName, runs)
@@ -115,7 +124,7 @@ def _of_month(archives: DataFrame, ym: str) -> DataFrame:
     return archives.where(mentions_month & (path_month(path) == ym))
 
 
-def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None) -> DataFrame:
+def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None, strict: bool) -> DataFrame:
     status = F.col("status")
     statuses, tally = materialize_and_measure(
         assess_archives(archives),
@@ -124,11 +133,15 @@ def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None) ->
         rows_landed=F.sum("rows_landed"),
         rows_dropped=F.sum("rows_dropped"),
     )
+    refused = tally[UNREADABLE] + tally[UNEXPECTED_FORMAT]
+    if strict and refused:
+        example = statuses.where(status.isin(UNREADABLE, UNEXPECTED_FORMAT)).first()
+        raise RefusedArchives(f"{refused} archives were refused, such as {example.archive_path}: {example.status}")
     if tally["months"]:
         zone.replace_months(lines_to_land(archives, statuses), tally["months"])
     if status_folder:
         status_table(zone.spark, status_folder).overwrite_partitions(statuses)
-    level = logging.WARNING if tally[UNREADABLE] or tally[UNEXPECTED_FORMAT] else logging.INFO
+    level = logging.WARNING if refused else logging.INFO
     log.log(level, "ingest: %s", {name: value for name, value in tally.items() if value} or "no archives")
     return statuses
 

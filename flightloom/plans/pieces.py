@@ -51,7 +51,7 @@ def reland(archives: DataFrame, pieces: PartitionedTable) -> DataFrame:
     before = materialize(_piece_sizes(pieces.read()).select("stem", F.col("rows").alias("rows_before")))
     statuses = land_pieces(archives, pieces)
     landed = statuses.where(F.col("status") == LANDED).select("stem", "status")
-    outcome = F.when(F.col("status").isNull(), "kept").when(F.col("rows_before").isNull(), "added").otherwise("replaced")
+    outcome = F.when(F.isnull("status"), "kept").when(F.isnull("rows_before"), "added").otherwise("replaced")
     return (
         _piece_sizes(pieces.read())
         .join(before, "stem", "left")

@@ -79,7 +79,7 @@ def ingest_until_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole inbox, and return the status table."""
     folder = new_folder(spark, "backfill")
-    backfill(spark, FLIGHT_ARCHIVES.path(data_dir), f"{folder}/landing", f"{folder}/status")
+    backfill(spark, FLIGHT_ARCHIVES.path(data_dir), f"{folder}/landing", status_folder=f"{folder}/status")
     return status_table(spark, f"{folder}/status").read().select(*STATUS_COLUMNS)
 
 

@@ -126,7 +126,8 @@ class WorstAirports(UpsertingJob):
     places = 5
     schema = """fl_date date, unique_carrier string, fl_num string, origin string,
         hour_start timestamp, dep_delay double, day date"""
-    ranking_schema = "hour_start timestamp, place int, origin string, delayed_flights bigint, delay_minutes double, day date"
+    ranking_schema = """hour_start timestamp, place int, origin string,
+        delayed_flights bigint, delay_minutes double, day date"""
     partition = "day"
     key = FLIGHT_KEY
 

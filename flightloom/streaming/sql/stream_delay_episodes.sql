@@ -9,6 +9,7 @@ WITH marked AS (
 SELECT origin, first_time, max(notify_time) AS last_time, count(*) AS late_departures,
        sum(dep_delay) AS delay_minutes, max(dep_delay) AS worst_delay
 FROM (
-    SELECT *, max(notify_time) FILTER (is_first) OVER (PARTITION BY origin ORDER BY notify_time) AS first_time FROM marked
+    SELECT *, max(notify_time) FILTER (is_first) OVER (PARTITION BY origin ORDER BY notify_time) AS first_time
+    FROM marked
 )
 GROUP BY ALL

@@ -12,6 +12,7 @@ from tests.builders import AIRPORT_ZONES, flight_line, numbered, utc
 
 AIRPORTS = ["HUB", "HUB", "HUB", "hub", "AAA", "BBB", "ÉEE", "", "ALL"]
 CARRIERS = ["Q1", "Q1", "Q1", "q1", "ALL"]
+DELAY_TEXTS = ["15.00", "720", "-720.00", "", "NaN", "1e2", " 7.00"]
 
 # Among these are days on which the clocks change in the zones of the made-up airports.
 DATES = ["2015-01-02", "2015-03-07", "2015-03-08", "2015-10-18", "2015-10-31", "2015-11-01", "2016-03-13"]
@@ -99,6 +100,6 @@ def _line(rng: random.Random) -> str:
         origin=rng.choice(AIRPORTS),
         **{name: _clock(rng) for name in CLOCKS},
         **{f"{end}_airport_seq_id": rng.choice([*AIRPORT_ZONES] * 4 + ["", "7"]) for end in ("origin", "dest")},
-        **{name: rng.choice(["15.00", "720", "-720.00", "", "NaN", "1e2", " 7.00"]) for name in ("dep_delay", "arr_delay")},
+        **{name: rng.choice(DELAY_TEXTS) for name in ("dep_delay", "arr_delay")},
     )
     return rng.choice([line] * 15 + ["", HEADER, "FL_DATE", f"{line},", f'"{line}",, \t', line[:40]])

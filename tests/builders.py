@@ -48,7 +48,8 @@ def arrow_table(schema: Table | str, rows) -> pa.Table:
     """Rows are tuples in column order, or dictionaries whose missing columns are null."""
     ddl = schema.schema if isinstance(schema, Table) else schema
     fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (part.split() for part in ddl.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema: Table | str, rows):
@@ -80,7 +81,7 @@ def lines_frame(spark, *texts: str):
 
 
 def airport_line(seq_id: str, latitude: str, longitude: str, **others: str) -> str:
-    fields = {"airport_seq_id": seq_id, "latitude": latitude, "longitude": longitude, "city_name": '"Town, XX"', **others}
+    fields = dict(airport_seq_id=seq_id, latitude=latitude, longitude=longitude, city_name='"Town, XX"', **others)
     return "".join(f"{fields.get(name, '')}," for name in AIRPORT_FIELDS)
 
 

@@ -13,7 +13,8 @@ def airport_file(spark, *lines):
 
 
 def test_quoted_fields_keep_their_commas_quotes_and_spaces(spark):
-    line = airport_line("7", "1.5", "-2.5", airport_name='" Ünder ""the"" Hill, a\\b "', start_date="2015-02-03", is_latest="1")
+    name = '" Ünder ""the"" Hill, a\\b "'
+    line = airport_line("7", "1.5", "-2.5", airport_name=name, start_date="2015-02-03", is_latest="1")
     versions = airport_versions(airport_file(spark, line))
     assert rows_of(versions.select("airport_name", "airport", "latitude", "start_date", "is_closed", "is_latest")) == [
         (' Ünder "the" Hill, a\\b ', None, 1.5, datetime.date(2015, 2, 3), None, True)

@@ -6,7 +6,7 @@ import pytest
 
 from flightloom.layout import HEADER
 from flightloom.plans import queries, stages
-from flightloom.plans.ingest import backfill, catch_up, ingest
+from flightloom.plans.ingest import RefusedArchives, backfill, catch_up, ingest, status_table
 from flightloom.sinks.landing import LandingZone
 from flightloom.sources.tables import FLIGHT_ARCHIVES, FLIGHT_LINES
 from flightloom.streaming.queries import ingest_incremental
@@ -62,7 +62,11 @@ def test_catching_up_resumes_and_redoes_a_half_written_month(spark, tmp_path, zo
     inbox = write_inbox(tmp_path / "inbox", months)
     assert_same_rows(
         catch_up(spark, inbox, zone.folder, first_month="201512"),
-        [(1, "201512", "landed", 1, 1, 0), (2, "201601", "landed", 1, 1, 1), (3, "201602", "data_unavailable", 0, 0, 0)],
+        [
+            (1, "201512", "landed", 1, 1, 0),
+            (2, "201601", "landed", 1, 1, 1),
+            (3, "201602", "data_unavailable", 0, 0, 0),
+        ],
     )
     (tmp_path / "landing" / "ym=201601" / "_SUCCESS").unlink()
     assert zone.flight_rows().isEmpty()
@@ -73,6 +77,23 @@ def test_catching_up_resumes_and_redoes_a_half_written_month(spark, tmp_path, zo
     assert_same_rows(zone.flight_rows(), [("201601", FIRST)])
 
 
+def test_a_strict_run_accepts_missing_data_but_no_wrong_header(spark, tmp_path, zone):
+    archives = {"201501.zip": download(), "201502.zip": download(FIRST), "201503.zip": download(THIRD, header="DAY")}
+    inbox = write_inbox(tmp_path / "inbox", archives)
+    ingest(spark, inbox, zone.folder, strict=True)
+    with pytest.raises(RefusedArchives, match="201503.zip: unexpected_format"):
+        backfill(spark, inbox, zone.folder, strict=True)
+    assert zone.months() == []
+
+
+def test_the_status_table_keeps_other_months_and_whatever_else_is_in_its_folder(spark, tmp_path, zone):
+    inbox = write_inbox(tmp_path / "inbox", {"201501.zip": download(FIRST), "201502.zip": download()})
+    catch_up(spark, inbox, zone.folder, status_folder=str(tmp_path))
+    statuses = status_table(spark, str(tmp_path)).read()
+    assert_same_rows(statuses.select("ym", "status"), [("201501", "landed"), ("201502", "data_unavailable")])
+    assert len(file_states(tmp_path / "inbox")) == 2
+
+
 def test_an_impossible_month_is_refused(spark, tmp_path, zone):
     with pytest.raises(ValueError, match="no month 13"):
         ingest(spark, str(tmp_path), zone.folder, 2015, 13)
@@ -80,7 +101,9 @@ def test_an_impossible_month_is_refused(spark, tmp_path, zone):
 
 def test_sample_archives_unpack_and_clean(spark, sample_data, archives):
     members = {archive["archive_path"]: plain_ingest.member(archive["zip_bytes"]) for archive in archives}
-    lines = [(path, found[0], n, line) for path, found in members.items() if found for n, line in enumerate(found[1], 1)]
+    lines = [
+        (path, found[0], n, line) for path, found in members.items() if found for n, line in enumerate(found[1], 1)
+    ]
     assert_same_rows(queries.unpack_archives(spark, sample_data), lines)
     assert_same_rows(
         stages.clean_lines(spark, sample_data),

@@ -70,7 +70,8 @@ def test_the_taxi_model_beats_each_origins_mean(spark, sample_data, flights):
 
 def test_regressions_match_numpy(spark, sample_data, flights):
     expected = []
-    for carrier, group in flights.dropna(subset=["dep_delay", "taxi_out", "distance", "arr_delay"]).groupby("unique_carrier"):
+    complete = flights.dropna(subset=["dep_delay", "taxi_out", "distance", "arr_delay"])
+    for carrier, group in complete.groupby("unique_carrier"):
         design = group.assign(one=1)[["one", "dep_delay", "taxi_out", "distance"]]
         coefficients, (residual,), *_ = np.linalg.lstsq(design, group.arr_delay)
         r_squared = 1 - residual / ((group.arr_delay - group.arr_delay.mean()) ** 2).sum()
@@ -80,7 +81,7 @@ def test_regressions_match_numpy(spark, sample_data, flights):
 
 def test_a_regression_that_is_not_unique_is_null(spark):
     def flight(carrier, n, taxi_out, arr_delay):
-        return {"unique_carrier": carrier, "dep_delay": n, "taxi_out": taxi_out, "distance": n**3, "arr_delay": arr_delay}
+        return dict(unique_carrier=carrier, dep_delay=n, taxi_out=taxi_out, distance=n**3, arr_delay=arr_delay)
 
     rows = [
         *(flight("collinear", n, 3 * n + 7, n * n) for n in range(9)),
@@ -136,7 +137,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_data, flights)
     traffic = pd.crosstab(pd.to_datetime(flights.fl_date), flights.origin).asfreq("D", fill_value=0)
     traffic = traffic.loc[:, traffic[:-28].sum() > 0]
     result = as_pandas(queries.airport_traffic_forecast(spark, sample_data))
-    assert (result.pivot(index="fl_date", columns="origin", values="flights").to_numpy() == traffic[-28:]).all(axis=None)
+    assert np.array_equal(result.pivot(index="fl_date", columns="origin", values="flights"), traffic[-28:])
     baseline_error = ((traffic[-28:].to_numpy() - np.tile(traffic[-35:-28], (4, 1))) ** 2).mean()
     assert ((result.forecast - result.flights) ** 2).mean() <= 0.95 * baseline_error
 

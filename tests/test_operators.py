@@ -46,7 +46,8 @@ def test_partners_are_counted_as_if_every_pair_were_formed(spark):
     rng = random.Random(1)
 
     def row(last):
-        return rng.choice("aab"), utc("2016-01-01") + datetime.timedelta(seconds=rng.randrange(900)), rng.randrange(9), last
+        key, time = rng.choice("aab"), utc("2016-01-01") + datetime.timedelta(seconds=rng.randrange(900))
+        return key, time, rng.randrange(9), last
 
     probes, points = [row(n) for n in range(300)], [row(rng.randrange(1, 4)) for _ in range(300)]
     expected = []
@@ -65,7 +66,8 @@ def test_partners_are_counted_as_if_every_pair_were_formed(spark):
 
 def test_paths_and_components_follow_a_long_chain(spark):
     chain = [(a, b, 1) for a, b in zip("abcdefg", "bcdefgh")]
-    edges = frame(spark, "origin string, dest string, length int", [*chain, ("a", "h", 8), ("b", "d", 2), ("z", "z", 1)])
+    others = [("a", "h", 8), ("b", "d", 2), ("z", "z", 1)]
+    edges = frame(spark, "origin string, dest string, length int", chain + others)
     from_a = shortest_paths(edges).where("origin = 'a' AND dest IN ('a', 'c', 'h')")
     assert_same_rows(from_a, [("a", "c", 2, 2, "b"), ("a", "h", 7, 6, "b")])
     assert_same_rows(connected_components(edges), [*((node, "a") for node in "abcdefgh"), ("z", "z")])
@@ -104,7 +106,8 @@ def test_airport_rank_has_converged(spark, sample_data):
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_earliest_arrivals_match_a_scan_of_the_flights_in_time_order(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    usable = f"SELECT dep_time, arr_time, origin, dest FROM ({duckdb_sql('current_arrivals')}) WHERE dep_time < arr_time"
+    arrivals = duckdb_sql("current_arrivals")
+    usable = f"SELECT dep_time, arr_time, origin, dest FROM ({arrivals}) WHERE dep_time < arr_time"
     flights = sorted(rows_of(run_sql(usable, data_dir)))
     origins = [origin for _, _, origin, _ in flights]
     start = max(sorted(set(origins)), key=origins.count)

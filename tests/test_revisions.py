@@ -12,7 +12,17 @@ from flightloom.plans.pieces import as_pieces, land_pieces, land_unchecked, piec
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, ZONE_VERTICES
 from flightloom.sql_forms import duckdb_sql
 from tests import plain_ingest
-from tests.builders import download, file_states, flight_line, frame, numbered, stored_rows, utc, write_tables, zip_bytes
+from tests.builders import (
+    download,
+    file_states,
+    flight_line,
+    frame,
+    numbered,
+    stored_rows,
+    utc,
+    write_tables,
+    zip_bytes,
+)
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 LINE = flight_line()

@@ -53,7 +53,7 @@ class Deliveries:
 
 
 def message(message_id, event, notify_time, received_at=None, **others):
-    flight = {"fl_date": utc("2016-04-04").date(), "unique_carrier": "Q1", "fl_num": "1", "origin": "EAS", "dest": "WES"}
+    flight = dict(fl_date=utc("2016-04-04").date(), unique_carrier="Q1", fl_num="1", origin="EAS", dest="WES")
     times = {"notify_time": utc(notify_time), "received_at": utc(received_at or notify_time)}
     return {"message_id": message_id, "event": event, **times, **flight, **others}
 
@@ -94,7 +94,8 @@ def test_a_horizon_drops_redeliveries_and_messages_from_before_it(spark, tmp_pat
     feed = Deliveries(spark, tmp_path, EVENT_FEED, FeedArchive, "1 day")
     recent = message(1, "departed", "2016-04-08 12:00")
     feed.deliver([recent, recent])
-    stored = feed.deliver([recent, message(2, "arrived", "2016-04-08 11:00"), message(3, "arrived", "2016-04-04 12:00")])
+    late, too_late = message(2, "arrived", "2016-04-08 11:00"), message(3, "arrived", "2016-04-04 12:00")
+    stored = feed.deliver([recent, late, too_late])
     assert_same_rows(stored.select("message_id"), [(1,), (2,)])
 
 

@@ -66,7 +66,8 @@ def test_reports_can_be_merged_in_any_order_and_more_than_once(spark, tmp_path,
 
 def test_typed_flights_are_filed_under_the_month_flown_and_replaced_by_a_rerun(spark, tmp_path):
     load_flight_table(lines_frame(spark, flight_line()), str(tmp_path))
-    flights, dropped = load_flight_table(lines_frame(spark, HEADER, flight_line(fl_date="2014-12-31"), ""), str(tmp_path))
+    lines = lines_frame(spark, HEADER, flight_line(fl_date="2014-12-31"), "")
+    flights, dropped = load_flight_table(lines, str(tmp_path))
     assert_same_rows(flights.select("line_no", "ym"), [(2, "201412")])
     assert dropped == 2
 
