@@ -15,13 +15,16 @@ from flightloom.session import build_session
 from flightloom.sources.files import list_files, read_flight_lines, stream_archives
 from flightloom.streaming.landing import IncrementalIngest
 
+SHOWN_ROWS = 100
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show a summary of what it did."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("flightloom").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(args.master), args).show(truncate=False)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    args.job(spark, args).show(SHOWN_ROWS, truncate=False)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

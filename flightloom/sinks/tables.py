@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightloom.filesystem import child_names, exists, remove_own, touch
+from flightloom.filesystem import child_names, exists, qualified, remove_own, touch
 from flightloom.operators.partitioning import broadcast_if_small
 from flightloom.sinks.partitions import overwrite_partitions, partition_folder, partitions_of, stored_partitions
 from flightloom.sources.tables import empty_frame
@@ -132,9 +132,14 @@ class PartitionedTable:
 
 
 def replace_catalog_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Create the catalog table ``name`` in ``folder`` or replace all its rows, and return it."""
-    rows.write.mode("overwrite").format("parquet").option("path", folder).saveAsTable(name)
-    return rows.sparkSession.table(name)
+    """Replace all rows of the catalog table ``name``, creating it in ``folder`` if it is absent, and return it."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name):
+        rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    else:
+        # The catalog would look for a relative folder inside its warehouse.
+        rows.write.mode("overwrite").format("parquet").option("path", qualified(spark, folder)).saveAsTable(name)
+    return spark.table(name)
 
 
 def replace_table(rows: DataFrame, folder: str, partition: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """From lines to corrected flights and events, and the job that writes them."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.sql.types import StructType
@@ -56,6 +57,14 @@ def test_the_event_table_is_created_then_replaced_and_survives_a_strict_failure(
     )
 
 
+def test_a_table_missing_from_the_catalog_replaces_its_old_files_in_a_relative_folder(spark, job_paths):
+    *sources, output_folder = job_paths
+    for _ in range(2):
+        generate_events(spark, *sources, os.path.relpath(output_folder), "forgotten_events")
+        spark.sql("DROP TABLE forgotten_events")
+    assert spark.read.parquet(f"{output_folder}/event_table").count() == 2
+
+
 def test_every_line_is_either_rejected_for_its_first_fault_or_corrected(spark, airports):
     faults = {
         "FL_DATE,short": "header",
