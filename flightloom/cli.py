@@ -2,21 +2,26 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.catalog import all_queries
 from flightloom.operators.validation import validate_files
-from flightloom.plans.event_generation import generate_events
+from flightloom.plans.event_generation import load_airport_lookup, write_events
+from flightloom.plans.event_refresh import RefreshableEvents
 from flightloom.plans.ingest import FIRST_MONTH, backfill, catch_up, ingest
+from flightloom.plans.pieces import as_lines, piece_table
 from flightloom.session import build_session
-from flightloom.sources.files import list_files, read_flight_lines, stream_archives
+from flightloom.sources.files import list_files, read_archives, read_flight_lines, stream_archives
 from flightloom.streaming.landing import IncrementalIngest
 
 SHOWN_ROWS = 100
 
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+AddJob = Callable[[str, Job, str], argparse.ArgumentParser]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show a summary of what it did."""
@@ -51,11 +56,20 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    paths = (args.airports, args.zones, args.flights, args.output)
-    written = generate_events(spark, *paths, args.table, strict=args.strict, clock_rule=args.clock_rule)
+    lines = as_lines(piece_table(spark, args.pieces).read()) if args.pieces else read_flight_lines(spark, args.flights)
+    airports = load_airport_lookup(spark, args.airports, args.zones)
+    written = write_events(lines, airports, args.output, args.table, strict=args.strict, clock_rule=args.clock_rule)
     return written.rejected.groupBy("reason").count().withColumnRenamed("count", "rejected_lines")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    airports = load_airport_lookup(spark, args.airports, args.zones)
+    events = RefreshableEvents(piece_table(spark, args.pieces), airports, args.events)
+    if args.rebuild:
+        events.rebuild()
+    return _tally(events.refresh(read_archives(spark, args.inbox)))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = all_queries()[args.name](spark, args.data)
     if not args.output:
@@ -78,11 +92,21 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if not given by spark-submit")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add_job(name: str, job, summary: str) -> argparse.ArgumentParser:
+    def add_job(name: str, job: Job, summary: str) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
         return command
 
+    _add_landing_jobs(add_job)
+    _add_event_jobs(add_job)
+    query = add_job("query", _query, "run a named query on a folder of tables")
+    query.add_argument("name", choices=list(all_queries()), metavar="name")
+    query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--output", help="a new folder to save the result in, as Parquet")
+    return parser
+
+
+def _add_landing_jobs(add_job: AddJob) -> None:
     one_month = add_job("ingest", _ingest, "land one month, by default the next one due")
     until_current = add_job("catch-up", _catch_up, "land month after month until no more is available")
     everything = add_job("backfill", _backfill, "land every month in the inbox")
@@ -105,17 +129,23 @@ def _parser() -> argparse.ArgumentParser:
     validate = add_job("validate", _validate, "check the header and content of landed files")
     validate.add_argument("--flights", required=True, help="a folder of flight files")
 
+
+def _add_event_jobs(add_job: AddJob) -> None:
     events = add_job("events", _events, "turn landed flights into corrected flights and events")
-    events.add_argument("--airports", required=True, help="the airport CSV, plain or gzip")
-    events.add_argument("--zones", required=True, help="the Parquet table of time zone boundaries")
-    events.add_argument("--flights", required=True, help="a flight file, a folder or a pattern")
+    refresh = add_job("refresh", _refresh, "land new and revised pieces, and swap in only their events")
+    for command in (events, refresh):
+        command.add_argument("--airports", required=True, help="the airport CSV, plain or gzip")
+        command.add_argument("--zones", required=True, help="the Parquet table of time zone boundaries")
+
+    flights = events.add_mutually_exclusive_group(required=True)
+    flights.add_argument("--flights", help="a flight file, a folder or a pattern")
+    flights.add_argument("--pieces", help="the folder of a piece table")
     events.add_argument("--output", required=True, help="the folder under which the outputs are replaced")
     events.add_argument("--table", help="write events to this table and not as text")
     events.add_argument("--strict", action="store_true", help="fail on a bad date, clock or airport")
     events.add_argument("--clock-rule", choices=["midnight", "wall"], default="midnight")
 
-    query = add_job("query", _query, "run a named query on a folder of tables")
-    query.add_argument("name", choices=list(all_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new folder to save the result in, as Parquet")
-    return parser
+    refresh.add_argument("--inbox", required=True, help="the archives to apply")
+    refresh.add_argument("--pieces", required=True, help="the folder of the piece table")
+    refresh.add_argument("--events", required=True, help="the folder of its event table")
+    refresh.add_argument("--rebuild", action="store_true", help="first write the events of all landed pieces")

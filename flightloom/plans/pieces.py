@@ -28,6 +28,11 @@ def as_pieces(lines: DataFrame) -> DataFrame:
     return lines.select(path_month(path).alias("ym"), path_stem(path).alias("stem"), "line_no", "line_text")
 
 
+def as_lines(pieces: DataFrame) -> DataFrame:
+    """Rows of the piece table as lines for event generation, with the stem standing for the file."""
+    return pieces.select(F.col("stem").alias("file_path"), "line_no", "line_text")
+
+
 def land_pieces(archives: DataFrame, pieces: PartitionedTable, landed_before: DataFrame | None = None) -> DataFrame:
     """Add new pieces and replace revised ones, and return the status of each archive.
 

@@ -1,8 +1,10 @@
 """Jobs on the live feed that write each message once, and the base of those that keep running totals."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,17 @@ from flightloom.streaming.job import StreamJob
 LATE_MESSAGE_SECONDS = HOUR // SECOND
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy of each message per Arrow batch.
+
+    Streaming deduplication does not combine before its shuffle, so a storm of redeliveries would
+    otherwise send every copy to the same task.
+    """
+    for batch in batches:
+        _, firsts = np.unique(batch.column("message_id"), return_index=True)
+        yield batch.take(firsts)
+
+
 class FeedJob(StreamJob):
     """A job on the event feed, whose messages may come twice, out of order and days late.
 
@@ -33,6 +46,7 @@ class FeedJob(StreamJob):
 
     def once(self, feed: DataFrame) -> DataFrame:
         """The feed without redeliveries, across batches and restarts."""
+        feed = feed.mapInArrow(_thin_out_copies, feed.schema)
         if self.redelivery_horizon is None:
             return feed.dropDuplicates(["message_id"])
         return feed.withWatermark("received_at", self.redelivery_horizon).dropDuplicatesWithinWatermark(["message_id"])

@@ -3,6 +3,7 @@
 from flightloom.cli import main
 from flightloom.sources.tables import AIRPORT_LINES, ZONE_VERTICES
 from tests.builders import download, flight_line, write_inbox
+from tests.compare import assert_same_rows
 
 
 def test_the_next_month_is_landed_and_turned_into_events(spark, tmp_path, airport_data):
@@ -15,6 +16,16 @@ def test_the_next_month_is_landed_and_turned_into_events(spark, tmp_path, airpor
     assert spark.read.text(f"{tmp_path}/out/all_events").count() == 2
 
 
+def test_refreshed_events_equal_those_generated_from_the_pieces(spark, tmp_path, airport_data):
+    inbox = write_inbox(tmp_path / "inbox", {"201501-a.zip": download(flight_line())})
+    airports = ["--airports", AIRPORT_LINES.path(airport_data), "--zones", ZONE_VERTICES.path(airport_data)]
+    main(["refresh", *airports, "--inbox", inbox, "--pieces", f"{tmp_path}/pieces", "--events", f"{tmp_path}/events"])
+    main(["events", *airports, "--pieces", f"{tmp_path}/pieces", "--output", f"{tmp_path}/out"])
+    refreshed = spark.read.parquet(f"{tmp_path}/events").select("event_data")
+    assert refreshed.count() == 2
+    assert_same_rows(refreshed, spark.read.text(f"{tmp_path}/out/all_events"))
+
+
 def test_a_named_query_is_saved(spark, tmp_path, small_data):
     main(["query", "delay_threshold_table", "--data", small_data, "--output", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 61

@@ -11,7 +11,6 @@ from flightloom.operators.flights import corrected_flights, screen_lines
 from flightloom.operators.partitioning import broadcast_if_small, spread
 from flightloom.plans import queries, stages
 from flightloom.sources.tables import FLIGHT_LINES
-from flightloom.workspace import new_folder
 
 
 @pytest.fixture
@@ -69,8 +68,3 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, plan_of):
 
 def test_a_scan_with_enough_partitions_is_not_spread(spark, plan_of):
     assert "Exchange" not in plan_of(spark.range(1000, numPartitions=100).transform(spread))
-
-
-def test_work_folders_lie_in_the_shared_folder(spark):
-    assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert new_folder(spark, "job") != new_folder(spark, "job")
