@@ -9,7 +9,7 @@ from flightloom.operators.events import by_event
 from flightloom.operators.latest import top_per_key
 from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.tables import PartitionedTable
-from flightloom.streaming.feed import UpsertingJob
+from flightloom.streaming.feed import FLIGHT_DAY, FLIGHT_STATE_KEY, UpsertingJob, with_flight_day
 from flightloom.workspace import materialize
 
 
@@ -25,14 +25,13 @@ class HourlyTraffic(UpsertingJob):
         departed, late = F.col("event") == DEPARTED, F.col("delay") >= LATE_MINUTES
         messages = feed.where(F.col("event").isin(DEPARTED, ARRIVED)).select(
             "message_id",
-            "received_at",
             "event",
             by_event("origin", "dest").alias("airport"),
             floor_to(F.col("notify_time"), HOUR).alias("hour_start"),
             by_event("dep_delay", "arr_delay").alias("delay"),
         )
         return (
-            self.once(messages)
+            self.once(messages, "hour_start")
             .groupBy(*self.key)
             .agg(
                 F.count_if(departed).alias("departures"),
@@ -55,7 +54,7 @@ class SlidingArrivalDelay(UpsertingJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         arrivals = feed.where((F.col("event") == ARRIVED) & F.col("arr_delay").isNotNull())
         return (
-            self.once(arrivals.select("message_id", "received_at", "dest", "notify_time", "arr_delay"))
+            self.once(arrivals.select("message_id", "dest", "notify_time", "arr_delay"), "notify_time")
             .groupBy("dest", F.window("notify_time", "60 minutes", "5 minutes"))
             .agg(
                 F.count("*").alias("arrivals"),
@@ -84,9 +83,10 @@ class DelayEpisodes(UpsertingJob):
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         late = feed.where((F.col("event") == DEPARTED) & (F.col("dep_delay") >= LATE_MINUTES))
+        slot = floor_to(F.col("notify_time"), self.quiet_time).alias("slot")
         return (
-            self.once(late.select("message_id", "received_at", "origin", "notify_time", "dep_delay"))
-            .groupBy("origin", floor_to(F.col("notify_time"), self.quiet_time).alias("slot"))
+            self.once(late.select("message_id", "origin", slot, "notify_time", "dep_delay"), "slot")
+            .groupBy(*self.key)
             .agg(
                 F.min("notify_time").alias("first_time"),
                 F.max("notify_time").alias("last_time"),
@@ -139,8 +139,8 @@ class WorstAirports(UpsertingJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         hour_start = floor_to(F.col("notify_time"), HOUR).alias("hour_start")
         return (
-            feed.where(F.col("event") == DEPARTED)
-            .groupBy(*self.key)
+            self.bounded(with_flight_day(feed).where(F.col("event") == DEPARTED), FLIGHT_DAY)
+            .groupBy(*FLIGHT_STATE_KEY)
             .agg(
                 F.max(F.struct("received_at", "message_id", hour_start, "dep_delay")).alias("latest"),
                 F.collect_set(utc_date(F.col("notify_time"))).alias("days"),

@@ -1,24 +1,26 @@
-"""Jobs on the live feed that write each message once, and the base of those that keep running totals."""
+"""What the jobs on the live feed share: dropping redeliveries, bounding state, and two ways to write."""
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightloom.filesystem import exists, touch
-from flightloom.functions.instants import DAY, HOUR, MINUTE, SECOND, elapsed, utc_date, whole_units
-from flightloom.layout import ARRIVED, DEPARTED, FLIGHT_KEY
-from flightloom.models import arrival_delay
+from flightloom.functions.instants import utc_midnight
+from flightloom.layout import FLIGHT_KEY
 from flightloom.sinks.tables import PartitionedTable
-from flightloom.sources.tables import EVENT_FEED
 from flightloom.streaming.job import StreamJob
 
-LATE_MESSAGE_SECONDS = HOUR // SECOND
+FLIGHT_DAY = "flight_day"
+FLIGHT_STATE_KEY = (*FLIGHT_KEY, FLIGHT_DAY)
+
+
+def with_flight_day(feed: DataFrame) -> DataFrame:
+    """Add the flight's date as an instant, by which all state of one flight expires together."""
+    return feed.withColumn(FLIGHT_DAY, utc_midnight(F.col("fl_date")))
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,21 +37,23 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 class FeedJob(StreamJob):
     """A job on the event feed, whose messages may come twice, out of order and days late.
 
-    By default no message is too late, and the price is that every message id stays in state. A
-    feed that is read in the broker's order can set ``redelivery_horizon``, such as ``"3 days"``:
-    ids are then forgotten after that long, and messages further behind the newest are dropped.
+    By default no message is too late, and the price is state that grows with the feed. A
+    ``horizon`` such as ``"7 days"`` bounds it: state that far behind the newest message is
+    forgotten, and messages that would need it may be dropped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, redelivery_horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         super().__init__(spark, folder)
-        self.redelivery_horizon = redelivery_horizon
+        self.horizon = horizon
 
-    def once(self, feed: DataFrame) -> DataFrame:
-        """The feed without redeliveries, across batches and restarts."""
-        feed = feed.mapInArrow(_thin_out_copies, feed.schema)
-        if self.redelivery_horizon is None:
-            return feed.dropDuplicates(["message_id"])
-        return feed.withWatermark("received_at", self.redelivery_horizon).dropDuplicatesWithinWatermark(["message_id"])
+    def bounded(self, messages: DataFrame, event_time: str) -> DataFrame:
+        """Apply the horizon, if any. State expires by it only if ``event_time`` is part of its key."""
+        return messages.withWatermark(event_time, self.horizon) if self.horizon else messages
+
+    def once(self, messages: DataFrame, event_time: str) -> DataFrame:
+        """:meth:`bounded` messages without redeliveries, across batches and restarts."""
+        thinned = messages.mapInArrow(_thin_out_copies, messages.schema)
+        return self.bounded(thinned, event_time).dropDuplicates(["message_id", event_time])
 
 
 class AppendingJob(FeedJob):
@@ -98,61 +102,3 @@ class UpsertingJob(FeedJob):
 
     def result(self) -> DataFrame:
         return self.totals.read()
-
-
-class FeedArchive(AppendingJob):
-    """Stores every message once, under the UTC day on which it happened, and marks those that came late."""
-
-    schema = f"{EVENT_FEED.schema}, lag_seconds bigint, is_late boolean, event_day date"
-    partition = "event_day"
-
-    def rows(self, feed: DataFrame) -> DataFrame:
-        lag = whole_units(elapsed(F.col("notify_time"), F.col("received_at")), SECOND)
-        return self.once(feed).withColumns(
-            {"lag_seconds": lag, "is_late": lag > LATE_MESSAGE_SECONDS, "event_day": utc_date(F.col("notify_time"))}
-        )
-
-
-class CompletedFlights(AppendingJob):
-    """Joins each departure to its flight's arrivals of the next 24 hours. Either may be received first."""
-
-    schema = """departed_id bigint, arrived_id bigint, unique_carrier string, fl_num string, origin string,
-        departed_at timestamp, arrived_at timestamp, gate_minutes bigint, minutes_made_up double, fl_date date"""
-    partition = "fl_date"
-
-    def rows(self, feed: DataFrame) -> DataFrame:
-        def side(event: str, delay: str) -> DataFrame:
-            messages = feed.where(F.col("event") == event)
-            return self.once(messages.select("message_id", "received_at", "notify_time", *FLIGHT_KEY, delay)).select(
-                *FLIGHT_KEY, F.col("message_id").alias(f"{event}_id"), F.col("notify_time").alias(f"{event}_at"), delay
-            )
-
-        gate_to_gate = elapsed(F.col("departed_at"), F.col("arrived_at"))
-        return (
-            side(DEPARTED, "dep_delay")
-            .join(side(ARRIVED, "arr_delay"), list(FLIGHT_KEY))
-            .where(gate_to_gate.between(0, DAY))
-            .withColumn("gate_minutes", whole_units(gate_to_gate, MINUTE))
-            .withColumn("minutes_made_up", F.col("dep_delay") - F.col("arr_delay"))
-            .drop("dep_delay", "arr_delay")
-        )
-
-
-class ArrivalPredictions(AppendingJob):
-    """Predicts the arrival delay of every departure, with one saved model for the life of the job."""
-
-    schema = "message_id bigint, dep_delay double, predicted_arr_delay double, fl_date date"
-    partition = "fl_date"
-
-    def train_once(self, flights: DataFrame) -> None:
-        """Learn from past ``flights`` and save the model, unless an earlier run has."""
-        marker = f"{self.folder}/model/_SUCCESS"
-        if not exists(self.spark, marker):
-            arrival_delay.train(flights).write().overwrite().save(f"{self.folder}/model")
-            touch(self.spark, marker)
-
-    def rows(self, feed: DataFrame) -> DataFrame:
-        departures = feed.where((F.col("event") == DEPARTED) & F.col("dep_delay").isNotNull())
-        inputs = self.once(departures.select("message_id", "received_at", "fl_date", "dep_delay", "distance"))
-        model = LinearRegressionModel.load(f"{self.folder}/model")
-        return arrival_delay.predict(model, inputs).drop("received_at", "distance")

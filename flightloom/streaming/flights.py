@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.instants import MINUTE, elapsed, shift
 from flightloom.layout import ARRIVED, DEPARTED, FLIGHT_KEY
-from flightloom.streaming.feed import UpsertingJob
+from flightloom.streaming.feed import FLIGHT_DAY, FLIGHT_STATE_KEY, UpsertingJob, with_flight_day
 from flightloom.workspace import materialize
 
 
@@ -21,10 +21,10 @@ class StatusBoard(UpsertingJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         status = F.col("status")
         details = ("received_at", "message_id", "dest", "status", "status_time", "dep_delay", "arr_delay")
-        messages = feed.withColumnsRenamed({"event": "status", "notify_time": "status_time"})
+        messages = with_flight_day(feed).withColumnsRenamed({"event": "status", "notify_time": "status_time"})
         return (
-            self.once(messages.where(status.isin(DEPARTED, ARRIVED)).select(*self.key, *details))
-            .groupBy(*self.key)
+            self.once(messages.where(status.isin(DEPARTED, ARRIVED)).select(*FLIGHT_STATE_KEY, *details), FLIGHT_DAY)
+            .groupBy(*FLIGHT_STATE_KEY)
             .agg(
                 F.max(F.struct((status == ARRIVED).alias("has_arrived"), *details)).alias("current"),
                 F.count("*").alias("message_count"),
@@ -53,7 +53,8 @@ class OverdueFlights(UpsertingJob):
         due_at = shift(F.col("notify_time"), elapsed(F.col("crs_dep_time"), F.col("crs_arr_time")) + self.grace)
         departure = F.struct("received_at", "message_id", "dest", due_at.alias("due_at"))
         return (
-            feed.groupBy(*self.key)
+            self.bounded(with_flight_day(feed), FLIGHT_DAY)
+            .groupBy(*FLIGHT_STATE_KEY)
             .agg(
                 F.min(F.when(F.col("event") == DEPARTED, departure)).alias("first_departure"),
                 F.min(F.when(F.col("event") == ARRIVED, F.col("received_at"))).alias("resolved_at"),

@@ -10,9 +10,10 @@ from flightloom.layout import FLIGHT_KEY
 from flightloom.plans import inputs
 from flightloom.sources.tables import EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES
 from flightloom.streaming.airports import DelayEpisodes, HourlyTraffic, SlidingArrivalDelay, WorstAirports
-from flightloom.streaming.feed import ArrivalPredictions, CompletedFlights, FeedArchive, FeedJob
+from flightloom.streaming.feed import FeedJob
 from flightloom.streaming.flights import OverdueFlights, StatusBoard
 from flightloom.streaming.landing import IncrementalIngest, LinesToEvents
+from flightloom.streaming.messages import ArrivalPredictions, CompletedFlights, FeedArchive
 from flightloom.workspace import new_folder
 
 

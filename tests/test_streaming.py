@@ -9,10 +9,10 @@ from flightloom.sources.files import stream_archives
 from flightloom.sources.tables import EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
 from flightloom.sql_forms import duckdb_sql
 from flightloom.streaming.airports import DelayEpisodes, HourlyTraffic, SlidingArrivalDelay, WorstAirports
-from flightloom.streaming.feed import ArrivalPredictions, CompletedFlights, FeedArchive
 from flightloom.streaming.flights import OverdueFlights, StatusBoard
 from flightloom.streaming.landing import IncrementalIngest, LinesToEvents
-from tests.builders import arrow_table, download, flight_line, frame, stored_rows, utc, write_inbox
+from flightloom.streaming.messages import ArrivalPredictions, CompletedFlights, FeedArchive
+from tests.builders import arrow_table, download, flight_line, frame, stored_rows, utc, write_inbox, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 FEED_JOBS = {
@@ -99,6 +99,20 @@ def test_a_horizon_drops_redeliveries_and_messages_from_before_it(spark, tmp_pat
     assert_same_rows(stored.select("message_id"), [(1,), (2,)])
 
 
+@pytest.mark.parametrize("job_type", FEED_JOBS.values())
+def test_a_horizon_leaves_only_recent_state(spark, tmp_path, job_type):
+    def flight(day):
+        details = {"fl_date": utc(f"2016-04-{day}").date(), "dep_delay": 20.0, "arr_delay": 20.0}
+        events = {day: "departed", day + 100: "arrived"}
+        return [message(number, event, f"2016-04-{day} 12:00", **details) for number, event in events.items()]
+
+    data_dir = write_tables(tmp_path, event_feed=[row for day in range(10, 30) for row in flight(day)])
+    query = job_type(spark, f"{tmp_path}/job", horizon="1 hour").start(EVENT_FEED.stream(spark, data_dir))
+    query.awaitTermination()
+    first, *_, last = (sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress)
+    assert last == first / 20 > 0
+
+
 def test_predictions_resume_with_the_saved_model(spark, tmp_path):
     feed = Deliveries(spark, tmp_path, EVENT_FEED, ArrivalPredictions)
     departures = [message(n, "departed", "2016-04-04 10:00", dep_delay=30.0) for n in (1, 2)]
