@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from flightloom.filesystem import exists, touch
 from flightloom.functions.text import looks_like_header
-from flightloom.layout import FLIGHT_FIELDS, HEADER
-from flightloom.operators.flights import with_fields
+from flightloom.layout import HEADER
 from flightloom.sinks.partitions import overwrite_partitions, partition_folder, stored_partitions
 from flightloom.sources.files import unnumbered_lines
 from flightloom.sources.tables import FLIGHT_LINES, empty_frame
@@ -19,14 +18,15 @@ COMPLETE_MARKER = "_SUCCESS"
 # Small pieces of a month share files, and a long piece is cut into runs of this many lines.
 LINES_PER_RUN = 1_000_000
 
-# Fields must come out exactly as they went in. A field that starts with the comment character
-# would be quoted, so that is set to the double quote, which cleaning has removed.
+# The lines are CSV already, and go through the CSV writer only to get a header in every file: as
+# one column that is named by the header. So that it never quotes them, its special characters are
+# ones that no cleaned line contains.
 CSV_OPTIONS = {
     "header": "true",
-    "emptyValue": "",
+    "sep": "\r",
+    "comment": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "comment": '"',
 }
 
 
@@ -52,9 +52,9 @@ class LandingZone:
             lines.where(~looks_like_header(F.col("line_text")))
             .select("ym", F.floor(F.col("line_no") / LINES_PER_RUN).alias("run"), "line_text")
             .hint("rebalance", "ym", "run")
+            .select(F.col("line_text").alias(HEADER), "ym")
         )
-        columns = with_fields(rows, keep_empty=True).select(*FLIGHT_FIELDS, "ym").toDF(*HEADER.split(","), "ym")
-        overwrite_partitions(columns, self.folder, "ym", months, "csv", CSV_OPTIONS)
+        overwrite_partitions(rows, self.folder, "ym", months, "csv", CSV_OPTIONS)
         for ym in sorted(months):
             touch(self.spark, self._marker(ym))
 

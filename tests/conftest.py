@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "2g",
+            # Test queries end before the JVM's optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
