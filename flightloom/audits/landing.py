@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightloom.functions.months import month_of, path_month, path_stem
 from flightloom.functions.text import empty_to_null, is_dated_flight_row, is_flight_row, parse_number, split_fields
 from flightloom.layout import FLIGHT_FIELDS, FLIGHT_KEY
-from flightloom.operators.archives import LANDED, assess_archives, lines_to_land
+from flightloom.operators.archives import LANDED, assess_archives, lines_to_land, unpack
 from flightloom.operators.flights import with_fields
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small
@@ -58,10 +58,10 @@ def pending_revisions(lines: DataFrame, archives: DataFrame) -> DataFrame:
     """The flights that landing ``archives`` would add to, withdraw from or change in landed pieces."""
     line = F.col("line_text")
     landed_stems = lines.select("file_path").distinct().select(path_stem(F.col("file_path")).alias("stem"))
-    landing = assess_archives(archives).where(F.col("status") == LANDED)
-    revisions = broadcast_if_small(landing.join(landed_stems, "stem", "left_semi"))
+    blocks = unpack(archives).join(broadcast_if_small(landed_stems), "stem", "left_semi")
+    revisions = broadcast_if_small(assess_archives(blocks).where(F.col("status") == LANDED))
     old = lines.withColumn("stem", path_stem(F.col("file_path"))).join(revisions, "stem", "left_semi")
-    new = lines_to_land(archives, revisions)
+    new = lines_to_land(blocks, revisions)
     key = ["stem", *FLIGHT_KEY]
 
     def last_lines(side: DataFrame, order: tuple[str, ...], name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from flightloom.functions.text import clean_line, clean_line_lightly, computed_o
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small, spread
 from flightloom.operators.validation import DATA_UNAVAILABLE, OK, UNEXPECTED_FORMAT, content_status, summarize_files
-from flightloom.sources.zips import inspect_archives, unzip_lines
+from flightloom.sources.zips import split_lines, unzip_blocks
 from flightloom.workspace import materialize
 
 NO_MONTH = "no_month"
@@ -27,8 +27,28 @@ STATUS_SCHEMA = """archive_path string, modified_at timestamp, stem string, ym s
 # The name that the publisher gives the member holding the flights.
 ONTIME_MEMBER = "*ONTIME.csv"
 
+# Each month's blocks are dealt into this many lanes, which adaptive execution splits or merges by size.
+LANES_PER_MONTH = 8
 
-def assess_archives(archives: DataFrame, landed_before: DataFrame | None = None) -> DataFrame:
+
+def unpack(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
+    """The archives as blocks of text with their ``stem`` and ``ym``, which the other functions here take.
+
+    Blocks are shuffled so that a task gets few months, and a large archive many tasks. They are
+    then checkpointed: what is landed is what was checked, even if the inbox changes meanwhile.
+    """
+    path = F.col("archive_path")
+    blocks = unzip_blocks(spread(archives), member_pattern).withColumns(
+        {
+            "stem": path_stem(path),
+            "ym": path_month(path),
+            "lane": F.pmod(F.hash(path, "first_line_no"), F.lit(LANES_PER_MONTH)),
+        }
+    )
+    return materialize(blocks.hint("rebalance", "ym", "lane").drop("lane"))
+
+
+def assess_archives(blocks: DataFrame, landed_before: DataFrame | None = None) -> DataFrame:
     """What becomes of each archive, decided before any of it is written.
 
     ``status`` is the first that applies of ``no_month``, ``unreadable`` (see ``problem``),
@@ -39,7 +59,7 @@ def assess_archives(archives: DataFrame, landed_before: DataFrame | None = None)
     ``rows_landed`` counts the flight rows of a landed archive, and ``rows_dropped`` its other
     lines after the header.
     """
-    checked = materialize(_check_archives(archives))
+    checked = materialize(_check_archives(blocks))
     is_valid = F.col("status") == OK
     rivals = checked.where(is_valid).select("stem", "modified_at", "archive_path")
     if landed_before is not None:
@@ -57,67 +77,54 @@ def assess_archives(archives: DataFrame, landed_before: DataFrame | None = None)
     )
 
 
-def lines_to_land(archives: DataFrame, statuses: DataFrame) -> DataFrame:
-    """``(ym, stem, line_no, line_text)``: the header and flight rows of the archives marked landed.
-
-    The archives are inflated a second time, which costs less than storing their text in between.
-    """
-    chosen = _only(archives, statuses.where(F.col("status") == LANDED))
+def lines_to_land(blocks: DataFrame, statuses: DataFrame) -> DataFrame:
+    """``(ym, stem, line_no, line_text)``: the header and flight rows of the archives marked landed."""
     return (
-        cleaned_lines(chosen)
+        _cleaned_lines(_only(blocks, statuses.where(F.col("status") == LANDED)))
         .where((F.col("line_no") == 1) | is_flight_row(F.col("line_text")))
         .select("ym", "stem", "line_no", "line_text")
     )
 
 
-def unchecked_lines(archives: DataFrame, member_pattern: str = ONTIME_MEMBER) -> DataFrame:
+def unchecked_lines(blocks: DataFrame) -> DataFrame:
     """``(ym, stem, line_no, line_text)`` of each stem's newest readable archive, lightly cleaned.
 
     Nothing is validated. An empty member gives one row with a null ``line_no``.
     """
-    dated = _with_piece(archives).where(F.col("ym").isNotNull())
-    readable = inspect_archives(spread(dated), member_pattern).where(F.col("problem").isNull())
-    lines = unzip_lines(_only(archives, _newest_per_stem(readable)), member_pattern)
+    usable = blocks.where(F.col("ym").isNotNull() & F.col("problem").isNull())
+    lines = split_lines(_only(usable, _newest_per_stem(usable)))
     return lines.select("ym", "stem", "line_no", clean_line_lightly(F.col("line_text")).alias("line_text"))
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """``(archive_path, member_name, line_no, line_text)`` of every readable first member, unchanged."""
-    lines = unzip_lines(spread(archives.select("archive_path", "zip_bytes")))
-    return lines.where(F.col("line_no").isNotNull()).drop("problem")
+def archive_lines(blocks: DataFrame) -> DataFrame:
+    """``(archive_path, member_name, line_no, line_text)`` of every readable archive, unchanged."""
+    lines = split_lines(blocks.where(F.col("text").isNotNull()))
+    return lines.select("archive_path", "member_name", "line_no", "line_text")
 
 
-def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """``(archive_path, problem)`` of the archives that :func:`archive_lines` had to pass over."""
-    return inspect_archives(spread(archives)).where(F.col("problem").isNotNull()).select("archive_path", "problem")
+def unreadable_archives(blocks: DataFrame) -> DataFrame:
+    """``(archive_path, problem)`` of the archives that :func:`archive_lines` has to pass over."""
+    return blocks.where(F.col("problem").isNotNull()).select("archive_path", "problem")
 
 
-def cleaned_lines(archives: DataFrame) -> DataFrame:
-    """The lines of each archive's first member, without the publisher's quotes and trailing commas."""
-    return unzip_lines(archives).withColumn("line_text", computed_once(clean_line(F.col("line_text"))))
+def _cleaned_lines(blocks: DataFrame) -> DataFrame:
+    return split_lines(blocks).withColumn("line_text", computed_once(clean_line(F.col("line_text"))))
 
 
-def _check_archives(archives: DataFrame) -> DataFrame:
+def _check_archives(blocks: DataFrame) -> DataFrame:
     other_lines = F.count_if(~is_flight_row(F.col("line_text")) & (F.col("line_no") > 1)).alias("other_lines")
-    lines = cleaned_lines(spread(archives))
-    summaries = summarize_files(lines, ["archive_path", "modified_at", "problem"], other_lines)
+    archive = ["archive_path", "modified_at", "stem", "ym", "problem"]
     status = (
         F.when(F.col("ym").isNull(), NO_MONTH)
         .when(F.col("problem").isNotNull(), UNREADABLE)
         .otherwise(content_status())
     )
-    return _with_piece(summaries).withColumn("status", status)
-
-
-def _with_piece(archives: DataFrame) -> DataFrame:
-    path = F.col("archive_path")
-    return archives.withColumns({"stem": path_stem(path), "ym": path_month(path)})
+    return summarize_files(_cleaned_lines(blocks), archive, other_lines).withColumn("status", status)
 
 
 def _newest_per_stem(archives: DataFrame) -> DataFrame:
     return latest_per_key(archives, ["stem"], ["modified_at", "archive_path"]).select("archive_path")
 
 
-def _only(archives: DataFrame, chosen: DataFrame) -> DataFrame:
-    kept = spread(archives).join(broadcast_if_small(chosen.select("archive_path")), "archive_path", "left_semi")
-    return _with_piece(kept).select("ym", "stem", "zip_bytes")
+def _only(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
+    return blocks.join(broadcast_if_small(chosen.select("archive_path")), "archive_path", "left_semi")

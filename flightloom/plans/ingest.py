@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month
-from flightloom.operators.archives import LANDED, STATUS_SCHEMA, STATUSES, UNREADABLE, assess_archives, lines_to_land
+from flightloom.operators.archives import (
+    LANDED,
+    STATUS_SCHEMA,
+    STATUSES,
+    UNREADABLE,
+    assess_archives,
+    lines_to_land,
+    unpack,
+)
 from flightloom.operators.inventory import month_span
 from flightloom.operators.validation import DATA_UNAVAILABLE, UNEXPECTED_FORMAT
 from flightloom.sinks.landing import LandingZone
@@ -126,8 +134,9 @@ def _of_month(archives: DataFrame, ym: str) -> DataFrame:
 
 def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None, strict: bool) -> DataFrame:
     status = F.col("status")
+    blocks = unpack(archives)
     statuses, tally = materialize_and_measure(
-        assess_archives(archives),
+        assess_archives(blocks),
         months=F.collect_set(F.when(status == LANDED, F.col("ym"))),
         **{name: F.count_if(status == name) for name in STATUSES},
         rows_landed=F.sum("rows_landed"),
@@ -138,7 +147,7 @@ def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None, str
         example = statuses.where(status.isin(UNREADABLE, UNEXPECTED_FORMAT)).first()
         raise RefusedArchives(f"{refused} archives were refused, such as {example.archive_path}: {example.status}")
     if tally["months"]:
-        zone.replace_months(lines_to_land(archives, statuses), tally["months"])
+        zone.replace_months(lines_to_land(blocks, statuses), tally["months"])
     if status_folder:
         status_table(zone.spark, status_folder).overwrite_partitions(statuses)
     level = logging.WARNING if refused else logging.INFO

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month, path_stem
 from flightloom.functions.text import is_flight_row
-from flightloom.operators.archives import LANDED, ONTIME_MEMBER, assess_archives, lines_to_land, unchecked_lines
+from flightloom.operators.archives import LANDED, ONTIME_MEMBER, assess_archives, lines_to_land, unchecked_lines, unpack
 from flightloom.sinks.tables import PartitionedTable
 from flightloom.workspace import materialize
 
@@ -19,13 +19,14 @@ PIECE_SCHEMA = "ym string, stem string, line_no bigint, line_text string"
 
 def piece_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The piece table in ``folder``. Within a file, each piece's lines are in order."""
-    return PartitionedTable(spark, folder, PIECE_SCHEMA, "ym", sort_by=("stem", "line_no"))
+    return PartitionedTable(spark, folder, PIECE_SCHEMA, "ym", sort_by=("stem", "line_no"), rebalance=False)
 
 
 def as_pieces(lines: DataFrame) -> DataFrame:
-    """Lines of landed files as rows of the piece table."""
+    """Lines of landed files as rows of the piece table, grouped by month as unpacked archives are."""
     path = F.col("file_path")
-    return lines.select(path_month(path).alias("ym"), path_stem(path).alias("stem"), "line_no", "line_text")
+    pieces = lines.select(path_month(path).alias("ym"), path_stem(path).alias("stem"), "line_no", "line_text")
+    return pieces.hint("rebalance", "ym")
 
 
 def as_lines(pieces: DataFrame) -> DataFrame:
@@ -38,15 +39,16 @@ def land_pieces(archives: DataFrame, pieces: PartitionedTable, landed_before: Da
 
     A bad archive never removes landed rows, and months without a valid archive are not touched.
     """
-    statuses = materialize(assess_archives(archives, landed_before))
-    pieces.replace(statuses.where(F.col("status") == LANDED).select("ym", "stem"), lines_to_land(archives, statuses))
+    blocks = unpack(archives)
+    statuses = materialize(assess_archives(blocks, landed_before))
+    pieces.replace(statuses.where(F.col("status") == LANDED).select("ym", "stem"), lines_to_land(blocks, statuses))
     return statuses
 
 
 def land_unchecked(archives: DataFrame, pieces: PartitionedTable, member_pattern: str = ONTIME_MEMBER) -> DataFrame:
     """The quick ingest: replace whole months by unvalidated lines, and return the table's lines."""
     pieces.recover()
-    pieces.overwrite_partitions(unchecked_lines(archives, member_pattern))
+    pieces.overwrite_partitions(unchecked_lines(unpack(archives, member_pattern)))
     return pieces.read().where(F.col("line_no").isNotNull())
 
 

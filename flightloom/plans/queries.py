@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightloom.layout import CORRECTED_FIELDS
 from flightloom.operators.airports import airport_zones
-from flightloom.operators.archives import archive_lines, unreadable_archives
+from flightloom.operators.archives import archive_lines, unpack, unreadable_archives
 from flightloom.operators.flights import corrected_flights, flights_of_month, screen_lines
 from flightloom.operators.inventory import month_inventory
 from flightloom.operators.partitioning import spread
@@ -49,11 +49,11 @@ def extract_month(spark: SparkSession, data_dir: str, year: int = 2016, month: i
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every readable archive. The unreadable ones are listed in a report."""
-    archives = FLIGHT_ARCHIVES.read(spark, data_dir)
+    blocks = unpack(FLIGHT_ARCHIVES.read(spark, data_dir))
     report_folder = new_folder(spark, "unreadable-archives")
-    if unreadable := write_new_table(unreadable_archives(archives), report_folder).count():
+    if unreadable := write_new_table(unreadable_archives(blocks), report_folder).count():
         log.warning("%d unreadable archives are listed in %s", unreadable, report_folder)
-    return archive_lines(archives)
+    return archive_lines(blocks)
 
 
 def ingest_month(spark: SparkSession, data_dir: str, year: int = 2016, month: int = 2) -> DataFrame:

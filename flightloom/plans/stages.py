@@ -13,7 +13,7 @@ from flightloom.functions.months import months_later, path_month, path_stem
 from flightloom.layout import CLOCKS, CORRECTED_FIELDS, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
 from flightloom.operators import flights
 from flightloom.operators.airports import airport_positions, attach_airports
-from flightloom.operators.archives import archive_lines
+from flightloom.operators.archives import archive_lines, unpack
 from flightloom.operators.events import expand_events, flight_line, typed_events
 from flightloom.operators.inventory import month_span, monthly_files
 from flightloom.operators.validation import OK, UNEXPECTED_FORMAT, validate_files
@@ -49,7 +49,7 @@ def latest_landed_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line in the inbox, cleaned fully and cleaned lightly."""
     line = F.col("line_text")
-    return archive_lines(FLIGHT_ARCHIVES.read(spark, data_dir)).select(
+    return archive_lines(unpack(FLIGHT_ARCHIVES.read(spark, data_dir))).select(
         "archive_path",
         "line_no",
         text.clean_line(line).alias("cleaned"),

@@ -15,9 +15,6 @@ from flightloom.sources.tables import FLIGHT_LINES, empty_frame
 
 COMPLETE_MARKER = "_SUCCESS"
 
-# Small pieces of a month share files, and a long piece is cut into runs of this many lines.
-LINES_PER_RUN = 1_000_000
-
 # The lines are CSV already, and go through the CSV writer only to get a header in every file: as
 # one column that is named by the header. So that it never quotes them, its special characters are
 # ones that no cleaned line contains.
@@ -47,13 +44,9 @@ class LandingZone:
         return [ym for ym in stored if exists(self.spark, self._marker(ym))]
 
     def replace_months(self, lines: DataFrame, months: Sequence[str]) -> None:
-        """Make cleaned ``(ym, line_no, line_text)`` rows of flight width the content of ``months``."""
-        rows = (
-            lines.where(~looks_like_header(F.col("line_text")))
-            .select("ym", F.floor(F.col("line_no") / LINES_PER_RUN).alias("run"), "line_text")
-            .hint("rebalance", "ym", "run")
-            .select(F.col("line_text").alias(HEADER), "ym")
-        )
+        """Make cleaned ``(ym, line_text)`` rows the content of ``months``. Each task writes a file per month."""
+        line = F.col("line_text")
+        rows = lines.where(~looks_like_header(line)).select(line.alias(HEADER), "ym")
         overwrite_partitions(rows, self.folder, "ym", months, "csv", CSV_OPTIONS)
         for ym in sorted(months):
             touch(self.spark, self._marker(ym))

@@ -1,14 +1,15 @@
-"""ZIP archives as lines of text.
+"""ZIP archives as text.
 
 Spark has no ZIP codec, so inflating is done in Python, in the task that holds the archive. Text
-comes back in blocks of bounded size, and the JVM does everything that is done per line.
+comes back in blocks of bounded size. They can be shuffled cheaply, and the JVM does everything
+that is done per line.
 """
 
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -19,51 +20,48 @@ BLOCK_CHARS = 1 << 20
 BLOCK_SCHEMA = "member_name string, problem string, first_line_no bigint, text string"
 BLOCK_TYPES = {"member_name": pa.string(), "problem": pa.string(), "first_line_no": pa.int64(), "text": pa.string()}
 
+# A member of more blocks than this is inflated twice, so as not to be held in memory.
+MOST_BLOCKS_HELD = 64
+
 # What the standard library raises for damaged, encrypted or undecodable archives.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def unzip_lines(archives: DataFrame, member_pattern: str = "*", block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Replace ``zip_bytes`` by ``member_name, problem, line_no, line_text``, one row per line.
+def unzip_blocks(archives: DataFrame, member_pattern: str = "*", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Replace ``zip_bytes`` by ``member_name, problem, first_line_no, text``, one row per block of whole lines.
 
-    The lines are those of the first member whose name matches ``member_pattern``. They end at
-    LF, CRLF or CR. An archive without lines keeps one row with a null ``line_no``: its
-    ``problem`` says why it is unreadable, or is null if the member is merely empty.
+    The text is that of the first member whose name matches ``member_pattern``. An archive without
+    any keeps one row with a null ``text``: its ``problem`` says why it is unreadable, or is null if
+    the member is merely empty.
     """
-    blocks = _map_archives(archives, lambda content: _read_archive(content, member_pattern, block_chars))
-    lines = blocks.select("*", F.posexplode_outer(F.split("text", "\n", -1)).alias("offset", "line_text"))
-    line_no = F.col("first_line_no") + F.col("offset")
-    return lines.select(*blocks.drop("first_line_no", "text").columns, line_no.alias("line_no"), "line_text")
 
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _inflate_batch(batch, member_pattern, block_chars)
 
-def inspect_archives(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
-    """Replace ``zip_bytes`` by the ``member_name`` and ``problem`` that :func:`unzip_lines` would give."""
+    return archives.mapInArrow(inflate, f"{archives.drop('zip_bytes').schema.toDDL()}, {BLOCK_SCHEMA}")
 
-    def verdict(content: bytes) -> list[dict]:
-        return [{**next(_read_archive(content, member_pattern, BLOCK_CHARS)), "text": ""}]
 
-    return _map_archives(archives, verdict).drop("first_line_no", "text")
+def split_lines(blocks: DataFrame) -> DataFrame:
+    """Replace the text of blocks by ``line_no`` and ``line_text``, both null where there is no text."""
+    lines = blocks.select("*", F.posexplode_outer(F.split("text", "\n", -1)).alias("line_no", "line_text"))
+    return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("first_line_no", "text")
 
 
-def _map_archives(archives: DataFrame, read: Callable[[bytes], Iterable[dict]]) -> DataFrame:
+def _inflate_batch(batch: pa.RecordBatch, member_pattern: str, block_chars: int) -> Iterator[pa.RecordBatch]:
     """Blocks of many small archives share an output batch, and a large archive fills many."""
-
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            carried = batch.drop_columns(["zip_bytes"])
-            sources, blocks, chars = [], [], 0
-            for source, content in enumerate(batch.column("zip_bytes")):
-                for block in read(content.as_py()):
-                    sources.append(source)
-                    blocks.append(block)
-                    chars += len(block.get("text", ""))
-                    if chars >= BLOCK_CHARS:
-                        yield _with_blocks(carried.take(sources), blocks)
-                        sources, blocks, chars = [], [], 0
-            if blocks:
+    carried = batch.drop_columns(["zip_bytes"])
+    sources, blocks, chars = [], [], 0
+    for source, content in enumerate(batch.column("zip_bytes")):
+        for block in _read_archive(content.as_py(), member_pattern, block_chars):
+            sources.append(source)
+            blocks.append(block)
+            chars += len(block.get("text", ""))
+            if chars >= block_chars:
                 yield _with_blocks(carried.take(sources), blocks)
-
-    return archives.mapInArrow(inflate, f"{archives.drop('zip_bytes').schema.toDDL()}, {BLOCK_SCHEMA}")
+                sources, blocks, chars = [], [], 0
+    if blocks:
+        yield _with_blocks(carried.take(sources), blocks)
 
 
 def _with_blocks(batch: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
@@ -73,37 +71,42 @@ def _with_blocks(batch: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 
 def _read_archive(content: bytes, member_pattern: str, block_chars: int) -> Iterator[dict]:
-    """Damage may show only at the last byte, so an archive is read through before any line is given."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        member = _verified_member(archive, member_pattern, block_chars)
+        name, texts = _verified_text(zipfile.ZipFile(io.BytesIO(content)), member_pattern, block_chars)
     except UNREADABLE as error:
         yield {"problem": f"{type(error).__name__}: {error}"}
         return
     line_no = 1
-    for text in _text_blocks(archive, member, block_chars):
-        yield {"member_name": member.filename, "first_line_no": line_no, "text": text}
+    for text in texts:
+        yield {"member_name": name, "first_line_no": line_no, "text": text}
         line_no += text.count("\n") + 1
     if line_no == 1:
-        yield {"member_name": member.filename}
+        yield {"member_name": name}
 
 
-def _verified_member(archive: zipfile.ZipFile, member_pattern: str, block_chars: int) -> zipfile.ZipInfo:
-    """The wanted member, once it has proved to be UTF-8 and every member has matched its checksum."""
+def _verified_text(archive: zipfile.ZipFile, member_pattern: str, block_chars: int) -> tuple[str, Iterable[str]]:
+    """The wanted member's name and blocks. Damage may show only at the last byte, so all is read first."""
     members = archive.infolist()
     wanted = next((member for member in members if fnmatchcase(member.filename, member_pattern)), None)
     if wanted is None:
         raise zipfile.BadZipFile(f"no member matches {member_pattern}")
     for member in members:
-        with archive.open(member) as raw:
-            stream = io.TextIOWrapper(raw, encoding="utf-8") if member is wanted else raw
-            while stream.read(block_chars):
-                pass
-    return wanted
+        if member is not wanted:
+            _read_through(archive.open(member))
+    if wanted.file_size <= MOST_BLOCKS_HELD * block_chars:
+        return wanted.filename, list(_text_blocks(archive, wanted, block_chars))
+    _read_through(io.TextIOWrapper(archive.open(wanted), encoding="utf-8", newline="\n"))
+    return wanted.filename, _text_blocks(archive, wanted, block_chars)
+
+
+def _read_through(stream: io.IOBase) -> None:
+    with stream:
+        while stream.read(BLOCK_CHARS):
+            pass
 
 
 def _text_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_chars: int) -> Iterator[str]:
-    """Runs of whole lines, separated by LF and without the last line's ending."""
+    """Runs of whole lines. LF, CRLF and CR all become LF, and the last line's ending is left off."""
     with io.TextIOWrapper(archive.open(member), encoding="utf-8") as stream:
         while block := stream.read(block_chars):
             yield (block + stream.readline()).removesuffix("\n")

@@ -1,13 +1,16 @@
 """Reading archives, text files and listings."""
 
 import gzip
+import random
 import zipfile
 
 import pytest
 
+from flightloom.operators.archives import archive_lines, unpack
 from flightloom.sources.files import list_files, read_flight_lines
-from flightloom.sources.zips import inspect_archives, unzip_lines
-from tests.builders import frame, zip_bytes
+from flightloom.sources.tables import FLIGHT_ARCHIVES
+from flightloom.sources.zips import split_lines, unzip_blocks
+from tests.builders import frame, utc, zip_bytes
 from tests.compare import assert_same_rows, rows_of
 
 ARCHIVES = "name string, zip_bytes binary"
@@ -22,7 +25,7 @@ def test_lines_end_at_lf_crlf_or_cr_whatever_the_block_size(spark, block_chars):
         "\N{BYTE ORDER MARK}é \f\N{LINE SEPARATOR}x\n": ["\N{BYTE ORDER MARK}é \f\N{LINE SEPARATOR}x"],
     }
     archives = frame(spark, ARCHIVES, [(text, zip_bytes(("z.csv", text), ("a.csv", "other"))) for text in expected])
-    lines = unzip_lines(archives, block_chars=block_chars).select("name", "line_no", "line_text")
+    lines = split_lines(unzip_blocks(archives, block_chars=block_chars)).select("name", "line_no", "line_text")
     assert_same_rows(lines, [(text, n, line) for text in expected for n, line in enumerate(expected[text], 1)])
 
 
@@ -41,16 +44,19 @@ def test_an_unreadable_archive_gives_a_problem_and_no_lines(spark):
     }
     archives = frame(spark, ARCHIVES, [*unreadable.items(), ("empty member", zip_bytes(("a.csv", "")))])
     expected = [*((name, True) for name in unreadable), ("empty member", False)]
-    lines = unzip_lines(archives, block_chars=16)
+    lines = split_lines(unzip_blocks(archives, block_chars=16))
     assert_same_rows(lines.selectExpr("name", "problem IS NOT NULL"), expected)
     assert lines.where("line_no IS NOT NULL").isEmpty()
-    assert_same_rows(inspect_archives(archives).selectExpr("name", "problem IS NOT NULL"), expected)
+    assert_same_rows(unzip_blocks(archives).selectExpr("name", "problem IS NOT NULL"), expected)
 
 
-def test_a_member_of_many_blocks_is_read_whole(spark):
-    archives = frame(spark, ARCHIVES, [("long", zip_bytes(("a.csv", "\n".join(map(str, range(1, 400_001))))))])
-    totals = unzip_lines(archives).selectExpr("count(*)", "count_if(line_text = string(line_no))")
-    assert rows_of(totals) == [(400_000, 400_000)]
+def test_a_large_archive_is_read_whole_and_shared_among_tasks(spark):
+    rng = random.Random(0)
+    text = "\n".join(f"{n},{rng.randbytes(50).hex()}" for n in range(1, 100_001))
+    archives = frame(spark, FLIGHT_ARCHIVES, [("201501.zip", utc("2015-02-01"), zip_bytes(("a.csv", text)))])
+    lines = archive_lines(unpack(archives)).selectExpr("*", "spark_partition_id() AS task")
+    totals = lines.selectExpr("count(*)", "count_if(startswith(line_text, line_no || ','))", "count(DISTINCT task) > 1")
+    assert rows_of(totals) == [(100_000, 100_000, True)]
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
