@@ -12,10 +12,10 @@ from tests.builders import airport_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has clock changes, to expose any result that depends on it."""
+    """A session that retries a failed task once, in a time zone with clock changes to expose any reliance on it."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",

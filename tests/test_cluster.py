@@ -1,15 +1,21 @@
-"""What the library assumes of a cluster: a shared folder, and executors without the package."""
+"""What the library assumes of a cluster: a shared folder, and executors that may die and lack the package."""
 
 import subprocess
 import sys
 from unittest.mock import Mock
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
+from flightloom.plans.event_generation import write_events
+from flightloom.plans.flight_tables import report_history
+from flightloom.plans.pieces import land_pieces, piece_table
 from flightloom.sources import zips
+from flightloom.sources.tables import FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
 from flightloom.workspace import new_folder, shared_folder
-from tests.builders import zip_bytes
+from tests import plain_ingest
+from tests.builders import stored_rows, zip_bytes
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def session_stand_in(master: str, setting: str | None) -> Mock:
@@ -20,6 +26,37 @@ def session_stand_in(master: str, setting: str | None) -> Mock:
     return spark
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has passed them on."""
+
+    def die_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(die_at_the_end, rows.schema)
+
+
+def test_events_are_written_once_when_tasks_die_while_writing(spark, tmp_path, awkward_data, airports):
+    lines = failing_once(FLIGHT_LINES.read(spark, awkward_data).repartition(4))
+    written = write_events(lines, airports, str(tmp_path))
+    assert_matches_sql(written.events, "sink_events_text", awkward_data)
+    assert_matches_sql(written.rejected, "rejected_flight_lines", awkward_data)
+
+
+def test_pieces_land_once_when_tasks_die_while_unzipping(spark, tmp_path, small_data):
+    pieces = piece_table(spark, str(tmp_path))
+    land_pieces(failing_once(FLIGHT_ARCHIVES.read(spark, small_data).repartition(4)), pieces)
+    _, landed = plain_ingest.backfill(stored_rows(FLIGHT_ARCHIVES, small_data))
+    rows = pieces.read().where("line_no > 1").select("stem", "line_text")
+    assert_same_rows(rows, [(stem, line) for stem in landed for line in landed[stem]])
+
+
+def test_sequences_are_exact_when_tasks_die(spark, awkward_data):
+    history = report_history(failing_once(ONTIME_REPORTS.read(spark, awkward_data)))
+    assert_matches_sql(history, "flight_report_history", awkward_data)
+
+
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_folder(spark, "job") != new_folder(spark, "job")
