@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.geo import parse_latitude, parse_longitude
-from flightloom.functions.text import ID_TEXT, field_count, parse_date, parse_id
+from flightloom.functions.text import ID_TEXT, parse_date, parse_id
 from flightloom.layout import AIRPORT_FIELDS
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small
 from flightloom.operators.polygons import label_points
 
-# The final comma of a line leaves one more field, which is empty.
-AIRPORT_SCHEMA = ", ".join(f"{name} string" for name in (*AIRPORT_FIELDS, "line_end"))
-QUOTED_TEXT = '"[^"]*"?'
+AIRPORT_SCHEMA = ", ".join(f"{name} string" for name in AIRPORT_FIELDS)
+
+# One CSV field: runs of quoted text, which may hold commas, and of plain text.
+CSV_FIELD = '(?:"[^"]*+"?|[^,"]++)*+'
+
 ZONE_OUTSIDE_BOUNDARIES = "UTC"
 
 
@@ -23,8 +25,10 @@ def parse_airport_lines(lines: DataFrame) -> DataFrame:
     lines and cut-off lines go. Empty and absent fields are null.
     """
     line = F.col("line_text")
-    reaches_longitude = field_count(F.regexp_replace(line, QUOTED_TEXT, "")) > AIRPORT_FIELDS.index("longitude")
-    fields = F.from_csv(line, AIRPORT_SCHEMA, {"escape": '"'})
+    reaches_longitude = line.rlike(rf"\A(?:{CSV_FIELD},){{{AIRPORT_FIELDS.index('longitude')}}}")
+    # Fields beyond the layout are left out first, because the CSV parser fails on very many.
+    declared = F.regexp_extract(line, rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{0,{len(AIRPORT_FIELDS) - 1}}}", 0)
+    fields = F.from_csv(declared, AIRPORT_SCHEMA, {"escape": '"'})
     return (
         lines.where(reaches_longitude)
         .select("line_no", F.inline(F.array(fields)))

@@ -77,15 +77,18 @@ def read_zone_vertices(spark: SparkSession, path: str) -> DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``(archive_path, modified_at, zip_bytes)`` from an archive table or a folder of ``*.zip`` files.
 
-    Spark's file reader passes over zero-byte files, so in a folder those go unseen.
+    A failed download often leaves a zero-byte file. Spark's reader passes over those, so they are
+    added from the listing.
     """
     if is_table_path(path):
         return spark.read.schema(FLIGHT_ARCHIVES.schema).parquet(path)
-    return _as_archives(spark.read.format("binaryFile").options(**INBOX_OPTIONS).load(path))
+    files = spark.read.format("binaryFile").options(**INBOX_OPTIONS).load(path)
+    zero_bytes = _listing(files).where(F.col("size_bytes") == 0).select("file_path", "modified_at", F.lit(b""))
+    return _as_archives(files).union(zero_bytes)
 
 
 def stream_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The ``*.zip`` files under a folder as a stream. An archive sent again needs a new path."""
+    """The ``*.zip`` files under a folder as a stream, but for zero-byte ones. Each path is read once."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     return _as_archives(reader.options(**INBOX_OPTIONS, **options).load(folder))
 
@@ -100,15 +103,15 @@ def _as_archives(files: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_path, size_bytes, modified_at)`` from a listing table, or of all files under a folder.
-
-    No file is opened. Spark lists zero-byte files but gives them no row, so they are added from
-    its listing, with a null ``modified_at``.
-    """
+    """``(file_path, size_bytes, modified_at)`` from a listing table, or of all files under a folder."""
     if is_table_path(path):
         return spark.read.schema(LANDED_FILES.schema).parquet(path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return _listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """No file is opened. Spark lists zero-byte files but gives them no row, so they get no ``modified_at``."""
+    uris = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     sized = files.select(_file_path(), "length", "modificationTime")
     return (
         uris.select(_file_path("uri"))

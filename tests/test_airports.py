@@ -31,7 +31,7 @@ def test_only_lines_that_reach_the_longitude_count_and_the_last_one_wins(spark):
         "1" + "," * 25,
         '1,"' + "," * 40,
         "2" + "," * 26,
-        airport_line("3", "90.1", "180") + ",,,extra",
+        airport_line("3", "90.1", "180") + "," * 30_000,
     )
     versions = airport_versions(lines).select("airport_seq_id", "latitude", "longitude")
     assert_same_rows(versions, [(1, 20.0, 20.0), (2, None, None), (3, None, 180.0)])

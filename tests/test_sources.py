@@ -7,10 +7,10 @@ import zipfile
 import pytest
 
 from flightloom.operators.archives import archive_lines, unpack
-from flightloom.sources.files import list_files, read_flight_lines
+from flightloom.sources.files import list_files, read_archives, read_flight_lines
 from flightloom.sources.tables import FLIGHT_ARCHIVES
 from flightloom.sources.zips import split_lines, unzip_blocks
-from tests.builders import frame, utc, zip_bytes
+from tests.builders import frame, utc, write_inbox, zip_bytes
 from tests.compare import assert_same_rows, rows_of
 
 ARCHIVES = "name string, zip_bytes binary"
@@ -59,6 +59,13 @@ def test_a_large_archive_is_read_whole_and_shared_among_tasks(spark):
     assert rows_of(totals) == [(100_000, 100_000, True)]
 
 
+def test_an_inbox_includes_zero_byte_files_and_opens_only_those_asked_for(spark, tmp_path):
+    inbox = write_inbox(tmp_path, {"a/201501.zip": b"", "b/201501.zip": b"x", "201502.zip": b"y", "201501.txt": b"z"})
+    january = read_archives(spark, inbox).where("archive_path LIKE '%201501%'")
+    (tmp_path / "201502.zip").unlink()
+    assert_same_rows(january.select("zip_bytes"), [(b"",), (b"x",)])
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     text = "".join(f"{n}\n" for n in range(1, 3001))
     (tmp_path / "split.csv").write_text(text)
