@@ -15,6 +15,9 @@ DECIMAL_TEXT = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ID_TEXT = r"\A[0-9]{1,18}\z"
 
+# Text in double quotes, within which a quote is doubled. The end of a cut-off line also closes it.
+QUOTED_TEXT = '"((?:[^"]++|"")*+)"?'
+
 
 def clean_line(line: Column) -> Column:
     """Strip trailing white space, then all trailing commas, then remove every double quote."""
@@ -41,6 +44,20 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def split_quoted_fields(line: Column) -> Column:
+    """Split at the commas outside double quotes. The fields keep their quotes until :func:`unquote`.
+
+    Unlike ``from_csv`` this tells an absent field from an empty one, and takes any characters and
+    any number of fields.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:{QUOTED_TEXT}|[^,"]++)*+)'), 1)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a CSV field stands for."""
+    return F.replace(F.regexp_replace(field, QUOTED_TEXT, "$1"), F.lit('""'), F.lit('"'))
+
+
 def join_fields(*fields: Column | str) -> Column:
     """Join text with commas. A null keeps its place as an empty field."""
     return F.array_join(F.array(*fields), ",", "")

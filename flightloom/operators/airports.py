@@ -1,61 +1,69 @@
 """The airport file as a table of airport versions, and the time zone of each."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.functions import text
 from flightloom.functions.geo import parse_latitude, parse_longitude
-from flightloom.functions.text import ID_TEXT, parse_date, parse_id
 from flightloom.layout import AIRPORT_FIELDS
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small
 from flightloom.operators.polygons import label_points
 
-AIRPORT_SCHEMA = ", ".join(f"{name} string" for name in AIRPORT_FIELDS)
-
-# One CSV field: runs of quoted text, which may hold commas, and of plain text.
-CSV_FIELD = '(?:"[^"]*+"?|[^,"]++)*+'
-
+VERSION_FIELDS = (
+    "airport_id",
+    "airport",
+    "airport_name",
+    "city_name",
+    "country_code",
+    "state_code",
+    "city_market_id",
+    "latitude",
+    "longitude",
+    "utc_variation",
+    "start_date",
+    "thru_date",
+    "is_closed",
+    "is_latest",
+)
 ZONE_OUTSIDE_BOUNDARIES = "UTC"
 
 
-def parse_airport_lines(lines: DataFrame) -> DataFrame:
-    """``line_no`` and the text of every field, for lines that describe an airport version.
+def parse_airport_lines(lines: DataFrame, names: Sequence[str] = AIRPORT_FIELDS) -> DataFrame:
+    """``line_no``, ``airport_seq_id`` and the named fields as text, for lines that describe an airport version.
 
     Such a line starts with a numeric id and reaches at least the longitude, so headers, blank
     lines and cut-off lines go. Empty and absent fields are null.
     """
-    line = F.col("line_text")
-    reaches_longitude = line.rlike(rf"\A(?:{CSV_FIELD},){{{AIRPORT_FIELDS.index('longitude')}}}")
-    # Fields beyond the layout are left out first, because the CSV parser fails on very many.
-    declared = F.regexp_extract(line, rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{0,{len(AIRPORT_FIELDS) - 1}}}", 0)
-    fields = F.from_csv(declared, AIRPORT_SCHEMA, {"escape": '"'})
+    fields = F.col("fields")
+    values = {
+        name: text.empty_to_null(text.unquote(F.get(fields, AIRPORT_FIELDS.index(name))))
+        for name in ("airport_seq_id", *names)
+    }
     return (
-        lines.where(reaches_longitude)
-        .select("line_no", F.inline(F.array(fields)))
-        .where(F.col("airport_seq_id").rlike(ID_TEXT))
+        lines.select("line_no", text.computed_once(text.split_quoted_fields(F.col("line_text"))).alias("fields"))
+        .where(F.size(fields) > AIRPORT_FIELDS.index("longitude"))
+        .withColumns(values)
+        .where(F.col("airport_seq_id").rlike(text.ID_TEXT))
+        .drop("fields")
     )
 
 
 def airport_versions(lines: DataFrame) -> DataFrame:
     """One typed row per airport version. Of a version listed twice, the later line counts."""
-    typed = parse_airport_lines(lines).select(
-        "line_no",
-        parse_id(F.col("airport_seq_id")).alias("airport_seq_id"),
-        "airport_id",
-        "airport",
-        "airport_name",
-        "city_name",
-        "country_code",
-        "state_code",
-        "city_market_id",
-        parse_latitude(F.col("latitude")).alias("latitude"),
-        parse_longitude(F.col("longitude")).alias("longitude"),
-        "utc_variation",
-        parse_date(F.col("start_date")).alias("start_date"),
-        parse_date(F.col("thru_date")).alias("thru_date"),
-        _parse_flag(F.col("is_closed")).alias("is_closed"),
-        _parse_flag(F.col("is_latest")).alias("is_latest"),
-    )
+    parsers = {
+        "airport_seq_id": text.parse_id,
+        "latitude": parse_latitude,
+        "longitude": parse_longitude,
+        "start_date": text.parse_date,
+        "thru_date": text.parse_date,
+        "is_closed": _parse_flag,
+        "is_latest": _parse_flag,
+    }
+    versions = parse_airport_lines(lines, VERSION_FIELDS)
+    typed = versions.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
     return latest_per_key(typed, ["airport_seq_id"], ["line_no"]).drop("line_no")
 
 
@@ -65,8 +73,8 @@ def _parse_flag(text: Column) -> Column:
 
 def airport_positions(lines: DataFrame) -> DataFrame:
     """``(airport_seq_id, latitude, longitude)`` of each version, as the file spells them."""
-    latest = latest_per_key(parse_airport_lines(lines), ["airport_seq_id"], ["line_no"])
-    return latest.select("airport_seq_id", "latitude", "longitude")
+    positions = parse_airport_lines(lines, ["latitude", "longitude"])
+    return latest_per_key(positions, ["airport_seq_id"], ["line_no"]).drop("line_no")
 
 
 def airport_zones(lines: DataFrame, zone_vertices: DataFrame) -> DataFrame:

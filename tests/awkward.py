@@ -8,7 +8,7 @@ import datetime
 import random
 
 from flightloom.layout import CLOCKS, HEADER
-from tests.builders import AIRPORT_ZONES, flight_line, numbered, utc
+from tests.builders import AIRPORT_ZONES, flight_line, numbered, utc, zip_bytes
 
 AIRPORTS = ["HUB", "HUB", "HUB", "hub", "AAA", "BBB", "ÉEE", "", "ALL"]
 CARRIERS = ["Q1", "Q1", "Q1", "q1", "ALL"]
@@ -31,6 +31,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "ontime_reports": reports + rng.choices(reports, k=60) + reports[:1] * 300,
         "event_feed": feed + rng.choices(feed, k=60) + feed[:1] * 300,
         "flight_lines": lines,
+        "flight_archives": [_archive(rng, folder) for folder in range(80)],
     }
 
 
@@ -103,3 +104,15 @@ def _line(rng: random.Random) -> str:
         **{name: rng.choice(DELAY_TEXTS) for name in ("dep_delay", "arr_delay")},
     )
     return rng.choice([line] * 15 + ["", HEADER, "FL_DATE", f"{line},", f'"{line}",, \t', line[:40]])
+
+
+def _archive(rng: random.Random, folder: int) -> tuple:
+    stem = rng.choice(["201503", "20153", "201511", "201613"]) + rng.choice(["-a", "-é", " =%", ""])
+    header = rng.choice([HEADER] * 5 + [f" {HEADER}", HEADER.lower(), f"\N{BYTE ORDER MARK}{HEADER}"])
+    ends = [",\n", ",\r\n", "\r", ",,\N{NO-BREAK SPACE}\n", '," \n']
+    text = "".join(line + rng.choice(ends) for line in [header, *(_line(rng) for _ in range(rng.randrange(8)))])
+    stored = rng.choice([text] * 6 + [text[:-1], "", text.encode("utf-16")])
+    members = [("1_ONTIME.csv", stored), ("notes.txt", "hello")]
+    content = zip_bytes(*(members if rng.random() < 0.9 else reversed(members)))
+    fetched = utc("2016-01-01") + datetime.timedelta(days=rng.randrange(3))
+    return f"inbox/{folder}/{stem}.zip", fetched, content if rng.random() < 0.9 else content[:-30]

@@ -64,3 +64,9 @@ def airports(spark, airport_data):
 def awkward_data(tmp_path_factory) -> str:
     """A data folder of random rows that are full of ties, nulls, repeats and hot keys."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **airport_tables(), **awkward_tables())
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def any_data(request) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -59,7 +59,7 @@ def backfill(archives: list[dict]) -> tuple[list[tuple], dict[str, list[str]]]:
             statuses.append((path, month(path), fault, 0, 0))
         else:
             rows = landed[stem(path)] = flight_rows(lines)
-            statuses.append((path, month(path), "landed", len(rows), len(lines) - 1 - len(rows)))
+            statuses.append((path, month(path), "landed", len(rows), len(lines) - 1 - len(flight_rows(lines[1:]))))
     return statuses, landed
 
 

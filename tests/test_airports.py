@@ -1,8 +1,10 @@
 """Reading the airport file and finding each airport's zone."""
 
+import csv
 import datetime
+import random
 
-from flightloom.operators.airports import airport_versions, airport_zones
+from flightloom.operators.airports import airport_versions, airport_zones, parse_airport_lines
 from flightloom.sources.tables import AIRPORT_LINES, ZONE_VERTICES
 from tests.builders import airport_line, frame, ring, square
 from tests.compare import assert_same_rows, rows_of
@@ -21,6 +23,24 @@ def test_quoted_fields_keep_their_commas_quotes_and_spaces(spark):
     ]
 
 
+def test_random_fields_are_read_as_the_csv_module_reads_them(spark):
+    rng = random.Random(2)
+
+    def field():
+        value = "".join(rng.choices(["null", *'a ,"\\#é\t\0', chr(0xFFFF)], k=rng.randrange(4)))
+        return '"{}"'.format(value.replace('"', '""')) if rng.random() < 0.5 or {",", '"'} & set(value) else value
+
+    whole = [f"{n}," + "".join(f"{field()}," for _ in range(31)) for n in range(500)]
+    lines = [*whole, *(line[: -rng.randrange(1, 40)] for line in whole), '1,"' + 'x"",' * 50_000 + '"' + "," * 30]
+    expected = [
+        (line_no, *(value or None for value in (fields + [""] * 5)[:32]))
+        for line_no, line in enumerate(lines[:-1], 1)
+        if len(fields := next(csv.reader([line]))) >= 27
+    ]
+    long_name = (len(lines), "1", 'x",' * 50_000, *[None] * 30)
+    assert_same_rows(parse_airport_lines(airport_file(spark, *lines)), [*expected, long_name])
+
+
 def test_only_lines_that_reach_the_longitude_count_and_the_last_one_wins(spark):
     lines = airport_file(
         spark,

@@ -1,4 +1,4 @@
-"""The monthly ingest: scenarios on real files, and the sample inbox against plain Python."""
+"""The monthly ingest: scenarios on real files, and whole inboxes against plain Python."""
 
 from collections import Counter
 
@@ -22,9 +22,9 @@ def zone(spark, tmp_path):
     return LandingZone(spark, str(tmp_path / "landing"))
 
 
-@pytest.fixture(scope="module")
-def archives(sample_data):
-    return stored_rows(FLIGHT_ARCHIVES, sample_data)
+@pytest.fixture
+def archives(any_data):
+    return stored_rows(FLIGHT_ARCHIVES, any_data)
 
 
 def test_landed_files_hold_the_header_and_the_lines_unchanged(spark, tmp_path, zone):
@@ -99,27 +99,27 @@ def test_an_impossible_month_is_refused(spark, tmp_path, zone):
         ingest(spark, str(tmp_path), zone.folder, 2015, 13)
 
 
-def test_sample_archives_unpack_and_clean(spark, sample_data, archives):
+def test_unpacked_and_cleaned_lines_match_plain_python(spark, any_data, archives):
     members = {archive["archive_path"]: plain_ingest.member(archive["zip_bytes"]) for archive in archives}
     lines = [
         (path, found[0], n, line) for path, found in members.items() if found for n, line in enumerate(found[1], 1)
     ]
-    assert_same_rows(queries.unpack_archives(spark, sample_data), lines)
+    assert_same_rows(queries.unpack_archives(spark, any_data), lines)
     assert_same_rows(
-        stages.clean_lines(spark, sample_data),
+        stages.clean_lines(spark, any_data),
         [(path, n, plain_ingest.clean(line), plain_ingest.clean_lightly(line)) for path, _, n, line in lines],
     )
 
 
-def test_sample_statuses(spark, sample_data, archives):
+def test_statuses_match_plain_python(spark, any_data, archives):
     statuses, _ = plain_ingest.backfill(archives)
     assert len({status for _, _, status, _, _ in statuses}) == 6
-    assert_same_rows(queries.ingest_backfill(spark, sample_data), statuses)
-    assert_same_rows(queries.ingest_next_month(spark, sample_data), [row for row in statuses if row[1] == "201601"])
+    assert_same_rows(queries.ingest_backfill(spark, any_data), statuses)
 
 
-def test_sample_runs_stop_at_the_month_without_data(spark, sample_data, archives):
-    statuses, landed = plain_ingest.backfill(archives)
+def test_sample_runs_stop_at_the_month_without_data(spark, sample_data):
+    statuses, landed = plain_ingest.backfill(stored_rows(FLIGHT_ARCHIVES, sample_data))
+    assert_same_rows(queries.ingest_next_month(spark, sample_data), [row for row in statuses if row[1] == "201601"])
     seen, pieces = Counter(row[1] for row in statuses), Counter(map(plain_ingest.month, landed))
     rows = Counter(plain_ingest.month(stem) for stem in landed for _ in landed[stem])
     outcomes = {"201601": "landed", "201602": "landed", "201603": "landed", "201604": "data_unavailable"}
@@ -129,14 +129,16 @@ def test_sample_runs_stop_at_the_month_without_data(spark, sample_data, archives
     )
 
 
-def test_sample_landed_lines(spark, sample_data, archives):
+def test_landed_lines_match_plain_python(spark, any_data, archives):
     _, landed = plain_ingest.backfill(archives)
     lines = [(plain_ingest.month(stem), stem, line) for stem in landed for line in landed[stem]]
-    assert_same_rows(queries.ingest_month(spark, sample_data), [(ym, line) for ym, _, line in lines if ym == "201602"])
-    assert_same_rows(ingest_incremental(spark, sample_data), lines)
+    for year, month in ((2015, 11), (2016, 2)):
+        of_month = [(ym, line) for ym, _, line in lines if ym == f"{year}{month:02d}"]
+        assert_same_rows(queries.ingest_month(spark, any_data, year, month), of_month)
+    assert_same_rows(ingest_incremental(spark, any_data), lines)
 
 
-def test_sample_unchecked_lines(spark, sample_data, archives):
+def test_unchecked_lines_match_plain_python(spark, any_data, archives):
     newest = {
         plain_ingest.stem(archive["archive_path"]): found[1]
         for archive in plain_ingest.oldest_first(archives)
@@ -144,7 +146,7 @@ def test_sample_unchecked_lines(spark, sample_data, archives):
         if (found := plain_ingest.member(archive["zip_bytes"], "ONTIME.csv"))
     }
     assert_same_rows(
-        queries.ingest_unchecked(spark, sample_data),
+        queries.ingest_unchecked(spark, any_data),
         [
             (plain_ingest.month(stem), stem, n, plain_ingest.clean_lightly(line))
             for stem, lines in newest.items()
@@ -153,11 +155,11 @@ def test_sample_unchecked_lines(spark, sample_data, archives):
     )
 
 
-def test_sample_files_compact_into_months(spark, sample_data):
+def test_landed_files_compact_into_months(spark, any_data):
     expected = [
         (ym, row)
-        for line in stored_rows(FLIGHT_LINES, sample_data)
+        for line in stored_rows(FLIGHT_LINES, any_data)
         if (ym := plain_ingest.month(line["file_path"]))
         for row in plain_ingest.flight_rows([plain_ingest.clean(line["line_text"])])
     ]
-    assert_same_rows(stages.sink_month_partition(spark, sample_data), expected)
+    assert_same_rows(stages.sink_month_partition(spark, any_data), expected)

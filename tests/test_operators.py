@@ -103,12 +103,10 @@ def test_airport_rank_has_converged(spark, sample_data):
     assert_same_rows(queries.airport_rank(spark, sample_data), expected)
 
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-def test_earliest_arrivals_match_a_scan_of_the_flights_in_time_order(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_earliest_arrivals_match_a_scan_of_the_flights_in_time_order(spark, any_data):
     arrivals = duckdb_sql("current_arrivals")
     usable = f"SELECT dep_time, arr_time, origin, dest FROM ({arrivals}) WHERE dep_time < arr_time"
-    flights = sorted(rows_of(run_sql(usable, data_dir)))
+    flights = sorted(rows_of(run_sql(usable, any_data)))
     origins = [origin for _, _, origin, _ in flights]
     start = max(sorted(set(origins)), key=origins.count)
     transfer = datetime.timedelta(minutes=45)
@@ -119,4 +117,4 @@ def test_earliest_arrivals_match_a_scan_of_the_flights_in_time_order(spark, requ
             if origin in reached and reached[origin] + transfer <= dep_time:
                 reached[dest] = min(arr_time, reached.get(dest, arr_time))
         expected += [(date, airport, start, time) for airport, time in reached.items() if airport != start]
-    assert_same_rows(queries.earliest_arrival(spark, data_dir), expected)
+    assert_same_rows(queries.earliest_arrival(spark, any_data), expected)

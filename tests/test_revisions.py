@@ -44,20 +44,20 @@ def landed(spark, folder, files: dict[str, list[str]]):
     return pieces
 
 
-@pytest.fixture(scope="module")
-def old_pieces(sample_data):
-    return plain_ingest.landed_pieces(stored_rows(FLIGHT_LINES, sample_data))
+@pytest.fixture
+def old_pieces(any_data):
+    return plain_ingest.landed_pieces(stored_rows(FLIGHT_LINES, any_data))
 
 
-@pytest.fixture(scope="module")
-def new_pieces(sample_data):
-    return plain_ingest.backfill(stored_rows(FLIGHT_ARCHIVES, sample_data))[1]
+@pytest.fixture
+def new_pieces(any_data):
+    return plain_ingest.backfill(stored_rows(FLIGHT_ARCHIVES, any_data))[1]
 
 
 @pytest.fixture
-def totals_of(sample_data, tmp_path_factory):
+def totals_of(any_data, tmp_path_factory):
     """The daily totals of an event table built in SQL from the given pieces."""
-    airports = {table.name: stored_rows(table, sample_data) for table in (AIRPORT_LINES, ZONE_VERTICES)}
+    airports = {table.name: stored_rows(table, any_data) for table in (AIRPORT_LINES, ZONE_VERTICES)}
 
     def totals(pieces: dict[str, list[str]]) -> list[tuple]:
         lines = [row for stem, texts in pieces.items() for row in numbered(texts, stem)]
@@ -108,16 +108,16 @@ def test_an_interrupted_refresh_withdraws_events_from_another_month(spark, tmp_p
     assert file_states(tmp_path / "events" / "ym=201503") == untouched
 
 
-def test_sample_relanding(spark, sample_data, old_pieces, new_pieces):
+def test_relanding_matches_plain_python(spark, any_data, old_pieces, new_pieces):
     expected = []
     for stem, rows in {**old_pieces, **new_pieces}.items():
         outcome = "kept" if stem not in new_pieces else "replaced" if stem in old_pieces else "added"
         sizes = (len(old_pieces.get(stem, [])), len(rows), sum(map(len, rows)))
         expected.append((stem, plain_ingest.month(stem), outcome, *sizes))
-    assert_same_rows(queries.reland_revised_files(spark, sample_data), expected)
+    assert_same_rows(queries.reland_revised_files(spark, any_data), expected)
 
 
-def test_sample_revision_diff(spark, sample_data, old_pieces, new_pieces):
+def test_the_revision_diff_matches_plain_python(spark, any_data, old_pieces, new_pieces):
     def by_flight(rows):
         return {tuple(row.split(",")[FLIGHT_FIELDS.index(name)] for name in FLIGHT_KEY): row for row in rows}
 
@@ -132,17 +132,17 @@ def test_sample_revision_diff(spark, sample_data, old_pieces, new_pieces):
                 names = [name for name, a, b in zip(FLIGHT_FIELDS, old.split(","), new.split(",")) if a != b]
                 expected.append((stem, *key, "changed", ",".join(names), old, new))
     assert {row[5] for row in expected} == {"added", "withdrawn", "changed"}
-    assert_same_rows(revision_diff(spark, sample_data), expected)
+    assert_same_rows(revision_diff(spark, any_data), expected)
 
 
-def test_sample_archives_reach_the_event_table(spark, sample_data, new_pieces, totals_of):
-    assert_same_rows(queries.archives_to_event_table(spark, sample_data), totals_of(new_pieces))
+def test_archives_reach_the_event_table(spark, any_data, new_pieces, totals_of):
+    assert_same_rows(queries.archives_to_event_table(spark, any_data), totals_of(new_pieces))
 
 
-def test_sample_refresh_equals_a_full_rebuild(spark, sample_data, old_pieces, new_pieces, totals_of):
+def test_a_refresh_equals_a_full_rebuild(spark, any_data, old_pieces, new_pieces, totals_of):
     before = {row[:2]: row[2] for row in totals_of(old_pieces)}
     after = {row[:2]: (row[2], row[4], row[6]) for row in totals_of({**old_pieces, **new_pieces})}
     assert_same_rows(
-        queries.refresh_event_table(spark, sample_data),
+        queries.refresh_event_table(spark, any_data),
         [(*key, before.get(key, 0), *after.get(key, (0, None, None))) for key in before.keys() | after.keys()],
     )
