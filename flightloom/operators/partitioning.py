@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from flightloom.workspace import is_local, materialize_and_measure
 
@@ -33,14 +33,18 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """An upper estimate of the memory that one flat row takes."""
-    size = F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot size the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    """An upper estimate of the memory that one row of plain values and structs takes."""
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(0).cast("bigint"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), BYTES_PER_VALUE)
+    if isinstance(kind, (StringType, BinaryType)):
+        return BYTES_PER_VALUE + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, AtomicType):
+        return BYTES_PER_VALUE
+    raise TypeError(f"cannot size a value of type {kind.simpleString()}")
 
 
 def join_side(rows: DataFrame, size_bytes: int | None, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

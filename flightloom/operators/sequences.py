@@ -6,9 +6,10 @@ sized slices of the order, and the window runs within each slice. Only the key a
 slice can continue in another, so two summary rows per slice are enough to stitch them together.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightloom.operators.partitioning import fixed_partition_count
@@ -16,6 +17,7 @@ from flightloom.workspace import materialize, materialize_and_measure
 
 # Enough to tell a key that fills a slice from one that fills half of it.
 SAMPLES_PER_SLICE = 200
+ROWS_PER_SLICE = 2_000_000
 
 
 def in_sequence(
@@ -32,15 +34,15 @@ def in_sequence(
     - ``previous`` is the last non-null value of that expression among the key's earlier rows.
     - ``following`` is the value of that expression in the key's next row.
 
-    Keys must not be null. There are as many ``slices`` as shuffle partitions unless a number is given.
+    Null is a key like any other. Unless a number is given, ``slices`` grow in number with the rows.
     """
-    slices = slices or fixed_partition_count(rows.sparkSession)
     unused = F.lit(None).cast("boolean")
     values = {
         "previous": unused if previous is None else previous,
         "following": unused if following is None else following,
     }
     stored, measured = materialize_and_measure(rows, rows=F.count("*"))
+    slices = slices or slice_count(rows.sparkSession, measured["rows"])
     if keys and not _has_hot_key(stored, keys, measured["rows"] / slices):
         ordered = _within(stored.withColumns(values), keys, order)
     else:
@@ -51,6 +53,11 @@ def in_sequence(
     return ordered.select(*rows.columns, F.col("position").cast("bigint"), "previous", "next_row.following")
 
 
+def slice_count(spark: SparkSession, n_rows: int) -> int:
+    """One slice per shuffle partition, or as many more as keep each within ``ROWS_PER_SLICE``."""
+    return max(fixed_partition_count(spark), math.ceil(n_rows / ROWS_PER_SLICE))
+
+
 def _has_hot_key(rows: DataFrame, keys: Sequence[str], slice_rows: float) -> bool:
     """Whether a key seems to outgrow a slice. The sample only chooses the method, and both are exact."""
     fraction = SAMPLES_PER_SLICE / max(slice_rows, SAMPLES_PER_SLICE)
@@ -76,7 +83,8 @@ def _within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
 def _stitched(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int) -> DataFrame:
     group = ["slice", *keys]
     local = _within(sliced.repartitionById(slices, "slice"), group, order)
-    return local.join(F.broadcast(_across_slices(sliced, keys, order)), group, "left").withColumns(
+    across = _across_slices(sliced, keys, order).withColumn("slice_key", F.struct(*group)).drop(*group)
+    return local.join(F.broadcast(across), F.struct(*group) == F.col("slice_key"), "left").withColumns(
         {
             "position": F.coalesce("rows_before", F.lit(0)) + F.col("position"),
             "previous": F.coalesce("previous", "value_before"),

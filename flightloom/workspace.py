@@ -53,3 +53,10 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed), observation.get
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a table. Unlike a checkpoint, it is compressed and can be read by column."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
