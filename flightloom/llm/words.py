@@ -107,5 +107,5 @@ def gram_hashes(hashes: np.ndarray, remaining: np.ndarray, steps: Sequence[int])
     """For each word, a hash of it and the words that lie ``steps`` further on, as far as its text has them."""
     grams = hashes
     for step in steps:
-        grams = scramble(grams) + np.roll(hashes, -step) * (remaining >= step)
+        grams = scramble(grams + step) + np.roll(hashes, -step) * (remaining >= step)
     return scramble(grams)
