@@ -20,8 +20,9 @@ class ChatTemplate:
     spoke last, or ``START``. ``transitions`` lists who may speak in each state, and a conversation is
     complete if it ends in one of the ``final_roles``.
 
-    Inside a role or text, a backslash is doubled and another is put after the first character of any
-    marker. So no text can forge a turn, and dropping the added backslashes gives the text back.
+    Inside a text, a backslash is doubled and another is put after the first character of a turn marker.
+    A role gets one after every character that could start a marker. So neither can forge a turn, and
+    dropping the added backslashes gives them back.
     """
 
     opening: str = "<turn "
@@ -44,6 +45,9 @@ class ChatTemplate:
         for marker in (self.opening, self.separator, self.closing):
             if len(marker) < 2 or "\\" in marker or marker[0] in marker[1:]:
                 raise ValueError(f"{marker!r} needs two characters, no backslash and a first one that does not recur")
+        starts_alike = self.closing.startswith(self.opening) or self.opening.startswith(self.closing)
+        if starts_alike or self.closing[0] in self.opening[1:] + self.separator or self.separator[0] in self.opening:
+            raise ValueError("one marker of the template could start inside another")
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -66,10 +70,10 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     role = F.col("role")
     ordered = in_sequence(filled, ["conv_id"], filled.columns[1:], previous=role, following=F.lit(True))
     is_trained = role.isin(*template.loss_roles)
-    header = F.concat(F.lit(template.opening), _escape(role, template, template.separator), F.lit(template.separator))
+    header = F.concat(F.lit(template.opening), _escape_role(role, template), F.lit(template.separator))
     segments = [
         (header, F.lit(False)),
-        (_escape(F.col("text"), template), is_trained),
+        (_escape_text(F.col("text"), template), is_trained),
         (F.lit(template.closing), is_trained & template.loss_on_closing),
     ]
     return ordered.select(
@@ -127,10 +131,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _escape(text: Column, template: ChatTemplate, *more_markers: str) -> Column:
-    markers = (template.opening, template.closing, *more_markers)
-    marker_start = "|".join(f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in markers)
-    return F.regexp_replace(text, rf"\\|{marker_start}", r"$0\\")
+def _escape_text(text: Column, template: ChatTemplate) -> Column:
+    markers = (template.opening, template.closing)
+    return _backslash_after(text, [f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in markers])
+
+
+def _escape_role(role: Column, template: ChatTemplate) -> Column:
+    markers = (template.opening, template.separator, template.closing)
+    return _backslash_after(role, [re.escape(marker[0]) for marker in markers])
+
+
+def _backslash_after(text: Column, patterns: Sequence[str]) -> Column:
+    return F.regexp_replace(text, "|".join([r"\\", *patterns]), r"$0\\")
 
 
 def _problem(state: Column, role: Column, is_last: Column, template: ChatTemplate) -> Column:
