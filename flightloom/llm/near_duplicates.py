@@ -101,9 +101,9 @@ def _verdicts(docs: DataFrame, rule: LinkRule) -> DataFrame:
     roots = find_roots(more_links.union(roots.toDF("left", "right")))
 
     rooted = _with_roots(nodes.where(F.col("n_shingles") > 0).drop("registers"), roots)
-    joiners = nodes.join(roots, "node").groupBy("root").agg(F.min("doc_id").alias("least_joiner"))
-    groups = rooted.join(broadcast_if_small(joiners), "root", "left").select(
-        "digest", "n_shingles", F.least("doc_id", "least_joiner").alias("least_id")
+    components = rooted.groupBy("root").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("texts"))
+    groups = rooted.join(broadcast_if_small(components.where("texts > 1").drop("texts")), "root", "left").select(
+        "digest", "n_shingles", F.least("doc_id", "least_id").alias("least_id")
     )
     component_id = F.when(F.col("n_shingles").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
     return (
