@@ -128,7 +128,7 @@ def trained_text(text: Column, loss_spans: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     """Undo the escaping of a role or text."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.regexp_replace(text, r"(?s)\\(.?)", "$1")
 
 
 def _escape_text(text: Column, template: ChatTemplate) -> Column:
