@@ -1,5 +1,9 @@
 """Folder listings and marker files, on whichever file system Spark resolves a path to."""
 
+import re
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and inner path by which a task reaches a :func:`qualified` or local path."""
+    if ":/" not in path:
+        return pyarrow.fs.LocalFileSystem(), path
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -34,6 +45,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not in use."""
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller has just created under a fresh, random name."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -19,6 +19,11 @@ def shift(instant: Column, duration: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + duration)
 
 
+def try_shift(instant: Column, duration: Column) -> Column:
+    """Like :func:`shift`, but null where no timestamp can hold the result."""
+    return F.timestamp_micros(F.try_add(F.unix_micros(instant), duration))
+
+
 def elapsed(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)
@@ -53,4 +58,4 @@ def format_utc(instant: Column) -> Column:
 
 def parse_utc(text: Column) -> Column:
     """The instant that :func:`format_utc` wrote, or null if the text is no such time."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    return F.when(text != "", F.concat(text, F.lit("Z"))).try_cast("timestamp")

@@ -30,6 +30,11 @@ def clean_line_lightly(line: Column) -> Column:
     return _without_quotes(shortened)
 
 
+def trim_white_space(text: Column) -> Column:
+    """The text without white space at either end."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def _without_quotes(line: Column) -> Column:
     return F.replace(line, F.lit('"'))
 
@@ -85,7 +90,7 @@ def looks_like_header(line: Column) -> Column:
 
 def is_exact_header(line: Column) -> Column:
     """Whether the line, without outer white space, is the header."""
-    return looks_like_header(F.ltrim(line, F.lit(WHITE_SPACE))) & (F.trim(line, F.lit(WHITE_SPACE)) == HEADER)
+    return looks_like_header(F.ltrim(line, F.lit(WHITE_SPACE))) & (trim_white_space(line) == HEADER)
 
 
 def is_flight_row(line: Column) -> Column:

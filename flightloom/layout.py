@@ -31,6 +31,7 @@ FLIGHT_FIELDS = (
     "distance",
 )
 HEADER = ",".join(FLIGHT_FIELDS).upper()
+HEADER_NAMES = HEADER.split(",")
 FLIGHT_KEY = ("fl_date", "unique_carrier", "fl_num", "origin")
 
 # Clocks are local hhmm text, read at one end of the flight or the other.

@@ -21,9 +21,10 @@ def has_sql(name: str) -> bool:
     return name in _statements()
 
 
-def duckdb_sql(name: str) -> str:
-    """One self-contained statement for a query."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_statements()[part]})" for part in _with_dependencies(name))
+def duckdb_sql(name: str, **substitutes: str) -> str:
+    """One self-contained statement for a query. ``substitutes`` stand in for statements that it builds on."""
+    statements = _statements() | substitutes
+    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{statements[part]})" for part in _with_dependencies(name))
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 

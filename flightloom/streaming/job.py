@@ -1,13 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightloom.operators.partitioning import SHUFFLE_PARTITIONS, fixed_partition_count
+from flightloom.session import default_settings
 from flightloom.sinks.tables import PartitionedTable
 
 # State grows with the feed, so unless the session says otherwise it is kept off the heap, and
@@ -43,7 +42,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         spark = stream.sparkSession
-        with _defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partition_count(spark))}):
+        with default_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partition_count(spark))}):
             return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
@@ -54,16 +53,3 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, partition: str) -> PartitionedTable:
         """One of the job's tables."""
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those settings that the session has not chosen. A query copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -10,8 +10,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

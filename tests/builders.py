@@ -3,6 +3,7 @@
 import datetime
 import io
 import zipfile
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -126,3 +127,15 @@ def write_inbox(folder: Path, archives: dict[str, bytes]) -> str:
 def file_states(folder: Path) -> dict[Path, int]:
     """When each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def unreadable(*folders: Path):
+    """Spoil the Parquet files under some folders for a while, so that a job fails if it opens one."""
+    contents = {path: path.read_bytes() for folder in folders for path in folder.rglob("*.parquet")}
+    assert len(contents) >= len(folders)
+    for path in contents:
+        path.write_bytes(b"spoilt for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
