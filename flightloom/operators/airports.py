@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions import text
 from flightloom.functions.geo import parse_latitude, parse_longitude
+from flightloom.functions.zones import zone_names
 from flightloom.layout import AIRPORT_FIELDS
 from flightloom.operators.latest import latest_per_key
-from flightloom.operators.partitioning import broadcast_if_small
+from flightloom.operators.partitioning import join_side, row_bytes
 from flightloom.operators.polygons import label_points
+from flightloom.workspace import materialize, materialize_and_measure
 
 VERSION_FIELDS = (
     "airport_id",
@@ -92,9 +94,37 @@ def airport_zones(lines: DataFrame, zone_vertices: DataFrame) -> DataFrame:
     return label_points(points, zone_vertices, "tz").select(*positions.columns, zone.alias("tz"))
 
 
+def listed_airport_zones(lines: DataFrame, zone_list: DataFrame) -> DataFrame:
+    """Like :func:`airport_zones`, with the zone that a list of ``airport_id`` and ``tz`` gives each version.
+
+    Coordinates play no part, and are null unless they are decimal text. An airport that the list lacks has
+    no zone, and one that it gives two is an error.
+    """
+    listed = materialize(zone_list.select("airport_id", "tz").dropna().distinct())
+    if clash := listed.groupBy("airport_id").count().where(F.col("count") > 1).first():
+        raise ValueError(f"airport {clash.airport_id} is listed with {clash['count']} time zones")
+    _check_zones(lines.sparkSession, listed.agg(F.collect_set("tz")).first()[0])
+    coordinates = ("latitude", "longitude")
+    versions = latest_per_key(parse_airport_lines(lines, ["airport_id", *coordinates]), ["airport_seq_id"], ["line_no"])
+    readable = (F.when(F.col(name).rlike(text.DECIMAL_TEXT), F.col(name)).alias(name) for name in coordinates)
+    return versions.join(listed, "airport_id", "left").select("airport_seq_id", *readable, "tz")
+
+
 def airport_lookup(zones: DataFrame) -> DataFrame:
-    """The rows of :func:`airport_zones` that have a zone, computed once and ready to join to flights."""
-    return broadcast_if_small(zones.where(F.col("tz").isNotNull()))
+    """The rows of :func:`airport_zones` that have a zone, computed once and ready to join to flights.
+
+    An unknown zone name is an error here, before any job has written anything.
+    """
+    lookup, measured = materialize_and_measure(
+        zones.where(F.col("tz").isNotNull()), size=F.sum(row_bytes(zones)), zones=F.collect_set("tz")
+    )
+    _check_zones(zones.sparkSession, measured["zones"])
+    return join_side(lookup, measured["size"])
+
+
+def _check_zones(spark: SparkSession, zones: Sequence[str]) -> None:
+    if unknown := sorted(set(zones) - zone_names(spark)):
+        raise ValueError(f"unknown time zones: {', '.join(unknown)}")
 
 
 def attach_airports(flights: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.clocks import all_clocks_or_missing
-from flightloom.functions.instants import SECOND, elapsed, format_utc, utc_midnight
+from flightloom.functions.instants import SECOND, elapsed, format_utc, parse_utc, utc_midnight
 from flightloom.functions.text import join_fields
 from flightloom.layout import ARRIVED, CLOCKS, CORRECTED_FIELDS, DEPARTED, FLIGHT_FIELDS, UNKNOWN_AT_DEPARTURE
 from flightloom.operators.airports import attach_airports
@@ -16,6 +16,7 @@ from flightloom.operators.flights import (
     empties_to_null,
     roll_overnight_times,
     with_fields,
+    with_midnights,
     with_types,
 )
 from flightloom.operators.latest import latest_reports
@@ -68,17 +69,25 @@ def typed_events(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The events of corrected flights in the 36 columns of the event table, after any columns to ``keep``.
 
     Zone names give way to each zone's offset at local midnight, in seconds east of UTC. Fields are
-    spelled and typed before a flight is expanded, so that its two events share that work.
+    spelled and typed before a flight is expanded, so that its two events share that work. The flights
+    may also come from :func:`parse_flight_text`.
     """
     airports = {}
     for end in ENDS:
         airports[f"{end}_airport_lat"] = F.col(f"{end}_airport_lat").cast("double")
         airports[f"{end}_airport_lon"] = F.col(f"{end}_airport_lon").cast("double")
         airports[f"{end}_airport_tzoffset"] = elapsed(F.col(f"{end}_midnight"), utc_midnight(F.col("fl_date"))) / SECOND
-    typed = with_types(_with_event_lines(flights)).withColumns(airports)
+    typed = with_types(_with_instants(_with_event_lines(flights))).withColumns(airports)
     return _expand_with_lines(typed).select(*keep, *FLIGHT_FIELDS, *airports, "event", "notify_time", "event_data")
 
 
+def _with_instants(flights: DataFrame) -> DataFrame:
+    """Flights that were read back from text get their instants and local midnights again."""
+    if dict(flights.dtypes)["dep_time"] == "timestamp":
+        return flights
+    return with_midnights(flights).withColumns({name: parse_utc(F.col(name)) for name in CLOCKS})
+
+
 def _spelled(flights: DataFrame) -> dict[str, Column]:
     """The text of each field. The times of flights that were read back from text are spelled already."""
     types = dict(flights.dtypes)

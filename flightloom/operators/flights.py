@@ -162,6 +162,16 @@ def roll_overnight_times(flights: DataFrame) -> DataFrame:
 
 def corrected_flights(screened: DataFrame, rule: ClockRule = "midnight") -> DataFrame:
     """The usable flights among screened lines, with UTC times and overnight flights repaired."""
-    timed = roll_overnight_times(clocks_to_utc(usable_flights(screened), rule))
+    return _corrected(usable_flights(screened), rule)
+
+
+def corrected_or_rejected(screened: DataFrame, rule: ClockRule = "midnight") -> DataFrame:
+    """All screened lines in one pass. Those without a ``reason`` are :func:`corrected_flights`."""
+    usable_date = F.when(F.col("reason").isNull(), F.col("fl_date"))
+    return _corrected(screened.withColumn("fl_date", usable_date), rule)
+
+
+def _corrected(flights: DataFrame, rule: ClockRule) -> DataFrame:
+    timed = roll_overnight_times(clocks_to_utc(flights, rule))
     others = [name for name in FLIGHT_FIELDS if name not in SCREENED_FIELDS]
     return empties_to_null(_unpack(timed, others), others).drop("fields")

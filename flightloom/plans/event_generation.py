@@ -6,28 +6,39 @@ A job writes these folders under its output folder, and replaces them when it ru
 - ``all_flights``: corrected flights as 33-field text
 - ``all_events`` or ``event_table``: events as 35-field text, or as a typed table
 
-Each output is one pass without a shuffle of the flights. Reading the text again for each is cheaper
-than caching flights that are several times its size. Text events are made from the written flights,
-whose times are already converted and spelled.
+The raw text is read and screened once, and no flight is shuffled. Events are made from the written
+flights, whose times are already converted and spelled. All outputs are staged and then swapped in
+together, so a failed run leaves the last good ones.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightloom.operators.airports import airport_lookup, airport_versions, airport_zones
-from flightloom.operators.events import parse_flight_text, typed_events
-from flightloom.operators.flights import ClockRule, corrected_flights, rejected_lines, screen_lines
+from flightloom.filesystem import make_folder, move
+from flightloom.functions.text import computed_once
+from flightloom.operators.airports import airport_lookup, airport_versions, airport_zones, listed_airport_zones
+from flightloom.operators.events import events_with_lines, flight_line, parse_flight_text, typed_events
+from flightloom.operators.flights import ClockRule, corrected_or_rejected, rejected_lines, screen_lines
 from flightloom.operators.partitioning import spread
 from flightloom.plans.ingest import backfill
+from flightloom.session import default_settings
+from flightloom.sinks.catalog import staged_with_table
 from flightloom.sinks.landing import LandingZone
-from flightloom.sinks.tables import replace_catalog_table, replace_table
-from flightloom.sinks.text import write_event_lines, write_flight_lines
-from flightloom.sources.files import read_airport_lines, read_flight_lines, read_zone_vertices
+from flightloom.sinks.staging import staged
+from flightloom.sinks.tables import PartitionedTable, replace_table
+from flightloom.sinks.text import EVENTS_FOLDER, FLIGHTS_FOLDER, written_lines
+from flightloom.sources.files import read_airport_lines, read_flight_lines, read_zone_list, read_zone_vertices
+from flightloom.workspace import store
 
 REJECTED_FOLDER = "rejected"
+REJECTED_SCHEMA = "file_path string, line_no bigint, reason string, line_text string"
 EVENT_TABLE_FOLDER = "event_table"
 
+# With a file open for flights and one for rejects, a task need not sort its lines to part them.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class EventOutputs:
@@ -43,9 +54,15 @@ def load_airport_versions(spark: SparkSession, airport_file: str) -> DataFrame:
     return airport_versions(read_airport_lines(spark, airport_file))
 
 
-def load_airport_lookup(spark: SparkSession, airport_file: str, zone_file: str) -> DataFrame:
-    """Find the zone of every airport version once, for joining to any number of flights."""
-    return airport_lookup(airport_zones(read_airport_lines(spark, airport_file), read_zone_vertices(spark, zone_file)))
+def load_airport_lookup(spark: SparkSession, airport_file: str, zone_file: str, zone_list: bool = False) -> DataFrame:
+    """Find the zone of every airport version once, for joining to any number of flights.
+
+    ``zone_file`` holds the vertices of boundaries or, with ``zone_list``, each ``airport_id`` and its ``tz``.
+    """
+    lines = read_airport_lines(spark, airport_file)
+    if zone_list:
+        return airport_lookup(listed_airport_zones(lines, read_zone_list(spark, zone_file)))
+    return airport_lookup(airport_zones(lines, read_zone_vertices(spark, zone_file)))
 
 
 def generate_events(
@@ -56,17 +73,24 @@ def generate_events(
     output_folder: str,
     table_name: str | None = None,
     *,
+    zone_list: bool = False,
+    numbered: bool = False,
+    traced: bool = False,
     strict: bool = False,
     clock_rule: ClockRule = "midnight",
 ) -> EventOutputs:
     """Write corrected flights as text, and their events as text or as the table ``table_name``.
 
-    The airport file and the flight files may be plain text, gzip or line tables. With ``strict``
-    a bad date, a bad clock or an unknown airport fails the job before flights or events are replaced.
+    The airport file and the flight files may be plain text, gzip or line tables.
+
+    - ``zone_list``: the zones come as a list per airport, and not as boundaries.
+    - ``numbered``: rejected lines of text files get their line numbers, at the price of a copy of the text.
+    - ``traced``: the table's events start with the ``file_path`` and ``line_no`` that they come from.
+    - ``strict``: a bad date, a bad clock or an unknown airport fails the job.
     """
-    airports = load_airport_lookup(spark, airport_file, zone_file)
-    lines = read_flight_lines(spark, flight_files)
-    return write_events(lines, airports, output_folder, table_name, strict=strict, clock_rule=clock_rule)
+    airports = load_airport_lookup(spark, airport_file, zone_file, zone_list)
+    lines = read_flight_lines(spark, flight_files, numbered or traced)
+    return write_events(lines, airports, output_folder, table_name, traced=traced, strict=strict, clock_rule=clock_rule)
 
 
 def ingest_and_generate_events(
@@ -84,21 +108,57 @@ def write_events(
     output_folder: str,
     table_name: str | None = None,
     *,
+    traced: bool = False,
     strict: bool = False,
     clock_rule: ClockRule = "midnight",
 ) -> EventOutputs:
     """:func:`generate_events` for lines and an airport lookup that are already at hand."""
-    screened = screen_lines(spread(lines), airports, strict)
-    flights = corrected_flights(screened, clock_rule)
-    rejected = quarantine(screened, f"{output_folder}/{REJECTED_FOLDER}")
-    flight_lines = write_flight_lines(flights, output_folder)
+    spark = lines.sparkSession
+    corrected = corrected_or_rejected(screen_lines(spread(lines), airports, strict), clock_rule)
+    final_text = F.when(F.col("reason").isNull(), F.col("flight_line")).otherwise(F.col("line_text"))
+    outcomes = corrected.withColumn("flight_line", computed_once(flight_line(corrected))).select(
+        "file_path", "line_no", "reason", final_text.alias("line_text")
+    )
+    if traced:
+        outcomes = store(outcomes, "screened-lines")
+
+    outputs = staged(spark, output_folder)
     if table_name:
-        written = replace_catalog_table(typed_events(flights), table_name, f"{output_folder}/{EVENT_TABLE_FOLDER}")
-    else:
-        written = write_event_lines(parse_flight_text(flight_lines), output_folder)
-    return EventOutputs(rejected, flight_lines, written)
+        outputs = staged_with_table(spark, output_folder, EVENT_TABLE_FOLDER, table_name)
+    with outputs as staging:
+        flight_lines = _write_flights_and_rejects(outcomes, staging)
+        flights = parse_flight_text(outcomes.where(F.col("reason").isNull()) if traced else flight_lines)
+        if table_name:
+            events = typed_events(flights, keep=["file_path", "line_no"] if traced else [])
+            events.write.parquet(f"{staging}/{EVENT_TABLE_FOLDER}")
+        else:
+            events_with_lines(flights).select("event_data").write.text(f"{staging}/{EVENTS_FOLDER}")
+    return EventOutputs(
+        _rejected_table(spark, output_folder).read(),
+        written_lines(spark, f"{output_folder}/{FLIGHTS_FOLDER}"),
+        spark.table(table_name) if table_name else written_lines(spark, f"{output_folder}/{EVENTS_FOLDER}"),
+    )
 
 
 def quarantine(screened: DataFrame, folder: str) -> DataFrame:
     """Write the unusable lines to one folder per reason, and read them back."""
     return replace_table(rejected_lines(screened), folder, "reason")
+
+
+def _rejected_table(spark: SparkSession, output_folder: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{output_folder}/{REJECTED_FOLDER}", REJECTED_SCHEMA, "reason")
+
+
+def _write_flights_and_rejects(outcomes: DataFrame, staging: str) -> DataFrame:
+    """Part the lines in one write, and return the flights. The few rejects travel as JSON and are then filed."""
+    spark, is_flight = outcomes.sparkSession, F.col("reason").isNull()
+    text = F.when(is_flight, F.col("line_text")).otherwise(F.to_json(F.struct("*")))
+    with default_settings(spark, UNSORTED_WRITE):
+        outcomes.select(text, is_flight.alias("usable")).write.partitionBy("usable").text(f"{staging}/_lines")
+    flights, rejects = (f"{staging}/_lines/usable={value}" for value in ("true", "false"))
+    rejected = _rejected_table(spark, staging)
+    for possibly_empty in (flights, rejects, rejected.folder):
+        make_folder(spark, possibly_empty)
+    rejected.append(spark.read.schema(REJECTED_SCHEMA).json(rejects))
+    move(spark, flights, f"{staging}/{FLIGHTS_FOLDER}")
+    return written_lines(spark, f"{staging}/{FLIGHTS_FOLDER}")

@@ -19,9 +19,9 @@ from flightloom.operators.inventory import month_span, monthly_files
 from flightloom.operators.validation import OK, UNEXPECTED_FORMAT, validate_files
 from flightloom.plans import inputs
 from flightloom.plans.pieces import as_pieces
+from flightloom.sinks.catalog import replace_catalog_table
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.partitions import partitions_of
-from flightloom.sinks.tables import replace_catalog_table
 from flightloom.sinks.text import write_event_lines, write_flight_lines
 from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, LANDED_FILES
 from flightloom.workspace import new_folder, new_name

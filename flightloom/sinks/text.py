@@ -1,8 +1,9 @@
 """Corrected flights and events as sharded text without a header."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.operators.events import events_with_lines, flight_line
+from flightloom.sinks.staging import staged
 
 FLIGHTS_FOLDER = "all_flights"
 EVENTS_FOLDER = "all_events"
@@ -10,14 +11,20 @@ EVENTS_FOLDER = "all_events"
 
 def write_flight_lines(flights: DataFrame, output_folder: str) -> DataFrame:
     """Replace ``all_flights`` by a 33-field line per corrected flight, and read ``line_text`` back."""
-    return _replace_lines(flights.select(flight_line(flights)), f"{output_folder}/{FLIGHTS_FOLDER}")
+    return _replace_lines(flights.select(flight_line(flights)), output_folder, FLIGHTS_FOLDER)
 
 
 def write_event_lines(flights: DataFrame, output_folder: str) -> DataFrame:
     """Replace ``all_events`` by a 35-field line per event of the flights, and read ``line_text`` back."""
-    return _replace_lines(events_with_lines(flights).select("event_data"), f"{output_folder}/{EVENTS_FOLDER}")
+    return _replace_lines(events_with_lines(flights).select("event_data"), output_folder, EVENTS_FOLDER)
 
 
-def _replace_lines(lines: DataFrame, folder: str) -> DataFrame:
-    lines.write.mode("overwrite").text(folder)
-    return lines.sparkSession.read.schema("line_text string").text(folder, lineSep="\n")
+def written_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line_text`` of a text output."""
+    return spark.read.schema("line_text string").text(folder, lineSep="\n")
+
+
+def _replace_lines(lines: DataFrame, output_folder: str, name: str) -> DataFrame:
+    with staged(lines.sparkSession, output_folder) as staging:
+        lines.write.text(f"{staging}/{name}")
+    return written_lines(lines.sparkSession, f"{output_folder}/{name}")

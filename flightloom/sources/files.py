@@ -1,22 +1,23 @@
 """Text files, archives and listings, from raw files or from their table form."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightloom.operators.partitioning import broadcast_if_small
+from flightloom.sources.listing import walk
 from flightloom.sources.tables import (
     AIRPORT_LINES,
     FLIGHT_ARCHIVES,
     FLIGHT_LINES,
     LANDED_FILES,
     ZONE_VERTICES,
+    batch_limit,
     is_table_path,
 )
 from flightloom.workspace import materialize
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-INBOX_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.zip"}
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[zZ][iI][pP]"}
 
 
 def read_flight_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -33,7 +34,7 @@ def read_flight_lines(spark: SparkSession, path: str, numbered: bool = False) ->
 
 def unnumbered_lines(text: DataFrame) -> DataFrame:
     """Add ``file_path`` and a null ``line_no`` to a scan of text files."""
-    return text.select("*", _file_path(), F.lit(None).cast("bigint").alias("line_no"))
+    return text.select("*", scanned_path(), F.lit(None).cast("bigint").alias("line_no"))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     split = ["file_path", "file_block_start"]
     lines = materialize(
         text.select(
-            _file_path(),
+            scanned_path(),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("scan_id"),
             "line_text",
@@ -74,29 +75,40 @@ def read_zone_vertices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_VERTICES.schema).parquet(path)
 
 
+def read_zone_list(spark: SparkSession, path: str) -> DataFrame:
+    """``(airport_id, tz)`` from a Parquet table, or from a CSV file with those names in its header."""
+    listed = spark.read.parquet(path) if is_table_path(path) else spark.read.csv(path, header=True)
+    return listed.select(F.col("airport_id").cast("string"), "tz")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``(archive_path, modified_at, zip_bytes)`` from an archive table or a folder of ``*.zip`` files.
 
-    A failed download often leaves a zero-byte file. Spark's reader passes over those, so they are
-    added from the listing.
+    The suffix may be in any case. A failed download often leaves a zero-byte file. Spark's reader
+    passes over those, so they are added from a listing.
     """
     if is_table_path(path):
         return spark.read.schema(FLIGHT_ARCHIVES.schema).parquet(path)
     files = spark.read.format("binaryFile").options(**INBOX_OPTIONS).load(path)
-    zero_bytes = _listing(files).where(F.col("size_bytes") == 0).select("file_path", "modified_at", F.lit(b""))
-    return _as_archives(files).union(zero_bytes)
+    return _as_archives(files).union(zero_byte_archives(spark, path))
+
+
+def zero_byte_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty ``*.zip`` files under a folder, as rows of an archive table."""
+    empty = walk(spark, folder).where((F.col("size_bytes") == 0) & F.lower("file_path").endswith(".zip"))
+    return empty.select(F.col("file_path").alias("archive_path"), "modified_at", F.lit(b"").alias("zip_bytes"))
 
 
 def stream_archives(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The ``*.zip`` files under a folder as a stream, but for zero-byte ones. Each path is read once."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return _as_archives(reader.options(**INBOX_OPTIONS, **options).load(folder))
+    return _as_archives(reader.options(**INBOX_OPTIONS, **(options or batch_limit(spark))).load(folder))
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
     # A filter on the metadata path is applied to the listing, so other months are never opened.
     return files.select(
-        _file_path().alias("archive_path"),
+        scanned_path().alias("archive_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("zip_bytes"),
     )
@@ -106,25 +118,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, size_bytes, modified_at)`` from a listing table, or of all files under a folder."""
     if is_table_path(path):
         return spark.read.schema(LANDED_FILES.schema).parquet(path)
-    return _listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
-
-
-def _listing(files: DataFrame) -> DataFrame:
-    """No file is opened. Spark lists zero-byte files but gives them no row, so they get no ``modified_at``."""
-    uris = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    sized = files.select(_file_path(), "length", "modificationTime")
-    return (
-        uris.select(_file_path("uri"))
-        .join(sized, "file_path", "left")
-        .select(
-            "file_path",
-            F.coalesce("length", F.lit(0)).alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
+    return walk(spark, path)
 
 
-def _file_path(uri: str = "_metadata.file_path") -> Column:
-    """Spark reports files as escaped URIs, in two spellings. This is the plain path that its readers accept."""
-    one_spelling = F.replace(uri, F.lit(":///"), F.lit(":/"))
+def scanned_path() -> Column:
+    """Spark reports a scan's files as escaped URIs, in two spellings. This is the plain path that readers accept."""
+    one_spelling = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
     return F.url_decode(F.replace(one_spelling, F.lit("+"), F.lit("%2B"))).alias("file_path")

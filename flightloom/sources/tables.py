@@ -8,12 +8,21 @@ from pyspark.sql.types import StructType
 
 TABLE_SUFFIX = ".parquet"
 
+BATCH_BYTES_SETTING = "spark.flightloom.stream.batchBytes"
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def is_table_path(path: str) -> bool:
     """Whether a path names a Parquet table, as opposed to raw files."""
     return path.rstrip("/").endswith(TABLE_SUFFIX)
 
 
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The reader option that makes a stream work off a backlog in batches, so that a failure redoes only one."""
+    by_cores = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(by_cores))}
+
+
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they enter."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -36,10 +45,10 @@ class Table:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-        """The table as a stream of its files. ``options`` such as ``maxBytesPerTrigger`` size the batches."""
+        """The table as a stream of its files. Reader ``options`` replace the usual :func:`batch_limit`."""
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         pattern = f"{data_dir}/{{{self.name}{TABLE_SUFFIX}}}"
-        return spark.readStream.schema(self.schema).options(**options).parquet(pattern)
+        return spark.readStream.schema(self.schema).options(**(options or batch_limit(spark))).parquet(pattern)
 
 
 # One row per report delivered by the publisher. A flight may be reported more than once.

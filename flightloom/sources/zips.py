@@ -5,12 +5,15 @@ comes back in blocks of bounded size. They can be shuffled cheaply, and the JVM
 that is done per line.
 """
 
+import codecs
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from fnmatch import fnmatchcase
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,17 +30,23 @@ MOST_BLOCKS_HELD = 64
 UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def unzip_blocks(archives: DataFrame, member_pattern: str = "*", block_chars: int = BLOCK_CHARS) -> DataFrame:
+def unzip_blocks(
+    archives: DataFrame, member_pattern: str = "*", block_chars: int = BLOCK_CHARS, marked: bool = False
+) -> DataFrame:
     """Replace ``zip_bytes`` by ``member_name, problem, first_line_no, text``, one row per block of whole lines.
 
     The text is that of the first member whose name matches ``member_pattern``. An archive without
     any keeps one row with a null ``text``: its ``problem`` says why it is unreadable, or is null if
-    the member is merely empty.
+    the member is merely empty. Damage to any member makes an archive unreadable, but another member's
+    encryption or unknown compression does not.
+
+    Text is UTF-8. With ``marked``, a leading byte-order mark is dropped and may announce UTF-16.
     """
+    read = partial(_read_archive, member_pattern=member_pattern, block_chars=block_chars, marked=marked)
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _inflate_batch(batch, member_pattern, block_chars)
+            yield from _inflate_batch(batch, read, block_chars)
 
     return archives.mapInArrow(inflate, f"{archives.drop('zip_bytes').schema.toDDL()}, {BLOCK_SCHEMA}")
 
@@ -48,12 +57,12 @@ def split_lines(blocks: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.col("first_line_no") + F.col("line_no")).drop("first_line_no", "text")
 
 
-def _inflate_batch(batch: pa.RecordBatch, member_pattern: str, block_chars: int) -> Iterator[pa.RecordBatch]:
+def _inflate_batch(batch: pa.RecordBatch, read: Callable, block_chars: int) -> Iterator[pa.RecordBatch]:
     """Blocks of many small archives share an output batch, and a large archive fills many."""
     carried = batch.drop_columns(["zip_bytes"])
     sources, blocks, chars = [], [], 0
     for source, content in enumerate(batch.column("zip_bytes")):
-        for block in _read_archive(content.as_py(), member_pattern, block_chars):
+        for block in read(content.as_py()):
             sources.append(source)
             blocks.append(block)
             chars += len(block.get("text", ""))
@@ -70,9 +79,9 @@ def _with_blocks(batch: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
     return batch
 
 
-def _read_archive(content: bytes, member_pattern: str, block_chars: int) -> Iterator[dict]:
+def _read_archive(content: bytes, member_pattern: str, block_chars: int, marked: bool = False) -> Iterator[dict]:
     try:
-        name, texts = _verified_text(zipfile.ZipFile(io.BytesIO(content)), member_pattern, block_chars)
+        name, texts = _verified_text(zipfile.ZipFile(io.BytesIO(content)), member_pattern, block_chars, marked)
     except UNREADABLE as error:
         yield {"problem": f"{type(error).__name__}: {error}"}
         return
@@ -84,7 +93,9 @@ def _read_archive(content: bytes, member_pattern: str, block_chars: int) -> Iter
         yield {"member_name": name}
 
 
-def _verified_text(archive: zipfile.ZipFile, member_pattern: str, block_chars: int) -> tuple[str, Iterable[str]]:
+def _verified_text(
+    archive: zipfile.ZipFile, member_pattern: str, block_chars: int, marked: bool
+) -> tuple[str, Iterable[str]]:
     """The wanted member's name and blocks. Damage may show only at the last byte, so all is read first."""
     members = archive.infolist()
     wanted = next((member for member in members if fnmatchcase(member.filename, member_pattern)), None)
@@ -92,11 +103,20 @@ def _verified_text(archive: zipfile.ZipFile, member_pattern: str, block_chars: i
         raise zipfile.BadZipFile(f"no member matches {member_pattern}")
     for member in members:
         if member is not wanted:
-            _read_through(archive.open(member))
+            # This is what opening an encrypted member or one of an unknown compression raises.
+            with suppress(RuntimeError):
+                _read_through(archive.open(member))
+    encoding = _marked_encoding(archive, wanted) if marked else "utf-8"
+    blocks = _text_blocks(archive, wanted, encoding, block_chars)
     if wanted.file_size <= MOST_BLOCKS_HELD * block_chars:
-        return wanted.filename, list(_text_blocks(archive, wanted, block_chars))
-    _read_through(io.TextIOWrapper(archive.open(wanted), encoding="utf-8", newline="\n"))
-    return wanted.filename, _text_blocks(archive, wanted, block_chars)
+        return wanted.filename, list(blocks)
+    _read_through(io.TextIOWrapper(archive.open(wanted), encoding, newline="\n"))
+    return wanted.filename, blocks
+
+
+def _marked_encoding(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
+    with archive.open(member) as stream:
+        return "utf-16" if stream.read(2) in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8-sig"
 
 
 def _read_through(stream: io.IOBase) -> None:
@@ -105,8 +125,8 @@ def _read_through(stream: io.IOBase) -> None:
             pass
 
 
-def _text_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, block_chars: int) -> Iterator[str]:
+def _text_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, encoding: str, block_chars: int) -> Iterator[str]:
     """Runs of whole lines. LF, CRLF and CR all become LF, and the last line's ending is left off."""
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8") as stream:
+    with io.TextIOWrapper(archive.open(member), encoding) as stream:
         while block := stream.read(block_chars):
             yield (block + stream.readline()).removesuffix("\n")

@@ -1,6 +1,7 @@
 """Reading archives, text files and listings."""
 
 import gzip
+import os
 import random
 import zipfile
 
@@ -50,6 +51,15 @@ def test_an_unreadable_archive_gives_a_problem_and_no_lines(spark):
     assert_same_rows(unzip_blocks(archives).selectExpr("name", "problem IS NOT NULL"), expected)
 
 
+@pytest.mark.parametrize("field_at, value", [(10, 9), (8, 1)], ids=["deflate64", "encrypted"])
+def test_a_later_member_that_cannot_be_decoded_is_no_damage(spark, field_at, value):
+    # The note's entry in the archive's directory is altered for the test.
+    content = bytearray(zip_bytes(("a.csv", "flights"), ("notes", "remark")))
+    content[content.rindex(b"PK\x01\x02") + field_at] = value
+    blocks = unzip_blocks(frame(spark, ARCHIVES, [("a", bytes(content))]))
+    assert rows_of(blocks.select("problem", "text")) == [(None, "flights")]
+
+
 def test_a_large_archive_is_read_whole_and_shared_among_tasks(spark):
     rng = random.Random(0)
     text = "\n".join(f"{n},{rng.randbytes(50).hex()}" for n in range(1, 100_001))
@@ -60,7 +70,7 @@ def test_a_large_archive_is_read_whole_and_shared_among_tasks(spark):
 
 
 def test_an_inbox_includes_zero_byte_files_and_opens_only_those_asked_for(spark, tmp_path):
-    inbox = write_inbox(tmp_path, {"a/201501.zip": b"", "b/201501.zip": b"x", "201502.zip": b"y", "201501.txt": b"z"})
+    inbox = write_inbox(tmp_path, {"a/201501.Zip": b"", "b/201501.ZIP": b"x", "201502.zip": b"y", "201501.txt": b"z"})
     january = read_archives(spark, inbox).where("archive_path LIKE '%201501%'")
     (tmp_path / "201502.zip").unlink()
     assert_same_rows(january.select("zip_bytes"), [(b"",), (b"x",)])
@@ -83,3 +93,11 @@ def test_a_listing_includes_zero_byte_files_and_subfolders(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     listing = list_files(spark, str(tmp_path)).selectExpr("substring_index(file_path, '/', -1)", "size_bytes")
     assert_same_rows(listing, [("é 100%.csv", 3), ("empty.csv", 0)])
+
+
+def test_a_listing_takes_patterns_and_huge_files_and_skips_hidden_ones(spark, tmp_path):
+    write_inbox(tmp_path, dict.fromkeys(["top.csv", "a/huge.csv", "a/b.txt", "a/_SUCCESS", ".trash/c.csv"], b""))
+    # A sparse file, which takes no room.
+    os.truncate(tmp_path / "a/huge.csv", 3_000_000_000)
+    for path, sizes in {"": [0, 0, 3_000_000_000], "/*/*.csv": [3_000_000_000], "/top.csv": [0]}.items():
+        assert sorted(row.size_bytes for row in list_files(spark, f"{tmp_path}{path}").dropna().collect()) == sizes
