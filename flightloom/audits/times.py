@@ -4,18 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.clocks import after_midnight, is_clock, wall_reading, wall_to_utc
-from flightloom.functions.instants import DAY, MINUTE, elapsed, shift, whole_units
+from flightloom.functions.instants import DAY, MINUTE, elapsed, try_shift, whole_units
 from flightloom.functions.months import month_of
-from flightloom.functions.text import parse_number
+from flightloom.functions.text import computed_once, parse_number
 from flightloom.layout import CLOCKS
 from flightloom.operators.airports import attach_airports
 from flightloom.operators.flights import clock_end, clocks_to_utc, with_midnights
 
 MINUTES_PER_DAY = DAY // MINUTE
 
-# A delay beyond a thousand years cannot be a time. It is treated as unreadable.
-LONGEST_DELAY_MINUTES = 1000 * 365 * MINUTES_PER_DAY
-
 # The minutes that a line reports, and the two times that they lie between.
 REPORTED_SPANS = {
     "dep_delay": ("crs_dep_time", "dep_time"),
@@ -82,17 +79,18 @@ def repair_days(flights: DataFrame) -> DataFrame:
     """Move the times of corrected flights by whole days to where the schedule and delay put them.
 
     The overnight rule only adds a day, and only relative to the actual departure. That misplaces
-    departures delayed past midnight, cancelled overnight flights and date line crossings.
+    departures delayed past midnight, cancelled overnight flights and date line crossings. A delay of
+    any size counts. If it leads beyond all timestamps, the departure and the arrival become null.
     """
-    scheduled = F.col("crs_dep_time")
-    reported_delay = parse_number(F.col("dep_delay"))
-    delay = F.when(F.abs(reported_delay) <= LONGEST_DELAY_MINUTES, reported_delay).otherwise(0)
-    minutes_early = elapsed(F.col("dep_time"), scheduled) / MINUTE + delay
-    departure = shift(F.col("dep_time"), F.floor((minutes_early + MINUTES_PER_DAY / 2) / MINUTES_PER_DAY) * DAY)
+    scheduled, left_at = F.col("crs_dep_time"), F.col("dep_time")
+    minutes_early = elapsed(left_at, scheduled) / MINUTE + F.coalesce(parse_number(F.col("dep_delay")), F.lit(0))
+    days = F.floor((minutes_early + MINUTES_PER_DAY / 2) / MINUTES_PER_DAY)
+    flights = flights.withColumn("departure", computed_once(try_shift(left_at, F.try_multiply(days, F.lit(DAY)))))
+    departure = F.col("departure")
     repaired = {
         "dep_time": departure,
         "crs_arr_time": _first_on_or_after(F.col("crs_arr_time"), scheduled),
-        "arr_time": _first_on_or_after(F.col("arr_time"), F.coalesce(departure, scheduled)),
+        "arr_time": _first_on_or_after(F.col("arr_time"), F.nvl2(left_at, departure, scheduled)),
     }
     return flights.where(scheduled.isNotNull()).select(
         "file_path",
@@ -104,7 +102,7 @@ def repair_days(flights: DataFrame) -> DataFrame:
 
 
 def _first_on_or_after(instant: Column, anchor: Column) -> Column:
-    return shift(anchor, F.pmod(elapsed(anchor, instant), F.lit(DAY)))
+    return try_shift(anchor, F.pmod(F.unix_micros(instant) - F.unix_micros(anchor) % DAY, F.lit(DAY)))
 
 
 def zone_errors(reports: DataFrame, airports: DataFrame) -> DataFrame:

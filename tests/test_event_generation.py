@@ -2,18 +2,23 @@
 
 import gzip
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightloom.audits.times import repair_days
 from flightloom.layout import EVENT_TABLE_SCHEMA, HEADER
+from flightloom.operators.airports import airport_lookup
 from flightloom.operators.events import expand_events
 from flightloom.operators.flights import corrected_flights, rejected_lines, screen_lines
-from flightloom.plans.event_generation import generate_events
+from flightloom.plans import event_generation
+from flightloom.plans.event_generation import generate_events, write_events
 from flightloom.plans.line_repair import retry_quarantine
+from flightloom.sinks import staging
 from flightloom.sources.tables import ZONE_VERTICES
-from tests.builders import airport_tables, flight_line, lines_frame, utc
+from tests.builders import airport_tables, file_states, flight_line, lines_frame, utc
 from tests.compare import assert_same_rows, rows_of
 
 ROUTE = "2015-01-05,Q1,9,Q1,70,1,101,11,EAS,2,201,22,WES,2015-01-05 13:00:00,2015-01-05 12:55:00,-5.00"
@@ -65,6 +70,73 @@ def test_a_table_missing_from_the_catalog_replaces_its_old_files_in_a_relative_f
     assert spark.read.parquet(f"{output_folder}/event_table").count() == 2
 
 
+def test_a_table_defined_elsewhere_keeps_its_definition(spark, tmp_path, job_paths):
+    spark.sql(f"CREATE TABLE own ({EVENT_TABLE_SCHEMA}) USING orc PARTITIONED BY (event) LOCATION '{tmp_path}/own'")
+    assert_same_rows(generate_events(spark, *job_paths, "own").events.select("event_data"), [(DEPARTURE,), (ARRIVAL,)])
+    assert list(tmp_path.glob("own/event=arrived/*.orc")) and not (tmp_path / "out/event_table").exists()
+
+
+@pytest.mark.parametrize("table_name", [None, "surviving_events"])
+def test_a_rerun_that_fails_halfway_leaves_the_last_good_outputs(spark, job_paths, airports, monkeypatch, table_name):
+    written, output = generate_events(spark, *job_paths, table_name), Path(job_paths[-1])
+    files = file_states(output)
+    parse, failure = event_generation.parse_flight_text, F.raise_error(F.lit("disk full")).cast("string")
+    monkeypatch.setattr(event_generation, "parse_flight_text", lambda lines: parse(lines).withColumn("dest", failure))
+    with pytest.raises(Exception, match="disk full"):
+        write_events(lines_frame(spark, flight_line(fl_num="2"), ""), airports, str(output), table_name)
+    assert file_states(output) == files and written.events.count() == 2
+
+
+def test_a_swap_that_fails_is_undone(spark, tmp_path, monkeypatch):
+    def publish(text: str):
+        with staging.staged(spark, str(tmp_path)) as folder:
+            os.mkdir(folder)
+            for name in "ab":
+                Path(folder, name).write_text(text)
+
+    def move_all_but_the_last(session, source, target, move=staging.move):
+        if "/_run" in source and source.endswith("/b"):
+            raise OSError("store unavailable")
+        move(session, source, target)
+
+    publish("old")
+    monkeypatch.setattr(staging, "move", move_all_but_the_last)
+    with pytest.raises(OSError):
+        publish("new")
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["old", "old"]
+
+
+def test_an_unknown_zone_fails_as_soon_as_the_airports_are_loaded(airports):
+    with pytest.raises(ValueError, match="unknown time zones: America/New_Yrok"):
+        airport_lookup(airports.replace("America/New_York", "America/New_Yrok"))
+
+
+@pytest.mark.parametrize("table_name", [None, "events_read_once"])
+def test_the_raw_lines_are_read_once(spark, tmp_path, airports, table_name):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = lines_frame(spark, HEADER, flight_line(), flight_line(fl_date="9999999-01-01"))
+    written = write_events(lines.mapInArrow(counting, lines.schema), airports, str(tmp_path), table_name)
+    assert (written.rejected.count(), written.flights.count(), written.events.count(), reads.value) == (2, 1, 2, 3)
+
+
+def test_no_lines_replace_the_outputs_by_empty_ones(spark, job_paths, airports):
+    generate_events(spark, *job_paths, "emptied_events")
+    written = write_events(lines_frame(spark), airports, job_paths[-1], "emptied_events")
+    assert written.rejected.isEmpty() and written.flights.isEmpty() and written.events.isEmpty()
+
+
+def test_rejected_lines_of_text_files_are_numbered_on_request(spark, job_paths):
+    rejected = generate_events(spark, *job_paths, numbered=True).rejected
+    places = rejected.selectExpr("substring_index(file_path, '/', -1)", "line_no", "reason")
+    assert_same_rows(places, [("201501.csv", 1, "header"), ("201502.csv", 1, "airport")])
+
+
 def test_every_line_is_either_rejected_for_its_first_fault_or_corrected(spark, airports):
     faults = {
         "FL_DATE,short": "header",
@@ -124,6 +196,12 @@ def test_a_departure_delayed_past_midnight_is_moved_to_the_next_day(spark, airpo
     ]
 
 
+def test_a_delay_of_any_size_moves_the_departure_or_makes_it_null(spark, airports):
+    lines = lines_frame(spark, *(flight_line(dep_delay=delay) for delay in ("525600001.00", "9" * 30, "-" + "9" * 400)))
+    repaired = repair_days(corrected_flights(screen_lines(lines, airports))).select("dep_time", "arr_time", "moved")
+    assert_same_rows(repaired, [(utc("3014-05-08 12:55"), utc("3014-05-08 18:56"), True), *[(None, None, True)] * 2])
+
+
 def test_recovered_lines_are_written_apart_from_the_others(spark, airports, tmp_path):
     lines = lines_frame(spark, HEADER, flight_line(dep_time='"755"') + ", ", flight_line(dep_time="7:55"))
     retry_quarantine(rejected_lines(screen_lines(lines, airports)), airports, str(tmp_path))
