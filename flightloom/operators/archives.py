@@ -4,11 +4,12 @@ A month arrives in many pieces. A piece is known by the stem of its path and may
 under another folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month, path_stem
-from flightloom.functions.text import clean_line, clean_line_lightly, computed_once, is_flight_row
+from flightloom.functions.text import clean_line, clean_line_lightly, computed_once, is_flight_row, trim_white_space
+from flightloom.layout import HEADER
 from flightloom.operators.latest import latest_per_key
 from flightloom.operators.partitioning import broadcast_if_small, spread
 from flightloom.operators.validation import DATA_UNAVAILABLE, OK, UNEXPECTED_FORMAT, content_status, summarize_files
@@ -31,14 +32,14 @@ ONTIME_MEMBER = "*ONTIME.csv"
 LANES_PER_MONTH = 8
 
 
-def unpack(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
+def unpack(archives: DataFrame, member_pattern: str = "*", marked: bool = False) -> DataFrame:
     """The archives as blocks of text with their ``stem`` and ``ym``, which the other functions here take.
 
     Blocks are shuffled so that a task gets few months, and a large archive many tasks. They are
     then checkpointed: what is landed is what was checked, even if the inbox changes meanwhile.
     """
     path = F.col("archive_path")
-    blocks = unzip_blocks(spread(archives), member_pattern).withColumns(
+    blocks = unzip_blocks(spread(archives), member_pattern, marked=marked).withColumns(
         {
             "stem": path_stem(path),
             "ym": path_month(path),
@@ -48,24 +49,32 @@ def unpack(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
     return materialize(blocks.hint("rebalance", "ym", "lane").drop("lane"))
 
 
+def unpack_monthly(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
+    """:func:`unpack` for landing. An archive without a month cannot land, so it keeps a row but is not inflated."""
+    has_month = path_month(F.col("archive_path")).isNotNull()
+    return unpack(archives.withColumn("zip_bytes", F.when(has_month, F.col("zip_bytes")).otherwise(b"")), member_pattern)
+
+
 def assess_archives(blocks: DataFrame, landed_before: DataFrame | None = None) -> DataFrame:
     """What becomes of each archive, decided before any of it is written.
 
-    ``status`` is the first that applies of ``no_month``, ``unreadable`` (see ``problem``),
-    ``unexpected_format``, ``data_unavailable``, ``superseded`` and ``landed``. Per stem only the
-    newest valid archive lands, so a bad download never displaces a good one. ``landed_before``
-    holds rows of earlier assessments, which take part in that contest.
+    ``status`` is the first that applies of ``no_month``, ``unreadable``, ``unexpected_format``,
+    ``data_unavailable``, ``superseded`` and ``landed``. ``problem`` says why an archive is unreadable,
+    or which header it has in place of the expected one. Per stem only the newest valid archive
+    lands, so a bad download never displaces a good one. ``landed_before`` holds the archives that
+    earlier runs have landed, which take part in that contest.
 
     ``rows_landed`` counts the flight rows of a landed archive, and ``rows_dropped`` its other
     lines after the header.
     """
-    checked = materialize(_check_archives(blocks))
+    checked = materialize(check_archives(blocks))
     is_valid = F.col("status") == OK
-    rivals = checked.where(is_valid).select("stem", "modified_at", "archive_path")
+    version = ["stem", "modified_at", "archive_path"]
+    rivals = checked.where(is_valid).select(version)
     if landed_before is not None:
-        rivals = rivals.unionByName(landed_before.select(*rivals.columns))
+        rivals = rivals.union(landed_before.join(rivals, "stem", "left_semi").select(version))
     lands = is_valid & F.col("is_newest").isNotNull()
-    return checked.join(_newest_per_stem(rivals).withColumn("is_newest", F.lit(True)), "archive_path", "left").select(
+    return checked.join(newest_per_stem(rivals).withColumn("is_newest", F.lit(True)), version, "left").select(
         "archive_path",
         "modified_at",
         "stem",
@@ -80,19 +89,24 @@ def assess_archives(blocks: DataFrame, landed_before: DataFrame | None = None) -
 def lines_to_land(blocks: DataFrame, statuses: DataFrame) -> DataFrame:
     """``(ym, stem, line_no, line_text)``: the header and flight rows of the archives marked landed."""
     return (
-        _cleaned_lines(_only(blocks, statuses.where(F.col("status") == LANDED)))
+        cleaned_lines(_only(blocks, statuses.where(F.col("status") == LANDED)))
         .where((F.col("line_no") == 1) | is_flight_row(F.col("line_text")))
         .select("ym", "stem", "line_no", "line_text")
     )
 
 
+def unchecked_archives(blocks: DataFrame) -> DataFrame:
+    """The archives that the quick ingest lands: each stem's newest readable one."""
+    usable = blocks.where(F.col("ym").isNotNull() & F.col("problem").isNull())
+    return newest_per_stem(usable.select("archive_path", "modified_at", "stem", "ym"))
+
+
 def unchecked_lines(blocks: DataFrame) -> DataFrame:
-    """``(ym, stem, line_no, line_text)`` of each stem's newest readable archive, lightly cleaned.
+    """``(ym, stem, line_no, line_text)`` of the :func:`unchecked_archives`, lightly cleaned.
 
     Nothing is validated. An empty member gives one row with a null ``line_no``.
     """
-    usable = blocks.where(F.col("ym").isNotNull() & F.col("problem").isNull())
-    lines = split_lines(_only(usable, _newest_per_stem(usable)))
+    lines = split_lines(_only(blocks, unchecked_archives(blocks)))
     return lines.select("ym", "stem", "line_no", clean_line_lightly(F.col("line_text")).alias("line_text"))
 
 
@@ -107,23 +121,45 @@ def unreadable_archives(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("problem").isNotNull()).select("archive_path", "problem")
 
 
-def _cleaned_lines(blocks: DataFrame) -> DataFrame:
+def cleaned_lines(blocks: DataFrame) -> DataFrame:
+    """The numbered lines of blocks, without quotes and without trailing commas and white space."""
     return split_lines(blocks).withColumn("line_text", computed_once(clean_line(F.col("line_text"))))
 
 
-def _check_archives(blocks: DataFrame) -> DataFrame:
-    other_lines = F.count_if(~is_flight_row(F.col("line_text")) & (F.col("line_no") > 1)).alias("other_lines")
+def first_cleaned_line() -> Column:
+    """An archive's first cleaned line in its first block, and null in the others."""
+    return F.when(F.col("first_line_no") == 1, clean_line(F.substring_index("text", "\n", 1)))
+
+
+def check_archives(blocks: DataFrame) -> DataFrame:
+    """The ``status`` of each archive on its own, its counts of lines, and any wrong ``found_header``.
+
+    The header is a grouping key of its block at first, because aggregating text would sort all lines.
+    """
     archive = ["archive_path", "modified_at", "stem", "ym", "problem"]
+    labelled = blocks.withColumn("found_header", F.nullif(trim_white_space(first_cleaned_line()), F.lit(HEADER)))
+    other_lines = F.count_if(~is_flight_row(F.col("line_text")) & (F.col("line_no") > 1)).alias("other_lines")
+    summaries = (
+        summarize_files(cleaned_lines(labelled), [*archive, "found_header"], other_lines)
+        .groupBy(*archive)
+        .agg(
+            *(F.max(name).alias(name) for name in ("found_header", "has_header")),
+            *(F.sum(name).alias(name) for name in ("line_count", "flight_rows", "other_lines")),
+        )
+    )
     status = (
         F.when(F.col("ym").isNull(), NO_MONTH)
         .when(F.col("problem").isNotNull(), UNREADABLE)
         .otherwise(content_status())
     )
-    return summarize_files(_cleaned_lines(blocks), archive, other_lines).withColumn("status", status)
+    wrong_header = F.coalesce(F.concat(F.lit("found the header "), "found_header"), F.lit("found no line"))
+    problem = F.when(status == UNREADABLE, F.col("problem")).when(status == UNEXPECTED_FORMAT, wrong_header)
+    return summaries.withColumns({"status": status, "problem": problem})
 
 
-def _newest_per_stem(archives: DataFrame) -> DataFrame:
-    return latest_per_key(archives, ["stem"], ["modified_at", "archive_path"]).select("archive_path")
+def newest_per_stem(archives: DataFrame) -> DataFrame:
+    """The archive of each stem that was fetched last, and of those the one with the greatest path."""
+    return latest_per_key(archives, ["stem"], ["modified_at", "archive_path"])
 
 
 def _only(blocks: DataFrame, chosen: DataFrame) -> DataFrame:

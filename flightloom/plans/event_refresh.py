@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.months import month_of
+from flightloom.functions.text import first_field, parse_date
 from flightloom.layout import EVENT_TABLE_SCHEMA
 from flightloom.operators.archives import LANDED
 from flightloom.operators.events import typed_events
@@ -22,8 +23,9 @@ TRACED_EVENT_SCHEMA = f"stem string, {EVENT_TABLE_SCHEMA}, ym string"
 class RefreshableEvents:
     """The events of a piece table, partitioned by the month flown.
 
-    Every event remembers its stem. That is how a revision finds all that it withdraws, even where
-    a piece held flights of another month.
+    Every event remembers its stem, and a small index lists the months in which each stem has had
+    flights. So a revision finds all that it withdraws, even where a piece held flights of another
+    month, and opens no month besides.
     """
 
     pieces: PartitionedTable
@@ -35,8 +37,15 @@ class RefreshableEvents:
         """The stored events. They come from monthly pieces, so they need no shuffle to be grouped by month."""
         return PartitionedTable(self.pieces.spark, self.folder, TRACED_EVENT_SCHEMA, "ym", rebalance=False)
 
+    @property
+    def index(self) -> PartitionedTable:
+        """The months of each stem. It is written before the events, so it may list too many but never too few."""
+        schema = "stem string, ym string, piece_ym string"
+        return PartitionedTable(self.pieces.spark, f"{self.folder}/_stems", schema, "piece_ym")
+
     def rebuild(self) -> None:
         """Write the events of every landed line."""
+        self.index.append(_months_flown(self.pieces.read()).subtract(self.index.read()))
         self.table.overwrite(self._events_of(spread(self.pieces.read())))
 
     def refresh(self, archives: DataFrame) -> DataFrame:
@@ -44,11 +53,15 @@ class RefreshableEvents:
 
         Both steps replace by stem, so after an interruption the same call finishes the work.
         """
+        if self.table.partitions() and not self.index.partitions():
+            raise ValueError(f"the events in {self.folder} have no index of their stems: rebuild them first")
         statuses = land_pieces(archives, self.pieces)
         landed = statuses.where(F.col("status") == LANDED)
-        stems = broadcast_if_small(landed.select("stem"))
-        lines = spread(self.pieces.read(partitions_of(landed, "ym"))).join(stems, "stem", "left_semi")
-        self.table.replace(stems, self._events_of(lines))
+        stems, piece_months = broadcast_if_small(landed.select("stem")), partitions_of(landed, "ym")
+        lines = spread(self.pieces.read(piece_months)).join(stems, "stem", "left_semi")
+        self.index.append(_months_flown(lines).subtract(self.index.read(piece_months)))
+        withdrawn = self.index.read(piece_months).join(stems, "stem", "left_semi").select("ym", "stem")
+        self.table.replace(withdrawn, self._events_of(lines))
         return statuses
 
     def _events_of(self, lines: DataFrame) -> DataFrame:
@@ -56,6 +69,11 @@ class RefreshableEvents:
         return typed_events(flights, keep=["stem"]).withColumn("ym", month_of(F.col("fl_date")))
 
 
+def _months_flown(pieces: DataFrame) -> DataFrame:
+    flown = month_of(parse_date(first_field(F.col("line_text"))))
+    return pieces.select("stem", flown.alias("ym"), F.col("ym").alias("piece_ym")).distinct().dropna(subset="ym")
+
+
 def daily_totals(events: DataFrame) -> DataFrame:
     """Control totals of an event table per ``fl_date`` and ``event``, for comparing two loads."""
     return events.groupBy("fl_date", "event").agg(

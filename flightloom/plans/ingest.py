@@ -21,13 +21,14 @@ from flightloom.operators.archives import (
     UNREADABLE,
     assess_archives,
     lines_to_land,
-    unpack,
+    unpack_monthly,
 )
-from flightloom.operators.inventory import month_span
+from flightloom.operators.inventory import RAW_PREFIX, files_under, month_span
 from flightloom.operators.validation import DATA_UNAVAILABLE, UNEXPECTED_FORMAT
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import PartitionedTable
-from flightloom.sources.files import read_archives
+from flightloom.sources.files import list_files, read_archives
+from flightloom.sources.tables import is_table_path
 from flightloom.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,8 @@ def ingest(
     year: int | str | None = None,
     month: int | str | None = None,
     *,
-    landed_elsewhere: DataFrame | None = None,
+    landed_elsewhere: str | None = None,
+    prefix: str = RAW_PREFIX,
     first_month: str = FIRST_MONTH,
     status_folder: str | None = None,
     strict: bool = False,
@@ -55,12 +57,13 @@ def ingest(
     """Land one month, and return the status of each of its archives.
 
     If ``year`` or ``month`` is missing or empty, the month is the one that :func:`next_month_due`
-    finds. The month's folder is replaced and no other. Without a valid archive nothing changes,
-    which is no error: the publisher may simply not be ready.
+    finds, counting the files ``landed_elsewhere`` as :func:`latest_listed_month` does. The month's
+    folder is replaced and no other. Without a valid archive nothing changes, which is no error: the
+    publisher may simply not be ready.
     """
     zone = LandingZone(spark, landing)
     if year in (None, "") or month in (None, ""):
-        ym = next_month_due(zone, latest_listed_month(landed_elsewhere), first_month)
+        ym = next_month_due(zone, latest_listed_month(spark, landed_elsewhere, prefix), first_month)
     else:
         ym = month_name(int(year), int(month))
     return _land(_of_month(read_archives(spark, inbox), ym), zone, status_folder, strict)
@@ -78,7 +81,8 @@ def catch_up(
     inbox: str,
     landing: str,
     *,
-    landed_elsewhere: DataFrame | None = None,
+    landed_elsewhere: str | None = None,
+    prefix: str = RAW_PREFIX,
     first_month: str = FIRST_MONTH,
     status_folder: str | None = None,
     strict: bool = False,
@@ -89,7 +93,7 @@ def catch_up(
     """
     zone = LandingZone(spark, landing)
     archives = read_archives(spark, inbox)
-    latest_listed = latest_listed_month(landed_elsewhere)
+    latest_listed = latest_listed_month(spark, landed_elsewhere, prefix)
     runs = []
     for run_no in count(1):
         ym = next_month_due(zone, latest_listed, first_month)
@@ -99,9 +103,12 @@ def catch_up(
     return reduce(DataFrame.unionByName, runs)
 
 
-def latest_listed_month(files: DataFrame | None) -> str | None:
-    """The latest month in a listing of landed files, if there is one."""
-    return None if files is None else month_span(files).first()["latest_ym"]
+def latest_listed_month(spark: SparkSession, path: str | None, prefix: str = RAW_PREFIX) -> str | None:
+    """The latest month among the files of a folder, or those under ``prefix`` in a listing table of a whole store."""
+    if path is None:
+        return None
+    files = list_files(spark, path)
+    return month_span(files_under(files, prefix) if is_table_path(path) else files).first()["latest_ym"]
 
 
 def next_month_due(zone: LandingZone, latest_listed: str | None = None, first_month: str = FIRST_MONTH) -> str:
@@ -134,7 +141,7 @@ def _of_month(archives: DataFrame, ym: str) -> DataFrame:
 
 def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None, strict: bool) -> DataFrame:
     status = F.col("status")
-    blocks = unpack(archives)
+    blocks = unpack_monthly(archives)
     statuses, tally = materialize_and_measure(
         assess_archives(blocks),
         months=F.collect_set(F.when(status == LANDED, F.col("ym"))),
@@ -145,7 +152,9 @@ def _land(archives: DataFrame, zone: LandingZone, status_folder: str | None, str
     refused = tally[UNREADABLE] + tally[UNEXPECTED_FORMAT]
     if strict and refused:
         example = statuses.where(status.isin(UNREADABLE, UNEXPECTED_FORMAT)).first()
-        raise RefusedArchives(f"{refused} archives were refused, such as {example.archive_path}: {example.status}")
+        raise RefusedArchives(
+            f"{refused} archives were refused, such as {example.archive_path}: {example.status}, {example.problem}"
+        )
     if tally["months"]:
         zone.replace_months(lines_to_land(blocks, statuses), tally["months"])
     if status_folder:

@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from flightloom.functions.months import path_month, path_stem
 from flightloom.functions.text import is_flight_row
-from flightloom.operators.archives import LANDED, ONTIME_MEMBER, assess_archives, lines_to_land, unchecked_lines, unpack
+from flightloom.operators.archives import (
+    LANDED,
+    ONTIME_MEMBER,
+    assess_archives,
+    lines_to_land,
+    unchecked_lines,
+    unpack_monthly,
+)
+from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.tables import PartitionedTable
 from flightloom.workspace import materialize
 
 PIECE_SCHEMA = "ym string, stem string, line_no bigint, line_text string"
+VERSION_SCHEMA = "ym string, stem string, modified_at timestamp, archive_path string"
 
 
 def piece_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -34,21 +43,33 @@ def as_lines(pieces: DataFrame) -> DataFrame:
     return pieces.select(F.col("stem").alias("file_path"), "line_no", "line_text")
 
 
-def land_pieces(archives: DataFrame, pieces: PartitionedTable, landed_before: DataFrame | None = None) -> DataFrame:
+def land_pieces(archives: DataFrame, pieces: PartitionedTable) -> DataFrame:
     """Add new pieces and replace revised ones, and return the status of each archive.
 
-    A bad archive never removes landed rows, and months without a valid archive are not touched.
+    A bad archive never removes landed rows, and months without a valid archive are not touched. The
+    table remembers which archives it has landed, so an older one that comes later changes nothing.
     """
-    blocks = unpack(archives)
+    blocks, versions = unpack_monthly(archives), _landed_versions(pieces)
+    landed_before = versions.read(partitions_of(blocks, "ym")) if versions.partitions() else None
     statuses = materialize(assess_archives(blocks, landed_before))
-    pieces.replace(statuses.where(F.col("status") == LANDED).select("ym", "stem"), lines_to_land(blocks, statuses))
+    landed = statuses.where(F.col("status") == LANDED)
+    versions.append(landed.select("ym", "stem", "modified_at", "archive_path"))
+    pieces.replace(landed.select("ym", "stem"), lines_to_land(blocks, statuses))
     return statuses
 
 
 def land_unchecked(archives: DataFrame, pieces: PartitionedTable, member_pattern: str = ONTIME_MEMBER) -> DataFrame:
     """The quick ingest: replace whole months by unvalidated lines, and return the table's lines."""
+    return land_blocks_unchecked(unpack_monthly(archives, member_pattern), pieces)
+
+
+def land_blocks_unchecked(blocks: DataFrame, pieces: PartitionedTable) -> DataFrame:
+    """:func:`land_unchecked` for archives that are already unpacked."""
+    lines, versions = unchecked_lines(blocks), _landed_versions(pieces)
     pieces.recover()
-    pieces.overwrite_partitions(unchecked_lines(unpack(archives, member_pattern)))
+    pieces.overwrite_partitions(lines)
+    if versions.partitions():
+        versions.overwrite_partitions(versions.read([]), partitions_of(lines, "ym"))
     return pieces.read().where(F.col("line_no").isNotNull())
 
 
@@ -74,6 +95,10 @@ def reland(archives: DataFrame, pieces: PartitionedTable) -> DataFrame:
     )
 
 
+def _landed_versions(pieces: PartitionedTable) -> PartitionedTable:
+    return PartitionedTable(pieces.spark, f"{pieces.folder}/_versions", VERSION_SCHEMA, "ym")
+
+
 def _piece_sizes(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     chars = F.when(is_flight_row(line), F.length(line))

@@ -6,23 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flightloom.functions.text import is_flight_row
 from flightloom.layout import EVENT_TABLE_SCHEMA
-from flightloom.operators.archives import LANDED, STATUS_SCHEMA
+from flightloom.operators.archives import STATUS_SCHEMA, UNREADABLE
 from flightloom.operators.events import typed_events
 from flightloom.operators.flights import corrected_flights, rejected_lines, screen_lines
 from flightloom.operators.partitioning import spread
 from flightloom.plans.pieces import land_pieces, piece_table
+from flightloom.sources.files import zero_byte_archives
 from flightloom.streaming.job import StreamJob
 
 
 class IncrementalIngest(StreamJob):
     """Lands archives as they arrive in the inbox.
 
-    The statuses of earlier batches tell which version of each piece is in place, so an older
-    archive that comes late changes nothing. A replayed batch replaces its own pieces and statuses.
+    An older archive that comes late changes nothing, and a replayed batch replaces its own pieces and
+    statuses. Spark's streams pass over zero-byte files, so name the ``inbox`` folder to have each
+    batch look for new ones and report them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None):
         super().__init__(spark, folder)
+        self.inbox = inbox
         self.pieces = piece_table(spark, f"{folder}/pieces")
         self.statuses = self.table("status", f"{STATUS_SCHEMA}, batch_id bigint", "batch_id")
 
@@ -31,8 +34,11 @@ class IncrementalIngest(StreamJob):
 
     def process(self, archives: DataFrame, batch_id: int) -> None:
         """Land one batch of archives, and record the status of each."""
-        landed_before = self.statuses.read().where((F.col("status") == LANDED) & (F.col("batch_id") != batch_id))
-        statuses = land_pieces(archives, self.pieces, landed_before)
+        if self.inbox:
+            reported = self.statuses.read().where((F.col("status") == UNREADABLE) & (F.col("batch_id") != batch_id))
+            empty = zero_byte_archives(archives.sparkSession, self.inbox)
+            archives = archives.union(empty.join(reported, "archive_path", "left_anti"))
+        statuses = land_pieces(archives, self.pieces)
         self.statuses.overwrite_partitions(statuses.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.builders import (
     frame,
     numbered,
     stored_rows,
+    unreadable,
     utc,
     write_tables,
     zip_bytes,
@@ -108,6 +109,19 @@ def test_an_interrupted_refresh_withdraws_events_from_another_month(spark, tmp_p
     assert file_states(tmp_path / "events" / "ym=201503") == untouched
 
 
+def test_a_refresh_opens_no_other_month_and_an_older_archive_later_changes_nothing(spark, tmp_path, airports):
+    pieces = landed(spark, tmp_path / "pieces", {"201501-a": [LINE], "201503-a": [flight_line(fl_date="2015-03-01")]})
+    events = RefreshableEvents(pieces, airports, str(tmp_path / "events"))
+    events.rebuild()
+    with unreadable(tmp_path / "pieces/ym=201503", tmp_path / "events/ym=201503"):
+        events.refresh(inbox(spark, {"2/201501-a.zip": download(flight_line(fl_num="new"))}))
+    files = [file_states(folder) for folder in tmp_path.glob("*/ym=*")]
+    statuses = events.refresh(inbox(spark, {"1/201501-a.zip": download(flight_line(fl_num="old"))}))
+    assert rows_of(statuses.select("status")) == [("superseded",)]
+    assert [file_states(folder) for folder in tmp_path.glob("*/ym=*")] == files
+    assert_same_rows(events.table.read().select("fl_num").distinct(), [("new",), ("70",)])
+
+
 def test_relanding_matches_plain_python(spark, any_data, old_pieces, new_pieces):
     expected = []
     for stem, rows in {**old_pieces, **new_pieces}.items():
