@@ -4,20 +4,16 @@
 All graphs are solved together.
 """
 
-import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.partitioning import broadcast_if_small, join_side, row_bytes
+from flightloom.operators.partitioning import broadcast_if_small, row_bytes
 from flightloom.workspace import materialize, materialize_and_measure
 
-# A graph of this many edges takes a few hundred megabytes in a Python worker.
-EDGES_PER_TASK = 2_000_000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 8
 
 
 def settle(
@@ -26,21 +22,24 @@ def settle(
     """The least ``costs`` of each key that can be reached from ``seeds``, which hold one row per key.
 
     ``extend`` takes the rows that have just improved and their size in bytes, and returns the rows
-    that are one step further. It is applied until nothing improves, with a checkpoint after each step.
+    that are one step further. It is applied until nothing improves. A round writes only the rows that
+    beat everything found before, so for equal steps this is a breadth-first search that writes each once.
     """
-    best = seeds.withColumn("improved", F.lit(True))
+    found, frontier = [], seeds.select(*keys, *costs)
     while True:
-        best, measured = materialize_and_measure(best, size=F.sum(F.when(F.col("improved"), row_bytes(best))))
+        frontier, measured = materialize_and_measure(frontier, size=F.sum(row_bytes(frontier)))
+        found.append(frontier)
+        known = reduce(DataFrame.union, found)
         if not measured["size"]:
-            return best.drop("improved")
-        offers = extend(best.where("improved").drop("improved"), measured["size"])
-        best = (
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers.withColumn("improved", F.lit(True)))
-            .groupBy(*keys)
-            .agg(F.min(F.struct(*costs, "improved")).alias("least"))
-            .select(*keys, "least.*")
-        )
+            return _least(known, keys, costs)
+        offers = _least(extend(frontier, measured["size"]), keys, costs)
+        rivals = known.select(*(F.col(key).alias(f"known_{key}") for key in keys), F.struct(*costs).alias("known_cost"))
+        is_no_better = [*(F.col(key) == F.col(f"known_{key}") for key in keys), F.struct(*costs) >= F.col("known_cost")]
+        frontier = offers.join(rivals, is_no_better, "left_anti")
+
+
+def _least(rows: DataFrame, keys: Sequence[str], costs: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min(F.struct(*costs)).alias("least")).select(*keys, "least.*")
 
 
 def shortest_paths(edges: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
@@ -86,60 +85,65 @@ def connected_components(edges: DataFrame, graph_keys: Sequence[str] = ()) -> Da
     return settle(seeds, node_key, ["component"], extend)
 
 
-def page_rank(
-    edges: DataFrame,
-    graph_keys: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, graph_keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank ``score`` of each ``node``, from edges with a positive ``weight``.
 
-    A node without outgoing edges shares its score evenly, just as the random jump does. So it is
-    enough to iterate ``x = 1 + damping * received(x)`` and scale each graph to a total of 1.
-
-    Convergence takes well over a hundred steps. If every graph is measured to fit in a task, as
-    route maps do, each is iterated in one. Otherwise every step is a join.
+    Every step is a join and a sum. After a few steps the change is measured, and a graph whose scores
+    have moved by less than ``tolerance`` in all takes no further part.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
+    node_key = [*graph_keys, "node"]
     edges = materialize(edges.select(*graph_keys, "origin", "dest", "weight"))
-    fits = edges.groupBy(*graph_keys).count().where(F.col("count") > edges_per_task).isEmpty()
-    return (_page_rank_in_tasks if fits else _page_rank_by_joins)(edges, list(graph_keys), damping, steps)
+    ends = F.stack(F.lit(2), "origin", F.col("weight").cast("double"), "dest", F.lit(0.0)).alias("node", "weight")
+    nodes = edges.select(*graph_keys, ends).groupBy(*node_key).agg(F.sum("weight").alias("outgoing"))
+    nodes = materialize(nodes.join(nodes.groupBy(*graph_keys).agg(F.count("*").alias("nodes")), list(graph_keys)))
+    moves = broadcast_if_small(_moves(edges, nodes, graph_keys, damping))
+
+    scores = nodes.select(*graph_keys, _state("node").alias("state"), (1 / F.col("nodes")).alias("score"))
+    converged = []
+    while True:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            passed_on = scores.join(moves, [*graph_keys, "state"]).groupBy(*graph_keys, F.col("target").alias("state"))
+            scores = passed_on.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+        scores = materialize(scores.join(before, [*graph_keys, "state"], "left"))
+        graphs, measured = materialize_and_measure(
+            scores.groupBy(*graph_keys).agg(
+                (F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0)))) > tolerance).alias("is_moving"),
+                F.sum(F.when(F.col("state.node").isNotNull(), F.col("score"))).alias("total"),
+            ),
+            moving=F.count_if("is_moving"),
+            settled=F.count_if(~F.col("is_moving")),
+        )
+        if measured["settled"] or not measured["moving"]:
+            judged = scores.join(graphs, list(graph_keys))
+            converged.append(judged.where(~F.col("is_moving") & F.col("state.node").isNotNull()))
+            scores = judged.where("is_moving")
+        if not measured["moving"]:
+            share_of_total = (F.col("score") / F.col("total")).alias("score")
+            return reduce(DataFrame.union, converged).select(*graph_keys, "state.node", share_of_total)
+        scores = scores.select(*graph_keys, "state", "score")
 
 
-def _page_rank_in_tasks(edges: DataFrame, graph_keys: list[str], damping: float, steps: int) -> DataFrame:
-    def rank(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([graph["origin"], graph["dest"]]))
-        source, target = np.split(codes, 2)
-        weight = graph["weight"].to_numpy(dtype=float)
-        share = weight / np.bincount(source, weight)[source]
-        score = np.ones(len(nodes))
-        for _ in range(steps):
-            score = 1 + damping * np.bincount(target, share * score[source], len(nodes))
-        return pd.DataFrame({**dict(zip(graph_keys, key)), "node": nodes, "score": score / score.sum()})
+def _state(node: str | None) -> Column:
+    """A node as a join key, in which the null node equals itself."""
+    return F.struct((F.col(node) if node else F.lit(None)).alias("node"))
 
-    schema = f"{edges.select(*graph_keys).schema.toDDL()}, node string, score double"
-    return edges.groupBy(*graph_keys).applyInPandas(rank, schema)
 
+def _moves(edges: DataFrame, nodes: DataFrame, graph_keys: Sequence[str], damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``state`` passes to each ``target``.
 
-def _page_rank_by_joins(edges: DataFrame, graph_keys: list[str], damping: float, steps: int) -> DataFrame:
-    node_key = [*graph_keys, "node"]
-    outgoing = edges.groupBy(*graph_keys, "origin").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
+    Random jumps, and all steps from a dead end, go through one extra state per graph, the null node.
+    That keeps the total score fixed without summing it in every step, and leaves the proportions of the
+    real nodes as they are. It holds back half of its own score, so that no score swings back and forth.
+    """
+    jump = _state(None)
+    outgoing = nodes.select(*graph_keys, F.col("node").alias("origin"), "outgoing")
+    kinds = [
         edges.join(outgoing, [*graph_keys, "origin"]).select(
-            *graph_keys, F.col("origin").alias("node"), "dest", (F.col("weight") / F.col("outgoing")).alias("share")
-        )
-    )
-    nodes = edges.select(*graph_keys, F.explode(F.array("origin", "dest")).alias("node")).distinct()
-    ones = nodes.withColumn("score", F.lit(1.0))
-    ones, measured = materialize_and_measure(ones, size=F.sum(row_bytes(ones)))
-    scores = ones
-    for step in range(1, steps + 1):
-        passed_on = shares.join(join_side(scores, measured["size"]), node_key).select(
-            *graph_keys, F.col("dest").alias("node"), (damping * F.col("share") * F.col("score")).alias("score")
-        )
-        scores = ones.unionByName(passed_on).groupBy(*node_key).agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = materialize(scores)
-    totals = scores.groupBy(*graph_keys).agg(F.sum("score").alias("total"))
-    return scores.join(totals, graph_keys).select(*node_key, (F.col("score") / F.col("total")).alias("score"))
+            *graph_keys, _state("origin"), _state("dest"), damping * F.col("weight") / F.col("outgoing")
+        ),
+        nodes.select(*graph_keys, _state("node"), jump, F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)),
+        nodes.select(*graph_keys, jump, _state("node"), 0.5 / F.col("nodes")),
+        nodes.select(*graph_keys).distinct().select(*graph_keys, jump, jump, F.lit(0.5)),
+    ]
+    return reduce(DataFrame.union, (moves.toDF(*graph_keys, "state", "target", "share") for moves in kinds))

@@ -46,9 +46,7 @@ def in_sequence(
     if keys and not _has_hot_key(stored, keys, measured["rows"] / slices):
         ordered = _within(stored.withColumns(values), keys, order)
     else:
-        # Range bounds come from a sample, so only a checkpoint gives every reader the same slices.
-        ranges = stored.repartitionByRange(slices, *keys, *order)
-        sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+        sliced = _sliced(stored, F.struct(*keys, *order), slices, measured["rows"])
         ordered = _stitched(sliced.withColumns(values), keys, order, slices)
     return ordered.select(*rows.columns, F.col("position").cast("bigint"), "previous", "next_row.following")
 
@@ -65,6 +63,22 @@ def _has_hot_key(rows: DataFrame, keys: Sequence[str], slice_rows: float) -> boo
     return not counts.where(F.col("count") > fraction * slice_rows).isEmpty()
 
 
+def _sliced(stored: DataFrame, place: Column, slices: int, n_rows: int) -> DataFrame:
+    """Add the ``slice`` of each row, by a binary search of bounds that are taken from a sample.
+
+    Unlike a range partitioning this needs no shuffle, and gives the same slices every time it is read.
+    """
+    sample = stored.sample(min(SAMPLES_PER_SLICE * slices / max(n_rows, 1), 1.0), seed=0).select(place.alias("place"))
+    ends = sample.withColumn("tile", F.ntile(slices).over(Window.orderBy("place"))).where(F.col("tile") < slices)
+    ends = ends.groupBy("tile").agg(F.max("place").alias("end"))
+    bounds = materialize(ends.agg(F.sort_array(F.collect_list("end")))).scalar()
+    sliced = stored.withColumn("slice", F.lit(0))
+    for power in reversed(range((slices - 1).bit_length())):
+        further = F.col("slice") + (1 << power)
+        sliced = sliced.withColumn("slice", F.when(F.get(bounds, further - 1) < place, further).otherwise(F.col("slice")))
+    return sliced
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

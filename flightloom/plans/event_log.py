@@ -24,11 +24,11 @@ def number_events(events: DataFrame) -> DataFrame:
 
 
 def export_event_log(events: DataFrame, folder: str) -> DataFrame:
-    """Write the numbered events to one folder per UTC day, each file in order, and return them.
+    """Write the numbered events to one folder per UTC day, each file in order, and read them back.
 
     Each task already holds a stretch of the sequence, so no further shuffle is needed.
     """
     log = number_events(events)
     days = PartitionedTable(log.sparkSession, folder, log.schema, "event_day", sort_by=["event_no"], rebalance=False)
     days.overwrite(log)
-    return log
+    return days.read()

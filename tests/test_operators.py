@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from flightloom.analytics import queries
 from flightloom.functions.instants import MINUTE
+from flightloom.operators import graphs, sequences
 from flightloom.operators.graphs import connected_components, page_rank, shortest_paths
 from flightloom.operators.sequences import in_sequence
-from flightloom.operators.timelines import count_partners
+from flightloom.operators.timelines import count_partners, hourly_levels, leading_totals, trailing_totals
 from flightloom.sql_forms import duckdb_sql
 from tests.builders import frame, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -42,6 +43,13 @@ def test_a_hot_key_is_sequenced_in_many_tasks(spark):
     assert max(position for _, _, position in tasks) == 6000
 
 
+def test_slices_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 500)
+    ordered = in_sequence(spark.range(10_000), [], ["id"])
+    assert ordered.where("position != id + 1").isEmpty()
+    assert len(rows_of(ordered.groupBy(F.spark_partition_id()).agg(F.max("position")))) == 20
+
+
 def test_partners_are_counted_as_if_every_pair_were_formed(spark):
     rng = random.Random(1)
 
@@ -64,6 +72,50 @@ def test_partners_are_counted_as_if_every_pair_were_formed(spark):
     assert_same_rows(counted.groupBy("probe_id").sum("in_span", "below_mark"), expected)
 
 
+def minute(number: int) -> datetime.datetime:
+    return utc("1970-01-01") + datetime.timedelta(minutes=number)
+
+
+@pytest.mark.parametrize("operator, start", [(leading_totals, 0), (trailing_totals, -7)])
+def test_totals_over_a_span_match_a_sum_over_all_points(spark, operator, start):
+    rng = random.Random(2)
+    points = [(key, time, rng.randrange(9)) for key in "ab" for time in rng.sample(range(-100, 100), 50)]
+    expected = []
+    for key, time, weight in points:
+        inside = [other[2] for other in points if other[0] == key and 0 <= other[1] - time - start < 7]
+        expected.append((key, minute(time), weight, sum(inside) if inside else None))
+    rows = frame(spark, "key string, time timestamp, weight int", [row[:3] for row in expected])
+    assert_same_rows(operator(rows, ["key"], "time", 7 * MINUTE, {"total": "weight"}), expected)
+
+
+def test_hourly_levels_match_a_count_of_the_open_intervals(spark):
+    rng = random.Random(3)
+    spans = [(start, start + 10 * rng.randrange(-1, 20)) for start in rng.choices(range(-200, 200, 10), k=40)]
+    expected = []
+    for hour in range(-240, 420, 60):
+        pieces = [(a, b) for a, b in ((max(a, hour), min(b, hour + 60)) for a, b in spans) if a < b]
+        for now in {edge for piece in pieces for edge in piece}:
+            counts = (sum(column) for column in zip(*((a == now, b == now, a <= now < b) for a, b in pieces)))
+            expected.append(("a", minute(hour), minute(now), *counts))
+    rows = [("a", None, minute(0)), *(("a", minute(start), minute(stop)) for start, stop in spans)]
+    intervals = frame(spark, "key string, start timestamp, stop timestamp", rows)
+    assert_same_rows(hourly_levels(intervals, ["key"], "start", "stop"), expected)
+
+
+def test_a_search_by_legs_writes_each_pair_once(spark, monkeypatch):
+    written, materialize = [], graphs.materialize_and_measure
+
+    def recording(rows, **measures):
+        stored, measured = materialize(rows, **measures)
+        written.extend(rows_of(stored))
+        return stored, measured
+
+    monkeypatch.setattr(graphs, "materialize_and_measure", recording)
+    ring = [(*ends, 1) for a, b in zip("abcdef", "bcdefa") for ends in ((a, b), (b, a))]
+    assert_same_rows(shortest_paths(frame(spark, "origin string, dest string, length int", ring)), written)
+    assert len(written) == 30
+
+
 def test_paths_and_components_follow_a_long_chain(spark):
     chain = [(a, b, 1) for a, b in zip("abcdefg", "bcdefgh")]
     others = [("a", "h", 8), ("b", "d", 2), ("z", "z", 1)]
@@ -89,11 +141,16 @@ def solved_page_rank(edges: list[tuple], damping: float) -> list[tuple]:
     return scores
 
 
-@pytest.mark.parametrize("edges_per_task", [2, 100])
-def test_page_rank_is_the_same_by_joins_and_in_tasks(spark, edges_per_task):
+@pytest.mark.parametrize("damping", [0.1, 0.85])
+def test_page_rank_converges_on_loops_dead_ends_and_a_star(spark, damping):
     edges = [("g", "a", "b", 3), ("g", "a", "a", 1), ("g", "b", "sink", 1), ("g", "b", "a", 2), ("h", "a", "b", 1)]
-    scores = page_rank(frame(spark, WEIGHTED_EDGES, edges), ["graph"], damping=0.1, edges_per_task=edges_per_task)
-    assert_same_rows(scores, solved_page_rank(edges, 0.1))
+    edges += [("star", "hub", f"end {n}", n + 1) for n in range(50)]
+    scores = page_rank(frame(spark, WEIGHTED_EDGES, edges), ["graph"], damping)
+    assert_same_rows(scores, solved_page_rank(edges, damping))
+
+
+def test_no_edges_have_no_ranks(spark):
+    assert page_rank(frame(spark, WEIGHTED_EDGES, []), ["graph"]).isEmpty()
 
 
 def test_airport_rank_has_converged(spark, sample_data):
