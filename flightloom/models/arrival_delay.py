@@ -5,11 +5,11 @@ from itertools import combinations_with_replacement
 
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.models.features import plausible_miles
+from flightloom.models.features import RouteModel, route_miles, with_miles
 from flightloom.workspace import materialize
 
 PREDICTORS = ("dep_delay", "taxi_out", "distance")
@@ -65,19 +65,20 @@ def _features() -> Column:
     return array_to_vector(F.array("dep_delay", "miles").cast("array<double>"))
 
 
-def train(flights: DataFrame) -> LinearRegressionModel:
+def train(flights: DataFrame) -> RouteModel:
     """A linear model of arrival delay on what a departure message tells: its delay and the distance."""
+    routes = route_miles(flights)
     cells = (
-        flights.dropna(subset=["dep_delay", "arr_delay"])
-        .groupBy("dep_delay", F.round(plausible_miles(), -1).alias("miles"))
+        with_miles(flights.dropna(subset=["dep_delay", "arr_delay"]), routes)
+        .groupBy("dep_delay", F.round(F.col("miles").cast("bigint"), -1).alias("miles"))
         .agg(F.count("*").alias("flights"), F.avg("arr_delay").alias("label"))
         .unionByName(flights.sparkSession.sql(PRIOR_FLIGHTS))
     )
     learner = LinearRegression(weightCol="flights", predictionCol="predicted_arr_delay", regParam=1e-6, solver="normal")
-    return learner.fit(materialize(cells).withColumn("features", _features()))
+    return RouteModel(learner.fit(materialize(cells).withColumn("features", _features())), routes)
 
 
-def predict(model: LinearRegressionModel, departures: DataFrame) -> DataFrame:
+def predict(model: RouteModel, departures: DataFrame) -> DataFrame:
     """Add ``predicted_arr_delay`` to a batch or stream of departures that have a ``dep_delay``."""
-    scored = model.transform(departures.withColumn("miles", plausible_miles()).withColumn("features", _features()))
+    scored = model.fitted.transform(with_miles(departures, model.routes).withColumn("features", _features()))
     return scored.select(*departures.columns, "predicted_arr_delay")

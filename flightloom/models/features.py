@@ -1,13 +1,22 @@
 """Model inputs that are known when a flight leaves the gate. None of them is ever null."""
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.ml import Model
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.functions.clocks import is_clock
+from flightloom.operators.histograms import cumulative, histogram, percentile
+from flightloom.operators.partitioning import broadcast_if_small
 
 UNKNOWN_HOUR = -1
+ROUTE = ["origin", "dest"]
+
+# Stands in only where neither a flight nor its route has a distance.
 TYPICAL_MILES = 700
-LONGEST_MILES = 5000
+# A distance within this share of its route's usual one is believed.
+ROUTE_TOLERANCE = 0.25
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -23,7 +32,33 @@ def departure_hour() -> Column:
     return F.coalesce(*hours, F.lit(UNKNOWN_HOUR))
 
 
-def plausible_miles() -> Column:
-    """The distance, with a typical one in place of those that are missing or cannot be right."""
-    distance = F.col("distance")
-    return F.when(distance.between(1, LONGEST_MILES), distance).otherwise(TYPICAL_MILES)
+def route_miles(flights: DataFrame) -> DataFrame:
+    """The median of the positive distances on each route, as ``usual_miles``, ready to join to flights."""
+    counts = histogram(flights.where(F.col("distance") > 0), ROUTE, F.col("distance"))
+    return broadcast_if_small(cumulative(counts, ROUTE).groupBy(*ROUTE).agg(percentile(50).alias("usual_miles")))
+
+
+def with_miles(flights: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add ``miles``: the flight's distance, however long, unless it is missing or at odds with its own route."""
+    distance, usual = F.when(F.col("distance") > 0, F.col("distance")), F.col("usual_miles")
+    believed = F.when(F.abs(distance - usual) <= ROUTE_TOLERANCE * usual, distance)
+    miles = F.coalesce(believed, usual, distance, F.lit(TYPICAL_MILES))
+    return flights.join(routes, ROUTE, "left").select(*flights.columns, miles.alias("miles"))
+
+
+@dataclass(frozen=True)
+class RouteModel:
+    """A fitted model together with the :func:`route_miles` of the flights that it learnt from."""
+
+    fitted: Model
+    routes: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write both parts, in place of any that an interrupted save has left."""
+        self.fitted.write().overwrite().save(f"{folder}/fitted")
+        self.routes.write.mode("overwrite").parquet(f"{folder}/routes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, kind: type) -> "RouteModel":
+        """Read a saved model whose fitted part is of the class ``kind``."""
+        return cls(kind.load(f"{folder}/fitted"), broadcast_if_small(spark.read.parquet(f"{folder}/routes")))

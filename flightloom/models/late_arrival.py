@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from flightloom.layout import LATE_MINUTES
 from flightloom.models.evaluation import Backtest, evaluate, split_by_date
-from flightloom.models.features import clamp, departure_hour, plausible_miles
+from flightloom.models.features import RouteModel, clamp, departure_hour, route_miles, with_miles
 from flightloom.workspace import materialize
 
-# Outside this range of departure delays the outcome is all but certain.
+# Beyond this range of departure delays the outcome is all but certain, so a flight outside it is learnt
+# and scored as if it were at the nearer end. That keeps a few day-long delays from flattening the curve.
 DECISIVE_DELAYS = (-30, 90)
 MILES_PER_BAND = 500
 
@@ -25,7 +26,7 @@ def _inputs() -> dict[str, Column]:
     return {
         "delay": clamp(F.coalesce("dep_delay", F.lit(0)), *DECISIVE_DELAYS),
         "hour": departure_hour(),
-        "distance_band": F.floor(plausible_miles() / MILES_PER_BAND),
+        "distance_band": F.floor(F.col("miles") / MILES_PER_BAND),
     }
 
 
@@ -40,23 +41,24 @@ def _is_late() -> Column:
     return F.col("arr_delay") >= LATE_MINUTES
 
 
-def train(flights: DataFrame) -> LogisticRegressionModel:
+def train(flights: DataFrame) -> RouteModel:
     """Fit to one weighted row per combination of inputs, so that the iterations don't reread the flights."""
-    inputs = _inputs()
+    inputs, routes = _inputs(), route_miles(flights)
     cells = (
-        flights.where(F.col("arr_delay").isNotNull())
+        with_miles(flights.where(F.col("arr_delay").isNotNull()), routes)
         .withColumns(inputs)
         .groupBy(*inputs, _is_late().cast("double").alias("label"))
         .count()
         .unionByName(flights.sparkSession.sql(PRIOR_FLIGHTS))
     )
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
-    return learner.fit(materialize(cells).withColumn("features", _features()))
+    return RouteModel(learner.fit(materialize(cells).withColumn("features", _features())), routes)
 
 
-def predict(model: LogisticRegressionModel, flights: DataFrame) -> DataFrame:
+def predict(model: RouteModel, flights: DataFrame) -> DataFrame:
     """Add ``p_late`` to flights."""
-    scored = model.transform(flights.withColumns(_inputs()).withColumn("features", _features()))
+    inputs = with_miles(flights, model.routes).withColumns(_inputs())
+    scored = model.fitted.transform(inputs.withColumn("features", _features()))
     return scored.select(*flights.columns, vector_to_array(F.col("probability"))[1].alias("p_late"))
 
 
@@ -67,7 +69,7 @@ def backtest(flights: DataFrame, test_from: datetime.date, model_folder: str) ->
     """
     earlier, later = split_by_date(flights.dropna(subset=["dep_delay", "arr_delay"]), test_from)
     train(earlier).save(model_folder)
-    scored = predict(LogisticRegressionModel.load(model_folder), later).select(
+    scored = predict(RouteModel.load(flights.sparkSession, model_folder, LogisticRegressionModel), later).select(
         "report_id", _is_late().alias("is_late"), "p_late", (F.col("dep_delay") >= LATE_MINUTES).alias("left_late")
     )
     return evaluate(scored, F.col("is_late").cast("double"), F.col("p_late"), F.col("left_late").cast("double"))

@@ -1,11 +1,13 @@
 """Values that are so far from what is normal on their route that they look like reporting errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.layout import FLIGHT_KEY
+from flightloom.models.features import route_miles, with_miles
 from flightloom.operators.histograms import cumulative, histogram, percentile
 from flightloom.operators.partitioning import broadcast_if_small
+from flightloom.workspace import materialize
 
 # The least spread assumed for each measure, in minutes or miles. Without it, any change would
 # stand out on a route whose flights happen to agree.
@@ -14,33 +16,57 @@ LEAST_SPREAD = {"air_time": 5, "taxi_out": 8, "taxi_in": 6, "distance": 2}
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
 
+# Each band of distances or air times is this much wider than the one before.
+BAND_RATIO = 1.25
+
 
 def route_outliers(flights: DataFrame, min_score: float = 6, min_flights: int = 8) -> DataFrame:
-    """One row per flight and measure whose ``value`` is impossible or far from the route's ``typical`` one.
+    """One row per flight and measure whose ``value`` is impossible or far from the ``typical`` one.
+
+    ``score`` is the distance from the median in robust standard deviations. Quartiles are used because
+    the errors themselves would distort a mean. A value of zero or less is ``impossible``. Others are
+    ``too_low`` or ``too_high`` from ``min_score`` on.
 
-    ``score`` is the distance from the route's median in robust standard deviations. Quartiles are
-    used because the errors themselves would distort a mean. A value of zero or less is
-    ``impossible`` on any route. Others are ``too_low`` or ``too_high`` from ``min_score`` on, given
-    ``min_flights`` values on the route.
+    Every value is scored. Its ``basis`` is its ``route`` if that has ``min_flights`` values. Failing that
+    it is ``similar`` flights: those at the same airport for a taxi time, of a like distance for an air
+    time, and of a like air time for a distance. The last resort is ``all`` flights.
     """
-    value = F.col("value")
-    group = ["origin", "dest", "measure"]
+    value, measure = F.col("value"), F.col("measure")
     identity = ["report_id", *FLIGHT_KEY, "dest"]
-    values = flights.unpivot(identity, list(LEAST_SPREAD), "measure", "value").where(value.isNotNull())
-    least_spread = F.map_from_arrays(F.lit(list(LEAST_SPREAD)), F.lit(list(LEAST_SPREAD.values())))[F.col("measure")]
-    norms = (
-        cumulative(histogram(values.where(value > 0), group, value), group)
-        .where(F.col("total") >= min_flights)
+    flights = materialize(flights.select(*identity, *LEAST_SPREAD))
+    pools = {
+        "air_time": _band("miles"),
+        "taxi_out": F.col("origin"),
+        "taxi_in": F.col("dest"),
+        "distance": _band("air_time"),
+    }
+    measures = [part for name, least in LEAST_SPREAD.items() for part in (F.lit(name), name, pools[name], F.lit(least))]
+    one_per_row = F.stack(F.lit(len(pools)), *measures).alias("measure", "value", "pool", "least_spread")
+    values = with_miles(flights, route_miles(flights)).select(*identity, one_per_row).where(value.isNotNull())
+    peers = {"route": F.concat_ws(",", F.length("origin"), "origin", "dest"), "similar": F.col("pool"), "all": F.lit("")}
+
+    group = ["measure", "least_spread", "basis", "peers"]
+    in_groups = F.explode(F.create_map(*(part for basis, key in peers.items() for part in (F.lit(basis), key))))
+    norms = broadcast_if_small(
+        cumulative(histogram(values.where(value > 0).select("*", in_groups.alias("basis", "peers")), group, value), group)
+        .where((F.col("total") >= min_flights) | (F.col("basis") == "all"))
         .groupBy(*group)
-        .agg(
-            percentile(50).alias("typical"),
-            F.greatest((percentile(75) - percentile(25)) / QUARTILE_RANGE, least_spread).alias("spread"),
-        )
+        .agg(percentile(50).alias("typical"), ((percentile(75) - percentile(25)) / QUARTILE_RANGE).alias("spread"))
+        .withColumn("spread", F.greatest("spread", "least_spread"))
     )
-    score = (value.cast("double") - F.col("typical")) / F.col("spread")
+    for basis, key in peers.items():
+        norm = F.struct("basis", "typical", "spread").alias(f"{basis}_norm")
+        of_basis = norms.where(F.col("basis") == basis).select(measure, "peers", norm)
+        values = values.withColumn("peers", key).join(of_basis, ["measure", "peers"], "left")
+
+    score = (value.cast("double") - F.col("norm.typical")) / F.col("norm.spread")
     finding = F.when(value <= 0, "impossible").when(score >= min_score, "too_high").when(score <= -min_score, "too_low")
     return (
-        values.join(broadcast_if_small(norms), group, "left")
-        .select(*identity, "measure", "value", "typical", score.alias("score"), finding.alias("finding"))
+        values.withColumn("norm", F.coalesce(*(f"{basis}_norm" for basis in peers)))
+        .select(*identity, measure, value, "norm.typical", score.alias("score"), finding.alias("finding"), "norm.basis")
         .where(F.col("finding").isNotNull())
     )
+
+
+def _band(name: str) -> Column:
+    return F.floor(F.log(BAND_RATIO, name)).cast("string")

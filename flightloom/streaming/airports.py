@@ -9,7 +9,7 @@ from flightloom.operators.events import by_event
 from flightloom.operators.latest import top_per_key
 from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.tables import PartitionedTable
-from flightloom.streaming.feed import FLIGHT_DAY, FLIGHT_STATE_KEY, UpsertingJob, with_flight_day
+from flightloom.streaming.feed import UpsertingJob, once
 from flightloom.workspace import materialize
 
 
@@ -31,7 +31,7 @@ class HourlyTraffic(UpsertingJob):
             by_event("dep_delay", "arr_delay").alias("delay"),
         )
         return (
-            self.once(messages, "hour_start")
+            once(messages)
             .groupBy(*self.key)
             .agg(
                 F.count_if(departed).alias("departures"),
@@ -54,7 +54,7 @@ class SlidingArrivalDelay(UpsertingJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         arrivals = feed.where((F.col("event") == ARRIVED) & F.col("arr_delay").isNotNull())
         return (
-            self.once(arrivals.select("message_id", "dest", "notify_time", "arr_delay"), "notify_time")
+            once(arrivals.select("message_id", "dest", "notify_time", "arr_delay"))
             .groupBy("dest", F.window("notify_time", "60 minutes", "5 minutes"))
             .agg(
                 F.count("*").alias("arrivals"),
@@ -85,7 +85,7 @@ class DelayEpisodes(UpsertingJob):
         late = feed.where((F.col("event") == DEPARTED) & (F.col("dep_delay") >= LATE_MINUTES))
         slot = floor_to(F.col("notify_time"), self.quiet_time).alias("slot")
         return (
-            self.once(late.select("message_id", "origin", slot, "notify_time", "dep_delay"), "slot")
+            once(late.select("message_id", "origin", slot, "notify_time", "dep_delay"))
             .groupBy(*self.key)
             .agg(
                 F.min("notify_time").alias("first_time"),
@@ -139,8 +139,8 @@ class WorstAirports(UpsertingJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         hour_start = floor_to(F.col("notify_time"), HOUR).alias("hour_start")
         return (
-            self.bounded(with_flight_day(feed).where(F.col("event") == DEPARTED), FLIGHT_DAY)
-            .groupBy(*FLIGHT_STATE_KEY)
+            feed.where(F.col("event") == DEPARTED)
+            .groupBy(*self.key)
             .agg(
                 F.max(F.struct("received_at", "message_id", hour_start, "dep_delay")).alias("latest"),
                 F.collect_set(utc_date(F.col("notify_time"))).alias("days"),

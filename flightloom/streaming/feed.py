@@ -1,27 +1,20 @@
-"""What the jobs on the live feed share: dropping redeliveries, bounding state, and two ways to write."""
+"""What the jobs on the live feed share: dropping redeliveries, and two ways to write.
+
+Messages may come twice, out of order and days late. None is ever too late, and the price is state that
+grows with the feed.
+"""
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightloom.functions.instants import utc_midnight
-from flightloom.layout import FLIGHT_KEY
 from flightloom.sinks.tables import PartitionedTable
 from flightloom.streaming.job import StreamJob
 
-FLIGHT_DAY = "flight_day"
-FLIGHT_STATE_KEY = (*FLIGHT_KEY, FLIGHT_DAY)
-
-
-def with_flight_day(feed: DataFrame) -> DataFrame:
-    """Add the flight's date as an instant, by which all state of one flight expires together."""
-    return feed.withColumn(FLIGHT_DAY, utc_midnight(F.col("fl_date")))
-
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep one copy of each message per Arrow batch.
@@ -34,29 +27,12 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.take(firsts)
 
 
-class FeedJob(StreamJob):
-    """A job on the event feed, whose messages may come twice, out of order and days late.
-
-    By default no message is too late, and the price is state that grows with the feed. A
-    ``horizon`` such as ``"7 days"`` bounds it: state that far behind the newest message is
-    forgotten, and messages that would need it may be dropped.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
-        super().__init__(spark, folder)
-        self.horizon = horizon
-
-    def bounded(self, messages: DataFrame, event_time: str) -> DataFrame:
-        """Apply the horizon, if any. State expires by it only if ``event_time`` is part of its key."""
-        return messages.withWatermark(event_time, self.horizon) if self.horizon else messages
-
-    def once(self, messages: DataFrame, event_time: str) -> DataFrame:
-        """:meth:`bounded` messages without redeliveries, across batches and restarts."""
-        thinned = messages.mapInArrow(_thin_out_copies, messages.schema)
-        return self.bounded(thinned, event_time).dropDuplicates(["message_id", event_time])
+def once(messages: DataFrame) -> DataFrame:
+    """The messages without redeliveries, across batches and restarts."""
+    return messages.mapInArrow(_thin_out_copies, messages.schema).dropDuplicates(["message_id"])
 
 
-class AppendingJob(FeedJob):
+class AppendingJob(StreamJob):
     """Appends final rows through Spark's file sink, whose log makes each appear exactly once."""
 
     schema: str
@@ -74,7 +50,7 @@ class AppendingJob(FeedJob):
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
 
 
-class UpsertingJob(FeedJob):
+class UpsertingJob(StreamJob):
     """Keeps an aggregation in state, and upserts the groups that each batch changes into a table.
 
     A group is stored with its full totals, so storing it again after a replay changes nothing.

@@ -1,11 +1,12 @@
 """Live state per flight."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.functions.instants import MINUTE, elapsed, shift
+from flightloom.functions.instants import DAY, MINUTE, elapsed, shift, whole_units
 from flightloom.layout import ARRIVED, DEPARTED, FLIGHT_KEY
-from flightloom.streaming.feed import FLIGHT_DAY, FLIGHT_STATE_KEY, UpsertingJob, with_flight_day
+from flightloom.sinks.tables import PartitionedTable
+from flightloom.streaming.feed import UpsertingJob, once
 from flightloom.workspace import materialize
 
 
@@ -21,10 +22,10 @@ class StatusBoard(UpsertingJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         status = F.col("status")
         details = ("received_at", "message_id", "dest", "status", "status_time", "dep_delay", "arr_delay")
-        messages = with_flight_day(feed).withColumnsRenamed({"event": "status", "notify_time": "status_time"})
+        messages = feed.withColumnsRenamed({"event": "status", "notify_time": "status_time"})
         return (
-            self.once(messages.where(status.isin(DEPARTED, ARRIVED)).select(*FLIGHT_STATE_KEY, *details), FLIGHT_DAY)
-            .groupBy(*FLIGHT_STATE_KEY)
+            once(messages.where(status.isin(DEPARTED, ARRIVED)).select(*self.key, *details))
+            .groupBy(*self.key)
             .agg(
                 F.max(F.struct((status == ARRIVED).alias("has_arrived"), *details)).alias("current"),
                 F.count("*").alias("message_count"),
@@ -39,48 +40,69 @@ class OverdueFlights(UpsertingJob):
     """Alerts on flights whose arrival was not heard of within their scheduled duration and a grace time.
 
     Time is the feed's own, the latest ``received_at`` so far, so replaying history gives the same
-    alerts. The table holds the flights that no timely arrival has cleared. They wait there until
-    they are due, then become alerts, and get their ``resolved_at`` when the arrival comes.
+    alerts. Flights that no timely arrival has cleared wait in a table of their own until they are due.
+    Then they become alerts, and get their ``resolved_at`` when the arrival comes. A batch opens only the
+    days of the flights that it has news of, and the days that it moves the clock over.
     """
 
     grace = 30 * MINUTE
     schema = """fl_date date, unique_carrier string, fl_num string, origin string, dest string,
-        due_at timestamp, resolved_at timestamp, is_alert boolean"""
+        due_at timestamp, resolved_at timestamp"""
     partition = "fl_date"
     key = FLIGHT_KEY
 
+    @property
+    def waiting(self) -> PartitionedTable:
+        """The flights that are not yet due, by the UTC day on which they will be, counted from 1970."""
+        return self.table("waiting", f"{self.schema}, due_day bigint", "due_day")
+
     def aggregate(self, feed: DataFrame) -> DataFrame:
         due_at = shift(F.col("notify_time"), elapsed(F.col("crs_dep_time"), F.col("crs_arr_time")) + self.grace)
+        is_departure = F.col("event") == DEPARTED
         departure = F.struct("received_at", "message_id", "dest", due_at.alias("due_at"))
         return (
-            self.bounded(with_flight_day(feed), FLIGHT_DAY)
-            .groupBy(*FLIGHT_STATE_KEY)
+            feed.groupBy(*self.key)
             .agg(
-                F.min(F.when(F.col("event") == DEPARTED, departure)).alias("first_departure"),
+                F.min(F.when(is_departure, departure)).alias("first_departure"),
                 F.min(F.when(F.col("event") == ARRIVED, F.col("received_at"))).alias("resolved_at"),
                 F.max("received_at").alias("heard_at"),
+                # An earlier departure message may still come, and move the flight to another day.
+                F.collect_set(F.when(is_departure, _day_of(due_at))).alias("due_days"),
             )
-            .select(*self.key, "first_departure.dest", "first_departure.due_at", "resolved_at", "heard_at")
+            .select(*self.key, "first_departure.dest", "first_departure.due_at", "resolved_at", "heard_at", "due_days")
         )
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
+        """Alerts are written before their flights stop waiting, so a replay finds whatever is left to do."""
         changed = materialize(changed)
+        before, now = self._advance_clock(changed, batch_id)
+        if now is None:
+            return
         due_at = F.col("due_at")
-        is_due = F.unix_micros(due_at) < self._advance_clock(changed, batch_id)
-        self.totals.recover()
-        newly_due = self.totals.read().where(~F.col("is_alert") & is_due).join(changed, list(self.key), "left_anti")
-        flights = changed.drop("heard_at").unionByName(newly_due.drop("is_alert"))
+        is_due = F.unix_micros(due_at) < now
+        self.waiting.recover()
+        passed = [day for day in self.waiting.partitions() if (before or now) // DAY <= int(day) <= now // DAY]
+        expired = self.waiting.read(passed).where(is_due).join(changed, list(self.key), "left_anti")
+        flights = changed.drop("heard_at", "due_days")
         uncleared = flights.where(F.coalesce(F.col("resolved_at") > due_at, due_at.isNotNull()))
-        self.totals.replace(flights.select(*self.key), uncleared.withColumn("is_alert", is_due))
-
-    def result(self) -> DataFrame:
-        return self.totals.read().where("is_alert").drop("is_alert")
+        self.totals.replace(
+            flights.select(*self.key).union(expired.select(*self.key)),
+            uncleared.where(is_due).unionByName(expired.drop("due_day")),
+        )
+        self.waiting.replace(
+            expired.select(*self.key, "due_day").union(changed.select(*self.key, F.explode("due_days"))),
+            uncleared.where(~is_due).withColumn("due_day", _day_of(due_at)),
+        )
 
-    def _advance_clock(self, changed: DataFrame, batch_id: int) -> int | None:
-        """Record and return the feed's time after this batch, in microseconds."""
+    def _advance_clock(self, changed: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """Record the feed's time after this batch. Return it before and after, in microseconds."""
         clock = self.table("clock", "heard_at timestamp, batch_id bigint", "batch_id")
-        earlier = [stored for stored in map(int, clock.partitions()) if stored < batch_id]
-        before = clock.read([str(max(earlier))] if earlier else [])
-        heard = changed.select("heard_at").unionByName(before.select("heard_at"))
+        previous = max((stored for stored in map(int, clock.partitions()) if stored < batch_id), default=None)
+        heard = changed.select("heard_at").union(clock.read([str(previous)]).select("heard_at"))
         clock.overwrite_partition(heard.agg(F.max("heard_at").alias("heard_at")), batch_id)
-        return clock.read([str(batch_id)]).select(F.unix_micros("heard_at")).first()[0]
+        readings = dict(clock.read([str(previous), str(batch_id)]).select("batch_id", F.unix_micros("heard_at")).collect())
+        return readings.get(previous), readings[batch_id]
+
+
+def _day_of(instant: Column) -> Column:
+    return whole_units(F.unix_micros(instant), DAY)

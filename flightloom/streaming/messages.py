@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from flightloom.filesystem import exists, touch
 from flightloom.functions.instants import DAY, HOUR, MINUTE, SECOND, elapsed, utc_date, whole_units
-from flightloom.layout import ARRIVED, DEPARTED
+from flightloom.layout import ARRIVED, DEPARTED, FLIGHT_KEY
 from flightloom.models import arrival_delay
+from flightloom.models.features import ROUTE, RouteModel
 from flightloom.sources.tables import EVENT_FEED
-from flightloom.streaming.feed import FLIGHT_DAY, FLIGHT_STATE_KEY, AppendingJob, with_flight_day
+from flightloom.streaming.feed import AppendingJob, once
 
 LATE_MESSAGE_SECONDS = HOUR // SECOND
 
@@ -22,32 +23,43 @@ class FeedArchive(AppendingJob):
 
     def rows(self, feed: DataFrame) -> DataFrame:
         lag = whole_units(elapsed(F.col("notify_time"), F.col("received_at")), SECOND)
-        return self.once(feed, "notify_time").withColumns(
+        return once(feed).withColumns(
             {"lag_seconds": lag, "is_late": lag > LATE_MESSAGE_SECONDS, "event_day": utc_date(F.col("notify_time"))}
         )
 
 
 class CompletedFlights(AppendingJob):
-    """Joins each departure to its flight's arrivals of the next 24 hours. Either may be received first."""
+    """Joins each departure to its flight's arrivals of the next 24 hours. Either may be received first.
 
+    A flight's pairs are formed in a grid of ``salts`` by ``salts`` cells, so that one with very many
+    messages is shared among tasks. A departure goes to one row of the grid, and an arrival to one column.
+    The number is part of the saved state, and must stay the same for the life of a job's folder.
+    """
+
+    salts = 3
     schema = """departed_id bigint, arrived_id bigint, unique_carrier string, fl_num string, origin string,
         departed_at timestamp, arrived_at timestamp, gate_minutes bigint, minutes_made_up double, fl_date date"""
     partition = "fl_date"
 
     def rows(self, feed: DataFrame) -> DataFrame:
-        def side(event: str, delay: str) -> DataFrame:
-            messages = with_flight_day(feed).where(F.col("event") == event)
-            distinct = self.once(messages.select("message_id", "notify_time", *FLIGHT_STATE_KEY, delay), FLIGHT_DAY)
-            return distinct.withColumnsRenamed({"message_id": f"{event}_id", "notify_time": f"{event}_at"})
-
+        def side(event: str, other_event: str, delay: str) -> DataFrame:
+            messages = feed.where(F.col("event") == event).select("message_id", "notify_time", *FLIGHT_KEY, delay)
+            return (
+                once(messages)
+                .withColumn(f"{event}_salt", F.pmod(F.hash("message_id"), F.lit(self.salts)))
+                .withColumn(f"{other_event}_salt", F.explode(F.lit(list(range(self.salts)))))
+                .withColumnsRenamed({"message_id": f"{event}_id", "notify_time": f"{event}_at"})
+            )
+
+        cell = ["departed_salt", "arrived_salt"]
         gate_to_gate = elapsed(F.col("departed_at"), F.col("arrived_at"))
         return (
-            side(DEPARTED, "dep_delay")
-            .join(side(ARRIVED, "arr_delay"), list(FLIGHT_STATE_KEY))
+            side(DEPARTED, ARRIVED, "dep_delay")
+            .join(side(ARRIVED, DEPARTED, "arr_delay"), [*FLIGHT_KEY, *cell])
             .where(gate_to_gate.between(0, DAY))
             .withColumn("gate_minutes", whole_units(gate_to_gate, MINUTE))
             .withColumn("minutes_made_up", F.col("dep_delay") - F.col("arr_delay"))
-            .drop("dep_delay", "arr_delay", FLIGHT_DAY)
+            .drop("dep_delay", "arr_delay", *cell)
         )
 
 
@@ -66,6 +78,6 @@ class ArrivalPredictions(AppendingJob):
 
     def rows(self, feed: DataFrame) -> DataFrame:
         departures = feed.where((F.col("event") == DEPARTED) & F.col("dep_delay").isNotNull())
-        inputs = departures.select("message_id", "notify_time", "fl_date", "dep_delay", "distance")
-        model = LinearRegressionModel.load(f"{self.folder}/model")
-        return arrival_delay.predict(model, self.once(inputs, "notify_time")).drop("notify_time", "distance")
+        inputs = departures.select("message_id", "fl_date", "dep_delay", "distance", *ROUTE)
+        model = RouteModel.load(self.spark, f"{self.folder}/model", LinearRegressionModel)
+        return arrival_delay.predict(model, once(inputs)).drop("distance", *ROUTE)

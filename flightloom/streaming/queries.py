@@ -10,8 +10,8 @@ from flightloom.layout import FLIGHT_KEY
 from flightloom.plans import inputs
 from flightloom.sources.tables import EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES
 from flightloom.streaming.airports import DelayEpisodes, HourlyTraffic, SlidingArrivalDelay, WorstAirports
-from flightloom.streaming.feed import FeedJob
 from flightloom.streaming.flights import OverdueFlights, StatusBoard
+from flightloom.streaming.job import StreamJob
 from flightloom.streaming.landing import IncrementalIngest, LinesToEvents
 from flightloom.streaming.messages import ArrivalPredictions, CompletedFlights, FeedArchive
 from flightloom.workspace import new_folder
@@ -80,5 +80,5 @@ def stream_predict_arrival_delay(spark: SparkSession, data_dir: str) -> DataFram
     return job.run(EVENT_FEED.stream(spark, data_dir)).drop("fl_date")
 
 
-def _run_on_feed(job: type[FeedJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _run_on_feed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(spark, new_folder(spark, job.__name__)).run(EVENT_FEED.stream(spark, data_dir))

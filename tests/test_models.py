@@ -11,6 +11,7 @@ from flightloom.layout import FLIGHT_KEY
 from flightloom.models import late_arrival, queries
 from flightloom.models.arrival_delay import carrier_regressions
 from flightloom.models.bootstrap import mean_delay_intervals
+from flightloom.models.features import route_miles, with_miles
 from flightloom.models.forecast import backtest_departures
 from flightloom.models.outliers import route_outliers
 from flightloom.models.regimes import POINT, airport_day_regimes
@@ -197,6 +198,28 @@ def test_planted_errors_are_flagged_and_ordinary_flights_are_not(spark):
     )
 
 
+def test_errors_on_a_route_of_three_flights_are_judged_by_similar_flights(spark):
+    def flight(report_id, origin="EAS", dest="WES", **changes):
+        usual = {"air_time": 100 + report_id % 15, "taxi_out": 12, "taxi_in": 5, "distance": 800}
+        return {"report_id": report_id, "origin": origin, "dest": dest, **usual, **changes}
+
+    thin = [flight(100, dest="FEW"), flight(101, dest="FEW", air_time=1000), flight(102, dest="FEW", distance=8000)]
+    flights = [*map(flight, range(40)), *thin, flight(103, "NEW", "NEW", taxi_out=400)]
+    assert_same_rows(
+        route_outliers(frame(spark, ONTIME_REPORTS, flights)).select("report_id", "measure", "basis"),
+        [(101, "air_time", "similar"), (102, "distance", "similar"), (103, "taxi_out", "all")],
+    )
+
+
+def test_a_distance_is_judged_against_its_own_route_however_long_that_is(spark):
+    def flights(*routes):
+        return frame(spark, "origin string, dest string, distance int", [("EAS", *route) for route in routes])
+
+    routes = route_miles(flights(("FAR", 5100), ("FAR", 5100), ("FAR", 51_000), ("HOP", 510)))
+    miles = {("FAR", 5110): 5110, ("FAR", None): 5100, ("HOP", 5100): 510, ("NEW", 9000): 9000, ("NEW", 0): 700}
+    assert_same_rows(with_miles(flights(*miles), routes).drop("origin"), [(*key, miles[key]) for key in miles])
+
+
 def test_few_sample_flights_are_unusual_and_zero_distances_are_among_them(spark, sample_data, flights):
     flagged = set(as_pandas(queries.unusual_flights(spark, sample_data)).report_id)
     assert set(flights.index[flights.distance == 0]) < flagged

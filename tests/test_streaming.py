@@ -1,18 +1,22 @@
 """Streaming jobs give the batch answer when their input is shuffled, split, resumed and replayed."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flightloom.sources.files import stream_archives
-from flightloom.sources.tables import EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
+from flightloom.sources.tables import BATCH_BYTES_SETTING, EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
 from flightloom.sql_forms import duckdb_sql
+from flightloom.streaming import queries
 from flightloom.streaming.airports import DelayEpisodes, HourlyTraffic, SlidingArrivalDelay, WorstAirports
 from flightloom.streaming.flights import OverdueFlights, StatusBoard
 from flightloom.streaming.landing import IncrementalIngest, LinesToEvents
 from flightloom.streaming.messages import ArrivalPredictions, CompletedFlights, FeedArchive
-from tests.builders import arrow_table, download, flight_line, frame, stored_rows, utc, write_inbox, write_tables
+from tests.builders import arrow_table, download, flight_line, frame, stored_rows, unreadable, utc, write_inbox
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 FEED_JOBS = {
@@ -90,27 +94,42 @@ def test_a_correction_withdraws_a_departure_from_its_old_day(spark, tmp_path):
     assert rows_of(ranking.drop("day")) == [(utc("2016-04-05 00:00"), 1, "EAS", 1, 40.0)]
 
 
-def test_a_horizon_drops_redeliveries_and_messages_from_before_it(spark, tmp_path):
-    feed = Deliveries(spark, tmp_path, EVENT_FEED, FeedArchive, "1 day")
+def test_an_overdue_batch_opens_neither_old_alerts_nor_flights_due_on_later_days(spark, tmp_path):
+    def departure(number, day, scheduled_arrival):
+        schedule = {"crs_dep_time": utc(f"{day} 10:00"), "crs_arr_time": utc(scheduled_arrival)}
+        return message(number, "departed", f"{day} 10:00", fl_num=str(number), fl_date=utc(day).date(), **schedule)
+
+    feed = Deliveries(spark, tmp_path, EVENT_FEED, OverdueFlights)
+    due = {"2016-04-01": "2016-04-01 11:00", "2016-04-03": "2016-04-20 11:00", "2016-04-04": "2016-04-04 11:00"}
+    feed.deliver([departure(number, *flight) for number, flight in enumerate(due.items())])
+    with unreadable(tmp_path / "job/table/fl_date=2016-04-01", max(tmp_path.glob("job/waiting/due_day=*"))):
+        feed.deliver([departure(3, "2016-04-06", "2016-04-06 11:00")])
+    assert_same_rows(feed.new_job().result().select("fl_num"), [("0",), ("2",)])
+
+
+def test_a_message_of_any_age_is_stored_once(spark, tmp_path):
+    feed = Deliveries(spark, tmp_path, EVENT_FEED, FeedArchive)
     recent = message(1, "departed", "2016-04-08 12:00")
     feed.deliver([recent, recent])
-    late, too_late = message(2, "arrived", "2016-04-08 11:00"), message(3, "arrived", "2016-04-04 12:00")
-    stored = feed.deliver([recent, late, too_late])
-    assert_same_rows(stored.select("message_id"), [(1,), (2,)])
+    assert_same_rows(feed.deliver([recent, message(2, "arrived", "2001-01-01")]).select("message_id"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize("job_type", FEED_JOBS.values())
-def test_a_horizon_leaves_only_recent_state(spark, tmp_path, job_type):
-    def flight(day):
-        details = {"fl_date": utc(f"2016-04-{day}").date(), "dep_delay": 20.0, "arr_delay": 20.0}
-        events = {day: "departed", day + 100: "arrived"}
-        return [message(number, event, f"2016-04-{day} 12:00", **details) for number, event in events.items()]
+def test_a_backlog_is_worked_off_in_several_batches_with_the_same_result(spark, tmp_path, awkward_data):
+    session = spark.newSession()
+    EVENT_FEED.read(spark, awkward_data).repartition(3).write.parquet(EVENT_FEED.path(str(tmp_path)))
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    hourly = queries.stream_hourly_traffic(session, str(tmp_path))
+    assert_matches_sql(hourly, "stream_hourly_traffic", awkward_data)
+    job_folder = Path(urlparse(hourly.inputFiles()[0]).path).parents[2]
+    assert len(list(job_folder.glob("checkpoint/commits/[0-9]*"))) == 3
 
-    data_dir = write_tables(tmp_path, event_feed=[row for day in range(10, 30) for row in flight(day)])
-    query = job_type(spark, f"{tmp_path}/job", horizon="1 hour").start(EVENT_FEED.stream(spark, data_dir))
-    query.awaitTermination()
-    first, *_, last = (sum(state.numRowsTotal for state in batch.stateOperators) for batch in query.recentProgress)
-    assert last == first / 20 > 0
+
+def test_a_flight_with_thousands_of_messages_is_paired_in_several_tasks(spark, tmp_path):
+    departures = [message(number, "departed", "2016-04-04 10:00") for number in range(2000)]
+    arrivals = [message(-number, "arrived", "2016-04-04 12:00") for number in range(1, 31)]
+    pairs = Deliveries(spark, tmp_path, EVENT_FEED, CompletedFlights).deliver(departures + arrivals)
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == pairs.distinct().count() == 60_000 and len(per_task) > 2
 
 
 def test_predictions_resume_with_the_saved_model(spark, tmp_path):
@@ -161,3 +180,11 @@ def test_a_restart_reads_only_the_new_zip_files(spark, tmp_path):
         landed = job.run(stream_archives(spark, inbox))
     assert_same_rows(landed.select("ym"), [("201501",), ("201502",)])
     assert_same_rows(job.statuses.read().select("batch_id", "stem"), [(0, "201501"), (1, "201502")])
+
+
+def test_a_zero_byte_download_is_reported_once(spark, tmp_path):
+    for name, content in (("201501.zip", b""), ("201502.ZIP", download(flight_line()))):
+        inbox = write_inbox(tmp_path / "inbox", {name: content})
+        job = IncrementalIngest(spark, str(tmp_path / "job"), inbox)
+        job.run(stream_archives(spark, inbox))
+    assert_same_rows(job.statuses.read().select("stem", "status"), [("201501", "unreadable"), ("201502", "landed")])
