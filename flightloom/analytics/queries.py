@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.analytics import network, operations, punctuality, sketches, traffic
+from flightloom.analytics import network, operations, punctuality, restatements, sketches, traffic
 from flightloom.operators.latest import latest_arrivals
 from flightloom.plans.inputs import current_events, current_flights
 from flightloom.sinks.tables import write_new_table
@@ -15,6 +15,11 @@ def punctuality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.carrier_summary(current_flights(spark, data_dir))
 
 
+def punctuality_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly on-time figures as they stood at every scheduled run."""
+    return restatements.figures_as_published(ONTIME_REPORTS.read(spark, data_dir))
+
+
 def airport_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of departure delays at each airport."""
     return punctuality.departure_delay_distribution(current_flights(spark, data_dir))

@@ -1,14 +1,58 @@
-"""Audits of what reports say about airports against the airport file."""
+"""Audits of the airport file, and of what reports say about airports against it."""
+
+import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightloom.functions.geo import great_circle_miles
+from flightloom.functions.text import is_flight_row
+from flightloom.functions.zones import standard_offset
 from flightloom.layout import AIRPORT_VERSION_FIELDS
+from flightloom.operators.flights import with_fields
 from flightloom.operators.partitioning import broadcast_if_small
+from flightloom.operators.polygons import label_points
 
 DISTANCE_TOLERANCE_MILES = 10
 
+# The year whose zone rules the file's fixed offsets are held against.
+OFFSET_YEAR = 2015
+
+
+def faulty_versions(versions: DataFrame, zone_vertices: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per airport version and ``finding``, with the landed ``flight_rows`` that name the version.
+
+    Its place may lack ``coordinates``, lie in ``no_zone``, or have an ``offset`` that is not its zone's
+    standard one. Its period may have impossible ``dates``, or an ``overlap`` with or a ``gap`` after the
+    airport's earlier versions.
+    """
+    period = ("start_date", "thru_date")
+    points = versions.select("airport_seq_id", "airport_id", "utc_variation", *period, "latitude", "longitude")
+    zoned = label_points(points.withColumnsRenamed({"latitude": "lat", "longitude": "lon"}), zone_vertices, "tz")
+    of_place = (
+        F.when(F.col("lat").isNull() | F.col("lon").isNull(), "coordinates")
+        .when(F.col("tz").isNull(), "no_zone")
+        .when(~F.col("utc_variation").eqNullSafe(standard_offset(F.col("tz"), OFFSET_YEAR)), "offset")
+    )
+    last_day = F.coalesce("thru_date", F.lit(datetime.date.max))
+    is_dated = (F.col("start_date") <= last_day).eqNullSafe(True)
+    in_order = Window.partitionBy("airport_id").orderBy("start_date", "airport_seq_id")
+    counted_end = F.when(is_dated & F.col("airport_id").isNotNull(), last_day)
+    days_after = F.datediff("start_date", F.max(counted_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    of_period = F.when(~is_dated, "dates").when(days_after <= 0, "overlap").when(days_after >= 2, "gap")
+    findings = zoned.withColumn("findings", F.array_compact(F.array(of_place, of_period))).select(
+        "airport_seq_id", F.explode("findings").alias("finding"), "airport_id"
+    )
+    named = (
+        with_fields(lines.where(is_flight_row(F.col("line_text"))), AIRPORT_VERSION_FIELDS)
+        .select(F.explode(F.array_distinct(F.array(*AIRPORT_VERSION_FIELDS))).alias("named_id"))
+        .groupBy("named_id")
+        .count()
+    )
+    return findings.join(named, F.col("airport_seq_id").cast("string") == F.col("named_id"), "left").select(
+        *findings.columns, F.coalesce("count", F.lit(0)).alias("flight_rows")
+    )
+
 
 def misnamed_versions(reports: DataFrame, versions: DataFrame) -> DataFrame:
     """Count the flight ends that name another airport version than the one valid on their date.

@@ -2,12 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.audits import airports, feed, landing, times
+from flightloom.audits import airports, feed, ingest, landing, times
 from flightloom.operators.airports import airport_versions
 from flightloom.operators.flights import corrected_flights, usable_flights
 from flightloom.operators.partitioning import spread
 from flightloom.plans import inputs
-from flightloom.sources.tables import AIRPORT_LINES, EVENT_FEED, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS
+from flightloom.plans.pieces import piece_table
+from flightloom.sources.tables import (
+    AIRPORT_LINES,
+    EVENT_FEED,
+    FLIGHT_ARCHIVES,
+    FLIGHT_LINES,
+    ONTIME_REPORTS,
+    ZONE_VERTICES,
+)
+from flightloom.workspace import new_folder
+
+
+def explain_refused_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header found in every download or landed file of an unexpected format, and how it differs."""
+    archives, lines = FLIGHT_ARCHIVES.read(spark, data_dir), FLIGHT_LINES.read(spark, data_dir)
+    return ingest.refused_headers(archives, inputs.raw_files(spark, data_dir), lines)
+
+
+def quick_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece, the flight rows that the quick ingest lets through or loses against the validated one."""
+    return ingest.compare_ingests(FLIGHT_ARCHIVES.read(spark, data_dir), piece_table(spark, new_folder(spark, "pieces")))
 
 
 def dedupe_landed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +70,12 @@ def zone_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.zone_errors(ONTIME_REPORTS.read(spark, data_dir), inputs.airports(spark, data_dir))
 
 
+def airport_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty versions in the airport file, each weighed by the landed flights that name it."""
+    versions, lines = airport_versions(AIRPORT_LINES.read(spark, data_dir)), FLIGHT_LINES.read(spark, data_dir)
+    return airports.faulty_versions(versions, ZONE_VERTICES.read(spark, data_dir), lines)
+
+
 def airport_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that name another airport version than the one valid on their date."""
     versions = airport_versions(AIRPORT_LINES.read(spark, data_dir))

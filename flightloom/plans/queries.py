@@ -17,6 +17,7 @@ from flightloom.operators.inventory import month_inventory
 from flightloom.operators.partitioning import spread
 from flightloom.operators.validation import validate_files
 from flightloom.plans import inputs
+from flightloom.plans.archive_recovery import recover_archives
 from flightloom.plans.event_generation import (
     EventOutputs,
     generate_events,
@@ -33,7 +34,14 @@ from flightloom.plans.pieces import as_pieces, land_unchecked, piece_table, rela
 from flightloom.sinks.landing import LandingZone
 from flightloom.sinks.tables import PartitionedTable, write_new_table
 from flightloom.sinks.text import EVENTS_FOLDER, FLIGHTS_FOLDER
-from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LINES, ONTIME_REPORTS, ZONE_VERTICES
+from flightloom.sources.tables import (
+    AIRPORT_LINES,
+    FLIGHT_ARCHIVES,
+    FLIGHT_LINES,
+    LANDED_FILES,
+    ONTIME_REPORTS,
+    ZONE_VERTICES,
+)
 from flightloom.workspace import materialize, new_folder, new_name
 
 log = logging.getLogger(__name__)
@@ -66,13 +74,13 @@ def ingest_month(spark: SparkSession, data_dir: str, year: int = 2016, month: in
 
 def ingest_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the month after the latest listed one, and return the status of its archives."""
-    landing, listing = new_folder(spark, "landing"), inputs.raw_files(spark, data_dir)
+    landing, listing = new_folder(spark, "landing"), LANDED_FILES.path(data_dir)
     return ingest(spark, FLIGHT_ARCHIVES.path(data_dir), landing, landed_elsewhere=listing).select(*STATUS_COLUMNS)
 
 
 def ingest_until_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the months after the latest listed one until no more is available, one row per month tried."""
-    landing, listing = new_folder(spark, "landing"), inputs.raw_files(spark, data_dir)
+    landing, listing = new_folder(spark, "landing"), LANDED_FILES.path(data_dir)
     return catch_up(spark, FLIGHT_ARCHIVES.path(data_dir), landing, landed_elsewhere=listing)
 
 
@@ -88,6 +96,13 @@ def ingest_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_unchecked(FLIGHT_ARCHIVES.read(spark, data_dir), piece_table(spark, new_folder(spark, "pieces")))
 
 
+def recover_refused_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the flights of downloads that were refused only for their form, and return them as read back."""
+    staged = recover_archives(spark, FLIGHT_ARCHIVES.path(data_dir), new_folder(spark, "recovered"))
+    current = staged.current.withColumn("superseded", F.lit(False))
+    return current.union(staged.superseded.withColumn("superseded", F.lit(True)))
+
+
 def landed_month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months are landed, which are missing in between and which one comes next."""
     return month_inventory(inputs.raw_files(spark, data_dir))
