@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.catalog import all_queries
+from flightloom.operators.inventory import RAW_PREFIX
 from flightloom.operators.validation import validate_files
+from flightloom.plans.airport_corrections import CorrectableEvents
+from flightloom.plans.archive_recovery import COLUMN_ALIASES, recover_archives
 from flightloom.plans.event_generation import load_airport_lookup, write_events
 from flightloom.plans.event_refresh import RefreshableEvents
 from flightloom.plans.ingest import FIRST_MONTH, backfill, catch_up, ingest
-from flightloom.plans.pieces import as_lines, piece_table
+from flightloom.plans.pieces import as_lines, land_unchecked, piece_table
+from flightloom.plans.zone_boundaries import load_boundaries
 from flightloom.session import build_session
 from flightloom.sources.files import list_files, read_archives, read_flight_lines, stream_archives
 from flightloom.streaming.landing import IncrementalIngest
@@ -33,19 +37,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _tally(ingest(spark, args.inbox, args.landing, args.year, args.month, **_monthly_options(spark, args)))
+    return _tally(ingest(spark, args.inbox, args.landing, args.year, args.month, **_monthly_options(args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return catch_up(spark, args.inbox, args.landing, **_monthly_options(spark, args))
+    return catch_up(spark, args.inbox, args.landing, **_monthly_options(args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _tally(backfill(spark, args.inbox, args.landing, status_folder=args.status, strict=args.strict))
 
 
+def _quick_ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = land_unchecked(read_archives(spark, args.inbox), piece_table(spark, args.landing))
+    return lines.groupBy("ym").agg(F.count("*").alias("lines")).orderBy("ym")
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    report = recover_archives(spark, args.inbox, args.staging, {**COLUMN_ALIASES, **dict(args.alias)}).report
+    return report.groupBy("outcome").agg(F.count("*").alias("archives"), F.sum("rows_recovered").alias("rows"))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = IncrementalIngest(spark, args.folder)
+    job = IncrementalIngest(spark, args.folder, args.inbox)
     job.start(stream_archives(spark, args.inbox), args.every).awaitTermination()
     return _tally(job.statuses.read())
 
@@ -55,21 +69,35 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return files.groupBy("status").agg(F.count("*").alias("files"), F.min("file_path").alias("example"))
 
 
+def _zones(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    _, problems = load_boundaries(spark, args.geojson, args.output, args.property)
+    return problems
+
+
 def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = as_lines(piece_table(spark, args.pieces).read()) if args.pieces else read_flight_lines(spark, args.flights)
-    airports = load_airport_lookup(spark, args.airports, args.zones)
+    airports = _airports(spark, args)
+    if args.pieces:
+        lines = as_lines(piece_table(spark, args.pieces).read())
+    else:
+        lines = read_flight_lines(spark, args.flights, numbered=args.line_numbers)
     written = write_events(lines, airports, args.output, args.table, strict=args.strict, clock_rule=args.clock_rule)
     return written.rejected.groupBy("reason").count().withColumnRenamed("count", "rejected_lines")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    airports = load_airport_lookup(spark, args.airports, args.zones)
-    events = RefreshableEvents(piece_table(spark, args.pieces), airports, args.events)
+    events = RefreshableEvents(piece_table(spark, args.pieces), _airports(spark, args), args.events)
     if args.rebuild:
         events.rebuild()
     return _tally(events.refresh(read_archives(spark, args.inbox)))
 
 
+def _correct_airports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = CorrectableEvents(spark, args.folder)
+    bring_up_to_date = table.correct if table.revisions.partitions() else table.build
+    bring_up_to_date(read_flight_lines(spark, args.flights, numbered=True), _airports(spark, args))
+    return table.changes.read().groupBy("revision", "change_kind").count().orderBy("revision", "change_kind")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = all_queries()[args.name](spark, args.data)
     if not args.output:
@@ -78,9 +106,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
-def _monthly_options(spark: SparkSession, args: argparse.Namespace) -> dict:
-    listing = list_files(spark, args.landed_elsewhere) if args.landed_elsewhere else None
-    return dict(landed_elsewhere=listing, first_month=args.first_month, status_folder=args.status, strict=args.strict)
+def _airports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_airport_lookup(spark, args.airports, args.zones or args.zone_list, zone_list=bool(args.zone_list))
+
+
+def _monthly_options(args: argparse.Namespace) -> dict:
+    shared = {name: getattr(args, name) for name in ("landed_elsewhere", "prefix", "first_month", "strict")}
+    return {**shared, "status_folder": args.status}
 
 
 def _tally(statuses: DataFrame) -> DataFrame:
@@ -118,9 +150,20 @@ def _add_landing_jobs(add_job: AddJob) -> None:
     for command in (one_month, until_current):
         command.add_argument("--first-month", default=FIRST_MONTH, help="the yyyyMM to start an empty zone with")
         command.add_argument("--landed-elsewhere", help="a folder or listing of files that count as landed")
+        command.add_argument("--prefix", default=RAW_PREFIX, help="where flight files lie within a listing table")
     one_month.add_argument("--year")
     one_month.add_argument("--month")
 
+    quick = add_job("quick-ingest", _quick_ingest, "land whole months without validation")
+    recover = add_job("recover", _recover, "stage the flights of downloads that were refused only for their form")
+    for command in (quick, recover):
+        command.add_argument("--inbox", required=True, help="a folder of ZIP files, or an archive table")
+    quick.add_argument("--landing", required=True, help="the folder of the piece table to land in")
+    recover.add_argument("--staging", required=True, help="where the recovered lines and the report are replaced")
+    recover.add_argument(
+        "--alias", nargs=2, action="append", default=[], metavar=("FOUND", "MEANS"), help="another name of a column"
+    )
+
     watch = add_job("watch", _watch, "land archives piece by piece as they arrive")
     watch.add_argument("--inbox", required=True, help="a folder of ZIP files")
     watch.add_argument("--folder", required=True, help="where the pieces, statuses and checkpoint are kept")
@@ -133,9 +176,12 @@ def _add_landing_jobs(add_job: AddJob) -> None:
 def _add_event_jobs(add_job: AddJob) -> None:
     events = add_job("events", _events, "turn landed flights into corrected flights and events")
     refresh = add_job("refresh", _refresh, "land new and revised pieces, and swap in only their events")
-    for command in (events, refresh):
+    correct = add_job("correct-airports", _correct_airports, "build events once, then redo those of changed airports")
+    for command in (events, refresh, correct):
         command.add_argument("--airports", required=True, help="the airport CSV, plain or gzip")
-        command.add_argument("--zones", required=True, help="the Parquet table of time zone boundaries")
+        zones = command.add_mutually_exclusive_group(required=True)
+        zones.add_argument("--zones", help="the Parquet table of time zone boundaries")
+        zones.add_argument("--zone-list", help="a CSV file or Parquet table of airport_id and tz")
 
     flights = events.add_mutually_exclusive_group(required=True)
     flights.add_argument("--flights", help="a flight file, a folder or a pattern")
@@ -143,9 +189,18 @@ def _add_event_jobs(add_job: AddJob) -> None:
     events.add_argument("--output", required=True, help="the folder under which the outputs are replaced")
     events.add_argument("--table", help="write events to this table and not as text")
     events.add_argument("--strict", action="store_true", help="fail on a bad date, clock or airport")
+    events.add_argument("--line-numbers", action="store_true", help="number the rejected lines of text files")
     events.add_argument("--clock-rule", choices=["midnight", "wall"], default="midnight")
 
     refresh.add_argument("--inbox", required=True, help="the archives to apply")
     refresh.add_argument("--pieces", required=True, help="the folder of the piece table")
     refresh.add_argument("--events", required=True, help="the folder of its event table")
     refresh.add_argument("--rebuild", action="store_true", help="first write the events of all landed pieces")
+
+    correct.add_argument("--flights", required=True, help="the flight files that the events are made from")
+    correct.add_argument("--folder", required=True, help="where the events, quarantine and change log are kept")
+
+    boundaries = add_job("zones", _zones, "turn GeoJSON time zones into a table of boundaries")
+    boundaries.add_argument("--geojson", required=True, help="a GeoJSON file, a folder or a pattern")
+    boundaries.add_argument("--property", default="tzid", help="the property that names a feature's zone")
+    boundaries.add_argument("--output", required=True, help="the folder that gets zone_vertices.parquet")

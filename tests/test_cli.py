@@ -1,7 +1,8 @@
 """The command line, from an inbox to events."""
 
 from flightloom.cli import main
-from flightloom.sources.tables import AIRPORT_LINES, ZONE_VERTICES
+from flightloom.layout import HEADER
+from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, LANDED_FILES, ZONE_VERTICES
 from tests.builders import download, flight_line, write_inbox
 from tests.compare import assert_same_rows
 
@@ -16,6 +17,27 @@ def test_the_next_month_is_landed_and_turned_into_events(spark, tmp_path, airpor
     assert spark.read.text(f"{tmp_path}/out/all_events").count() == 2
 
 
+def test_only_flight_files_in_the_listing_of_a_store_decide_the_next_month(spark, tmp_path, sample_data):
+    inbox, listing = FLIGHT_ARCHIVES.path(sample_data), LANDED_FILES.path(sample_data)
+    main(["ingest", "--inbox", inbox, "--landing", str(tmp_path), "--landed-elsewhere", listing])
+    assert [path.name for path in tmp_path.glob("ym=*")] == ["ym=201601"]
+
+
+def test_a_renamed_column_passes_the_quick_ingest_and_is_recovered_by_its_alias(spark, tmp_path):
+    inbox = write_inbox(tmp_path / "inbox", {"201501.zip": download(flight_line(), header=HEADER + "_MILES")})
+    main(["quick-ingest", "--inbox", inbox, "--landing", f"{tmp_path}/quick"])
+    assert spark.read.parquet(f"{tmp_path}/quick").count() == 2
+    main(["recover", "--inbox", inbox, "--staging", f"{tmp_path}/staged", "--alias", "DISTANCE_MILES", "DISTANCE"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/staged/current").select("line_text"), [(flight_line(),)])
+
+
+def test_landed_files_are_validated_with_the_zero_byte_ones(spark, tmp_path, capsys):
+    folder = write_inbox(tmp_path, {"a b/201501.csv": f"{HEADER}\n{flight_line()}".encode(), "201502.csv": b""})
+    main(["validate", "--flights", folder])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|ok|1|" in shown and "|unexpected_format|1|" in shown
+
+
 def test_refreshed_events_equal_those_generated_from_the_pieces(spark, tmp_path, airport_data):
     inbox = write_inbox(tmp_path / "inbox", {"201501-a.zip": download(flight_line())})
     airports = ["--airports", AIRPORT_LINES.path(airport_data), "--zones", ZONE_VERTICES.path(airport_data)]
