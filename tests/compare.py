@@ -60,7 +60,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns and rows of the query's SQL form."""
+    """The result has the columns and rows of the query's SQL form. Two empty results would prove nothing."""
     expected = run_sql(duckdb_sql(name), data_dir)
+    assert expected.num_rows, f"these tables give {name} no rows"
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
