@@ -9,7 +9,6 @@ sequence is found by arithmetic, although the stream format has no footer.
 import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightloom.filesystem import child_names, qualified
+from flightloom.filesystem import arrow_location, child_names, qualified
 from flightloom.llm.ragged import ID_TYPE, Ragged
 from flightloom.llm.tokenizing import ship_tokenizer
 from flightloom.operators.partitioning import broadcast_if_small
@@ -92,7 +91,7 @@ class SequenceFile:
     """Random access to the sequences of one file. A local file is memory-mapped and never copied."""
 
     def __init__(self, path: str):
-        file_system, inner_path = _locate(path)
+        file_system, inner_path = arrow_location(path)
         is_local = isinstance(file_system, pyarrow.fs.LocalFileSystem)
         self._source = pa.memory_map(inner_path) if is_local else file_system.open_input_file(inner_path)
         self.schema = pa.ipc.read_schema(pa.ipc.read_message(self._source))
@@ -135,19 +134,13 @@ class SequenceFile:
         return pa.ipc.read_record_batch(pa.ipc.read_message(self._source), self.schema)
 
 
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if ":/" not in path:
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
-
-
 def _write_file(
     documents: Iterable[tuple[pa.Array, Ragged]], folder: str, blank_batch: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's file and yield its index. The file gets its name last, so a retry leaves no half of one."""
     task = TaskContext.get()
     name = f"part-{task.partitionId():07d}.arrows"
-    file_system, folder = _locate(folder)
+    file_system, folder = arrow_location(folder)
     file_system.create_dir(folder)
     draft = f"{folder}/.{name}.{task.taskAttemptId()}"
     waiting, written = np.empty(0, ID_TYPE), 0
