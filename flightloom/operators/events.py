@@ -74,8 +74,8 @@ def typed_events(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     airports = {}
     for end in ENDS:
-        airports[f"{end}_airport_lat"] = F.col(f"{end}_airport_lat").cast("double")
-        airports[f"{end}_airport_lon"] = F.col(f"{end}_airport_lon").cast("double")
+        airports[f"{end}_airport_lat"] = F.col(f"{end}_airport_lat").try_cast("double")
+        airports[f"{end}_airport_lon"] = F.col(f"{end}_airport_lon").try_cast("double")
         airports[f"{end}_airport_tzoffset"] = elapsed(F.col(f"{end}_midnight"), utc_midnight(F.col("fl_date"))) / SECOND
     typed = with_types(_with_instants(_with_event_lines(flights))).withColumns(airports)
     return _expand_with_lines(typed).select(*keep, *FLIGHT_FIELDS, *airports, "event", "notify_time", "event_data")

@@ -73,7 +73,7 @@ class ArrivalPredictions(AppendingJob):
         """Learn from past ``flights`` and save the model, unless an earlier run has."""
         marker = f"{self.folder}/model/_SUCCESS"
         if not exists(self.spark, marker):
-            arrival_delay.train(flights).write().overwrite().save(f"{self.folder}/model")
+            arrival_delay.train(flights).save(f"{self.folder}/model")
             touch(self.spark, marker)
 
     def rows(self, feed: DataFrame) -> DataFrame:
