@@ -2,7 +2,7 @@
 
 from itertools import product
 
-UNDER = r"(?:licensed|released|distributed|available|provided|published) under (?:the terms of )?(?:the |an? )?"
+UNDER = r"(?:licensed|released|distributed|available|published|modify it) under (?:the terms of )?(?:the |an? )?"
 TAGGED = rf"(?:{UNDER}|spdx license identifier )"
 VERSION = r"(?:version |v ?)?"
 

@@ -3,7 +3,6 @@
 import random
 import re
 from functools import cache
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -11,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-import flightloom.llm
 from flightloom.llm.queries import TOKENIZER
 from flightloom.llm.tables import DOCUMENTS, tokenizer_file
+from flightloom.sql_forms import duckdb_sql
 from tests.builders import frame
 
 SYLLABLES = "ba ke li mo nu pra sté tö vi za der lon".split()
@@ -97,4 +96,4 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
     """What one of the subpackage's DuckDB statements gives on a folder's documents."""
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS SELECT * FROM '{DOCUMENTS.path(data_dir)}'")
-        return connection.sql((Path(flightloom.llm.__file__).parent / f"sql/{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(duckdb_sql(name)).to_arrow_table()
