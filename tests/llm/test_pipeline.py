@@ -26,8 +26,8 @@ def data_dir(tmp_path_factory) -> str:
 
 
 def test_exactly_the_clean_documents_are_packed(spark, data_dir):
-    pieces = corpus_pipeline.run(spark, data_dir)
-    assert_same_rows(pieces.select("doc_id", "ids"), [(n, packed([*library_ids(text), 0])) for n, text in CLEAN.items()])
+    pieces = corpus_pipeline.run(spark, data_dir).select("doc_id", "ids")
+    assert_same_rows(pieces, [(n, packed([*library_ids(text), 0])) for n, text in CLEAN.items()])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])

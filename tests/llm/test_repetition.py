@@ -53,7 +53,8 @@ def test_base_measures_of_a_hand_worked_text(spark):
 
 def test_a_value_at_a_limit_passes(spark):
     def with_repeat(length: int, total: int) -> str:
-        return " ".join([distinct_words(0, length), distinct_words(10_000, total - 2 * length), distinct_words(0, length)])
+        repeat = distinct_words(0, length)
+        return f"{repeat} {distinct_words(10_000, total - 2 * length)} {repeat}"
 
     verdicts = {
         distinct_words(0, 49): (True, False),
