@@ -1,6 +1,7 @@
 -- Monthly figures at every scheduled run, worked out anew from all reports known by then.
 WITH runs AS (
-    SELECT timezone('America/New_York', day) AS run_at, timezone('America/New_York', day - INTERVAL 1 MONTH) AS run_before
+    SELECT timezone('America/New_York', day) AS run_at,
+           timezone('America/New_York', day - INTERVAL 1 MONTH) AS run_before
     FROM range(TIMESTAMP '2000-01-08 17:30:00', TIMESTAMP '2050-01-01', INTERVAL 1 MONTH) days(day)
 ), reports AS (
     SELECT *, strftime(fl_date, '%Y%m') AS ym FROM ontime_reports

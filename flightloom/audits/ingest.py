@@ -78,7 +78,10 @@ def compare_ingests(archives: DataFrame, quick_landing: PartitionedTable) -> Dat
     """
     quick_blocks, checked_blocks = unpack_monthly(archives, ONTIME_MEMBER), unpack_monthly(archives)
     statuses = materialize(assess_archives(checked_blocks))
-    sides = {"quick": land_blocks_unchecked(quick_blocks, quick_landing), "checked": lines_to_land(checked_blocks, statuses)}
+    sides = {
+        "quick": land_blocks_unchecked(quick_blocks, quick_landing),
+        "checked": lines_to_land(checked_blocks, statuses),
+    }
     quick, checked = (
         rows.where(is_flight_row(F.col("line_text"))).select("stem", "line_text", F.lit(side).alias("side"))
         for side, rows in sides.items()

@@ -27,7 +27,8 @@ def explain_refused_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quick_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece, the flight rows that the quick ingest lets through or loses against the validated one."""
-    return ingest.compare_ingests(FLIGHT_ARCHIVES.read(spark, data_dir), piece_table(spark, new_folder(spark, "pieces")))
+    quick_landing = piece_table(spark, new_folder(spark, "pieces"))
+    return ingest.compare_ingests(FLIGHT_ARCHIVES.read(spark, data_dir), quick_landing)
 
 
 def dedupe_landed_flights(spark: SparkSession, data_dir: str) -> DataFrame:

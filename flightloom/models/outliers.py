@@ -43,12 +43,14 @@ def route_outliers(flights: DataFrame, min_score: float = 6, min_flights: int =
     measures = [part for name, least in LEAST_SPREAD.items() for part in (F.lit(name), name, pools[name], F.lit(least))]
     one_per_row = F.stack(F.lit(len(pools)), *measures).alias("measure", "value", "pool", "least_spread")
     values = with_miles(flights, route_miles(flights)).select(*identity, one_per_row).where(value.isNotNull())
-    peers = {"route": F.concat_ws(",", F.length("origin"), "origin", "dest"), "similar": F.col("pool"), "all": F.lit("")}
+    route = F.concat_ws(",", F.length("origin"), "origin", "dest")
+    peers = {"route": route, "similar": F.col("pool"), "all": F.lit("")}
 
     group = ["measure", "least_spread", "basis", "peers"]
     in_groups = F.explode(F.create_map(*(part for basis, key in peers.items() for part in (F.lit(basis), key))))
+    counts = histogram(values.where(value > 0).select("*", in_groups.alias("basis", "peers")), group, value)
     norms = broadcast_if_small(
-        cumulative(histogram(values.where(value > 0).select("*", in_groups.alias("basis", "peers")), group, value), group)
+        cumulative(counts, group)
         .where((F.col("total") >= min_flights) | (F.col("basis") == "all"))
         .groupBy(*group)
         .agg(percentile(50).alias("typical"), ((percentile(75) - percentile(25)) / QUARTILE_RANGE).alias("spread"))

@@ -51,8 +51,8 @@ def unpack(archives: DataFrame, member_pattern: str = "*", marked: bool = False)
 
 def unpack_monthly(archives: DataFrame, member_pattern: str = "*") -> DataFrame:
     """:func:`unpack` for landing. An archive without a month cannot land, so it keeps a row but is not inflated."""
-    has_month = path_month(F.col("archive_path")).isNotNull()
-    return unpack(archives.withColumn("zip_bytes", F.when(has_month, F.col("zip_bytes")).otherwise(b"")), member_pattern)
+    content = F.when(path_month(F.col("archive_path")).isNotNull(), F.col("zip_bytes")).otherwise(b"")
+    return unpack(archives.withColumn("zip_bytes", content), member_pattern)
 
 
 def assess_archives(blocks: DataFrame, landed_before: DataFrame | None = None) -> DataFrame:

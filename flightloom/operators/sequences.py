@@ -75,7 +75,8 @@ def _sliced(stored: DataFrame, place: Column, slices: int, n_rows: int) -> DataF
     sliced = stored.withColumn("slice", F.lit(0))
     for power in reversed(range((slices - 1).bit_length())):
         further = F.col("slice") + (1 << power)
-        sliced = sliced.withColumn("slice", F.when(F.get(bounds, further - 1) < place, further).otherwise(F.col("slice")))
+        lies_beyond = F.get(bounds, further - 1) < place
+        sliced = sliced.withColumn("slice", F.when(lies_beyond, further).otherwise(F.col("slice")))
     return sliced
 
 

@@ -85,9 +85,8 @@ class CorrectableEvents:
         old_events = self._saved_once(stored_events(), f"revision={applied}")
         screened = screen_lines(affected.drop("ym"), airports)
         self.events.replace(places, _events_of(screened))
-        self.rejected.replace(
-            places.select(*PLACE, F.lit("airport").alias("reason")), rejected_lines(screened).where("reason = 'airport'")
-        )
+        still_unknown = rejected_lines(screened).where("reason = 'airport'")
+        self.rejected.replace(places.select(*PLACE, F.lit("airport").alias("reason")), still_unknown)
         self.changes.overwrite_partition(_differences(old_events, stored_events()), applied + 1)
         self.revisions.overwrite_partition(airports, applied + 1)
 

@@ -100,7 +100,8 @@ class OverdueFlights(UpsertingJob):
         previous = max((stored for stored in map(int, clock.partitions()) if stored < batch_id), default=None)
         heard = changed.select("heard_at").union(clock.read([str(previous)]).select("heard_at"))
         clock.overwrite_partition(heard.agg(F.max("heard_at").alias("heard_at")), batch_id)
-        readings = dict(clock.read([str(previous), str(batch_id)]).select("batch_id", F.unix_micros("heard_at")).collect())
+        both = clock.read([str(previous), str(batch_id)])
+        readings = dict(both.select("batch_id", F.unix_micros("heard_at")).collect())
         return readings.get(previous), readings[batch_id]
 
 

@@ -63,8 +63,9 @@ def test_a_report_at_the_very_time_of_a_run_belongs_to_it(run):
     winter_run, summer_run = utc("2015-02-08 22:30"), utc("2015-03-08 21:30")
     just_after = winter_run + datetime.timedelta(microseconds=1)
     history = [("a", 10, winter_run), ("b", None, winter_run), ("a", 20, just_after), ("b", None, summer_run)]
+    flights = rows("fl_num arr_delay reported_at", *history, ("c", 0, summer_run))
     assert_same_rows(
-        run("punctuality_as_published", **reports(*rows("fl_num arr_delay reported_at", *history, ("c", 0, summer_run)))),
+        run("punctuality_as_published", **reports(*flights)),
         [(winter_run, "201501", "Q1", 2, 1, 1.0, 10.0, 2, 0), (summer_run, "201501", "Q1", 3, 2, 0.5, 10.0, 1, 1)],
     )
 
@@ -91,7 +92,8 @@ def test_a_cancellation_code_counts_only_on_a_cancelled_flight_and_in_its_own_ca
 
 
 def test_a_delay_equal_to_the_threshold_is_flagged(run):
-    table = run("delay_threshold_table", **reports(*rows("dep_delay arr_delay", (10, 15), (10, 14), (-1, 30), (9, None))))
+    flights = rows("dep_delay arr_delay", (10, 15), (10, 14), (-1, 30), (9, None))
+    table = run("delay_threshold_table", **reports(*flights))
     assert_same_rows(
         table.where("threshold IN (0, 10, 11)"),
         [(0, 1, 1, 1, 0, 0.5, 0.5), (10, 1, 1, 1, 0, 0.5, 0.5), (11, 0, 0, 2, 1, None, 0.0)],
@@ -99,7 +101,8 @@ def test_a_delay_equal_to_the_threshold_is_flagged(run):
 
 
 def test_midnight_belongs_to_the_next_weekday(run):
-    flights = rows("crs_dep_time dep_delay taxi_out", ("2400", 15, None), ("2359", 14, 8), ("2300", 16, None), ("745", 0, 1))
+    departures = [("2400", 15, None), ("2359", 14, 8), ("2300", 16, None), ("745", 0, 1)]
+    flights = rows("crs_dep_time dep_delay taxi_out", *departures)
     assert_same_rows(
         run("delay_by_weekday_hour", **reports(*flights)),
         [("EAS", 2, 0, 1, 1.0, 15.0, None), ("EAS", 1, 23, 2, 0.5, 15.0, 8.0)],
@@ -107,7 +110,8 @@ def test_midnight_belongs_to_the_next_weekday(run):
 
 
 def test_a_flight_leaves_the_rolling_means_on_its_eighth_and_twenty_ninth_day(run):
-    series = run("rolling_airport_delay", **reports(*rows("fl_date dep_delay", (jan(1), 10), (jan(1), 20), (jan(29), 3))))
+    flights = rows("fl_date dep_delay", (jan(1), 10), (jan(1), 20), (jan(29), 3))
+    series = run("rolling_airport_delay", **reports(*flights))
     assert_same_rows(
         series.drop("origin"),
         [
@@ -154,7 +158,11 @@ def test_routes_are_compared_only_in_months_that_both_years_have(run):
     flights = [(earlier, "A"), (earlier, "A"), (later, "A"), (earlier, "B"), (later, "C"), (jan(40, 2016), "D")]
     assert_same_rows(
         run("route_changes_year_on_year", **reports(*rows("fl_date dest", *flights))).drop("unique_carrier", "origin"),
-        [("201601", "A", 1, 2, "continued", 0.5), ("201601", "B", 0, 1, "dropped", 0.0), ("201601", "C", 1, 0, "opened", None)],
+        [
+            ("201601", "A", 1, 2, "continued", 0.5),
+            ("201601", "B", 0, 1, "dropped", 0.0),
+            ("201601", "C", 1, 0, "opened", None),
+        ],
     )
 
 
@@ -179,12 +187,13 @@ def test_an_aircraft_is_followed_through_other_spellings_and_zones(run):
         **EAST_TO_WEST,
     )
     assert_same_rows(
-        run("aircraft_turnarounds", **reports(*flights)), [(1, 2, "N1", "WES", 45, True), (2, 3, "N1", "WES", -10, False)]
+        run("aircraft_turnarounds", **reports(*flights)),
+        [(1, 2, "N1", "WES", 45, True), (2, 3, "N1", "WES", -10, False)],
     )
 
 
 def test_a_chain_of_delays_breaks_at_fourteen_minutes(run):
-    legs = [("0600", "A", "B", 0, 15), ("0800", "B", "C", 15, 30), ("1000", "C", "D", 25, 14), ("1200", "D", "E", 60, 60)]
+    legs = [("0600", *"AB", 0, 15), ("0800", *"BC", 15, 30), ("1000", *"CD", 25, 14), ("1200", *"DE", 60, 60)]
     flights = rows("crs_dep_time origin dest dep_delay arr_delay", *legs, tail_num="N1")
     assert_same_rows(run("knock_on_delay_chains", **reports(*flights)), [(1, "N1", jan(5), 15, 2, 40, 3)])
 
@@ -205,7 +214,8 @@ def test_connections_span_45_to_120_minutes_and_need_30(run):
 
 def test_conditions_look_back_a_full_hour_and_never_at_the_same_instant(run):
     departures = rows("received_at dep_delay", (at("09:00"), 6.0), (at("10:00"), 50.0), event="departed")
-    arrivals = rows("received_at arr_delay", (at("09:30"), 1.0), (at("09:30"), 2.0), (at("09:40"), None), (at("10:00"), 3.0))
+    heard = [(at("09:30"), 1.0), (at("09:30"), 2.0), (at("09:40"), None), (at("10:00"), 3.0)]
+    arrivals = rows("received_at arr_delay", *heard)
     assert_same_rows(
         run("conditions_at_departure", **feed(*departures, *arrivals)).drop("origin", "dest"),
         [(1, 0, None, None, None), (2, 1, 6.0, 4, 2.0)],
@@ -245,7 +255,8 @@ def test_quick_summaries_count_corrections_too(run):
 def test_an_airport_version_is_valid_through_its_last_day(run):
     periods = {"11": ("2015-01-02", "2015-01-04"), "12": ("2015-01-05", "")}
     lines = [airport_line(n, "1", "1", airport_id="1", start_date=a, thru_date=b) for n, (a, b) in periods.items()]
-    flights = rows("fl_date", *((jan(day),) for day in (1, 2, 4, 5, 9)), origin_airport_id="1", origin_airport_seq_id="11")
+    days = [(jan(day),) for day in (1, 2, 4, 5, 9)]
+    flights = rows("fl_date", *days, origin_airport_id="1", origin_airport_seq_id="11")
     assert_same_rows(
         run("airport_version_audit", airport_lines=list(enumerate(lines)), **reports(*flights)),
         [("1", "11", "none", 1, jan(1), jan(1)), ("1", "11", "12", 2, jan(5), jan(9))],
@@ -265,8 +276,9 @@ def test_the_airport_file_is_checked_for_places_and_periods(run):
         for seq_id, (lat, lon, offset, start, thru) in versions.items()
     ]
     flights = [flight_line(origin_airport_seq_id=start, dest_airport_seq_id="102") for start in ("102", "103", "0104")]
+    findings = run("airport_file_audit", airport_lines=list(enumerate(lines)), flight_lines=numbered(flights))
     assert_same_rows(
-        run("airport_file_audit", airport_lines=list(enumerate(lines)), flight_lines=numbered(flights)).drop("airport_id"),
+        findings.drop("airport_id"),
         [(102, "offset", 3), (103, "gap", 1), (104, "no_zone", 0), (104, "overlap", 0)]
         + [(105, "coordinates", 0), (105, "dates", 0)],
     )
@@ -296,9 +308,10 @@ def test_the_last_line_of_the_last_file_stands_for_a_flight(run):
 
 
 def test_landed_delays_are_reconciled_as_numbers_and_nulls_agree(run):
-    landed = [flight_line(fl_num=n, arr_delay=delay) for n, delay in [("1", "5.00"), ("2", "n/a"), ("3", ""), ("9", "0")]]
+    delays = {"1": "5.00", "2": "n/a", "3": "", "9": "0"}
+    landed = numbered(flight_line(fl_num=number, arr_delay=delay) for number, delay in delays.items())
     source = reports(*rows("arr_delay", (5,), (None,), (0,), (1,), (1,)))
-    assert_same_rows(run("reconcile_source_landing", flight_lines=numbered(landed), **source), [("201501", "Q1", 2, 1, 3, 1)])
+    assert_same_rows(run("reconcile_source_landing", flight_lines=landed, **source), [("201501", "Q1", 2, 1, 3, 1)])
 
 
 def test_a_field_profile_orders_text_and_does_not_call_a_space_empty(run):
@@ -332,5 +345,6 @@ def test_lag_is_rounded_down_and_a_redelivery_counts_once(run):
 
 
 def test_a_new_message_id_is_a_republication_and_a_redelivery_is_not(run):
-    messages = [(1, "a", "departed"), (2, "a", "arrived"), *[(3, "b", "departed")] * 2, (4, "c", "arrived"), (5, "c", "arrived")]
-    assert_same_rows(run("feed_completeness", **feed(*rows("message_id fl_num event", *messages))), [(jan(5), "Q1", 1, 1, 1, 1)])
+    departures = rows("message_id fl_num", (1, "a"), (3, "b"), (3, "b"), event="departed")
+    arrivals = rows("message_id fl_num", (2, "a"), (4, "c"), (5, "c"))
+    assert_same_rows(run("feed_completeness", **feed(*departures, *arrivals)), [(jan(5), "Q1", 1, 1, 1, 1)])

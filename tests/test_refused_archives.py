@@ -48,9 +48,10 @@ def test_each_refused_header_is_explained(spark, tmp_path):
         " x,y,x ": ("no_header", "x,y,x", HEADER, "x,y,x"),
     }
     first_lines = {f"flights/raw/{n}.csv": line for n, line in enumerate([*explained, HEADER])}
+    inbox = {"201501.zip": download(LINE, header=RENAMED), "undated.zip": download(header="x")}
     data_dir = write_tables(
         tmp_path,
-        flight_archives=archive_rows({"201501.zip": download(LINE, header=RENAMED), "undated.zip": download(header="x")}),
+        flight_archives=archive_rows(inbox),
         landed_files=[(path, 1, utc("2016-01-01")) for path in [*first_lines, "flights/raw/zero.csv"]],
         flight_lines=[row for path, line in first_lines.items() for row in numbered([line, HEADER], path)],
     )
@@ -66,12 +67,13 @@ def test_each_refused_header_is_explained(spark, tmp_path):
 
 def test_archives_of_another_form_are_recovered_once_and_the_rest_reported(spark, tmp_path):
     text = f"{HEADER}\r\n{LINE}\r\n"
+    reordered = [backwards(f"X,{line}") for line in (RENAMED, LINE)]
     archives = {
         "1/201501-a.zip": zip_bytes(("x_ONTIME.csv", (MARK + text).encode("utf-16-be"))),
         "2/201501-a.zip": zip_bytes(("x_ONTIME.csv", MARK + text)),
         "1/201501-b.zip": zip_bytes(("notes.txt", "read me"), ("x_ONTIME.csv", text)),
         "2/201501-b.zip": download(LINE),
-        "201502-c.zip": download("short", backwards(f"x,{HEADER}"), backwards(f"x,{LINE}"), header=backwards(f"X,{RENAMED}")),
+        "201502-c.zip": download("short", *reordered, header=reordered[0]),
         "201502-d.zip": download(f"{LINE},1", header=f"{HEADER},FLIGHT_NO"),
         "201502-e.zip": download(LINE)[:50],
     }

@@ -19,7 +19,8 @@ TRIANGLE = [[0, 0], [0.1 + 0.2, 0, 99], [0, 1e-7], [0, 0]]
 
 
 def feature(zone: str, kind: str, coordinates, name: str = "tzid") -> dict:
-    return {"type": "Feature", "properties": {name: zone, "area": 1}, "geometry": {"coordinates": coordinates, "type": kind}}
+    geometry = {"coordinates": coordinates, "type": kind}
+    return {"type": "Feature", "properties": {name: zone, "area": 1}, "geometry": geometry}
 
 
 def write_zone_list(path, rows) -> str:
@@ -36,7 +37,8 @@ def test_a_zone_list_and_geojson_give_the_same_events_as_the_vertices(spark, tmp
     sources = ["--airports", AIRPORT_LINES.path(awkward_data), "--flights", FLIGHT_LINES.path(awkward_data)]
     for zones in (["--zones", ZONE_VERTICES.path(f"{tmp_path}/zones")], ["--zone-list", zone_list]):
         main(["events", *sources, *zones, "--output", f"{tmp_path}/out"])
-        assert_matches_sql(spark.read.text(f"{tmp_path}/out/all_events").toDF("line_text"), "sink_events_text", awkward_data)
+        events = spark.read.text(f"{tmp_path}/out/all_events").toDF("line_text")
+        assert_matches_sql(events, "sink_events_text", awkward_data)
 
 
 def test_a_listed_airport_needs_no_coordinates(spark, tmp_path):
@@ -76,7 +78,7 @@ def test_geojson_positions_are_kept_exactly_and_faults_are_reported(spark, tmp_p
     assert vertices.select("polygon_id").distinct().count() == 2
     assert_same_rows(
         problems.select("feature_no", "problem"),
-        [(0, "unclosed_ring"), (1, "other_geometry"), (2, "unknown_zone"), (3, "bad_coordinates"), (None, "unreadable_file")],
+        [*enumerate(["unclosed_ring", "other_geometry", "unknown_zone", "bad_coordinates"]), (None, "unreadable_file")],
     )
 
 
@@ -98,7 +100,8 @@ def test_an_interrupted_airport_correction_is_finished_and_equals_a_rebuild(spar
         table.correct(lines, after)
     for _ in range(2):
         table.correct(lines, after)
-    assert_same_rows(table.changes.read().select("line_no", "change_kind"), [(1, "changed"), (2, "withdrawn"), (3, "added")])
+    changes = table.changes.read().select("line_no", "change_kind")
+    assert_same_rows(changes, [(1, "changed"), (2, "withdrawn"), (3, "added")])
     assert_same_rows(table.events.read(), rebuilt.events.read())
     assert_same_rows(table.rejected.read(), rebuilt.rejected.read())
     assert file_states(tmp_path / "table/events/ym=201502") == february
