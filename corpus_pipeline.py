@@ -5,16 +5,19 @@ columns unchanged, less the rows that go. In all stages a null text is an empty
 full, and no rows give no rows. Ties, repeated rows and null ids are treated as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.llm.near_duplicates import drop_near_duplicates
-from flightloom.llm.packing import pack_documents
+from flightloom.llm.packing import assemble_sequences, pack_documents
 from flightloom.llm.quality import drop_low_quality
 from flightloom.llm.queries import TOKENIZER, learn_quality, learn_toxicity
 from flightloom.llm.tables import DOCUMENTS, tokenizer_file
 from flightloom.llm.toxicity import drop_toxic
 from flightloom.operators.partitioning import spread
+from flightloom.session import build_session
 from flightloom.workspace import store
 
 
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and save its padded sequences."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(SparkSession.getActiveSession() or build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
