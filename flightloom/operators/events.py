@@ -82,10 +82,11 @@ def typed_events(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_instants(flights: DataFrame) -> DataFrame:
-    """Flights that were read back from text get their instants and local midnights again."""
+    """Flights that were read back from text get their nulls, instants and local midnights again."""
     if dict(flights.dtypes)["dep_time"] == "timestamp":
         return flights
-    return with_midnights(flights).withColumns({name: parse_utc(F.col(name)) for name in CLOCKS})
+    restored = with_midnights(empties_to_null(flights, FLIGHT_FIELDS))
+    return restored.withColumns({name: parse_utc(F.col(name)) for name in CLOCKS})
 
 
 def _spelled(flights: DataFrame) -> dict[str, Column]:

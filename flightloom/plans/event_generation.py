@@ -114,11 +114,7 @@ def write_events(
 ) -> EventOutputs:
     """:func:`generate_events` for lines and an airport lookup that are already at hand."""
     spark = lines.sparkSession
-    corrected = corrected_or_rejected(screen_lines(spread(lines), airports, strict), clock_rule)
-    final_text = F.when(F.col("reason").isNull(), F.col("flight_line")).otherwise(F.col("line_text"))
-    outcomes = corrected.withColumn("flight_line", computed_once(flight_line(corrected))).select(
-        "file_path", "line_no", "reason", final_text.alias("line_text")
-    )
+    outcomes = line_outcomes(screen_lines(spread(lines), airports, strict), clock_rule)
     if traced:
         outcomes = store(outcomes, "screened-lines")
 
@@ -140,6 +136,15 @@ def write_events(
     )
 
 
+def line_outcomes(screened: DataFrame, clock_rule: ClockRule = "midnight") -> DataFrame:
+    """Every screened line with its place and ``reason``. Without a reason, ``line_text`` is the corrected flight."""
+    corrected = corrected_or_rejected(screened, clock_rule)
+    final_text = F.when(F.col("reason").isNull(), F.col("flight_line")).otherwise(F.col("line_text"))
+    return corrected.withColumn("flight_line", computed_once(flight_line(corrected))).select(
+        "file_path", "line_no", "reason", final_text.alias("line_text")
+    )
+
+
 def quarantine(screened: DataFrame, folder: str) -> DataFrame:
     """Write the unusable lines to one folder per reason, and read them back."""
     return replace_table(rejected_lines(screened), folder, "reason")

@@ -6,10 +6,12 @@ import pytest
 
 from flightloom.analytics import queries as analytics
 from flightloom.audits import queries as audits
-from flightloom.operators.events import typed_events
+from flightloom.operators.events import parse_flight_text, typed_events
 from flightloom.operators.flights import corrected_flights, screen_lines
 from flightloom.operators.partitioning import broadcast_if_small, spread
-from flightloom.plans import queries, stages
+from flightloom.plans import inputs, queries, stages
+from flightloom.plans.event_generation import line_outcomes
+from flightloom.sinks.text import written_lines
 from flightloom.sources.tables import FLIGHT_LINES
 
 
@@ -38,6 +40,14 @@ def test_generated_code_for_wide_rows_is_small_enough_for_the_jvm_to_compile(spa
         assert max(map(int, sizes)) < 8000
 
 
+def test_generated_code_of_both_passes_of_event_generation_is_small_enough(spark, tmp_path, small_data, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    events = typed_events(parse_flight_text(written_lines(session, str(tmp_path))))
+    for rows in (line_outcomes(inputs.screened_lines(session, small_data)), events):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
+
+
 def test_a_month_is_extracted_by_a_filter_in_the_scan(spark, small_data, plan_of):
     plan = plan_of(queries.extract_month(spark, small_data, 2015, 12), "formatted")
     assert "GreaterThanOrEqual(fl_date,2015-12-01), LessThan(fl_date,2016-01-01)" in plan

@@ -1,11 +1,14 @@
 """Explaining and recovering refused downloads, and the quick ingest. The archives are spoilt on purpose."""
 
+import io
+import zipfile
 from collections import Counter
 
 from flightloom.audits.queries import explain_refused_headers, quick_ingest_audit
-from flightloom.layout import HEADER
+from flightloom.layout import HEADER, HEADER_NAMES
 from flightloom.plans.archive_recovery import recover_archives
 from flightloom.plans.ingest import backfill
+from flightloom.plans.queries import recover_refused_archives
 from flightloom.sources.tables import FLIGHT_ARCHIVES
 from tests import plain_ingest
 from tests.builders import download, flight_line, numbered, stored_rows, utc, write_inbox, write_tables, zip_bytes
@@ -92,6 +95,36 @@ def test_archives_of_another_form_are_recovered_once_and_the_rest_reported(spark
     )
 
 
+def plain_recovery(content: bytes) -> list[tuple] | None:
+    """The numbered flight lines of an archive in the standard layout, if it can be recovered."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        raw = archive.read([name for name in archive.namelist() if name.endswith("ONTIME.csv")][0])
+        text = raw.decode("utf-16" if raw[:2] in (b"\xff\xfe", b"\xfe\xff") else "utf-8-sig")
+        header, *lines = (plain_ingest.clean(line.decode()) for line in text.encode().splitlines())
+    except (zipfile.BadZipFile, IndexError, ValueError):
+        return None
+    names = [{"FLIGHT_NO": "FL_NUM"}.get(name, name) for name in header.strip().split(",")]
+    if any(names.count(name) != 1 for name in HEADER_NAMES):
+        return None
+    rows = [(n, line.split(",")) for n, line in enumerate(lines, 2) if line.count(",") + 1 == len(names)]
+    rows = [(n, [fields[names.index(name)] for name in HEADER_NAMES]) for n, fields in rows]
+    return [(n, ",".join(fields)) for n, fields in rows if fields[0] != "FL_DATE"]
+
+
+def test_recovered_lines_match_plain_python(spark, sample_data):
+    archives = stored_rows(FLIGHT_ARCHIVES, sample_data)
+    contents = {archive["archive_path"]: archive["zip_bytes"] for archive in archives}
+    expected, newer_stems = [], set()
+    for path, ym, status, *_ in plain_ingest.backfill(archives)[0]:
+        rows = plain_recovery(contents[path]) if status in ("unreadable", "unexpected_format") else None
+        expected += [(path, n, ym, line, plain_ingest.stem(path) in newer_stems) for n, line in rows or []]
+        if status == "landed" or rows is not None:
+            newer_stems.add(plain_ingest.stem(path))
+    assert expected
+    assert_same_rows(recover_refused_archives(spark, sample_data), expected)
+
+
 def test_the_quick_ingest_audit_matches_plain_python(spark, any_data):
     archives = stored_rows(FLIGHT_ARCHIVES, any_data)
     statuses, checked_rows = plain_ingest.backfill(archives)
