@@ -10,10 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.partitioning import broadcast_if_small, row_bytes
+from flightloom.operators.partitioning import broadcast_if_small, join_side, row_bytes
 from flightloom.workspace import materialize, materialize_and_measure
 
 STEPS_PER_CHECKPOINT = 8
+EDGE_BYTES_PER_TASK = 16 << 20
 
 
 def settle(
@@ -96,32 +97,33 @@ def page_rank(edges: DataFrame, graph_keys: Sequence[str], damping: float = 0.85
     ends = F.stack(F.lit(2), "origin", F.col("weight").cast("double"), "dest", F.lit(0.0)).alias("node", "weight")
     nodes = edges.select(*graph_keys, ends).groupBy(*node_key).agg(F.sum("weight").alias("outgoing"))
     nodes = materialize(nodes.join(nodes.groupBy(*graph_keys).agg(F.count("*").alias("nodes")), list(graph_keys)))
-    moves = broadcast_if_small(_moves(edges, nodes, graph_keys, damping))
+    moves = _moves(edges, nodes, graph_keys, damping)
+    moves, measured = materialize_and_measure(moves, size=F.sum(row_bytes(moves)))
+    moves, tasks = join_side(moves, measured["size"]), (measured["size"] or 0) // EDGE_BYTES_PER_TASK + 1
 
+    state_key, score = [*graph_keys, "state"], F.col("score")
     scores = nodes.select(*graph_keys, _state("node").alias("state"), (1 / F.col("nodes")).alias("score"))
     converged = []
     while True:
-        before = scores.withColumnRenamed("score", "before")
+        before = scores = scores.select(*state_key, score).coalesce(tasks)
         for _ in range(STEPS_PER_CHECKPOINT):
-            passed_on = scores.join(moves, [*graph_keys, "state"]).groupBy(*graph_keys, F.col("target").alias("state"))
-            scores = passed_on.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        scores = materialize(scores.join(before, [*graph_keys, "state"], "left"))
+            passed_on = scores.join(moves, state_key).groupBy(*graph_keys, F.col("target").alias("state"))
+            scores = passed_on.agg(F.sum(F.col("share") * score).alias("score"))
+        both = scores.withColumn("change", score).union(before.select(*state_key, F.lit(0.0), -score)).coalesce(tasks)
+        scores = materialize(both.groupBy(*state_key).agg(F.sum(score).alias("score"), F.sum("change").alias("change")))
+        is_moving = (F.sum(F.abs("change")) > tolerance).alias("is_moving")
         graphs, measured = materialize_and_measure(
-            scores.groupBy(*graph_keys).agg(
-                (F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0)))) > tolerance).alias("is_moving"),
-                F.sum(F.when(F.col("state.node").isNotNull(), F.col("score"))).alias("total"),
-            ),
-            moving=F.count_if("is_moving"),
-            settled=F.count_if(~F.col("is_moving")),
+            scores.coalesce(tasks).groupBy(*graph_keys).agg(is_moving), moving=F.count_if("is_moving"), all=F.count("*")
         )
-        if measured["settled"] or not measured["moving"]:
-            judged = scores.join(graphs, list(graph_keys))
-            converged.append(judged.where(~F.col("is_moving") & F.col("state.node").isNotNull()))
-            scores = judged.where("is_moving")
         if not measured["moving"]:
-            share_of_total = (F.col("score") / F.col("total")).alias("score")
-            return reduce(DataFrame.union, converged).select(*graph_keys, "state.node", share_of_total)
-        scores = scores.select(*graph_keys, "state", "score")
+            break
+        if measured["moving"] < measured["all"]:
+            converged.append(scores.join(graphs.where("is_moving"), list(graph_keys), "left_anti"))
+            scores = scores.join(graphs.where("is_moving"), list(graph_keys), "left_semi")
+
+    ranks = reduce(DataFrame.union, converged, scores).select(*graph_keys, "state.node", score).dropna(subset="node")
+    totals = ranks.groupBy(*graph_keys).agg(F.sum(score).alias("total"))
+    return ranks.join(totals, list(graph_keys)).select(*node_key, (score / F.col("total")).alias("score"))
 
 
 def _state(node: str | None) -> Column:

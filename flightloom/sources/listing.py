@@ -1,4 +1,4 @@
-"""Listing a store in tasks, one level of folders at a time. No file is opened, and no path meets the driver."""
+"""Listing a store in tasks, one level of folders at a time. No file is opened, and no path is collected."""
 
 import re
 from collections.abc import Iterable, Iterator

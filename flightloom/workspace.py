@@ -50,8 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregate ``measures`` in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    observed, observation = _observe(rows, measures)
     return materialize(observed), observation.get
 
 
@@ -60,3 +59,18 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def store_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`store`, and evaluate aggregate ``measures`` in the same pass.
+
+    A loop that joins rows to themselves needs this. A checkpoint keeps the optimizer's estimate of
+    their size, a number that would then get twice as many digits with every join.
+    """
+    observed, observation = _observe(rows, measures)
+    return store(observed, label), observation.get
+
+
+def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
