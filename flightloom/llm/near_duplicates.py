@@ -6,7 +6,7 @@ are then sought in two passes:
 1. Each node is compared with one pivot, the node that heads most of its buckets. That takes linear
    work, and joins up most groups of near copies, however large.
 2. In the buckets that still hold several components, whoever is outside the largest is compared with
-   everyone.
+   everyone. Buckets with mostly the same members are united first.
 
 Both passes work in tiles of a bounded size. Texts are fetched only for nodes whose sketches make a link
 plausible, and a tile reports just the links that join two components, never all its pairs.
@@ -31,9 +31,8 @@ from flightloom.llm.words import as_bytes, text_function
 from flightloom.operators.partitioning import broadcast_if_small
 from flightloom.workspace import materialize
 
-# A band is four registers, so it reads as one 64-bit number, and so does a set of bands.
 BANDS = 64
-BAND_BYTES = 8
+BAND_BYTES = REGISTERS // BANDS * REGISTER_TYPE.itemsize
 
 
 @dataclass(frozen=True)
@@ -138,13 +137,13 @@ def _nodes(docs: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _crowded_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets of two or more, with the least as their ``pivot``. A key's low bits name its band."""
+    """The members of all buckets of two or more, with the least as their ``pivot``."""
     band = F.col("band")
-    band_hash = F.xxhash64(F.substring("registers", band * BAND_BYTES + 1, BAND_BYTES))
+    bucket = F.xxhash64(band, F.substring("registers", band * BAND_BYTES + 1, BAND_BYTES))
     members = (
         nodes.where(F.col("n_shingles") > 0)
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-        .select("node", (band_hash.bitwiseAND(-BANDS) + band).alias("bucket"))
+        .select("node", bucket.alias("bucket"))
     )
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     return materialize(members.join(broadcast_if_small(buckets.where(F.col("size") > 1).drop("size")), "bucket"))
@@ -162,9 +161,9 @@ def _around_pivots(crowded: DataFrame, rule: LinkRule) -> DataFrame:
         .agg(F.mode("pivot", deterministic=True).alias("bucket"), F.count("*").alias("votes"))
         .where(F.col("votes") >= rule.shared_bands)
     )
-    members = choices.select("bucket", F.explode(F.array("node", "bucket")).alias("node")).distinct()
+    members = materialize(choices.select("bucket", F.explode(F.array("node", "bucket")).alias("node")).distinct())
     is_pivot = F.col("node") == F.col("bucket")
-    return members.withColumns({"root": F.col("node"), "bands": F.lit(0), "is_probe": is_pivot, "is_target": ~is_pivot})
+    return members.withColumns({"root": F.col("node"), "is_probe": is_pivot, "is_target": ~is_pivot})
 
 
 def _still_apart(crowded: DataFrame, roots: DataFrame, rule: LinkRule) -> DataFrame:
@@ -183,29 +182,32 @@ def _still_apart(crowded: DataFrame, roots: DataFrame, rule: LinkRule) -> DataFr
         .where(F.col("largest.count") < F.col("size"))
         .select("bucket", "size", F.col("largest.root").alias("largest_root"))
     )
-    of_node = Window.partitionBy("node")
-    band_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("bucket", F.lit(BANDS)).cast("int"))
-    return (
-        members.join(broadcast_if_small(mixed), "bucket")
-        .withColumn("crowding", F.row_number().over(of_node.orderBy(F.desc("size"), "bucket")))
-        .where(F.col("crowding") >= rule.shared_bands)
-        .select(
-            "bucket",
-            "node",
-            "root",
-            F.bit_or(band_bit).over(of_node).alias("bands"),
-            (F.col("root") != F.col("largest_root")).alias("is_probe"),
-            F.lit(True).alias("is_target"),
-        )
-    )
+    by_crowding = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
+    ranked = members.join(broadcast_if_small(mixed), "bucket").withColumn("crowding", F.row_number().over(by_crowding))
+    return _united(ranked.where(F.col("crowding") >= rule.shared_bands))
 
 
-def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, rule: LinkRule) -> DataFrame:
-    """Verified links between the roots of probes and targets that share a bucket.
+def _united(members: DataFrame) -> DataFrame:
+    """Make one bucket of all those with the same largest component, wherever that means fewer comparisons.
 
-    ``bands`` has a bit for each band in which the member takes part, so that a pair is tried only in its first.
+    A group of near copies fills a bucket in every band, and would otherwise be compared in each of them.
     """
-    copies = into_tiles(materialize(members), "node", rule.tile_side).join(nodes.drop("doc_id", "digest"), "node")
+    families = materialize(
+        members.groupBy("node", "root", "largest_root")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("size").alias("meetings"))
+        .withColumn("is_probe", F.col("root") != F.col("largest_root"))
+    )
+    pays = F.count("*") <= F.avg(F.when(F.col("is_probe"), F.col("meetings")))
+    choices = broadcast_if_small(families.groupBy("largest_root").agg(pays.alias("unite")).dropna())
+    buckets = F.when(F.col("unite"), F.array("largest_root")).otherwise(F.col("buckets"))
+    return families.join(choices, "largest_root").select(
+        F.explode(buckets).alias("bucket"), "node", "root", "is_probe", F.lit(True).alias("is_target")
+    )
+
+
+def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, rule: LinkRule) -> DataFrame:
+    """Verified links between the roots of probes and targets that share a bucket."""
+    copies = into_tiles(members, "node", rule.tile_side).join(nodes.drop("doc_id", "digest"), "node")
     tiles = gather_tiles(copies)
     screened = tiles.mapInArrow(lambda batches: _screen(batches, rule), tiles.schema)
     shortlist = materialize(screened.select("tile", F.inline("members")))
@@ -220,19 +222,17 @@ def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, rule: LinkRule
     return with_texts.mapInArrow(lambda batches: _verify(batches, rule), "left bigint, right bigint")
 
 
-def _plausible_pairs(tile: pa.Scalar, members: pa.StructArray, rule: LinkRule) -> Iterator[tuple[int, np.ndarray]]:
-    """Each probe of a tile that has any, with the targets in other components whose sketches allow a link."""
-    roots, sizes, bands, is_probe, is_target = (
-        members.field(name).to_numpy(zero_copy_only=False)
-        for name in ("root", "n_shingles", "bands", "is_probe", "is_target")
+def _plausible_pairs(members: pa.StructArray, groups: np.ndarray, rule: LinkRule) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probe of a tile that has any, with the targets whose sketches allow a link.
+
+    Members of the same group are passed over, and the caller may merge ``groups`` along the way.
+    """
+    sizes, is_probe, is_target = (
+        members.field(name).to_numpy(zero_copy_only=False) for name in ("n_shingles", "is_probe", "is_target")
     )
     registers = np.frombuffer(b"".join(as_bytes(members.field("registers"))), REGISTER_TYPE).reshape(-1, REGISTERS)
-    band = tile["bucket"].as_py() % BANDS
-    earlier_keys = registers.view(np.uint64)[:, :band]
-    took_part = (bands[:, None] >> np.arange(band) & 1).astype(bool)
     for probe in np.flatnonzero(is_probe):
-        met_before = ((earlier_keys == earlier_keys[probe]) & took_part & took_part[probe]).any(axis=1)
-        if len(targets := np.flatnonzero(is_target & (roots != roots[probe]) & ~met_before)):
+        if len(targets := np.flatnonzero(is_target & (groups != groups[probe]))):
             estimate = JointEstimate(registers[probe], registers[targets], sizes[probe], sizes[targets])
             if len(targets := targets[estimate.may_reach(rule.percent / 100, rule.miss_rate)]):
                 yield probe, targets
@@ -242,11 +242,11 @@ def _screen(batches: Iterable[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.Re
     """Leave in each tile only the members that have a plausible partner there."""
     for batch in batches:
         shortlists = []
-        for tile, members in zip(batch["tile"], batch["members"]):
+        for members in (tile.values for tile in batch["members"]):
             has_partner = np.zeros(len(members), bool)
-            for probe, targets in _plausible_pairs(tile, members.values, rule):
+            for probe, targets in _plausible_pairs(members, members.field("root").to_numpy(), rule):
                 has_partner[probe] = has_partner[targets] = True
-            shortlists.append(members.values.filter(has_partner))
+            shortlists.append(members.filter(has_partner))
         offsets = offsets_of([*map(len, shortlists)])
         lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(shortlists), batch["members"].type)
         yield pa.record_batch([batch["tile"], lists], batch.schema)
@@ -254,24 +254,22 @@ def _screen(batches: Iterable[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.Re
 
 def _verify(batches: Iterable[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tiles = zip(batch["tile"], batch["members"])
-        links = [link for tile, members in tiles for link in _spanning_links(tile, members.values, rule)]
+        links = [link for tile in batch["members"] for link in _spanning_links(tile.values, rule)]
         yield pa.record_batch([*np.array(links, np.int64).reshape(-1, 2).T], ["left", "right"])
 
 
-def _spanning_links(tile: pa.Scalar, members: pa.StructArray, rule: LinkRule) -> Iterator[tuple[int, int]]:
+def _spanning_links(members: pa.StructArray, rule: LinkRule) -> Iterator[tuple[int, int]]:
     """Compare full sets, passing over pairs that the links found so far already connect."""
     shingles = numbered_shingles(members.field("text"), rule.shingle_words)
     sets = Ragged(np.concatenate(shingles), offsets_of([*map(len, shingles)]))
     groups = members.field("root").to_numpy().copy()
     n_shingles = sets.values.max() + 1
-    for probe, targets in _plausible_pairs(tile, members, rule):
-        if len(targets := targets[groups[targets] != groups[probe]]):
-            in_probe = np.zeros(n_shingles, bool)
-            in_probe[sets[probe]] = True
-            theirs = sets.take(targets)
-            shared = np.add.reduceat(in_probe[theirs.values], theirs.offsets[:-1], dtype=np.int64)
-            is_linked = 100 * shared >= rule.percent * (len(sets[probe]) + theirs.lengths - shared)
-            joined = np.unique(groups[targets[is_linked]])
-            yield from ((groups[probe], group) for group in joined)
-            groups[np.isin(groups, joined)] = groups[probe]
+    for probe, targets in _plausible_pairs(members, groups, rule):
+        in_probe = np.zeros(n_shingles, bool)
+        in_probe[sets[probe]] = True
+        theirs = sets.take(targets)
+        shared = np.add.reduceat(in_probe[theirs.values], theirs.offsets[:-1], dtype=np.int64)
+        is_linked = 100 * shared >= rule.percent * (len(sets[probe]) + theirs.lengths - shared)
+        joined = np.unique(groups[targets[is_linked]])
+        yield from ((groups[probe], group) for group in joined)
+        groups[np.isin(groups, joined)] = groups[probe]
