@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.operators.partitioning import join_side, row_bytes
+from flightloom.operators.partitioning import fixed_partition_count, join_side, row_bytes
 from flightloom.workspace import materialize_and_measure
 
+BYTES_PER_TASK = 64 << 20
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is not a root itself.
@@ -14,17 +16,19 @@ def find_roots(links: DataFrame) -> DataFrame:
     parent. The link to the parent jumps on to the grandparent, and every other link moves to the parents
     of its ends, until only stars are left. Links never grow in number, and no neighbourhood is gathered.
     """
-    edges = links.withColumn("moved", F.lit(True))
+    edges, tasks = links.withColumn("moved", F.lit(True)), fixed_partition_count(links.sparkSession)
     while True:
         edges = (
             edges.where(F.col("left") != F.col("right"))
             .groupBy(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
             .agg(F.bool_or("moved").alias("moved"))
+            .coalesce(tasks)
         )
         edges, measured = materialize_and_measure(edges, moved=F.count_if("moved"), size=F.sum(row_bytes(edges)))
         if not measured["moved"]:
             return join_side(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), measured["size"])
-        parents = join_side(edges.groupBy("high").agg(F.min("low")), measured["size"])
+        tasks = max(links.sparkSession.sparkContext.defaultParallelism, measured["size"] // BYTES_PER_TASK)
+        parents = join_side(edges.groupBy("high").agg(F.min("low")).coalesce(tasks), measured["size"])
         ends = edges.join(parents.toDF("high", "high_parent"), "high", "left").join(
             parents.toDF("low", "low_parent"), "low", "left"
         )
