@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.operators.partitioning import fixed_partition_count, join_side, row_bytes
-from flightloom.workspace import materialize_and_measure
+from flightloom.workspace import store_and_measure
 
 BYTES_PER_TASK = 64 << 20
 
@@ -24,7 +24,7 @@ def find_roots(links: DataFrame) -> DataFrame:
             .agg(F.bool_or("moved").alias("moved"))
             .coalesce(tasks)
         )
-        edges, measured = materialize_and_measure(edges, moved=F.count_if("moved"), size=F.sum(row_bytes(edges)))
+        edges, measured = store_and_measure(edges, "links", moved=F.count_if("moved"), size=F.sum(row_bytes(edges)))
         if not measured["moved"]:
             return join_side(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), measured["size"])
         tasks = max(links.sparkSession.sparkContext.defaultParallelism, measured["size"] // BYTES_PER_TASK)

@@ -69,11 +69,11 @@ def test_a_threshold_that_the_bands_cannot_serve_is_refused():
 
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
-    chain = random.Random(0).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (800, 800)]
+    chain = random.Random(0).sample(range(5000), 5000)
+    links = [*zip(chain, chain[1:]), *((9999, leaf) for leaf in range(6000, 7000)), (8000, 8000)]
     assert_same_rows(
         find_roots(frame(spark, "left bigint, right bigint", links)),
-        [*((node, 0) for node in range(1, 300)), *((node, 500) for node in [*range(501, 700), 999])],
+        [*((node, 0) for node in range(1, 5000)), *((node, 6000) for node in [*range(6001, 7000), 9999])],
     )
 
 
