@@ -33,6 +33,8 @@ from flightloom.workspace import materialize
 
 BANDS = 64
 BAND_BYTES = REGISTERS // BANDS * REGISTER_TYPE.itemsize
+# A longer text takes several places in a tile.
+SHINGLES_PER_PLACE = 500
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class LinkRule:
     shingle_words: int = 5
     percent: int = 80
     miss_rate: float = 1e-6
-    tile_side: int = 256
+    tile_side: int = 1024
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or self.shared_bands < 1:
@@ -161,7 +163,7 @@ def _around_pivots(crowded: DataFrame, rule: LinkRule) -> DataFrame:
         .agg(F.mode("pivot", deterministic=True).alias("bucket"), F.count("*").alias("votes"))
         .where(F.col("votes") >= rule.shared_bands)
     )
-    members = materialize(choices.select("bucket", F.explode(F.array("node", "bucket")).alias("node")).distinct())
+    members = choices.select("bucket", F.explode(F.array("node", "bucket")).alias("node")).distinct()
     is_pivot = F.col("node") == F.col("bucket")
     return members.withColumns({"root": F.col("node"), "is_probe": is_pivot, "is_target": ~is_pivot})
 
@@ -207,8 +209,9 @@ def _united(members: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, rule: LinkRule) -> DataFrame:
     """Verified links between the roots of probes and targets that share a bucket."""
-    copies = into_tiles(members, "node", rule.tile_side).join(nodes.drop("doc_id", "digest"), "node")
-    tiles = gather_tiles(copies)
+    members = materialize(members.join(nodes.drop("doc_id", "digest"), "node"))
+    places = F.greatest(F.col("n_shingles") / SHINGLES_PER_PLACE, F.lit(1.0))
+    tiles = gather_tiles(into_tiles(members, "node", rule.tile_side, places))
     screened = tiles.mapInArrow(lambda batches: _screen(batches, rule), tiles.schema)
     shortlist = materialize(screened.select("tile", F.inline("members")))
     wanted = broadcast_if_small(nodes.join(shortlist, "node", "semi").select("node", "doc_id", "digest"))

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from flightloom.operators.partitioning import broadcast_if_small, fixed_partition_count
 
 
-def into_tiles(members: DataFrame, identity: str, side: int) -> DataFrame:
+def into_tiles(members: DataFrame, identity: str, side: int, weight: Column | int = 1) -> DataFrame:
     """Copy members into tiles, so that each probe meets each target of its ``bucket`` in exactly one ``tile``.
 
     ``is_probe`` and ``is_target`` say which part a member plays, and it may play both. In the result they
-    say so for the tile. A tile has about ``side`` probes and as many targets at most, chosen by the hash
-    of their ``identity``. Buckets in which nobody has a partner give no tile.
+    say so for the tile. A tile's probes, chosen by the hash of their ``identity``, have a total ``weight`` of
+    about ``side`` at most, and so have its targets. Buckets in which nobody has a partner give no tile.
     """
+
+    def strips(plays: str) -> Column:
+        return F.least(F.count_if(plays), F.ceil(F.sum(F.when(F.col(plays), weight)) / side))
+
     sizes = (
         members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.ceil(F.count_if("is_probe") / side).alias("tile_rows"),
-            F.ceil(F.count_if("is_target") / side).alias("tile_columns"),
-        )
+        .agg(F.count("*"), strips("is_probe"), strips("is_target"))
+        .toDF("bucket", "members", "tile_rows", "tile_columns")
         .where((F.col("members") > 1) & (F.least("tile_rows", "tile_columns") > 0))
     )
     row, column = (F.pmod(F.xxhash64(identity), count) for count in ("tile_rows", "tile_columns"))

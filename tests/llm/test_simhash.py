@@ -86,7 +86,7 @@ def test_no_fingerprints_have_no_neighbours(spark):
 
 def test_a_hot_bucket_is_cut_into_small_tiles_that_hold_each_pair_once(spark):
     members = spark.range(200).selectExpr("id", "0 AS bucket", "id < 150 AS is_probe", "id >= 100 AS is_target")
-    tiles = [row.members for row in gather_tiles(into_tiles(members, "id", 20)).collect()]
+    tiles = [row.members for row in gather_tiles(into_tiles(members, "id", 100, weight=5)).collect()]
     met = [(a.id, b.id) for tile in tiles for a in tile for b in tile if a.is_probe and b.is_target]
     assert sorted(met) == [(probe, target) for probe in range(150) for target in range(100, 200)]
     assert max(map(len, tiles)) < 60
