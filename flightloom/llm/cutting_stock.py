@@ -1,7 +1,8 @@
 """The cutting-stock problem on a histogram of lengths, by Gilmore and Gomory's column generation.
 
 A *pattern* says how many pieces of each length share a sequence. The problem has one row per distinct
-length, so its size depends on the capacity of a sequence and not on the number of pieces.
+length, so its size depends on the capacity of a sequence and not on the number of pieces. Its matrices
+are dense: 8 MB each for a capacity of 1,024, and 64 times that for 8,192.
 """
 
 from collections import deque
