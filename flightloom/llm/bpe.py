@@ -100,20 +100,23 @@ def encode(docs: DataFrame, ranks_path: str, buckets: int | None = None, block_b
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """For each row of ``doc_id`` and ``ids``: ``doc_id``, ``packed_ids`` and the ``decoded`` bytes.
 
-    Ids are exploded with their positions and joined to the table of token bytes. That table is as large
-    as the vocabulary and is broadcast, so the tokens of a row stay together and in order without a shuffle.
+    Each row's distinct ids are exploded and joined to the table of token bytes, and the bytes are then put
+    in every position of their id. The table is only as large as the vocabulary and is broadcast, so the
+    tokens of a row stay together without a shuffle.
 
     ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers. Null or empty ``ids`` decode to
     no bytes. An unknown or null id makes ``decoded`` null, and the null id is packed as all ones.
     """
     ranks = read_ranks(ranks_path)
     vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    # A leading marker keeps rows without ids, and shows where each row starts.
-    tokens = encoded.select(
-        F.col("doc_id").cast("bigint"), F.posexplode_outer(F.array_prepend("ids", 0)).alias("position", "id")
-    ).join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left")
-    in_order = tokens.select("doc_id", (F.coalesce("position", F.lit(0)) == 0).alias("is_marker"), "id", "token")
-    return in_order.mapInArrow(_concatenate, "doc_id bigint, packed_ids binary, decoded binary")
+    # The ids themselves travel on an extra leading row, which also keeps documents without any.
+    wanted = F.posexplode_outer(F.array_prepend(F.array_distinct("ids"), 0)).alias("number", "id")
+    tokens = encoded.select("doc_id", "ids", wanted).join(
+        F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left"
+    )
+    leading_ids = F.when(F.coalesce("number", F.lit(0)) == 0, F.coalesce("ids", F.array())).alias("ids")
+    rows = tokens.select(F.col("doc_id").cast("bigint"), leading_ids, "id", "token")
+    return rows.mapInArrow(_concatenate, "doc_id bigint, packed_ids binary, decoded binary")
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -207,24 +210,24 @@ def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather token rows into documents. A document may run on over any number of batches."""
     waiting, size = [], 0
     for batch in batches:
-        markers = pc.indices_nonzero(batch["is_marker"])
-        if size >= POSITIONS_PER_BATCH and len(markers):
-            yield _whole_documents(pa.concat_batches([*waiting, batch[: markers[0].as_py()]]))
-            waiting, size, batch = [], 0, batch[markers[0].as_py() :]
+        first_start = batch["ids"].is_valid().index(True).as_py()
+        if size >= POSITIONS_PER_BATCH and first_start >= 0:
+            yield _whole_documents(pa.concat_batches([*waiting, batch[:first_start]]))
+            waiting, size, batch = [], 0, batch[first_start:]
         waiting.append(batch)
-        size += len(batch)
+        size += len(batch) + len(batch["ids"].flatten())
     if size:
         yield _whole_documents(pa.concat_batches(waiting))
 
 
 def _whole_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
-    markers = pc.indices_nonzero(rows["is_marker"]).to_numpy().astype(int)
-    tokens = rows.select(["id", "token"]).filter(pc.invert(rows["is_marker"]))
-    offsets = np.append(markers - np.arange(len(markers)), len(tokens))
+    documents = rows.filter(rows["ids"].is_valid())
+    ids, offsets = documents["ids"].flatten(), offsets_of(documents["ids"].value_lengths().to_numpy())
+    tokens = rows["token"].take(pc.index_in(ids, rows["id"]))
     return pa.record_batch(
         {
-            "doc_id": rows["doc_id"].take(markers),
-            "packed_ids": Ragged(tokens["id"].fill_null(-1).to_numpy().astype(ID_TYPE), offsets).to_binary(),
-            "decoded": pc.binary_join(pa.ListArray.from_arrays(offsets, tokens["token"]), b""),
+            "doc_id": documents["doc_id"],
+            "packed_ids": Ragged(ids.fill_null(-1).to_numpy().astype(ID_TYPE), offsets).to_binary(),
+            "decoded": pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b""),
         }
     )
