@@ -4,7 +4,8 @@
    distinct words and a layout that says which of them stands at each position.
 2. Words are shuffled to buckets by their hash, so each distinct word of the corpus is met by one task.
    That task encodes it once, and joins its ids to every block that asked for it.
-3. The ids are shuffled back to their blocks, and reassembled by position.
+3. The ids are shuffled back to where the first shuffle left their block's layout, and are reassembled
+   by position.
 
 A word travels once per block however often it occurs, so no word is a hot key. All words of one block
 and bucket share a compressed row, as a row for each would outweigh the text.
@@ -13,8 +14,6 @@ and bucket share a compressed row, as a row for each would outweigh the text.
 import base64
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.functions.text import computed_once
 from flightloom.llm.ragged import ID_TYPE, Ragged, offsets_of
 from flightloom.llm.tokenizing import cut_into_chunks
 from flightloom.llm.words import as_bytes, slices_by_weight, string_hashes, text_slices
@@ -91,10 +91,13 @@ def encode(docs: DataFrame, ranks_path: str, buckets: int | None = None, block_b
     requests = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         lambda batches: _explode_blocks(batches, buckets or tasks, block_bytes), PARCELS
     )
-    by_word = requests.repartitionById(tasks, F.coalesce("bucket", F.hash("block"))).sortWithinPartitions("bucket")
-    answers = by_word.mapInArrow(lambda batches: _answer(batches, ranks.value), PARCELS)
-    by_block = answers.repartition(tasks, "block").sortWithinPartitions("block", "bucket")
-    return by_block.mapInArrow(_reassemble, "doc_id bigint, ids array<int>")
+    dealt = requests.withColumn("address", F.coalesce(-1 - F.col("bucket"), "block")).repartition(tasks, "address")
+    answers = dealt.sortWithinPartitions("bucket").mapInArrow(lambda batches: _answer(batches, ranks.value), PARCELS)
+    returned = answers.withColumn("address", F.col("block")).repartition(tasks, "address")
+    # Behind a generator this filter stays above the shuffle, so both uses of that shuffle share it.
+    layouts = dealt.withColumn("is_layout", computed_once(F.col("bucket").isNull())).where("is_layout")
+    blocks = layouts.groupBy("address").cogroup(returned.groupBy("address"))
+    return blocks.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -165,32 +168,31 @@ def _block_parcels(block: int, parts: list[tuple], buckets: int) -> pa.RecordBat
 
 
 def _answer(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Replace the words in each parcel by their ids. Layouts pass through."""
+    """Replace the words in each parcel by their ids."""
     bucket, known = None, {}
     for batch in batches:
-        parcels = batch.to_pylist()
+        parcels = batch.filter(batch["bucket"].is_valid()).to_pylist()
         for parcel in parcels:
             if parcel["bucket"] != bucket:
                 bucket, known = parcel["bucket"], {}
-            if bucket is not None:
-                words = zstandard.decompress(parcel["payload"]).split(WORD_SEPARATOR)
-                known.update({word: encode_word(word, ranks) for word in words if word not in known})
-                ids = Ragged.of([known[word] for word in words])
-                parcel["payload"] = _pack(ids.lengths, ids.values)
+            words = zstandard.decompress(parcel["payload"]).split(WORD_SEPARATOR)
+            known.update({word: encode_word(word, ranks) for word in words if word not in known})
+            ids = Ragged.of([known[word] for word in words])
+            parcel["payload"] = _pack(ids.lengths, ids.values)
         yield pa.RecordBatch.from_pylist(parcels, PARCEL_SCHEMA)
 
 
-def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, (layout, *answers) in groupby(parcels, itemgetter("block")):
-        lengths, bucket_of, positions = _unpack(layout["payload"])
-        counts, ids = map(np.concatenate, zip((positions[:0],) * 2, *(_unpack(one["payload"]) for one in answers)))
-        word_ids = Ragged(ids, offsets_of(counts)).take(np.argsort(np.argsort(bucket_of, kind="stable")))
-        edges = offsets_of(lengths)
-        for part in slices_by_weight(lengths, POSITIONS_PER_BATCH):
-            words = Ragged(positions[edges[part.start] : edges[part.stop]], offsets_of(lengths[part]))
-            doc_ids = pa.array(layout["doc_ids"][part], pa.int64())
-            yield pa.record_batch({"doc_id": doc_ids, "ids": words.substitute(word_ids).to_lists(pa.int32())})
+def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+    (layout,) = layouts.to_pylist()
+    lengths, bucket_of, positions = _unpack(layout["payload"])
+    by_bucket = map(_unpack, answers.sort_by("bucket")["payload"].to_pylist())
+    counts, ids = map(np.concatenate, zip((positions[:0],) * 2, *by_bucket))
+    word_ids = Ragged(ids, offsets_of(counts)).take(np.argsort(np.argsort(bucket_of, kind="stable")))
+    edges, lists = offsets_of(lengths), []
+    for part in slices_by_weight(lengths, POSITIONS_PER_BATCH):
+        words = Ragged(positions[edges[part.start] : edges[part.stop]], offsets_of(lengths[part]))
+        lists.append(words.substitute(word_ids).to_lists(pa.int32()))
+    return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": pa.chunked_array(lists)})
 
 
 def _pack(*arrays: np.ndarray) -> bytes:

@@ -62,6 +62,14 @@ def test_each_distinct_word_is_encoded_once(spark, monkeypatch):
     assert calls.value == len({"to", " be", " or", " not", " to"})
 
 
+def test_words_and_layouts_share_one_shuffle_of_one_scan(spark, capsys):
+    encoded = bpe.encode(documents(spark, ODD_ROWS[:5]), tokenizer_file(TOKEN_RANKS))
+    encoded.collect()
+    encoded.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 1 and final_plan.count("MapInArrow") == 2
+
+
 def test_decoding_defines_empty_null_unknown_and_very_long_ids(spark, ranks):
     a = ranks[b"a"]
     rows = [(1, []), (2, None), (3, [a, 10**6]), (4, [None]), (5, [a] * 600_000), (6, [a])]
