@@ -27,8 +27,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         for name in ("20153-a", "201503-a", "201511-é", "extra")
         for row in numbered([HEADER, *(_line(rng) for _ in range(120))], f"flights/raw/{name}.csv")
     ]
+    daily = [
+        {**reports[1], "report_id": -day, "fl_num": "daily", "fl_date": datetime.date(2015, 3, day), "arr_delay": delay}
+        for day, delay in enumerate([15, None, 60, 60, 14], 1)
+    ]
     return {
-        "ontime_reports": reports + rng.choices(reports, k=60) + reports[:1] * 300,
+        "ontime_reports": reports + rng.choices(reports, k=60) + reports[:1] * 300 + daily,
         "event_feed": feed + rng.choices(feed, k=60) + feed[:1] * 300,
         "flight_lines": lines,
         "flight_archives": [_archive(rng, folder) for folder in range(80)],
