@@ -20,7 +20,7 @@ from flightloom.operators.partitioning import broadcast_if_small
 from flightloom.workspace import materialize, store
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, rank_in_task bigint, ids binary"
-PLACES = "length bigint, first_rank bigint, places bigint, copies bigint, first_sequence bigint, first_offset bigint"
+PLACES = ["length", "first_rank", "places", "copies", "first_sequence", "first_offset"]
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
@@ -113,4 +113,4 @@ def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
             taken[length] += copies * pattern.sequences
             offset += copies * length
         first_sequence += pattern.sequences
-    return spark.createDataFrame(rows, PLACES)
+    return spark.createDataFrame(pa.table([*np.array(rows, np.int64).reshape(-1, len(PLACES)).T], PLACES))

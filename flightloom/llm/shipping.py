@@ -1,21 +1,25 @@
 """Broadcasting this package's objects to executors that have no copy of the package."""
 
 import pickle
+from collections.abc import Callable
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 
-class _ByValue:
-    """Unpickles as the wrapped object. Spark's broadcast would only name its class, and not carry it."""
+class _Call:
+    """Unpickles as the result of a call."""
 
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+    def __init__(self, function: Callable, *args):
+        self._call = function, args
 
     def __reduce__(self):
-        return pickle.loads, (self._pickled,)
+        return self._call
 
 
-def ship(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size. Each Python worker loads it once and keeps it from task to task."""
-    return spark.sparkContext.broadcast(_ByValue(value))
+def ship(spark: SparkSession, build: Callable, *args) -> Broadcast:
+    """Broadcast arguments of a bounded size. Each Python worker builds the value once, and keeps it between tasks.
+
+    Spark's own broadcast would only name a class of this package, and not carry it.
+    """
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(_Call(build, *args))))

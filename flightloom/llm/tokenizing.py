@@ -1,7 +1,8 @@
 """Fast, exact use of a ``tokenizers`` vocabulary on batches of text."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise, repeat
+from itertools import batched, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flightloom.llm.ragged import ID_TYPE, Ragged, offsets_of
 from flightloom.llm.shipping import ship
-from flightloom.llm.words import as_bytes, text_slices
+from flightloom.llm.words import string_hashes, text_slices
 
-# About 150 MB in a Python worker.
-REMEMBERED_CHUNKS = 1_000_000
+# Together about 40 MB in a Python worker.
+REMEMBERED_CHUNKS = 750_000
+HASH_SLOTS = 1 << 21
 CHUNKS_PER_STRING = 50
-STRINGS_PER_CALL = 200
+STRINGS_PER_CALL = 100
 
 
 def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -61,9 +63,6 @@ class BatchTokenizer:
         self._by_chunk = _is_plain_byte_level(tokenizer)
         self._forget()
 
-    def __reduce__(self):
-        return type(self), (self._tokenizer,)
-
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         texts = texts.fill_null("")
@@ -81,18 +80,22 @@ class BatchTokenizer:
                 yield batch["doc_id"][part], Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
+        self._slots = np.full(HASH_SLOTS, -1, np.int32)
+        self._chunks = pa.array([], pa.large_string())
         self._known = Ragged(np.empty(0, ID_TYPE), np.zeros(1, np.int64))
 
     def _recall(self, chunks: pa.Array) -> Ragged:
-        if len(self._places) > REMEMBERED_CHUNKS:
+        """A chunk's hash leads to the last remembered chunk of its slot, which counts only if it is the same."""
+        if len(self._chunks) > REMEMBERED_CHUNKS:
             self._forget()
-        keys = as_bytes(chunks)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
-        is_new = places < 0
+        slots = string_hashes(chunks) % HASH_SLOTS
+        places = self._slots[slots]
+        remembered = self._chunks.take(pa.array(places, mask=places < 0))
+        is_new = pc.not_equal(chunks, remembered).fill_null(True).to_numpy(zero_copy_only=False)
         known, new = self._known, self._encode_chunks(chunks.filter(is_new))
         places[is_new] = len(known) + np.arange(len(new))
-        self._places.update(zip(keys[is_new], places[is_new].tolist()))
+        self._slots[slots] = places
+        self._chunks = pa.concat_arrays([self._chunks, chunks.filter(is_new)])
         self._known = Ragged(
             np.append(known.values, new.values), np.append(known.offsets, known.offsets[-1] + new.offsets[1:])
         )
@@ -129,4 +132,4 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send the tokenizer in a JSON file to the executors, which therefore need no copy of the file."""
-    return ship(spark, BatchTokenizer(Tokenizer.from_file(path)))
+    return ship(spark, lambda definition: BatchTokenizer(Tokenizer.from_buffer(definition)), Path(path).read_bytes())

@@ -25,6 +25,8 @@ GRAMS = ((), (1,), (2,))
 STEM_LETTERS = 5
 FEATURE_TYPE = np.dtype("<u4")
 SIEVE_SIZE = 1 << 20
+# The sample is fetched and searched in this many parts, so that it is never in memory twice.
+PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -73,17 +75,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = materialize(sample.select(draw("doc_id").alias("turn"), "label", features))
     sizes = examples.select("turn", F.length("features").alias("size")).toArrow().sort_by("turn")
     too_late = np.cumsum(sizes["size"].to_numpy()) > training.max_features * FEATURE_TYPE.itemsize
-    chosen = examples.where(F.col("turn") < sizes["turn"].to_numpy()[too_late].min(initial=1)).toArrow()
-    order = np.argsort(chosen["turn"].to_numpy())
-    rows = [np.frombuffer(row.as_buffer(), FEATURE_TYPE) for row in chosen["features"]]
-    return train([rows[place] for place in order], chosen["label"].to_numpy()[order], training)
+    chosen = examples.where(F.col("turn") < sizes["turn"].to_numpy()[too_late].min(initial=1))
+    chosen = sorted(chosen.coalesce(PARTS).toLocalIterator())
+    rows = [np.frombuffer(example.features, FEATURE_TYPE) for example in chosen]
+    return train(rows, np.array([example.label for example in chosen]), training)
 
 
 def train(rows: list[np.ndarray], labels: np.ndarray, training: Training) -> ToxicityModel:
-    """FTRL-proximal on sets of features. One that occurs only once gets no coordinate, and the bias no penalty."""
-    vocabulary = np.concatenate([np.empty(0, FEATURE_TYPE), *rows])
-    vocabulary.sort()
-    vocabulary = sorted_distinct(vocabulary[1:][vocabulary[1:] == vocabulary[:-1]])
+    """FTRL-proximal on sorted sets of features. One that occurs once gets no coordinate, and the bias no L1."""
+    vocabulary = _recurring(rows)
     coordinates = [np.append(_find(vocabulary, row)[0], len(vocabulary)).astype(np.int32) for row in rows]
     z, squared_gradients = np.zeros((2, len(vocabulary) + 1))
     base_rate = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
@@ -123,7 +123,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shipped = ship(docs.sparkSession, model)
+    shipped = ship(docs.sparkSession, ToxicityModel, model.features, model.weights, model.bias)
     return text_function(lambda texts: shipped.value.probabilities(texts), "double")("text")
 
 
@@ -141,6 +141,17 @@ def _feature_sets(texts: pa.Array) -> pa.Array:
     return pa.array([sorted_distinct(hashes[a:b]).tobytes() for a, b in pairwise(words.offsets())], pa.binary())
 
 
+def _recurring(rows: list[np.ndarray]) -> np.ndarray:
+    """The features that more than one of the sorted rows has, in ascending order."""
+    bounds = (np.arange(1, PARTS) * (2**32 // PARTS)).astype(FEATURE_TYPE)
+    cuts = [[0, *np.searchsorted(row, bounds).tolist(), len(row)] for row in rows]
+    found = [np.empty(0, FEATURE_TYPE)]
+    for part in range(PARTS):
+        features = np.sort(np.concatenate([found[0], *(row[at[part] : at[part + 1]] for row, at in zip(rows, cuts))]))
+        found.append(sorted_distinct(features[1:][features[1:] == features[:-1]]))
+    return np.concatenate(found)
+
+
 def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the wanted values that are there, and which those are."""
     places = np.searchsorted(ascending, wanted)

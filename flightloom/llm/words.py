@@ -24,8 +24,14 @@ def slices_by_weight(weights: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``size`` bytes."""
-    return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+    """Runs of whole texts of about ``size`` bytes.
+
+    Arrow's allocator would keep what the work on a run has freed, for the life of the worker. So it is
+    told to give that back after each.
+    """
+    for part in slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy(), size):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

@@ -31,8 +31,9 @@ def test_odd_texts_are_encoded_whole(tokenizer):
     assert encoded(tokenizer, ODD_TEXTS) == [*map(library_ids, ODD_TEXTS)]
 
 
-def test_forgetting_chunks_changes_no_id(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 150)
+@pytest.mark.parametrize("limit", ["REMEMBERED_CHUNKS", "HASH_SLOTS"])
+def test_forgetting_chunks_changes_no_id(tokenizer, monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 50)
     for seed in range(5):
         assert encoded(tokenizer, [prose(seed)]) == [library_ids(prose(seed))]
 
