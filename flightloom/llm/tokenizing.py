@@ -1,5 +1,6 @@
 """Fast, exact use of a ``tokenizers`` vocabulary on batches of text."""
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import batched, pairwise
 from pathlib import Path
@@ -132,4 +133,10 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send the tokenizer in a JSON file to the executors, which therefore need no copy of the file."""
-    return ship(spark, lambda definition: BatchTokenizer(Tokenizer.from_buffer(definition)), Path(path).read_bytes())
+    return ship(spark, _load_in_worker, Path(path).read_bytes())
+
+
+def _load_in_worker(definition: bytes) -> BatchTokenizer:
+    # Spark already runs a task on every core, so threads within each would only cost memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return BatchTokenizer(Tokenizer.from_buffer(definition))
