@@ -76,7 +76,8 @@ def near_duplicate_groups(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns, even if that row is repeated."""
-    verdicts = _verdicts(docs, rule).groupBy("doc_id", "digest", "kept").count()
+    # Counting in the partitions of the join on texts would keep Spark from splitting a much-copied text there.
+    verdicts = _verdicts(docs, rule).repartition("doc_id", "digest").groupBy("doc_id", "digest", "kept").count()
     exceptions = broadcast_if_small(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     rows = docs.select(F.struct("*").alias("row"), _identity(_digest()))
     unique = rows.join(exceptions.select(_identity("digest")), "identity", "anti")
