@@ -27,6 +27,7 @@ def in_sequence(
     previous: Column | None = None,
     following: Column | None = None,
     slices: int | None = None,
+    from_table: bool = False,
 ) -> DataFrame:
     """Add ``position``, ``previous`` and ``following`` to rows whose ``order`` is unique within their key.
 
@@ -35,18 +36,25 @@ def in_sequence(
     - ``following`` is the value of that expression in the key's next row.
 
     Null is a key like any other. Unless a number is given, ``slices`` grow in number with the rows.
+
+    Rows are checkpointed first, so that they are computed once. If they come straight ``from_table``, reading
+    their keys again costs less than that copy, and it is made only where a sequence has to be sliced.
     """
     unused = F.lit(None).cast("boolean")
     values = {
         "previous": unused if previous is None else previous,
         "following": unused if following is None else following,
     }
-    stored, measured = materialize_and_measure(rows, rows=F.count("*"))
-    slices = slices or slice_count(rows.sparkSession, measured["rows"])
-    if keys and not _has_hot_key(stored, keys, measured["rows"] / slices):
-        ordered = _within(stored.withColumns(values), keys, order)
+    if from_table:
+        n_rows = rows.count()
+    else:
+        rows, measured = materialize_and_measure(rows, rows=F.count("*"))
+        n_rows = measured["rows"]
+    slices = slices or slice_count(rows.sparkSession, n_rows)
+    if keys and not _has_hot_key(rows, keys, n_rows / slices):
+        ordered = _within(rows.withColumns(values), keys, order)
     else:
-        sliced = _sliced(stored, F.struct(*keys, *order), slices, measured["rows"])
+        sliced = _sliced(materialize(rows) if from_table else rows, F.struct(*keys, *order), slices, n_rows)
         ordered = _stitched(sliced.withColumns(values), keys, order, slices)
     return ordered.select(*rows.columns, F.col("position").cast("bigint"), "previous", "next_row.following")
 
@@ -59,7 +67,7 @@ def slice_count(spark: SparkSession, n_rows: int) -> int:
 def _has_hot_key(rows: DataFrame, keys: Sequence[str], slice_rows: float) -> bool:
     """Whether a key seems to outgrow a slice. The sample only chooses the method, and both are exact."""
     fraction = SAMPLES_PER_SLICE / max(slice_rows, SAMPLES_PER_SLICE)
-    counts = rows.sample(fraction, seed=0).groupBy(*keys).count()
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     return not counts.where(F.col("count") > fraction * slice_rows).isEmpty()
 
 
