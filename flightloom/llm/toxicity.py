@@ -2,11 +2,12 @@
 
 A text's features are the words, word pairs and skip pairs that occur anywhere in it, and the stems of
 its words, through which inflected forms share what is learnt. They are not scaled by length, so one
-insult weighs as much in a book as in a line.
+insult weighs as much in a book as in a line. A feature's value grows with its log-count ratio in the
+labelled sample, after Wang and Manning (2012), so a rare insult is learnt before chance words explain it away.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,12 @@ from flightloom.workspace import materialize
 
 # How far ahead the other words of a feature lie: the word alone, a pair, and a pair that skips a word.
 GRAMS = ((), (1,), (2,))
-STEM_LETTERS = 5
+# Where a stem ends is not known, so a word's beginnings of all these lengths are features.
+STEM_LETTERS = (4, 5, 6, 7)
+# Every feature is also counted in this many imagined texts, which are toxic as often as the sample's.
+PRIOR_TEXTS = 2
+# A feature that is no sign of toxicity counts as having this ratio. So harmless text cannot bury an insult.
+LEAST_LOG_RATIO = 0.5
 FEATURE_TYPE = np.dtype("<u4")
 SIEVE_SIZE = 1 << 20
 # The sample is fetched and searched in this many parts, so that it is never in memory twice.
@@ -41,13 +47,13 @@ class Training:
     epochs: int = 5
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the features whose weight is not zero, their weights, and the bias."""
+    """The ascending hashes of the features whose weight is not zero, what each adds to the log-odds, and the bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -87,6 +93,7 @@ def train(rows: list[np.ndarray], labels: np.ndarray, training: Training) -> Tox
     coordinates = [np.append(_find(vocabulary, row)[0], len(vocabulary)).astype(np.int32) for row in rows]
     z, squared_gradients = np.zeros((2, len(vocabulary) + 1))
     base_rate = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 1))
+    values = _feature_values(coordinates, labels, len(z), base_rate)
 
     def weights_at(active: np.ndarray, passes: float) -> np.ndarray:
         l1, l2 = training.l1 * max(passes, 1), training.l2 * max(passes, 1)
@@ -97,12 +104,12 @@ def train(rows: list[np.ndarray], labels: np.ndarray, training: Training) -> Tox
     shuffle = np.random.default_rng(0).permutation
     for step, row in enumerate(np.concatenate([shuffle(len(rows)) for _ in range(training.epochs)])):
         active = coordinates[row].astype(np.intp)
-        weights = weights_at(active, step / len(rows))
-        gradient = sigmoid(weights.sum() + base_rate) - labels[row]
+        weights, inputs = weights_at(active, step / len(rows)), values[active]
+        gradient = (sigmoid((weights * inputs).sum() + base_rate) - labels[row]) * inputs
         before = squared_gradients[active]
         z[active] += gradient - (np.sqrt(before + gradient**2) - np.sqrt(before)) / training.alpha * weights
         squared_gradients[active] = before + gradient**2
-    weights = weights_at(np.arange(len(z)), training.epochs)
+    weights = weights_at(np.arange(len(z)), training.epochs) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(vocabulary[used], weights[used], float(weights[-1] + base_rate))
 
@@ -131,9 +138,9 @@ def _hashed_features(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """A row of feature hashes for each word. Case is ignored, and punctuation parts words as white space does."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
     hashes, remaining = words.hashes(), words.remaining()
-    stems = string_hashes(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS))[words.codes]
-    kinds = [stems, *(gram_hashes(hashes, remaining, steps) for steps in GRAMS)]
-    return words, np.column_stack([kind.astype(FEATURE_TYPE) for kind in kinds])
+    stems = (string_hashes(pc.utf8_slice_codeunits(words.vocabulary, 0, n))[words.codes] for n in STEM_LETTERS)
+    grams = (gram_hashes(hashes, remaining, steps) for steps in GRAMS)
+    return words, np.column_stack([kind.astype(FEATURE_TYPE) for kind in chain(stems, grams)])
 
 
 def _feature_sets(texts: pa.Array) -> pa.Array:
@@ -141,6 +148,17 @@ def _feature_sets(texts: pa.Array) -> pa.Array:
     return pa.array([sorted_distinct(hashes[a:b]).tobytes() for a, b in pairwise(words.offsets())], pa.binary())
 
 
+def _feature_values(coordinates: list[np.ndarray], labels: np.ndarray, size: int, base_rate: float) -> np.ndarray:
+    """The square of half of each feature's log-count ratio, and lastly 1 for the bias."""
+    counts = np.zeros((2, size), np.float32)
+    for active, label in zip(coordinates, labels):
+        counts[label, active] += 1
+    clean, toxic = counts[0] + PRIOR_TEXTS * sigmoid(-base_rate), counts[1] + PRIOR_TEXTS * sigmoid(base_rate)
+    values = (np.maximum(np.log(toxic / clean) - base_rate, LEAST_LOG_RATIO) / 2) ** 2
+    values[-1] = 1
+    return values
+
+
 def _recurring(rows: list[np.ndarray]) -> np.ndarray:
     """The features that more than one of the sorted rows has, in ascending order."""
     bounds = (np.arange(1, PARTS) * (2**32 // PARTS)).astype(FEATURE_TYPE)

@@ -35,18 +35,26 @@ def test_training_follows_the_published_update_rule():
     base_rate = math.log((labels.sum() + 0.1) / (61 - labels.sum()))
     z, n = defaultdict(float), defaultdict(float)
 
+    def value(key) -> float:
+        if key == "bias":
+            return 1
+        holders, share = [label for row, label in zip(rows, labels) if key in row], 1 / (1 + math.exp(-base_rate))
+        odds = (holders.count(1) + 2 * share) / (holders.count(0) + 2 * (1 - share))
+        return max(math.log(odds) - base_rate, 0.5) ** 2 / 4
+
     def weight(key) -> float:
         excess = max(abs(z[key]) - (key != "bias") * settings.l1, 0)
         return -math.copysign(excess, z[key]) / ((settings.beta + math.sqrt(n[key])) / settings.alpha + settings.l2)
 
     for row in np.random.default_rng(0).permutation(60):
         weights = {key: weight(key) for key in [*rows[row].tolist(), "bias"]}
-        gradient = 1 / (1 + math.exp(-sum(weights.values()) - base_rate)) - labels[row]
+        error = 1 / (1 + math.exp(-sum(weights[key] * value(key) for key in weights) - base_rate)) - labels[row]
         for key in weights:
+            gradient = error * value(key)
             z[key] += gradient - (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / settings.alpha * weights[key]
             n[key] += gradient**2
     model = train(rows, labels, settings)
-    expected = {key: weight(key) for key in range(12) if weight(key)}
+    expected = {key: weight(key) * value(key) for key in range(12) if weight(key)}
     assert dict(zip(model.features.tolist(), model.weights)) == pytest.approx(expected)
     assert model.bias == pytest.approx(weight("bias") + base_rate)
 
@@ -64,6 +72,15 @@ def test_an_inflected_insult_at_the_end_of_a_long_text_is_found(spark, model):
     assert_same_rows(score_toxicity(documents(spark, rows), model).select("doc_id", "toxic"), [(1, False), (2, True)])
 
 
+@pytest.mark.parametrize("stem", ["grum", "pralonx"])
+def test_a_few_examples_teach_unseen_forms_of_a_short_or_long_stem(spark, stem):
+    endings = ["ac", "bed", "cing", "do", "ers", "fy", "gal", "hood", "ish", "jo", "ness", "ly"]
+    insults = [(n, f"{prose(n, 80)} {stem}{ending}") for n, ending in enumerate(endings)]
+    docs = documents(spark, [*insults, *((n, prose(n, 80)) for n in range(12, 200))])
+    model = fit_toxicity(docs, labels_frame(spark, [(n, None, int(n < 12)) for n in range(3, 100)]))
+    assert_same_rows(score_toxicity(docs, model).where("toxic").select("doc_id"), [(n,) for n in range(12)])
+
+
 def test_odd_rows_are_each_scored_and_empty_texts_by_the_bias(spark, model):
     scored = rows_of(score_toxicity(documents(spark, ODD_ROWS), model))
     assert len(scored) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score, _ in scored)
