@@ -55,7 +55,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     ``problem`` is null, ``unknown_role``, ``out_of_order``, or ``unfinished`` on a last turn that leaves
     the machine in no final state. A faulty turn is formatted all the same, and the machine goes on from
-    its role. A conversation that outgrows a task is shared among several.
+    its role. Texts are shuffled once. Only if a conversation outgrows a task are they also checkpointed,
+    and that conversation is then shared among several tasks.
 
     Rows are taken by ``turn``, null last, and on a tie by role and text. Repeated rows are separate turns.
     A null role or text is empty, and rows with a null ``conv_id`` form one conversation. No rows give no rows.
@@ -68,7 +69,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.monotonically_increasing_id().alias("copy"),
     )
     role = F.col("role")
-    ordered = in_sequence(filled, ["conv_id"], filled.columns[1:], previous=role, following=F.lit(True))
+    order = filled.columns[1:]
+    ordered = in_sequence(filled, ["conv_id"], order, previous=role, following=F.lit(True), from_table=True)
     is_trained = role.isin(*template.loss_roles)
     header = F.concat(F.lit(template.opening), _escape_role(role, template), F.lit(template.separator))
     segments = [

@@ -85,6 +85,12 @@ def test_nulls_ties_repeats_and_long_texts_have_a_defined_order(spark):
     assert read_back(spark, []) == {}
 
 
+def test_ordinary_conversations_are_rendered_with_one_shuffle_and_no_checkpoint(spark, sample_data, capsys):
+    render(format_turns(CONVERSATIONS.read(spark, sample_data))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "FileScan parquet" in plan
+
+
 def test_a_huge_conversation_is_shared_among_tasks_and_stays_whole(spark):
     rows = [(None, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(4000)]
     formatted = format_turns(turns(spark, rows))
