@@ -35,9 +35,10 @@ def test_sequences_are_stitched_across_slices(spark, slices):
     assert_same_rows(in_sequence(values, ["key"], ["step"], F.col("value"), F.col("value"), slices), expected)
 
 
-def test_a_hot_key_is_sequenced_in_many_tasks(spark):
+@pytest.mark.parametrize("from_table", [False, True])
+def test_a_hot_key_is_sequenced_in_many_tasks(spark, from_table):
     rows = spark.range(8000).withColumn("key", F.when(F.col("id") < 6000, -1).otherwise(F.col("id")))
-    ordered = in_sequence(rows, ["key"], ["id"], slices=8)
+    ordered = in_sequence(rows, ["key"], ["id"], slices=8, from_table=from_table)
     tasks = rows_of(ordered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("position")))
     assert max(size for _, size, _ in tasks) < 1600
     assert max(position for _, _, position in tasks) == 6000
