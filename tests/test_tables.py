@@ -60,7 +60,7 @@ def test_reports_can_be_merged_in_any_order_and_more_than_once(spark, tmp_path,
     reports = ONTIME_REPORTS.read(spark, awkward_data)
     table = current_flights_table(spark, str(tmp_path))
     for part in (2, 0, 1, 2):
-        merge_reports(reports.where(F.col("report_id") % 3 == part), table)
+        merge_reports(reports.where(F.pmod("report_id", F.lit(3)) == part), table)
     assert_matches_sql(table.read().drop("ym"), "upsert_flight_reports", awkward_data)
 
 
