@@ -14,9 +14,11 @@ and bucket share a compressed row, as a row for each would outweigh the text.
 import base64
 import heapq
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -38,6 +40,15 @@ PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 BLOCK_BYTES = 16 << 20
 POSITIONS_PER_BATCH = 1 << 18
+# Spark cuts Arrow batches by rows, so an empty row for every so many ids keeps them to a few megabytes.
+IDS_PER_ROW = 128
+# Several buckets for each task even out those that hash to the same one.
+LEAST_BUCKETS = 128
+# The compressed words that a bucket answers at once.
+PORTION_BYTES = 1 << 20
+# Merging side by side costs the square of a word's length, so longer words are merged one by one.
+SHORT_WORD_BYTES = 48
+NO_MERGE = np.iinfo(np.int32).max
 # This byte never occurs in UTF-8.
 WORD_SEPARATOR = b"\xff"
 
@@ -77,25 +88,46 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(ends[:size]) if stop]
 
 
+def merge_table(ranks: dict[bytes, int]) -> pd.Series:
+    """The rank of the token that any two tokens form, indexed by ``left << 32 | right``."""
+    cuts = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
+    merges = {ranks[left] << 32 | ranks[right]: rank for left, right, rank in cuts if left in ranks and right in ranks}
+    return pd.Series(merges, dtype=np.int32)
+
+
+def encode_words(words: pa.Array, ranks: dict[bytes, int], merges: pd.Series) -> Ragged:
+    """:func:`encode_word` for many words. The short ones that need merging all take each step together."""
+    words = as_bytes(words)
+    byte_ids = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)], np.int32)
+    lengths = np.fromiter(map(len, words), int, len(words))
+    is_token = np.fromiter((word in ranks for word in words), bool, len(words))
+    alone = is_token | (lengths > SHORT_WORD_BYTES) | (byte_ids.min() < 0)
+    spelled = Ragged(byte_ids[np.frombuffer(b"".join(words[~alone]), np.uint8)], offsets_of(lengths[~alone]))
+    parts = [_merge_side_by_side(spelled, merges), Ragged.of([encode_word(word, ranks) for word in words[alone]])]
+    return Ragged.joined(parts).take(np.argsort(np.argsort(alone, kind="stable")))
+
+
 def encode(docs: DataFrame, ranks_path: str, buckets: int | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and the ``ids`` of every row, as tiktoken gives them without special tokens.
 
     A task remembers the distinct words of one of the ``buckets`` at a time. By default there are as many
-    as shuffle partitions.
+    as shuffle partitions, and no fewer than ``LEAST_BUCKETS``.
 
     A null or empty text has no ids, a long one is never cut, and rows with a null or repeated ``doc_id``
     stay apart. No rows give no rows.
     """
     tasks = fixed_partition_count(docs.sparkSession)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    buckets, ranks = buckets or max(tasks, LEAST_BUCKETS), read_ranks(ranks_path)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
     requests = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        lambda batches: _explode_blocks(batches, buckets or tasks, block_bytes), PARCELS
+        lambda batches: _explode_blocks(batches, buckets, block_bytes), PARCELS
     )
     dealt = requests.withColumn("address", F.coalesce(-1 - F.col("bucket"), "block")).repartition(tasks, "address")
-    answers = dealt.sortWithinPartitions("bucket").mapInArrow(lambda batches: _answer(batches, ranks.value), PARCELS)
+    # Behind a generator these filters stay above the shuffle, so both uses of that shuffle share it.
+    marked = dealt.withColumn("is_layout", computed_once(F.col("bucket").isNull()))
+    layouts, words = marked.where("is_layout"), marked.where("NOT is_layout").sortWithinPartitions("bucket")
+    answers = words.mapInArrow(lambda batches: _answer(batches, *vocabulary.value), PARCELS)
     returned = answers.withColumn("address", F.col("block")).repartition(tasks, "address")
-    # Behind a generator this filter stays above the shuffle, so both uses of that shuffle share it.
-    layouts = dealt.withColumn("is_layout", computed_once(F.col("bucket").isNull())).where("is_layout")
     blocks = layouts.groupBy("address").cogroup(returned.groupBy("address"))
     return blocks.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
 
@@ -103,23 +135,53 @@ def encode(docs: DataFrame, ranks_path: str, buckets: int | None = None, block_b
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """For each row of ``doc_id`` and ``ids``: ``doc_id``, ``packed_ids`` and the ``decoded`` bytes.
 
-    Each row's distinct ids are exploded and joined to the table of token bytes, and the bytes are then put
-    in every position of their id. The table is only as large as the vocabulary and is broadcast, so the
-    tokens of a row stay together without a shuffle.
+    The distinct ids of each run of rows are exploded and joined to the table of token bytes, and the bytes
+    are then put in every position of their id. The table is only as large as the vocabulary and is broadcast,
+    so the tokens stay just ahead of their rows without a shuffle.
 
     ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers. Null or empty ``ids`` decode to
     no bytes. An unknown or null id makes ``decoded`` null, and the null id is packed as all ones.
     """
     ranks = read_ranks(ranks_path)
-    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    # The ids themselves travel on an extra leading row, which also keeps documents without any.
-    wanted = F.posexplode_outer(F.array_prepend(F.array_distinct("ids"), 0)).alias("number", "id")
-    tokens = encoded.select("doc_id", "ids", wanted).join(
-        F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left"
+    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int64()), "token": list(ranks)})
+    ids = F.coalesce("ids", F.array())
+    is_first = F.explode(F.array_prepend(F.array_repeat(F.lit(False), (F.size(ids) / IDS_PER_ROW).cast("int")), True))
+    spaced = encoded.select("doc_id", "ids", is_first.alias("is_first"))
+    wanted = spaced.select(F.col("doc_id").cast("bigint"), F.when(F.col("is_first"), ids).alias("ids")).mapInArrow(
+        _explode_runs, "id bigint, doc_id bigint, packed_ids binary"
     )
-    leading_ids = F.when(F.coalesce("number", F.lit(0)) == 0, F.coalesce("ids", F.array())).alias("ids")
-    rows = tokens.select(F.col("doc_id").cast("bigint"), leading_ids, "id", "token")
-    return rows.mapInArrow(_concatenate, "doc_id bigint, packed_ids binary, decoded binary")
+    tokens = wanted.join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left")
+    return tokens.mapInArrow(_concatenate, "doc_id bigint, packed_ids binary, decoded binary")
+
+
+def _merge_side_by_side(words: Ragged, merges: pd.Series) -> Ragged:
+    """Words with equally many tokens are the rows of a matrix, between two columns of -1. A merge drops a column."""
+    results = np.append(merges.to_numpy(), np.int32(NO_MERGE))
+
+    def merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return results[merges.index.get_indexer((left.astype(np.int64) << 32 | right).ravel())].reshape(left.shape)
+
+    lengths = words.lengths
+    widest = lengths.max(initial=1)
+    numbers, ids, pairs = np.empty(0, int), np.empty((0, widest + 2), np.int32), np.empty((0, widest + 1), np.int32)
+    order, finished = [], []
+    for width in range(widest, 0, -1):
+        joining = np.flatnonzero(lengths == width)
+        spelled = np.full((len(joining), width + 2), -1, np.int32)
+        spelled[:, 1:-1] = words.take(joining).values.reshape(-1, width)
+        numbers, ids = np.append(numbers, joining), np.vstack([ids, spelled])
+        pairs = np.vstack([pairs, merged(spelled[:, :-1], spelled[:, 1:])])
+        at = pairs.argmin(axis=1)
+        best = pairs[np.arange(len(at)), at]
+        goes_on = best != NO_MERGE
+        order.append(numbers[~goes_on])
+        finished.append(Ragged(ids[~goes_on, 1:-1].astype(ID_TYPE).ravel(), np.arange(len(order[-1]) + 1) * width))
+        kept = goes_on[:, None] & (np.arange(width + 2) != at[:, None])
+        ids, pairs = ids[kept].reshape(-1, width + 1), pairs[kept[:, :-1]].reshape(-1, width)
+        numbers, at, best, rows = numbers[goes_on], at[goes_on], best[goes_on], np.arange(len(ids))
+        ids[rows, at] = best
+        pairs[rows, at - 1], pairs[rows, at] = merged(ids[rows, at - 1], best), merged(best, ids[rows, at + 1])
+    return Ragged.joined(finished).take(np.argsort(np.concatenate(order)))
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -167,19 +229,34 @@ def _block_parcels(block: int, parts: list[tuple], buckets: int) -> pa.RecordBat
     return pa.RecordBatch.from_pylist(rows, PARCEL_SCHEMA)
 
 
-def _answer(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Replace the words in each parcel by their ids."""
-    bucket, known = None, {}
-    for batch in batches:
-        parcels = batch.filter(batch["bucket"].is_valid()).to_pylist()
-        for parcel in parcels:
-            if parcel["bucket"] != bucket:
-                bucket, known = parcel["bucket"], {}
-            words = zstandard.decompress(parcel["payload"]).split(WORD_SEPARATOR)
-            known.update({word: encode_word(word, ranks) for word in words if word not in known})
-            ids = Ragged.of([known[word] for word in words])
-            parcel["payload"] = _pack(ids.lengths, ids.values)
-        yield pa.RecordBatch.from_pylist(parcels, PARCEL_SCHEMA)
+def _answer(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], merges: pd.Series) -> Iterator[pa.RecordBatch]:
+    """Replace the words in each parcel by their ids.
+
+    Each portion of parcels hashes the known words again. Portions grow with them, which keeps that work linear.
+    """
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, parcels in groupby(rows, lambda row: row["bucket"]):
+        known, known_ids = pa.array([], pa.large_binary()), Ragged.of([])
+        while portion := _next_portion(parcels, max(PORTION_BYTES, known.nbytes // 4)):
+            payloads = pa.array([zstandard.decompress(parcel["payload"]) for parcel in portion], known.type)
+            words = pc.split_pattern(payloads, WORD_SEPARATOR)
+            numbered = pa.concat_arrays([known, words.flatten()]).dictionary_encode()
+            asked = Ragged(numbered.indices.to_numpy()[len(known) :], words.offsets.to_numpy())
+            known_ids = Ragged.joined([known_ids, encode_words(numbered.dictionary[len(known) :], ranks, merges)])
+            known = numbered.dictionary
+            for number, parcel in enumerate(portion):
+                ids = known_ids.take(asked[number])
+                parcel["payload"] = _pack(ids.lengths, ids.values)
+            yield pa.RecordBatch.from_pylist(portion, PARCEL_SCHEMA)
+            pa.default_memory_pool().release_unused()
+
+
+def _next_portion(parcels: Iterator[dict], size: int) -> list[dict]:
+    portion = []
+    while size > 0 and (parcel := next(parcels, None)):
+        portion.append(parcel)
+        size -= len(parcel["payload"])
+    return portion
 
 
 def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -208,28 +285,34 @@ def _unpack(payload: bytes) -> list[np.ndarray]:
     return np.split(values, offsets_of(sizes)[1:-1])
 
 
+def _explode_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of documents, a row for each of its distinct ids, and then the documents with their ids packed."""
+    schema = pa.schema({"id": pa.int64(), "doc_id": pa.int64(), "packed_ids": pa.binary()})
+    for batch in batches:
+        batch = batch.filter(batch["ids"].is_valid())
+        lengths = batch["ids"].value_lengths().to_numpy()
+        for part in slices_by_weight(lengths, POSITIONS_PER_BATCH):
+            ids = batch["ids"][part].flatten().fill_null(-1).to_numpy()
+            if ids.itemsize > ID_TYPE.itemsize:
+                # An id of more than 32 bits must not wrap around to a known one.
+                ids = ids.clip(-(1 << 31), (1 << 32) - 1)
+            ids = ids.astype(ID_TYPE)
+            distinct, packed = pc.unique(ids), Ragged(ids, offsets_of(lengths[part])).to_binary()
+            yield pa.record_batch([distinct, *[pa.nulls(len(distinct))] * 2], schema=schema)
+            yield pa.record_batch([pa.nulls(len(packed)), batch["doc_id"][part], packed], schema=schema)
+
+
 def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather token rows into documents. A document may run on over any number of batches."""
-    waiting, size = [], 0
+    """Spell out each document with the tokens that the join has delivered so far, a vocabulary at most."""
+    known, tokens = pa.array([], pa.uint32()), pa.array([], pa.binary())
     for batch in batches:
-        first_start = batch["ids"].is_valid().index(True).as_py()
-        if size >= POSITIONS_PER_BATCH and first_start >= 0:
-            yield _whole_documents(pa.concat_batches([*waiting, batch[:first_start]]))
-            waiting, size, batch = [], 0, batch[first_start:]
-        waiting.append(batch)
-        size += len(batch) + len(batch["ids"].flatten())
-    if size:
-        yield _whole_documents(pa.concat_batches(waiting))
-
-
-def _whole_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
-    documents = rows.filter(rows["ids"].is_valid())
-    ids, offsets = documents["ids"].flatten(), offsets_of(documents["ids"].value_lengths().to_numpy())
-    tokens = rows["token"].take(pc.index_in(ids, rows["id"]))
-    return pa.record_batch(
-        {
-            "doc_id": documents["doc_id"],
-            "packed_ids": Ragged(ids.fill_null(-1).to_numpy().astype(ID_TYPE), offsets).to_binary(),
-            "decoded": pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b""),
-        }
-    )
+        found = batch.filter(pc.and_not(batch["token"].is_valid(), pc.is_in(batch["id"], known)))
+        new, firsts = np.unique(found["id"].to_numpy(), return_index=True)
+        known = pa.concat_arrays([known, pa.array(new, known.type)])
+        tokens = pa.concat_arrays([tokens, found["token"].take(firsts).cast(tokens.type)])
+        documents = batch.select(["doc_id", "packed_ids"]).filter(batch["packed_ids"].is_valid())
+        lengths = pc.binary_length(documents["packed_ids"]).to_numpy() // ID_TYPE.itemsize
+        for part in slices_by_weight(lengths, POSITIONS_PER_BATCH):
+            ids = np.frombuffer(b"".join(as_bytes(documents["packed_ids"][part])), ID_TYPE)
+            spelled = pa.ListArray.from_arrays(offsets_of(lengths[part]), tokens.take(pc.index_in(ids, known)))
+            yield documents[part].append_column("decoded", pc.binary_join(spelled, b""))

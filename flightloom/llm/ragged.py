@@ -28,6 +28,12 @@ class Ragged:
         """Python lists of ids."""
         return cls(np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of([*map(len, lists)]))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The lists of one part after those of another."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

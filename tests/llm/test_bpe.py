@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from flightloom.llm.queries import TOKEN_RANKS, bpe_round_trip
 from flightloom.llm.tables import DOCUMENTS, tokenizer_file
 from tests.builders import stored_rows
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, packed, tricky_texts
+from tests.llm.corpus import ODD_ROWS, documents, packed, prose, tricky_texts
 
 
 def tiktoken_encoding(name: str) -> tiktoken.Encoding:
@@ -62,6 +63,48 @@ def test_each_distinct_word_is_encoded_once(spark, monkeypatch):
     assert calls.value == len({"to", " be", " or", " not", " to"})
 
 
+@pytest.mark.parametrize("name", [TOKEN_RANKS, "byte_bpe_multi_50k.tiktoken"])
+def test_words_merged_together_get_the_ids_that_each_gets_alone(name):
+    ranks = bpe.read_ranks(tokenizer_file(name))
+    runs = [unit * count for unit in ("a", "ab", "=", " ", "東") for count in range(1, 60)]
+    words = [word.encode() for word in (*runs, *prose(1, 2000).split(), *tricky_texts(2000)) if word]
+    ids = bpe.encode_words(pa.array(words), ranks, bpe.merge_table(ranks))
+    assert ids.to_lists(pa.int32()).to_pylist() == [bpe.encode_word(word, ranks) for word in words]
+
+
+def test_short_words_are_merged_together_and_once_over_all_portions(spark, monkeypatch, encoding):
+    seen, encode_words = spark.sparkContext.accumulator(0), bpe.encode_words
+
+    def counting(words, *vocabulary):
+        seen.add(len(words))
+        return encode_words(words, *vocabulary)
+
+    monkeypatch.setattr(bpe, "encode_words", counting)
+    monkeypatch.setattr(bpe, "encode_word", None)
+    monkeypatch.setattr(bpe, "PORTION_BYTES", 1)
+    rows = [(n, f" {77_000_000 + n // 3} {77_000_000 + n % 7}") for n in range(300)]
+    encoded = bpe.encode(documents(spark, rows), tokenizer_file(TOKEN_RANKS), buckets=2, block_bytes=200)
+    assert dict(encoded.collect()) == {doc_id: encoding.encode_ordinary(text) for doc_id, text in rows}
+    assert seen.value == 100
+
+
+def test_an_id_that_many_documents_share_is_joined_to_its_bytes_once(spark, monkeypatch, encoding):
+    ids = list(range(1000, 1200))
+    encoded = spark.createDataFrame([(n, ids) for n in range(300)], "doc_id bigint, ids array<int>").coalesce(1)
+    joined, join = [], type(encoded).join
+    monkeypatch.setattr(type(encoded), "join", lambda rows, *args: joined.append(rows) or join(rows, *args))
+    decoded = bpe.decode(encoded, tokenizer_file(TOKEN_RANKS))
+    assert_same_rows(decoded, [(n, packed(ids), encoding.decode_bytes(ids)) for n in range(300)])
+    assert [rows.count() for rows in joined] == [300 + len(ids)]
+
+
+def test_ids_beyond_32_bits_are_unknown(spark, ranks):
+    a = ranks[b"a"]
+    rows = [(1, [a]), (2, [a + (1 << 32)]), (3, [a - (1 << 32)])]
+    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id bigint, ids array<bigint>"), tokenizer_file(TOKEN_RANKS))
+    assert_same_rows(decoded.drop("packed_ids"), [(1, b"a"), (2, None), (3, None)])
+
+
 def test_words_and_layouts_share_one_shuffle_of_one_scan(spark, capsys):
     encoded = bpe.encode(documents(spark, ODD_ROWS[:5]), tokenizer_file(TOKEN_RANKS))
     encoded.collect()
