@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flightloom.filesystem import exists
 from flightloom.functions.months import month_of
-from flightloom.functions.text import is_dated_flight_row, parse_date
+from flightloom.functions.text import first_field, is_dated_flight_row, parse_date
 from flightloom.layout import AIRPORT_VERSION_FIELDS, EVENT_TABLE_SCHEMA
 from flightloom.operators.events import typed_events
 from flightloom.operators.flights import corrected_flights, rejected_lines, screen_lines, with_fields
+from flightloom.operators.key_sets import KeySet
 from flightloom.operators.partitioning import broadcast_if_small, spread
 from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.staging import staged
@@ -22,6 +23,9 @@ PLACE_SCHEMA = "file_path string, line_no bigint"
 CHANGE_SCHEMA = f"""{PLACE_SCHEMA}, event string, change_kind string, old_notify_time timestamp,
     new_notify_time timestamp, old_event_data string, new_event_data string, revision int"""
 
+# Most of an event is its text, which this codec packs far better than the default.
+EVENT_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class CorrectableEvents:
@@ -35,8 +39,9 @@ class CorrectableEvents:
 
     @property
     def events(self) -> PartitionedTable:
-        """The typed events, each with the place of its line."""
-        return self._table("events", f"{PLACE_SCHEMA}, {EVENT_TABLE_SCHEMA}, ym string", "ym")
+        """The typed events, each with the place of its line. They are grouped by month while still lines."""
+        schema = f"{PLACE_SCHEMA}, {EVENT_TABLE_SCHEMA}, ym string"
+        return self._table("events", schema, "ym", rebalance=False, options=EVENT_OPTIONS)
 
     @property
     def rejected(self) -> PartitionedTable:
@@ -46,7 +51,7 @@ class CorrectableEvents:
     @property
     def changes(self) -> PartitionedTable:
         """The events that each revision of the airports ``added``, ``changed`` or had ``withdrawn``."""
-        return self._table("changes", CHANGE_SCHEMA, "revision")
+        return self._table("changes", CHANGE_SCHEMA, "revision", options=EVENT_OPTIONS)
 
     @property
     def revisions(self) -> PartitionedTable:
@@ -58,9 +63,8 @@ class CorrectableEvents:
         """Write the events and the quarantine of all lines into a new folder."""
         if self.revisions.partitions():
             raise FileExistsError(f"{self.folder} already holds events")
-        screened = screen_lines(spread(lines), airports)
-        self.events.overwrite(_events_of(screened))
-        self.rejected.overwrite(rejected_lines(screened))
+        self.events.overwrite(_events_of(lines, airports))
+        self.rejected.overwrite(rejected_lines(screen_lines(spread(lines), airports)))
         self.revisions.overwrite_partition(airports, 0)
 
     def correct(self, lines: DataFrame, airports: DataFrame) -> None:
@@ -76,33 +80,34 @@ class CorrectableEvents:
         if changed.isEmpty():
             return
         affected = materialize(_naming(lines, changed))
-        places, months = broadcast_if_small(affected.select("ym", *PLACE)), partitions_of(affected, "ym")
+        places, months = KeySet.of(affected.select("ym", *PLACE)), partitions_of(affected, "ym")
 
         def stored_events() -> DataFrame:
-            found = self.events.read(months).join(places, ["ym", *PLACE], "left_semi")
-            return found.select(*PLACE, "event", "notify_time", "event_data")
+            return places.matching(self.events.read(months)).select(*PLACE, "event", "notify_time", "event_data")
 
         old_events = self._saved_once(stored_events(), f"revision={applied}")
-        screened = screen_lines(affected.drop("ym"), airports)
-        self.events.replace(places, _events_of(screened))
-        still_unknown = rejected_lines(screened).where("reason = 'airport'")
-        self.rejected.replace(places.select(*PLACE, F.lit("airport").alias("reason")), still_unknown)
+        self.events.replace(places.keys, _events_of(affected, airports))
+        still_unknown = rejected_lines(screen_lines(affected, airports)).where("reason = 'airport'")
+        self.rejected.replace(places.keys.select(*PLACE, F.lit("airport").alias("reason")), still_unknown)
         self.changes.overwrite_partition(_differences(old_events, stored_events()), applied + 1)
         self.revisions.overwrite_partition(airports, applied + 1)
 
-    def _table(self, name: str, schema: str, partition: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition)
+    def _table(self, name: str, schema: str, partition: str, **layout) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition, **layout)
 
     def _saved_once(self, events: DataFrame, name: str) -> DataFrame:
         """The events as the first attempt at this revision found them."""
         folder = f"{self.folder}/replaced_events"
         if not exists(self.spark, f"{folder}/{name}"):
             with staged(self.spark, folder) as staging:
-                events.write.parquet(f"{staging}/{name}")
+                events.write.options(**EVENT_OPTIONS).parquet(f"{staging}/{name}")
         return self.spark.read.schema(events.schema).parquet(f"{folder}/{name}")
 
 
-def _events_of(screened: DataFrame) -> DataFrame:
+def _events_of(lines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Events grouped by month. The shuffle moves the lines, which are a fraction of the size of their events."""
+    dated = lines.withColumn("ym", month_of(parse_date(first_field(F.col("line_text")))))
+    screened = screen_lines(dated.hint("rebalance", "ym").drop("ym"), airports)
     return typed_events(corrected_flights(screened), keep=PLACE).withColumn("ym", month_of(F.col("fl_date")))
 
 

@@ -2,14 +2,14 @@
 
 import dataclasses
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightloom.filesystem import child_names, exists, remove_own, touch
-from flightloom.operators.partitioning import broadcast_if_small
+from flightloom.operators.key_sets import KeySet
 from flightloom.sinks.partitions import overwrite_partitions, partition_folder, partitions_of, stored_partitions
 from flightloom.sources.tables import empty_frame
 from flightloom.workspace import materialize
@@ -24,6 +24,7 @@ class PartitionedTable:
 
     Rows are rebalanced before they are written, which gives a small partition one file and spreads
     a large one over many tasks. Turn that off for rows that already arrive grouped by partition.
+    ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class PartitionedTable:
     partition: str
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    options: Mapping[str, str] | None = None
 
     def partitions(self) -> list[str]:
         """The partition values that are stored."""
@@ -57,15 +59,17 @@ class PartitionedTable:
 
     def overwrite_partitions(self, rows: DataFrame, also_replace: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and those in ``also_replace``."""
-        overwrite_partitions(self._arranged(rows), self.folder, self.partition, also_replace)
+        overwrite_partitions(self._arranged(rows), self.folder, self.partition, also_replace, "parquet", self.options)
 
     def overwrite_partition(self, rows: DataFrame, value: int | str) -> None:
         """Make ``rows``, which lack the partition column, one partition. They are not shuffled."""
-        overwrite_partitions(rows.withColumn(self.partition, F.lit(value)), self.folder, self.partition, [str(value)])
+        labelled = rows.withColumn(self.partition, F.lit(value))
+        overwrite_partitions(labelled, self.folder, self.partition, [str(value)], options=self.options)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        self._arranged(rows).write.mode("append").partitionBy(self.partition).parquet(self.folder)
+        writer = self._arranged(rows).write.mode("append").options(**(self.options or {}))
+        writer.partitionBy(self.partition).parquet(self.folder)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows of the same partition that share their ``key``."""
@@ -81,13 +85,13 @@ class PartitionedTable:
         ``withdrawn`` matches the new rows too, doing this twice changes nothing.
         """
         self.recover()
-        key, losing = withdrawn.columns, []
+        losing = []
         if self.partitions():
-            withdrawn = broadcast_if_small(withdrawn.distinct())
-            searched = partitions_of(withdrawn, self.partition) if self.partition in key else None
-            losing = partitions_of(self.read(searched).join(withdrawn, key, "left_semi"), self.partition)
+            gone = KeySet.of(withdrawn.distinct())
+            searched = partitions_of(gone.keys, self.partition) if self.partition in withdrawn.columns else None
+            losing = partitions_of(gone.matching(self.read(searched)), self.partition)
         if losing:
-            self.rewrite(self.read(losing).join(withdrawn, key, "left_anti").unionByName(rows), losing)
+            self.rewrite(gone.others(self.read(losing)).unionByName(rows), losing)
         else:
             self.append(rows)
 

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.layout import HEADER
+from flightloom.operators import key_sets
+from flightloom.operators.key_sets import KeySet
 from flightloom.plans import inputs
 from flightloom.plans.event_log import export_event_log
 from flightloom.plans.flight_tables import current_flights_table, load_flight_table, merge_reports
@@ -42,6 +44,17 @@ def test_a_partition_that_loses_every_row_is_emptied(spark, table):
     assert_same_rows(table.read(), STORED[:2])
 
 
+@pytest.mark.parametrize("most_words, id_type", [(key_sets.MOST_WORDS, "int"), (1, "int"), (100, "bigint")])
+def test_a_large_key_set_parts_rows_exactly_however_full_its_filter(spark, monkeypatch, most_words, id_type):
+    monkeypatch.setattr(key_sets, "MOST_WORDS", most_words)
+    rows = [("201501", n % 900, "a") for n in range(1000)]
+    nulls = [(None, 0, "b"), ("201501", None, "c")]
+    keys = frame(spark, f"ym string, id {id_type}", [row[:2] for row in rows[::5] + nulls])
+    key_set, stored = KeySet.of(keys, limit_bytes=0), frame(spark, SCHEMA, rows + nulls)
+    assert_same_rows(key_set.matching(stored), rows[::5])
+    assert_same_rows(key_set.others(stored), [row for row in rows if row[1] % 5] + nulls)
+
+
 def test_rows_lost_in_the_middle_of_a_swap_are_recovered_once(spark, tmp_path, table, monkeypatch):
     def lose_the_partition(*_):
         for path in (tmp_path / "table" / "ym=201501").iterdir():

@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from flightloom.cli import main
+from flightloom.operators import partitioning
 from flightloom.operators.airports import airport_lookup
 from flightloom.plans import airport_corrections
 from flightloom.plans.airport_corrections import CorrectableEvents
@@ -105,3 +106,34 @@ def test_an_interrupted_airport_correction_is_finished_and_equals_a_rebuild(spar
     assert_same_rows(table.events.read(), rebuilt.events.read())
     assert_same_rows(table.rejected.read(), rebuilt.rejected.read())
     assert file_states(tmp_path / "table/events/ym=201502") == february
+
+
+def test_a_correction_too_large_to_broadcast_shuffles_few_of_the_other_events(spark, tmp_path, monkeypatch):
+    def lookup(zone: str):
+        schema = "airport_seq_id string, latitude string, longitude string, tz string"
+        zones = {"101": "UTC", "201": "UTC", "301": zone}
+        return airport_lookup(frame(spark, schema, [(seq_id, "1", "2", tz) for seq_id, tz in zones.items()]))
+
+    before, after = lookup("UTC"), lookup("Asia/Tokyo")
+    lines = lines_frame(spark, *[flight_line()] * 980, *[flight_line(dest_airport_seq_id="301")] * 20)
+    moved, join, hint = [], type(lines).join, type(lines).hint
+
+    def counting_join(rows, other, on=None, how=None):
+        if "event_data" in rows.columns and "line_no" in other.columns:
+            moved.append(rows.count())
+        return join(rows, other, on, how)
+
+    def counting_hint(rows, *args):
+        if "event_data" in rows.columns:
+            moved.append(rows.count())
+        return hint(rows, *args)
+
+    monkeypatch.setattr(partitioning, "BYTES_PER_VALUE", partitioning.BROADCAST_LIMIT_BYTES // 10)
+    monkeypatch.setattr(type(lines), "join", counting_join)
+    monkeypatch.setattr(type(lines), "hint", counting_hint)
+    table = CorrectableEvents(spark, str(tmp_path))
+    table.build(lines, before)
+    table.correct(lines, after)
+    assert 40 <= max(moved) < 200
+    assert_same_rows(table.changes.read().groupBy("change_kind").count(), [("changed", 40)])
+    assert_same_rows(table.events.read().groupBy("arr_airport_tzoffset").count(), [(0.0, 1960), (32400.0, 40)])
