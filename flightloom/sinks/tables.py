@@ -2,7 +2,8 @@
 
 import dataclasses
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from flightloom.filesystem import child_names, exists, remove_own, touch
 from flightloom.operators.key_sets import KeySet
+from flightloom.session import default_settings
 from flightloom.sinks.partitions import overwrite_partitions, partition_folder, partitions_of, stored_partitions
 from flightloom.sources.tables import empty_frame
 from flightloom.workspace import materialize
@@ -17,6 +19,11 @@ from flightloom.workspace import materialize
 # Readers skip names that start with an underscore.
 REWRITES_FOLDER = "_rewrites"
 
+# With a file open for each partition that it meets, a task holds a row group of each and not all its rows.
+# Spark sorts the rest of a task that meets more partitions than this.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+UNSORTED_OPTIONS = {"parquet.block.size": str(16 << 20)}
+
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
@@ -24,7 +31,7 @@ class PartitionedTable:
 
     Rows are rebalanced before they are written, which gives a small partition one file and spreads
     a large one over many tasks. Turn that off for rows that already arrive grouped by partition.
-    ``options`` go to the Parquet writer.
+    Without ``sort_by``, such rows go straight to their files. ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -59,7 +66,8 @@ class PartitionedTable:
 
     def overwrite_partitions(self, rows: DataFrame, also_replace: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and those in ``also_replace``."""
-        overwrite_partitions(self._arranged(rows), self.folder, self.partition, also_replace, "parquet", self.options)
+        with self._arranged(rows) as (arranged, options):
+            overwrite_partitions(arranged, self.folder, self.partition, also_replace, "parquet", options)
 
     def overwrite_partition(self, rows: DataFrame, value: int | str) -> None:
         """Make ``rows``, which lack the partition column, one partition. They are not shuffled."""
@@ -68,8 +76,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        writer = self._arranged(rows).write.mode("append").options(**(self.options or {}))
-        writer.partitionBy(self.partition).parquet(self.folder)
+        with self._arranged(rows) as (arranged, options):
+            arranged.write.mode("append").options(**options).partitionBy(self.partition).parquet(self.folder)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows of the same partition that share their ``key``."""
@@ -130,9 +138,16 @@ class PartitionedTable:
         rows = self._copy_in(saved).read(partitions)
         dataclasses.replace(self, rebalance=False).overwrite_partitions(rows, partitions)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        balanced = rows.hint("rebalance", self.partition) if self.rebalance else rows
-        return balanced.sortWithinPartitions(self.partition, *self.sort_by)
+    @contextmanager
+    def _arranged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Mapping[str, str]]]:
+        """The rows and the options for a write within the block."""
+        options = self.options or {}
+        if self.rebalance or self.sort_by:
+            balanced = rows.hint("rebalance", self.partition) if self.rebalance else rows
+            yield balanced.sortWithinPartitions(self.partition, *self.sort_by), options
+        else:
+            with default_settings(rows.sparkSession, UNSORTED_WRITE):
+                yield rows, {**UNSORTED_OPTIONS, **options}
 
 
 def replace_table(rows: DataFrame, folder: str, partition: str) -> DataFrame:

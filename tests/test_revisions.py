@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flightloom.audits.queries import revision_diff
 from flightloom.layout import FLIGHT_FIELDS, FLIGHT_KEY, HEADER
@@ -122,6 +123,27 @@ def test_a_refresh_opens_no_other_month_and_an_older_archive_later_changes_nothi
     assert_same_rows(events.table.read().select("fl_num").distinct(), [("new",), ("70",)])
 
 
+def test_events_are_built_and_refreshed_without_holding_them_for_a_sort(spark, tmp_path, airports, monkeypatch, capsys):
+    setting, writes = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def writer(rows):
+        if "event_data" in rows.columns:
+            rows.explain()
+            # Spark adds a sort of its own unless a task may keep several files open.
+            writes.append("Sort [" in capsys.readouterr().out or int(spark.conf.get(setting)) < 3)
+        return DataFrameWriter(rows)
+
+    december, march = flight_line(fl_date="2014-12-31"), flight_line(fl_date="2015-03-01")
+    pieces = landed(spark, tmp_path / "pieces", {"201501-a": [LINE, december] * 9, "201501-b": [LINE]})
+    events = RefreshableEvents(pieces, airports, str(tmp_path / "events"))
+    monkeypatch.setattr(type(airports), "write", property(writer))
+    events.rebuild()
+    events.refresh(inbox(spark, {"201501-b.zip": download(LINE, march, LINE)}))
+    assert writes and not any(writes)
+    assert spark.conf.get(setting, None) is None
+    assert_same_rows(events.table.read().groupBy("ym").count(), [("201412", 18), ("201501", 22), ("201503", 2)])
+
+
 def test_relanding_matches_plain_python(spark, any_data, old_pieces, new_pieces):
     expected = []
     for stem, rows in {**old_pieces, **new_pieces}.items():
