apply_airport_corrections: stop rereading unaffected events

Symptom: A correction read every event of the affected months five times and wrote each twice, although it changed a sixth of them.
Evidence: At 10 times sf0.1, five stages each read all 1,718,237 events: saving the old values, finding months to rewrite, rewriting, publishing and reading back.
Fix: Reuse earlier passes. Saving the old values also names the months to rewrite, a table's kept rows are written once and moved into place, the read-back skips their files, and the airport lookups are compared in one pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1925 -> 1678 s, shuffle 3.32 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.87 GB, longest task 49 -> 55 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 8882 -> 7056 s, shuffle 15.46 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 38.29 -> 27.82 GB, longest task 64 -> 65 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 1 GB of input CPU 2021 -> 1501 s, shuffle 3.32 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.87 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 428 -> 428 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.filesystem import exists
@@ -13,13 +13,13 @@ from flightloom.operators.events import typed_events
 from flightloom.operators.flights import corrected_flights, rejected_lines, screen_lines, with_fields
 from flightloom.operators.key_sets import KeySet
 from flightloom.operators.partitioning import broadcast_if_small, spread
-from flightloom.sinks.partitions import partitions_of
 from flightloom.sinks.staging import staged
 from flightloom.sinks.tables import PartitionedTable
-from flightloom.workspace import materialize
+from flightloom.workspace import materialize_and_measure
 
 PLACE = ["file_path", "line_no"]
 PLACE_SCHEMA = "file_path string, line_no bigint"
+LOGGED = [*PLACE, "event", "notify_time", "event_data"]
 CHANGE_SCHEMA = f"""{PLACE_SCHEMA}, event string, change_kind string, old_notify_time timestamp,
     new_notify_time timestamp, old_event_data string, new_event_data string, revision int"""
 
@@ -75,33 +75,43 @@ class CorrectableEvents:
         """
         applied = max(map(int, self.revisions.partitions()))
         before = self.revisions.read([str(applied)]).select(*airports.columns)
-        changed = airports.subtract(before).union(before.subtract(airports)).select("airport_seq_id").distinct()
-        changed = broadcast_if_small(changed)
+        changed = broadcast_if_small(_changed_versions(before, airports))
         if changed.isEmpty():
             return
-        affected = materialize(_naming(lines, changed))
-        places, months = KeySet.of(affected.select("ym", *PLACE)), partitions_of(affected, "ym")
-
-        def stored_events() -> DataFrame:
-            return places.matching(self.events.read(months)).select(*PLACE, "event", "notify_time", "event_data")
-
-        old_events = self._saved_once(stored_events(), f"revision={applied}")
-        self.events.replace(places.keys, _events_of(affected, airports))
+        affected, measured = materialize_and_measure(_naming(lines, changed), months=F.collect_set("ym"))
+        places, months = KeySet.of(affected.select("ym", *PLACE)), measured["months"]
+        self.events.recover()
+        old_events, losing = self._saved_once(places.matching(self.events.read(months)), f"revision={applied}")
+        self.events.replace(places, _events_of(affected, airports), losing)
         still_unknown = rejected_lines(screen_lines(affected, airports)).where("reason = 'airport'")
         self.rejected.replace(places.keys.select(*PLACE, F.lit("airport").alias("reason")), still_unknown)
-        self.changes.overwrite_partition(_differences(old_events, stored_events()), applied + 1)
+        new_events = places.matching(self.events.read(months, skip_kept=True)).select(LOGGED)
+        self.changes.overwrite_partition(_differences(old_events, new_events), applied + 1)
         self.revisions.overwrite_partition(airports, applied + 1)
 
     def _table(self, name: str, schema: str, partition: str, **layout) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition, **layout)
 
-    def _saved_once(self, events: DataFrame, name: str) -> DataFrame:
-        """The events as the first attempt at this revision found them."""
-        folder = f"{self.folder}/replaced_events"
+    def _saved_once(self, events: DataFrame, name: str) -> tuple[DataFrame, list[str] | None]:
+        """The events as the first attempt at this revision found them, and their months.
+
+        A later attempt gets None for the months, since the first may have added events to others.
+        """
+        folder, months = f"{self.folder}/replaced_events", None
         if not exists(self.spark, f"{folder}/{name}"):
+            found = Observation()
+            logged = events.observe(found, F.collect_set("ym").alias("months")).select(LOGGED)
             with staged(self.spark, folder) as staging:
-                events.write.options(**EVENT_OPTIONS).parquet(f"{staging}/{name}")
-        return self.spark.read.schema(events.schema).parquet(f"{folder}/{name}")
+                logged.write.options(**EVENT_OPTIONS).parquet(f"{staging}/{name}")
+            months = found.get["months"]
+        return self.spark.read.schema(events.select(LOGGED).schema).parquet(f"{folder}/{name}"), months
+
+
+def _changed_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids of the versions that have a row in only one of two lookups."""
+    both = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
+    rows = both.groupBy(*after.columns).agg((F.min("is_new") == F.max("is_new")).alias("in_one"))
+    return rows.where("in_one").select("airport_seq_id").distinct()
 
 
 def _events_of(lines: DataFrame, airports: DataFrame) -> DataFrame:

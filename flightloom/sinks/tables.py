@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightloom.filesystem import child_names, exists, remove_own, touch
+from flightloom.filesystem import child_names, exists, move, remove_own, touch
 from flightloom.operators.key_sets import KeySet
 from flightloom.session import default_settings
 from flightloom.sinks.partitions import overwrite_partitions, partition_folder, partitions_of, stored_partitions
@@ -19,6 +19,10 @@ from flightloom.workspace import materialize
 # Readers skip names that start with an underscore.
 REWRITES_FOLDER = "_rewrites"
 
+# The names that Spark gives its files, and the prefix of those whose rows a rewrite only carried over.
+WRITTEN_FILES = "part-*"
+KEPT_PREFIX = "kept-"
+
 # With a file open for each partition that it meets, a task holds a row group of each and not all its rows.
 # Spark sorts the rest of a task that meets more partitions than this.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
@@ -46,15 +50,19 @@ class PartitionedTable:
         """The partition values that are stored."""
         return stored_partitions(self.spark, self.folder, self.partition)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or of those named. A table not yet written has none."""
+    def read(self, partitions: Sequence[str] | None = None, skip_kept: bool = False) -> DataFrame:
+        """The rows of all partitions, or of those named. A table not yet written has none.
+
+        With ``skip_kept``, the rows that a partition's last :meth:`rewrite` carried over are not read.
+        """
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         stored = self.partitions()
         wanted = stored if partitions is None else sorted(set(stored) & set(partitions))
         if not wanted:
             return empty_frame(self.spark, schema)
         folders = [partition_folder(self.folder, self.partition, value) for value in wanted]
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*folders, pathGlobFilter=WRITTEN_FILES if skip_kept else None).select(*schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Anything in the folder that is not a partition is left alone."""
@@ -86,33 +94,39 @@ class PartitionedTable:
             rows = materialize(rows)
         self.replace(rows.select(*dict.fromkeys([self.partition, *key])), rows)
 
-    def replace(self, withdrawn: DataFrame, rows: DataFrame) -> None:
+    def replace(self, withdrawn: DataFrame | KeySet, rows: DataFrame, losing: Sequence[str] | None = None) -> None:
         """Drop the rows that match a row of ``withdrawn`` in all its columns, and add ``rows``.
 
         Only partitions that lose a row are rewritten, and the others just get new files. As long as
-        ``withdrawn`` matches the new rows too, doing this twice changes nothing.
+        ``withdrawn`` matches the new rows too, doing this twice changes nothing. A caller that has
+        just read the withdrawn rows can name the partitions ``losing`` them, which saves the search.
         """
         self.recover()
-        losing = []
-        if self.partitions():
-            gone = KeySet.of(withdrawn.distinct())
-            searched = partitions_of(gone.keys, self.partition) if self.partition in withdrawn.columns else None
+        if not self.partitions():
+            self.append(rows)
+            return
+        gone = withdrawn if isinstance(withdrawn, KeySet) else KeySet.of(withdrawn.distinct())
+        if losing is None:
+            searched = partitions_of(gone.keys, self.partition) if self.partition in gone.keys.columns else None
             losing = partitions_of(gone.matching(self.read(searched)), self.partition)
         if losing:
-            self.rewrite(gone.others(self.read(losing)).unionByName(rows), losing)
+            self.rewrite(rows, losing, kept=gone.others(self.read(losing)))
         else:
             self.append(rows)
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Sequence[str], kept: DataFrame | None = None) -> None:
         """Replace ``partitions`` by rows derived from them, and append any rows of other partitions.
 
         Swapping a partition is not atomic, and running the job again could not bring back rows
         lost halfway. So the new content is first saved beside the table, for :meth:`recover`,
-        which must be called before deriving the rows.
+        which must be called before deriving the rows. Rows ``kept`` in those partitions are written
+        only that once, and their files are then moved into place.
         """
         saved = f"{self.folder}/{REWRITES_FOLDER}/{uuid.uuid4().hex}"
         copy = self._copy_in(saved)
         copy.append(rows)
+        if kept is not None:
+            self._copy_in(saved, "kept").append(kept)
         for value in partitions:
             touch(self.spark, f"{saved}/replaces/{value}")
         touch(self.spark, f"{saved}/ready")
@@ -130,13 +144,26 @@ class PartitionedTable:
                 self._publish(saved)
                 touch(self.spark, f"{saved}/recovered")
 
-    def _copy_in(self, saved: str) -> "PartitionedTable":
-        return dataclasses.replace(self, folder=f"{saved}/rows")
+    def _copy_in(self, saved: str, name: str = "rows") -> "PartitionedTable":
+        return dataclasses.replace(self, folder=f"{saved}/{name}")
 
     def _publish(self, saved: str) -> None:
+        """Once a kept file has moved, the table holds its only copy. So a finished swap is never repeated."""
         partitions = child_names(self.spark, f"{saved}/replaces")
-        rows = self._copy_in(saved).read(partitions)
-        dataclasses.replace(self, rebalance=False).overwrite_partitions(rows, partitions)
+        if not exists(self.spark, f"{saved}/swapped"):
+            rows = self._copy_in(saved).read(partitions)
+            dataclasses.replace(self, rebalance=False).overwrite_partitions(rows, partitions)
+            touch(self.spark, f"{saved}/swapped")
+        self._move_in(self._copy_in(saved, "kept"), partitions, KEPT_PREFIX)
+
+    def _move_in(self, copy: "PartitionedTable", partitions: Sequence[str], prefix: str = "") -> None:
+        """Take over the files of a saved copy. A store that moves by copying may already have delivered one."""
+        for value in partitions:
+            source, target = (partition_folder(table.folder, self.partition, value) for table in (copy, self))
+            for name in child_names(self.spark, source):
+                if not exists(self.spark, f"{target}/{prefix}{name}"):
+                    move(self.spark, f"{source}/{name}", f"{target}/{prefix}{name}")
+        self.spark.catalog.refreshByPath(self.folder)
 
     @contextmanager
     def _arranged(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Mapping[str, str]]]:

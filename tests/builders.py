@@ -5,6 +5,7 @@ import io
 import zipfile
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -129,6 +130,11 @@ def file_states(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def rows_in_files(rows) -> int:
+    """How many rows the Parquet files behind a DataFrame hold."""
+    return sum(pq.read_metadata(unquote(urlparse(path).path)).num_rows for path in rows.inputFiles())
+
+
 @contextmanager
 def unreadable(*folders: Path):
     """Spoil the Parquet files under some folders for a while, so that a job fails if it opens one."""

@@ -6,8 +6,9 @@ import pytest
 
 from flightloom.plans import inputs
 from flightloom.session import build_session
+from flightloom.sinks.tables import PartitionedTable
 from tests.awkward import awkward_tables
-from tests.builders import airport_tables, write_tables
+from tests.builders import airport_tables, rows_in_files, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +67,21 @@ def awkward_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **airport_tables(), **awkward_tables())
 
 
+@pytest.fixture
+def events_opened(monkeypatch) -> list[int]:
+    """For each read of a table of events, or of its saved copy, the rows in the files that it opens."""
+    sizes, read = [], PartitionedTable.read
+
+    def counting_read(table, *args, **options):
+        rows = read(table, *args, **options)
+        if "event_data" in rows.columns:
+            sizes.append(rows_in_files(rows))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", counting_read)
+    return sizes
+
+
 @pytest.fixture(params=["sample_data", "awkward_data"])
 def any_data(request) -> str:
     """The sample tables, and then the awkward ones."""

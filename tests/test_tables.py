@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flightloom.filesystem import move
 from flightloom.layout import HEADER
 from flightloom.operators import key_sets
 from flightloom.operators.key_sets import KeySet
@@ -69,6 +70,21 @@ def test_rows_lost_in_the_middle_of_a_swap_are_recovered_once(spark, tmp_path, t
     assert_same_rows(table.read(), [("201501", 1, "AA"), *STORED[1:]])
 
 
+def test_kept_rows_survive_a_stop_between_two_moves(spark, table, monkeypatch):
+    def move_and_stop(*args):
+        move(*args)
+        raise ConnectionError("stopped halfway")
+
+    odd = [("201502", None, "d"), ("201502", None, "d"), (None, 6, None)]
+    table.append(frame(spark, SCHEMA, [*odd, (None, 3, "e")]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(tables, "move", move_and_stop)
+        table.replace(frame(spark, "id int", [(1,), (3,), (None,)]), frame(spark, SCHEMA, [("201501", 1, "A")]))
+    for _ in range(2):
+        table.recover()
+        assert_same_rows(table.read(), [("201501", 1, "A"), STORED[1], *odd])
+
+
 def test_reports_can_be_merged_in_any_order_and_more_than_once(spark, tmp_path, awkward_data):
     reports = ONTIME_REPORTS.read(spark, awkward_data)
     table = current_flights_table(spark, str(tmp_path))

@@ -137,3 +137,36 @@ def test_a_correction_too_large_to_broadcast_shuffles_few_of_the_other_events(sp
     assert 40 <= max(moved) < 200
     assert_same_rows(table.changes.read().groupBy("change_kind").count(), [("changed", 40)])
     assert_same_rows(table.events.read().groupBy("arr_airport_tzoffset").count(), [(0.0, 1960), (32400.0, 40)])
+
+
+def zone_lookup(spark, **zones: str):
+    rows = [(seq_id, "1", None, zone) for seq_id, zone in {"101": "UTC", "201": "UTC", **zones}.items()]
+    return airport_lookup(frame(spark, "airport_seq_id string, latitude string, longitude string, tz string", rows))
+
+
+def test_a_correction_reads_the_unaffected_events_only_twice(spark, tmp_path, events_opened):
+    lines = lines_frame(spark, *[flight_line()] * 500, flight_line(dest_airport_seq_id="moved"))
+    table = CorrectableEvents(spark, str(tmp_path))
+    table.build(lines, zone_lookup(spark, moved="UTC"))
+    table.correct(lines, zone_lookup(spark, moved="Asia/Tokyo"))
+    assert sum(events_opened) < 2100
+    assert_same_rows(table.changes.read().select("line_no", "change_kind"), [(501, "changed")] * 2)
+
+
+def test_successive_corrections_of_null_repeated_and_empty_lines(spark, tmp_path, monkeypatch):
+    moved, new = (flight_line(dest_airport_seq_id=dest, arr_time="") for dest in ("moved", "new"))
+    rows = [("a", 1, moved), ("a", 1, moved), ("a", None, moved), ("a", 2, None), ("a", 3, ""), ("a", 4, new)]
+    lines, table = frame(spark, FLIGHT_LINES, rows), CorrectableEvents(spark, str(tmp_path))
+    table.build(lines, zone_lookup(spark, moved="UTC"))
+    built = file_states(tmp_path / "events/ym=201501")
+    table.correct(lines, zone_lookup(spark, moved="UTC", unused="UTC"))
+    gaining = zone_lookup(spark, moved="UTC", new="UTC")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(airport_corrections, "_differences", lambda *_: 1 / 0)
+        table.correct(lines, gaining)
+    assert built.items() < file_states(tmp_path / "events/ym=201501").items()
+    table.correct(lines, gaining)
+    assert_same_rows(table.events.read().select("line_no"), [(1,), (1,), (None,), (4,)])
+    table.correct(lines, zone_lookup(spark, moved="Asia/Tokyo", new="UTC"))
+    changes = table.changes.read().select("revision", "line_no", "change_kind")
+    assert_same_rows(changes, [(2, 4, "added"), *[(3, 1, "changed")] * 4])
