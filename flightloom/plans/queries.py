@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.functions.months import month_of
 from flightloom.layout import CORRECTED_FIELDS
 from flightloom.operators.airports import airport_zones
 from flightloom.operators.archives import archive_lines, unpack, unreadable_archives
@@ -173,14 +174,22 @@ def archives_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the event table, refresh it from the inbox, and return daily totals before and after."""
+    """Build the event table, refresh it from the inbox, and return daily totals before and after.
+
+    All totals are read from the written table. A month whose files the refresh leaves alone is read only once.
+    """
     events = RefreshableEvents(
         _landed_pieces(spark, data_dir), inputs.airports(spark, data_dir), new_folder(spark, "events")
     )
     events.rebuild()
-    before = materialize(events.table.read().groupBy("fl_date", "event").agg(F.count("*").alias("events_before")))
+    totals = ["fl_date", "event", "event_count", "last_time", "arr_delay_sum"]
+    files, built = events.table.files(), materialize(daily_totals(events.table.read()).select(totals))
     events.refresh(FLIGHT_ARCHIVES.read(spark, data_dir))
-    return before.join(daily_totals(events.table.read()), ["fl_date", "event"], "full").select(
+    changed = events.table.changed_since(files)
+    untouched = built.where(~month_of(F.col("fl_date")).isin(changed))
+    before = built.select("fl_date", "event", F.col("event_count").alias("events_before"))
+    after = daily_totals(events.table.read(changed)).select(totals).union(untouched)
+    return before.join(after, ["fl_date", "event"], "full").select(
         "fl_date",
         "event",
         F.coalesce("events_before", F.lit(0)).alias("events_before"),

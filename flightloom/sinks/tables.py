@@ -50,6 +50,17 @@ class PartitionedTable:
         """The partition values that are stored."""
         return stored_partitions(self.spark, self.folder, self.partition)
 
+    def files(self) -> dict[str, list[str]]:
+        """The file names in each partition. Every write takes new ones, so the same names hold the same rows."""
+        return {
+            value: child_names(self.spark, partition_folder(self.folder, self.partition, value))
+            for value in self.partitions()
+        }
+
+    def changed_since(self, files: Mapping[str, list[str]]) -> list[str]:
+        """The partitions that were written after :meth:`files` gave ``files``."""
+        return [value for value, names in self.files().items() if names != files.get(value)]
+
     def read(self, partitions: Sequence[str] | None = None, skip_kept: bool = False) -> DataFrame:
         """The rows of all partitions, or of those named. A table not yet written has none.
 
@@ -119,8 +130,8 @@ class PartitionedTable:
 
         Swapping a partition is not atomic, and running the job again could not bring back rows
         lost halfway. So the new content is first saved beside the table, for :meth:`recover`,
-        which must be called before deriving the rows. Rows ``kept`` in those partitions are written
-        only that once, and their files are then moved into place.
+        which must be called before deriving the rows. Rows ``kept`` in those partitions, and the rows of
+        other partitions, are written only that once: their files are then moved into place.
         """
         saved = f"{self.folder}/{REWRITES_FOLDER}/{uuid.uuid4().hex}"
         copy = self._copy_in(saved)
@@ -132,8 +143,7 @@ class PartitionedTable:
         touch(self.spark, f"{saved}/ready")
         self._publish(saved)
         remove_own(self.spark, f"{saved}/ready")
-        if others := [value for value in copy.partitions() if value not in partitions]:
-            dataclasses.replace(self, rebalance=False).append(copy.read(others))
+        self._move_in(copy, [value for value in copy.partitions() if value not in partitions])
         remove_own(self.spark, saved)
 
     def recover(self) -> None:

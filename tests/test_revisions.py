@@ -14,6 +14,7 @@ from flightloom.sources.tables import AIRPORT_LINES, FLIGHT_ARCHIVES, FLIGHT_LIN
 from flightloom.sql_forms import duckdb_sql
 from tests import plain_ingest
 from tests.builders import (
+    airport_tables,
     download,
     file_states,
     flight_line,
@@ -182,3 +183,25 @@ def test_a_refresh_equals_a_full_rebuild(spark, any_data, old_pieces, new_pieces
         queries.refresh_event_table(spark, any_data),
         [(*key, before.get(key, 0), *after.get(key, (0, None, None))) for key in before.keys() | after.keys()],
     )
+
+
+def test_a_refresh_reads_untouched_and_new_months_only_once(spark, tmp_path, events_opened):
+    february, march = flight_line(fl_date="2015-02-01"), flight_line(fl_date="2015-03-01")
+    lines = numbered([LINE] * 200, "201501-a.csv") + numbered([february], "201502-a.csv")
+    downloads = {"201502-a.zip": download(february, february), "201503-a.zip": download(*[march] * 200)}
+    archives = [(path, utc("2016-01-01"), content) for path, content in downloads.items()]
+    data = write_tables(tmp_path, flight_lines=lines, flight_archives=archives, **airport_tables())
+    totals = queries.refresh_event_table(spark, data)
+    assert_same_rows(totals.select("events_before", "events_after"), [(200, 200), (1, 2), (0, 200)] * 2)
+    assert sum(events_opened) < 900
+
+
+@pytest.mark.parametrize("revised, counts", [(False, [(2, 2), (1, 1), (1, 1)]), (True, [(2, 3), (1, 0), (1, 1)])])
+def test_totals_of_emptied_and_extended_months_among_odd_lines(spark, tmp_path, revised, counts):
+    dates = [datetime.date(2015, month, 5) for month in (1, 2, 3)]
+    january, february, march = (flight_line(fl_date=str(date), arr_time="") for date in dates)
+    lines = numbered([january, None, ""], "201501-a.csv") * 2 + [("201502-a.csv", 1, february), (None, None, march)]
+    archives = [("201502-a.zip", utc("2016-01-01"), download(january))] if revised else []
+    data = write_tables(tmp_path, flight_lines=lines, flight_archives=archives, **airport_tables())
+    totals = queries.refresh_event_table(spark, data).select("fl_date", "events_before", "events_after")
+    assert_same_rows(totals, [(date, *pair) for date, pair in zip(dates, counts)])
