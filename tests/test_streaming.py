@@ -132,6 +132,16 @@ def test_a_flight_with_thousands_of_messages_is_paired_in_several_tasks(spark, t
     assert sum(per_task) == pairs.distinct().count() == 60_000 and len(per_task) > 2
 
 
+def test_state_stores_reserve_no_disk_beyond_their_content(spark, tmp_path):
+    def manifests() -> set[Path]:
+        scratch = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
+        return set(Path(scratch).rglob("MANIFEST-*"))
+
+    earlier = manifests()
+    Deliveries(spark, tmp_path, EVENT_FEED, CompletedFlights).deliver([message(1, "departed", "2016-04-04 10:00")])
+    assert max(path.stat().st_blocks * 512 for path in manifests() - earlier) < 1 << 20
+
+
 def test_predictions_resume_with_the_saved_model(spark, tmp_path):
     feed = Deliveries(spark, tmp_path, EVENT_FEED, ArrivalPredictions)
     departures = [message(n, "departed", "2016-04-04 10:00", dep_delay=30.0) for n in (1, 2)]
