@@ -1,5 +1,7 @@
 """Cleaning, splitting, typing and joining of comma-separated text."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +70,18 @@ def join_fields(*fields: Column | str) -> Column:
     return F.array_join(F.array(*fields), ",", "")
 
 
+def join_escaped(*fields: Column | str) -> Column:
+    """Join text with commas so that different fields never give the same line. Null if any field is null."""
+    escaped = (F.replace(F.replace(field, F.lit("%"), F.lit("%25")), F.lit(","), F.lit("%2C")) for field in fields)
+    return reduce(lambda line, field: F.concat(line, F.lit(","), field), escaped)
+
+
+def unescaped_field(line: Column, index: int) -> Column:
+    """The field that :func:`join_escaped` was given at ``index``."""
+    field = F.split_part(line, F.lit(","), F.lit(index + 1))
+    return F.replace(F.replace(field, F.lit("%2C"), F.lit(",")), F.lit("%25"), F.lit("%"))
+
+
 def first_field(line: Column) -> Column:
     """The text before the first comma."""
     return F.substring_index(line, ",", 1)

@@ -1,11 +1,12 @@
 """Jobs that append a final row for each message, or pair of messages, of the live feed."""
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.filesystem import exists, touch
 from flightloom.functions.instants import DAY, HOUR, MINUTE, SECOND, elapsed, utc_date, whole_units
+from flightloom.functions.text import join_escaped, unescaped_field
 from flightloom.layout import ARRIVED, DEPARTED, FLIGHT_KEY
 from flightloom.models import arrival_delay
 from flightloom.models.features import ROUTE, RouteModel
@@ -34,6 +35,9 @@ class CompletedFlights(AppendingJob):
     A flight's pairs are formed in a grid of ``salts`` by ``salts`` cells, so that one with very many
     messages is shared among tasks. A departure goes to one row of the grid, and an arrival to one column.
     The number is part of the saved state, and must stay the same for the life of a job's folder.
+
+    Every message is shuffled and stored once for each of its cells. So its carrier, number and origin
+    travel as one text, which takes half the room of three short ones.
     """
 
     salts = 3
@@ -42,24 +46,29 @@ class CompletedFlights(AppendingJob):
     partition = "fl_date"
 
     def rows(self, feed: DataFrame) -> DataFrame:
-        def side(event: str, other_event: str, delay: str) -> DataFrame:
-            messages = feed.where(F.col("event") == event).select("message_id", "notify_time", *FLIGHT_KEY, delay)
+        codes = [name for name in FLIGHT_KEY if name != "fl_date"]
+        flight = join_escaped(*codes).alias("flight")
+        salt = F.pmod(F.hash("message_id"), F.lit(self.salts))
+        grid_row = [salt * self.salts + other for other in range(self.salts)]
+        grid_column = [other * self.salts + salt for other in range(self.salts)]
+
+        def side(event: str, delay: str, cells: list[Column]) -> DataFrame:
+            messages = feed.where(F.col("event") == event).select("message_id", "notify_time", "fl_date", delay, flight)
             return (
                 once(messages)
-                .withColumn(f"{event}_salt", F.pmod(F.hash("message_id"), F.lit(self.salts)))
-                .withColumn(f"{other_event}_salt", F.explode(F.lit(list(range(self.salts)))))
+                .withColumn("cell", F.explode(F.array(*cells)))
                 .withColumnsRenamed({"message_id": f"{event}_id", "notify_time": f"{event}_at"})
             )
 
-        cell = ["departed_salt", "arrived_salt"]
         gate_to_gate = elapsed(F.col("departed_at"), F.col("arrived_at"))
         return (
-            side(DEPARTED, ARRIVED, "dep_delay")
-            .join(side(ARRIVED, DEPARTED, "arr_delay"), [*FLIGHT_KEY, *cell])
+            side(DEPARTED, "dep_delay", grid_row)
+            .join(side(ARRIVED, "arr_delay", grid_column), ["fl_date", "flight", "cell"])
             .where(gate_to_gate.between(0, DAY))
+            .withColumns({name: unescaped_field(F.col("flight"), index) for index, name in enumerate(codes)})
             .withColumn("gate_minutes", whole_units(gate_to_gate, MINUTE))
             .withColumn("minutes_made_up", F.col("dep_delay") - F.col("arr_delay"))
-            .drop("dep_delay", "arr_delay", *cell)
+            .drop("dep_delay", "arr_delay", "flight", "cell")
         )
 
 

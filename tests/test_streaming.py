@@ -16,7 +16,17 @@ from flightloom.streaming.airports import DelayEpisodes, HourlyTraffic, SlidingA
 from flightloom.streaming.flights import OverdueFlights, StatusBoard
 from flightloom.streaming.landing import IncrementalIngest, LinesToEvents
 from flightloom.streaming.messages import ArrivalPredictions, CompletedFlights, FeedArchive
-from tests.builders import arrow_table, download, flight_line, frame, stored_rows, unreadable, utc, write_inbox
+from tests.builders import (
+    arrow_table,
+    download,
+    flight_line,
+    frame,
+    stored_rows,
+    unreadable,
+    utc,
+    write_inbox,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 FEED_JOBS = {
@@ -132,6 +142,32 @@ def test_a_flight_with_thousands_of_messages_is_paired_in_several_tasks(spark, t
     assert sum(per_task) == pairs.distinct().count() == 60_000 and len(per_task) > 2
 
 
+def test_messages_reach_the_nine_cells_in_narrow_rows(spark, tmp_path):
+    rows = [message(n, event, "2016-04-04 10:00") for n, event in enumerate(["departed", "arrived"] * 20)]
+    feed = EVENT_FEED.stream(spark, write_tables(tmp_path, event_feed=rows))
+    CompletedFlights(spark, f"{tmp_path}/job").run(feed)
+    for side in ("left", "right"):
+        state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint", operatorId=0, joinSide=side)
+        assert len(state.select("value.*").columns) <= 6
+        assert state.select("key").distinct().count() == 9
+
+
+def test_flights_with_odd_codes_are_paired_exactly_and_those_with_nulls_never(spark, tmp_path):
+    # These codes are made up for the test.
+    odd = [("a,b", "c", "d"), ("a", "b,c", "d"), ("a%2Cb", "c", "d"), ("", "", ""), ("%25", " é\n", ",%")]
+    nulls = [(None, "", ""), ("", None, ""), ("", "", None)]
+    rows = [
+        message(sign * number, event, "2016-04-04 10:00", unique_carrier=carrier, fl_num=fl_num, origin=origin)
+        for number, (carrier, fl_num, origin) in enumerate(odd + nulls, 1)
+        for sign, event in ((1, "departed"), (-1, "arrived"))
+    ]
+    pairs = Deliveries(spark, tmp_path, EVENT_FEED, CompletedFlights).deliver(rows * 2)
+    assert_same_rows(
+        pairs.select("departed_id", "arrived_id", "unique_carrier", "fl_num", "origin", "minutes_made_up"),
+        [(number, -number, *codes, None) for number, codes in enumerate(odd, 1)],
+    )
+
+
 def test_state_stores_reserve_no_disk_beyond_their_content(spark, tmp_path):
     def manifests() -> set[Path]:
         scratch = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
